@@ -1,0 +1,144 @@
+"""Audits of the gold joins: applications that they lose, multiply, or feed with old or not yet known data."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from lendmart.features.lookup import SPINE_KEY, applications
+from lendmart.features.views import APPLICATION_KEY, SNAPSHOT_KEY
+from lendmart.functions.literals import array_of, literal
+from lendmart.labels.summary import summarize_loans
+from lendmart.operators.asof import Measure, look_back
+from lendmart.operators.reshape import aggregate, stack_named
+
+STALE_AFTER_DAYS = 90
+
+
+def _dated_records(records: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The records of all sources that a lookup could match, with their ``source_name``."""
+    narrow = {name: rows.selectExpr(*SNAPSHOT_KEY, *columns) for name, rows in records.items()}
+    return stack_named(narrow, "source_name").where("customer_id IS NOT NULL AND snapshot_date IS NOT NULL")
+
+
+def _of_source(name: str, value: str) -> str:
+    return f"if(source_name = {literal(name)}, {value}, NULL)"
+
+
+def _with_first_snapshots(days: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Add, under each source's name, the date of the customer's first snapshot, to rows unique per customer and day.
+
+    Whether a lookup finds anything depends on this date alone, so the sources need no deduplication and no sort.
+    """
+    firsts = (f"min({_of_source(name, 'snapshot_date')}) AS {name}" for name in records)
+    return days.join(aggregate(_dated_records(records), ["customer_id"], *firsts), "customer_id", "left")
+
+
+def _is_covered(records: Mapping[str, DataFrame], day: str) -> str:
+    return f"coalesce({' AND '.join(f'{name} <= {day}' for name in records)}, false)"
+
+
+def explain_coverage(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """For every application and customer source, whether a snapshot is found and, if not, why."""
+
+    def status(name: str) -> str:
+        return (
+            "CASE WHEN customer_id IS NULL OR application_date IS NULL THEN 'no_key'"
+            f" WHEN {name} <= application_date THEN 'found'"
+            f" WHEN {name} IS NOT NULL THEN 'later_only' ELSE 'none' END AS {name}_status"
+        )
+
+    return _with_first_snapshots(applications(loans), records).selectExpr(
+        *SPINE_KEY, *map(status, records), f"{_is_covered(records, 'application_date')} AS in_feature_store"
+    )
+
+
+def find_label_fanout(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """The customers and start dates with several labels, and how many rows of the joined dataset they make."""
+    groups = aggregate(
+        summarize_loans(loans).dropna(subset=APPLICATION_KEY),
+        APPLICATION_KEY,
+        "count(*) AS label_rows",
+        "count(DISTINCT loan_id) AS loan_count",
+        "count_if(default_flag = 1) AS default_rows",
+        "bool_or(has_application) AS applied",
+    )
+    return _with_first_snapshots(groups.where("label_rows > 1"), records).selectExpr(
+        *APPLICATION_KEY,
+        "label_rows",
+        "loan_count",
+        "default_rows",
+        "default_rows > 0 AND default_rows < label_rows AS conflicting",
+        f"if(applied AND {_is_covered(records, 'loan_start_date')}, label_rows, 0) AS ml_rows",
+    )
+
+
+def _running_maxima(loans: DataFrame, events: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """For every application, the largest of each value among the customer's events up to its ``day``."""
+    daily = aggregate(events, ["customer_id", "day"], *(f"max({value}) AS {name}" for name, value in values.items()))
+    measures = {name: Measure(f"max({name})") for name in values}
+    return look_back(
+        applications(loans), daily, measures, key="customer_id", point_date="application_date", event_date="day"
+    )
+
+
+def measure_staleness(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and month of application, how many days old the snapshots behind the features are.
+
+    The exact percentiles are read from a histogram of ages, which the calendar bounds.
+    """
+    events = _dated_records(records, "snapshot_date AS day")
+    latest = _running_maxima(loans, events, {name: _of_source(name, "snapshot_date") for name in records})
+    ages = latest.unpivot("application_date", list(records), "source_name", "snapshot_date").dropna()
+    report_key = ["source_name", "application_month"]
+    histogram = aggregate(
+        ages,
+        [
+            "source_name",
+            "trunc(application_date, 'month') AS application_month",
+            "datediff(application_date, snapshot_date) AS age",
+        ],
+        "count(*) AS n",
+    )
+    in_month = f"PARTITION BY {', '.join(report_key)}"
+    ranked = histogram.selectExpr(
+        "*", f"sum(n) OVER ({in_month} ORDER BY age) AS n_so_far", f"sum(n) OVER ({in_month}) AS n_total"
+    )
+    return aggregate(
+        ranked,
+        report_key,
+        "sum(n) AS applications",
+        "sum(if(age = 0, n, 0)) AS same_day",
+        f"sum(if(age > {STALE_AFTER_DAYS}, n, 0)) AS over_{STALE_AFTER_DAYS}_days",
+        "sum(age * n) / sum(n) AS mean_days",
+        "min(age) FILTER (WHERE n_so_far * 100 >= n_total * 50) AS median_days",
+        "min(age) FILTER (WHERE n_so_far * 100 >= n_total * 95) AS p95_days",
+        "max(age) AS max_days",
+    )
+
+
+def find_late_arrivals(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """The lookups that used a record which arrived after the application, and the record known on that day instead.
+
+    Each record enters the timeline twice: as usable on its snapshot date, and as known once it has also arrived. On
+    either reading the best record so far is the one with the latest date, then the highest id.
+    """
+    record = "struct(snapshot_date, record_id, load_date)"
+    readings = (
+        f"inline(array(struct(snapshot_date AS day, {record} AS used, if(false, {record}, NULL) AS known),"
+        f" struct(greatest(snapshot_date, load_date) AS day, if(false, {record}, NULL) AS used, {record} AS known)))"
+    )
+    events = _dated_records(records, "record_id", "load_date").selectExpr("source_name", "customer_id", readings)
+    values = {f"{name}_{reading}": _of_source(name, reading) for name in records for reading in ("used", "known")}
+    by_source = array_of(
+        f"struct({literal(name)} AS source_name, {name}_used AS used, {name}_known AS known)" for name in records
+    )
+    lookups = _running_maxima(loans, events, values).selectExpr(*SPINE_KEY, f"inline({by_source})")
+    return lookups.where("used.load_date > application_date").selectExpr(
+        "source_name",
+        *SPINE_KEY,
+        "used.record_id AS used_record_id",
+        "used.snapshot_date AS used_snapshot_date",
+        "datediff(used.load_date, application_date) AS days_late",
+        "known.record_id AS known_record_id",
+        "known.snapshot_date AS known_snapshot_date",
+    )

@@ -1,0 +1,41 @@
+"""Names and Python values as Spark SQL text."""
+
+from collections.abc import Iterable
+from datetime import date
+
+
+def quote(name: str) -> str:
+    """Quote a column name, so that dots, spaces and backticks in it are taken as they are."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_all(names: Iterable[str]) -> list[str]:
+    """Quote each of the column names."""
+    return [quote(name) for name in names]
+
+
+def struct_of(names: Iterable[str]) -> str:
+    """A struct of the named columns."""
+    return f"struct({', '.join(quote_all(names))})"
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    """An array of the expressions."""
+    return f"array({', '.join(expressions)})"
+
+
+def literal(value: object) -> str:
+    """The SQL literal of a Python value. Floats become doubles, never decimals."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (list, tuple)):
+        return array_of(literal(item) for item in value)
+    raise TypeError(f"no SQL literal for {type(value).__name__}")

@@ -1,0 +1,113 @@
+"""Gold tables that follow their sources, recomputing only the loans or customers that a delivery affects."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lendmart.catalog import CLICKSTREAM, LOANS, SOURCES, Source
+from lendmart.features.lookup import SPINE_KEY, applications, attach_features, attach_snapshot
+from lendmart.features.views import APPLICATION_KEY, feature_views
+from lendmart.incremental.silver import SilverTable
+from lendmart.labels.rule import LABEL_KEY
+from lendmart.labels.summary import summarize_loans
+from lendmart.operators.changes import diff_tables, join_on_keys
+from lendmart.operators.reshape import stack
+from lendmart.parallel import map_concurrently
+from lendmart.privacy import refuse_personal_data
+from lendmart.sources.files import read_marker, write_marker
+from lendmart.sources.partitioned import PartitionedTable, Partitioning
+from lendmart.sources.tables import write_table
+
+Restriction = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Derivation:
+    """How a gold table follows from silver tables.
+
+    The rows of one ``unit``, a loan or a customer, depend only on silver rows of that unit. ``build`` gets the silver
+    tables and a function that restricts any table to the units wanted.
+    """
+
+    name: str
+    sources: Sequence[Source]
+    unit: str
+    key: Sequence[str]
+    month_of: str
+    build: Callable[[Mapping[str, DataFrame], Restriction], DataFrame]
+
+
+def _labels(silver: Mapping[str, DataFrame], restrict: Restriction) -> DataFrame:
+    summary = summarize_loans(restrict(silver["loans"]))
+    return summary.selectExpr(*LABEL_KEY, "max_overdue", "num_overdue_payments", "default_flag")
+
+
+def _features(silver: Mapping[str, DataFrame], restrict: Restriction) -> DataFrame:
+    # The ledger is restricted only once it has one row per customer and day, or a broker would skew the join.
+    views = {name: restrict(view) for name, view in feature_views(silver).items()}
+    return attach_features(restrict(applications(silver["loans"], "loan_start_date")), views)
+
+
+def _activity_matches(silver: Mapping[str, DataFrame], restrict: Restriction) -> DataFrame:
+    return attach_snapshot(restrict(applications(silver["loans"])), restrict(silver["clickstream"]), CLICKSTREAM)
+
+
+LABELS = Derivation("labels", [LOANS], "loan_id", LABEL_KEY, "loan_start_date", _labels)
+FEATURES = Derivation("feature_store", SOURCES, "customer_id", APPLICATION_KEY, "loan_start_date", _features)
+ACTIVITY_MATCHES = Derivation(
+    "activity_matches", [CLICKSTREAM, LOANS], "customer_id", SPINE_KEY, "application_date", _activity_matches
+)
+
+
+class DerivedTable:
+    """A gold table under ``folder``, with the silver tables behind it.
+
+    After any series of deliveries the table equals a full build from all their records. A marker says whether it is
+    in step with silver. If a crash left it behind, the next delivery recomputes every unit, not only its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, derivation: Derivation):
+        self.spark, self.folder, self.derivation = spark, folder, derivation
+        self.silver = {s.name: SilverTable(spark, f"{folder}/silver/{s.name}", s) for s in derivation.sources}
+        by_month = Partitioning.by_month("start_month", derivation.month_of)
+        self.table = PartitionedTable(spark, f"{folder}/gold/{derivation.name}", derivation.key, by_month)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def apply(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
+        """Merge raw records, given by source name, and refresh the table. The first delivery needs every source.
+
+        Returns the rows that changed, as ``diff_tables`` describes them, valid until the next delivery.
+        """
+        marker = f"{self.folder}/_IN_STEP"
+        restrict = self._restriction_to(delivery) if read_marker(self.spark, marker) else lambda rows: rows
+        write_marker(self.spark, marker, "")
+        map_concurrently(self.spark, lambda name: self.silver[name].merge(delivery[name]), delivery)
+
+        silver = dict(zip(self.silver, map_concurrently(self.spark, SilverTable.read, self.silver.values())))
+        fresh = self.derivation.build(silver, restrict)
+        refuse_personal_data(fresh.columns)
+        if self.table.exists():
+            differences = diff_tables(restrict(self.read()), fresh, self.table.key)
+            changes = write_table(differences, f"{self.folder}/last_delivery/changes").read()
+            self.table.apply_changes(changes)
+        else:
+            self.table.load(fresh)
+            changes = diff_tables(fresh.limit(0), self.read(), self.table.key)
+        write_marker(self.spark, marker, "yes")
+        return changes
+
+    def _restriction_to(self, delivery: Mapping[str, DataFrame]) -> Restriction:
+        """Restrict to the units in the delivery, and to those from which a correction may take a row away."""
+        unit = self.derivation.unit
+        former_owners = [
+            self.silver[name].rows_addressed_by(raw)
+            for name, raw in delivery.items()
+            if self.silver[name].source.entity != unit
+        ]
+        units = stack(rows.selectExpr(f"{unit} AS {unit}") for rows in [*delivery.values(), *former_owners]).distinct()
+        # Stored, the units have a known size: Spark broadcasts them if they are few and shuffles otherwise.
+        affected = write_table(units, f"{self.folder}/last_delivery/units").read()
+        return lambda rows: join_on_keys(rows, affected, [unit], "left_semi")

@@ -1,0 +1,48 @@
+"""Delivered CSV files, landed in bronze as they arrive."""
+
+from pyspark.sql import DataFrame
+
+from lendmart.catalog import SOURCES
+from lendmart.inbound.records import named_records, usable_files, with_status
+from lendmart.operators.reshape import aggregate, stack, stack_named
+from lendmart.parallel import map_concurrently
+from lendmart.streaming.job import StreamJob, append_batch, read_batches
+
+
+class FileLandingStream(StreamJob):
+    """Appends the records of every usable file to ``bronze/<source>`` as raw text, each file exactly once.
+
+    Files that fail the header check go whole to ``unusable_files`` with their status, and ``file_log`` lists them all.
+    """
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        checked = with_status(batch).drop("header")
+        outputs = {"file_log": checked.drop("content"), "unusable_files": checked.where("status != 'ok'")}
+        for source in SOURCES:
+            names = [field.name for field in source.fields]
+            records = named_records(usable_files(batch, source), names)
+            outputs[f"bronze/{source.name}"] = records.selectExpr("file_id", "record_no", *names)
+        batch.persist()
+        try:
+            map_concurrently(
+                self.spark, lambda table: append_batch(outputs[table], f"{self.folder}/{table}", batch_id), outputs
+            )
+        finally:
+            batch.unpersist()
+
+    def read(self) -> DataFrame:
+        """Per source and status, the files seen, the records landed and their distinct customers."""
+        bronze = {
+            source.name: read_batches(self.spark, f"{self.folder}/bronze/{source.name}").selectExpr(
+                "'ok' AS status", "record_no", "customer_id"
+            )
+            for source in SOURCES
+        }
+        files = read_batches(self.spark, f"{self.folder}/file_log").selectExpr("source_name", "status", "file_id")
+        return aggregate(
+            stack([files, stack_named(bronze, "source_name")]),
+            ["source_name", "status"],
+            "count(file_id) AS file_count",
+            "count(record_no) AS landed_rows",
+            "count(DISTINCT customer_id) AS customer_count",
+        )
