@@ -57,7 +57,8 @@ def _choose_depth(vectors: DataFrame, depths: Sequence[int], split_date: date) -
         return depths[0], None
 
     def validate(depth: int) -> float:
-        predictions = _forest(depth).fit(earlier.rows).transform(later.rows)
+        # The copy leaves out the training summary, which would drag the session into every task.
+        predictions = _forest(depth).fit(earlier.rows).copy().transform(later.rows)
         return BinaryClassificationEvaluator(labelCol=LABEL, weightCol=COPIES).evaluate(predictions)
 
     return max(zip(depths, map_concurrently(vectors.sparkSession, validate, depths)), key=lambda tried: tried[1])

@@ -1,4 +1,4 @@
-"""What the stored tables hold. Row counts come from the writes; the other figures scan only the columns they need."""
+"""What the stored tables hold. Each report is one job that scans only the columns it needs."""
 
 from collections.abc import Mapping
 
@@ -28,7 +28,7 @@ def table_sizes(layers: Mapping[str, Layer]) -> DataFrame:
         rows = table.read()
         feature_count = len(feature_names(rows)) if name == "feature_store" else None
         return rows.selectExpr(
-            f"bigint({table.row_count}) AS row_count",
+            "count(*) AS row_count",
             "count(DISTINCT customer_id) AS customer_count",
             f"int({literal(feature_count)}) AS feature_count",
             f"{default_count(table)} AS default_count",

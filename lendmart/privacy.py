@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from lendmart.catalog import PERSONAL_COLUMNS
-from lendmart.sources.tables import StoredTable, write_table
+from lendmart.sources.tables import StoredTable, report_size, write_table
 
 
 class PersonalDataError(ValueError):
@@ -20,6 +20,6 @@ def refuse_personal_data(columns: Iterable[str]) -> None:
 
 
 def write_gold_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
-    """Store a table after making sure that it holds no personal column."""
+    """Store a table after making sure that it holds no personal column, and log its size."""
     refuse_personal_data(rows.columns)
-    return write_table(rows, path, partition_by)
+    return report_size(write_table(rows, path, partition_by))

@@ -5,8 +5,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendmart.functions.literals import literal, quote_all
@@ -48,9 +47,13 @@ class Partitioning:
         """The condition that selects the partitions; Spark skips all other folders."""
         return f"{self.folder_value} IN ({', '.join(map(literal, partitions))})" if partitions else "false"
 
+    def values_in(self, placed: DataFrame) -> list[str]:
+        """The distinct values of the partition column. Their number is bounded by the calendar or by the buckets."""
+        return sorted(value for (value,) in placed.selectExpr(self.folder_value).distinct().collect())
+
     def touched_by(self, rows: DataFrame) -> list[str]:
-        """The partitions in which the rows fall. Their number is bounded by the calendar or by the buckets."""
-        return sorted(value for (value,) in self.added_to(rows).selectExpr(self.folder_value).distinct().collect())
+        """The partitions in which the rows fall."""
+        return self.values_in(self.added_to(rows))
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,7 @@ class PartitionedTable:
         if not self.exists():
             self.load(latest_per_key(rows, self.key, order_by))
         elif touched:
-            self.replace(touched, latest_per_key(self.read(touched).unionByName(rows), self.key, order_by))
+            self._replace(touched, latest_per_key(self.read(touched).unionByName(rows), self.key, order_by))
         return touched
 
     def apply_changes(self, changes: DataFrame) -> None:
@@ -103,19 +106,17 @@ class PartitionedTable:
         if touched:
             kept = join_on_keys(self.read(touched), changes, self.key, "left_anti")
             new = changes.where("new IS NOT NULL").selectExpr(*quote_all(self.key), "new.*")
-            self.replace(touched, kept.unionByName(new))
+            self._replace(touched, kept.unionByName(new), may_shrink=True)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make the rows the whole content of these partitions. They may be computed from the table itself."""
-        self._publish_staged()
-        staged = self.partitioning.added_to(rows)
-        if staged.schema.simpleString() != self._stored_schema().simpleString():
+    def _replace(self, partitions: Collection[str], rows: DataFrame, may_shrink: bool = False) -> None:
+        """Make the rows, which are computed from a fresh ``read``, the whole content of these partitions."""
+        placed = self.partitioning.added_to(rows)
+        if placed.schema.simpleString() != self._stored_schema().simpleString():
             raise ValueError(f"the columns of {self.path} cannot change without a new load")
-        filled = Observation()
-        noted = staged.observe(filled, F.expr(f"to_json(collect_set({self.partitioning.folder_value})) AS partitions"))
-        noted.write.parquet(self._staged_path, mode="overwrite")
-        emptied = set(partitions) - set(json.loads(filled.get["partitions"]))
-        write_marker(self.spark, self._journal_path, json.dumps({"emptied": sorted(emptied)}))
+        staged = write_table(placed, self._staged_path)
+        # A dynamic overwrite leaves a folder alone when no row falls in it, so these have to be named.
+        filled = self.partitioning.values_in(staged.read()) if may_shrink else partitions
+        write_marker(self.spark, self._journal_path, json.dumps({"emptied": sorted(set(partitions) - set(filled))}))
         self._publish_staged()
         log.info("replaced %d partitions of %s", len(partitions), self.path)
 

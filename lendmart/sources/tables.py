@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendmart.functions.literals import quote_all
@@ -20,18 +20,30 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: StructType
-    row_count: int
 
     def read(self) -> DataFrame:
         """The rows, with the columns in the order in which they were written, partition columns included."""
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*quote_all(self.schema.names))
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows if rows.columns == self.schema.names else rows.selectExpr(*quote_all(self.schema.names))
+
+    @cached_property
+    def row_count(self) -> int:
+        """The rows stored, from the file footers.
+
+        An ``Observation`` on the write would save this small job, but in Spark 4.1 it leaves the session unable to
+        serialise fitted MLlib classifiers, and training one is the usual next step.
+        """
+        return self.read().count()
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
-    """Store the rows in place of any table at the path, counting them on the way rather than in a second job."""
-    written = Observation()
-    writer = rows.observe(written, F.expr("count(*) AS row_count")).write.option("partitionOverwriteMode", "static")
+    """Store the rows in place of any table at the path, whatever overwrite mode the session prefers."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    table = StoredTable(rows.sparkSession, path, rows.schema, written.get["row_count"])
-    log.info("stored %d rows in %s", table.row_count, path)
+    return StoredTable(rows.sparkSession, path, rows.schema)
+
+
+def report_size(table: StoredTable) -> StoredTable:
+    """Log the size of a table."""
+    log.info("stored %d rows of %d columns in %s", table.row_count, len(table.schema), table.path)
     return table
