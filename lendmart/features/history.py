@@ -4,90 +4,86 @@ from pyspark.sql import DataFrame
 
 from lendmart.catalog import CLICKSTREAM
 from lendmart.features.lookup import SPINE_KEY, applications
+from lendmart.features.views import APPLICATION_KEY
 from lendmart.functions.literals import quote, quote_all
 from lendmart.functions.running_sum import PARTS, join_amount, split_amount
 from lendmart.labels.rule import IN_ARREARS
+from lendmart.labels.summary import IS_APPLICATION
 from lendmart.operators.asof import Measure, look_back
 from lendmart.operators.reshape import aggregate
 
 
-def _identified_applications(loans: DataFrame) -> DataFrame:
-    return applications(loans).where("customer_id IS NOT NULL AND application_date IS NOT NULL")
-
-
 def recent_activity(loans: DataFrame, clickstream: DataFrame, long_days: int = 90, short_days: int = 30) -> DataFrame:
     """For every application, the number of activity snapshots up to its day and the mean of each recent measure."""
     names = [name for name in clickstream.columns if CLICKSTREAM.is_measure(name)]
-    measures = {
+    counts = {
         "snapshots_all": Measure("count(snapshot_date)"),
         f"snapshots_{long_days}d": Measure("count(snapshot_date)", long_days),
         f"snapshots_{short_days}d": Measure("count(snapshot_date)", short_days),
-        **{f"{name}_mean": Measure(f"avg({quote(name)})", long_days) for name in names},
     }
-    return look_back(
-        _identified_applications(loans),
+    totals = look_back(
+        applications(loans).dropna(),
         clickstream.selectExpr(*CLICKSTREAM.key, *quote_all(names)),
-        measures,
+        counts | {name: Measure(f"sum({quote(name)})", long_days) for name in names},
         key="customer_id",
         point_date="application_date",
         event_date="snapshot_date",
     )
+    means = (f"try_divide({quote(name)}, snapshots_{long_days}d) AS {quote(name + '_mean')}" for name in names)
+    return totals.selectExpr(*SPINE_KEY, *counts, *means)
 
 
-def _daily_ledger_changes(loans: DataFrame) -> DataFrame:
-    """What each day adds to the repayment history of a customer.
+def _ledger_steps(loans: DataFrame) -> DataFrame:
+    """Each ledger row with the day from which it is part of its customer's history, and what it changes there.
 
-    A ledger row joins the history on its snapshot date, but not before the day after its loan started. If it is then
-    the loan's latest row, its balance takes the place of the one before.
+    A row is visible from its snapshot date, but not before the day after its loan started, and never without a loan id
+    or date. If it is then the loan's latest row, its balance takes the place of the one before.
     """
-    visible = loans.dropna(subset=["loan_id", "customer_id", "loan_start_date", "snapshot_date"]).selectExpr(
-        "*", "greatest(snapshot_date, date_add(loan_start_date, 1)) AS visible_from"
-    )
-    by_loan = "PARTITION BY loan_id, customer_id ORDER BY visible_from, snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING"
-    steps = visible.selectExpr(
+    dated = loans.dropna(subset=APPLICATION_KEY).selectExpr(
         "*",
-        f"max_by(balance, snapshot_date) OVER ({by_loan} AND CURRENT ROW) AS new_balance",
-        f"max_by(balance, snapshot_date) OVER ({by_loan} AND 1 PRECEDING) AS old_balance",
-        f"count(*) OVER ({by_loan} AND 1 PRECEDING) = 0 AS opens_loan",
+        "CASE WHEN loan_id IS NOT NULL AND snapshot_date IS NOT NULL"
+        " THEN greatest(snapshot_date, date_add(loan_start_date, 1)) END AS visible_from",
     )
+    by_loan = "OVER (PARTITION BY loan_id, customer_id ORDER BY visible_from, snapshot_date)"
+    balances = dated.selectExpr("*", f"max_by(balance, snapshot_date) {by_loan} AS new_balance")
+    return balances.selectExpr("*", f"lag(new_balance) {by_loan} AS old_balance")
+
+
+def _customer_days(loans: DataFrame) -> DataFrame:
+    """Per customer and day, whether they applied and what the day adds to their history."""
+    days = f"array(visible_from, if({IS_APPLICATION}, loan_start_date, NULL))"
+    events = _ledger_steps(loans).selectExpr("*", f"posexplode({days}) AS (is_application, day)")
     new, old = split_amount("new_balance"), split_amount("old_balance")
+    changes = {
+        "opened_loans": "count_if(old_balance IS NULL)",
+        "rows_in_arrears": f"count_if({IN_ARREARS})",
+        "peak_arrears": "max(overdue_amt)",
+        "latest_start": "max(loan_start_date)",
+        **{part: f"sum({new[part]} - {old[part]})" for part in PARTS},
+    }
     return aggregate(
-        steps,
-        ["customer_id", "visible_from"],
-        "count_if(opens_loan) AS opened_loans",
-        f"count_if({IN_ARREARS}) AS rows_in_arrears",
-        "max(overdue_amt) AS peak_arrears",
-        "max(loan_start_date) AS latest_start",
-        *(f"sum({new[part]} - {old[part]}) AS {part}_change" for part in PARTS),
+        events.where("day IS NOT NULL"),
+        ["customer_id", "day"],
+        "max(is_application) = 1 AS applied",
+        *(f"{change} FILTER (WHERE is_application = 0) AS {name}" for name, change in changes.items()),
     )
 
 
 def repayment_history(loans: DataFrame) -> DataFrame:
     """For every application, how the customer had repaid loans started before its day.
 
-    The ledger is reduced to one change per customer and day, and the changes are accumulated along the timeline. A
-    broker's thousands of loans are therefore never paired with the broker's applications.
+    One pass reduces the ledger to a row per customer and day, and these rows are accumulated in order. A broker's
+    thousands of loans are therefore never paired with the broker's applications.
     """
-    measures = {
-        "prior_loans": Measure("sum(opened_loans)"),
-        "overdue_rows": Measure("sum(rows_in_arrears)"),
-        "max_overdue": Measure("max(peak_arrears)"),
-        "last_start": Measure("max(latest_start)"),
-        **{f"{part}_balance": Measure(f"sum({part}_change)") for part in PARTS},
-    }
-    history = look_back(
-        _identified_applications(loans),
-        _daily_ledger_changes(loans),
-        measures,
-        key="customer_id",
-        point_date="application_date",
-        event_date="visible_from",
-    )
-    return history.selectExpr(
-        *SPINE_KEY,
-        "coalesce(prior_loans, 0) AS prior_loans",
-        "coalesce(overdue_rows, 0) AS overdue_rows",
-        "max_overdue",
-        f"round({join_amount('{}_balance'.format)}, 2) AS open_balance",
-        "datediff(application_date, last_start) AS days_since_last_loan",
+    so_far = "OVER (PARTITION BY customer_id ORDER BY day)"
+    history = _customer_days(loans).selectExpr(
+        "customer_id",
+        "day AS application_date",
+        f"coalesce(sum(opened_loans) {so_far}, 0) AS prior_loans",
+        f"coalesce(sum(rows_in_arrears) {so_far}, 0) AS overdue_rows",
+        f"max(peak_arrears) {so_far} AS max_overdue",
+        f"round({join_amount(lambda part: f'sum({part}) {so_far}')}, 2) AS open_balance",
+        f"datediff(day, max(latest_start) {so_far}) AS days_since_last_loan",
+        "applied",
     )
+    return history.where("applied").drop("applied")

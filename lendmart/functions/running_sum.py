@@ -1,23 +1,25 @@
 """A sum of amounts from which an amount can be withdrawn again without a trace.
 
 Plain doubles cannot do that: rounding errors pile up, and one NaN or infinity spoils the sum for good. So an amount
-is split into parts that are summed separately. Ordinary amounts are exact decimals, and special ones are counted.
+is split into parts that are summed separately. Units and billionths are whole numbers, which doubles add exactly.
+Absurdly large amounts are kept apart so that they cannot swallow the others, and infinite ones are only counted.
 """
 
 from collections.abc import Callable
 
 from lendmart.functions.numbers import is_finite
 
-_ORDINARY_LIMIT = "1e15"
+_HUGE = "1e13"
 
-PARTS = ("ordinary", "huge", "huge_count", "positive_infinities", "negative_infinities")
+PARTS = ("units", "billionths", "huge", "huge_count", "positive_infinities", "negative_infinities")
 
 
 def split_amount(amount: str) -> dict[str, str]:
     """The parts of a double, all zero for null. NaN is held as one infinity of each sign, which add up to it."""
-    is_huge = f"abs({amount}) >= {_ORDINARY_LIMIT} AND {is_finite(amount)}"
+    is_ordinary, is_huge = f"abs({amount}) < {_HUGE}", f"abs({amount}) >= {_HUGE} AND {is_finite(amount)}"
     parts = (
-        f"if(abs({amount}) < {_ORDINARY_LIMIT}, try_cast({amount} AS DECIMAL(25, 10)), 0)",
+        f"if({is_ordinary}, rint({amount}), 0D)",
+        f"if({is_ordinary}, rint(({amount} - rint({amount})) * 1e9), 0D)",
         f"if({is_huge}, {amount}, 0D)",
         f"if({is_huge}, 1, 0)",
         f"if({amount} >= double('Infinity'), 1, 0)",
@@ -29,7 +31,7 @@ def split_amount(amount: str) -> dict[str, str]:
 def join_amount(total_of: Callable[[str], str]) -> str:
     """The double that the totals of the parts stand for; ``total_of`` gives the SQL for the total of a part."""
     return (
-        f"coalesce(double({total_of('ordinary')}), 0D)"
+        f"coalesce({total_of('units')} + {total_of('billionths')} / 1e9, 0D)"
         f" + if({total_of('huge_count')} > 0, {total_of('huge')}, 0D)"
         f" + if({total_of('positive_infinities')} > 0, double('Infinity'), 0D)"
         f" - if({total_of('negative_infinities')} > 0, double('Infinity'), 0D)"

@@ -1,4 +1,4 @@
-"""Raw records by the day on which they arrived."""
+"""Records by the day on which they arrived."""
 
 from datetime import date
 
@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from lendmart.functions.literals import literal
 
 
-def loaded_between(raw: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def loaded_between(records: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The records that arrived from ``start`` on and before ``end``; None leaves that side open."""
     if start is not None:
-        raw = raw.where(f"load_date >= {literal(start)}")
-    return raw if end is None else raw.where(f"load_date < {literal(end)}")
+        records = records.where(f"load_date >= {literal(start)}")
+    return records if end is None else records.where(f"load_date < {literal(end)}")
 
 
-def split_deliveries(raw: DataFrame, *days: date) -> list[DataFrame]:
+def split_deliveries(records: DataFrame, *days: date) -> list[DataFrame]:
     """All records, cut at the given days of arrival into consecutive deliveries."""
-    return [loaded_between(raw, start, end) for start, end in zip((None, *days), (*days, None))]
+    return [loaded_between(records, start, end) for start, end in zip((None, *days), (*days, None))]

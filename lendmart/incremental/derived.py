@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.catalog import CLICKSTREAM, LOANS, SOURCES, Source
+from lendmart.catalog import CLICKSTREAM, LOANS, PERSONAL_COLUMNS, SOURCES, Source
 from lendmart.features.lookup import SPINE_KEY, applications, attach_features, attach_snapshot
 from lendmart.features.views import APPLICATION_KEY, feature_views
 from lendmart.incremental.silver import SilverTable
@@ -27,7 +27,8 @@ class Derivation:
     """How a gold table follows from silver tables.
 
     The rows of one ``unit``, a loan or a customer, depend only on silver rows of that unit. ``build`` gets the silver
-    tables and a function that restricts any table to the units wanted.
+    tables and a function that restricts any table to the units wanted. Of the ledger, the largest source, only the key
+    and the ``ledger_columns`` are kept.
     """
 
     name: str
@@ -35,8 +36,17 @@ class Derivation:
     unit: str
     key: Sequence[str]
     month_of: str
+    ledger_columns: Sequence[str]
     build: Callable[[Mapping[str, DataFrame], Restriction], DataFrame]
 
+    def needed_columns(self, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The records of each source, without personal data and without the ledger columns that are not needed."""
+        ledger = [*LOANS.key, *self.ledger_columns, "record_id"]
+        return {
+            name: rows.selectExpr(*ledger) if name == LOANS.name else rows.drop(*PERSONAL_COLUMNS)
+            for name, rows in records.items()
+        }
+
 
 def _labels(silver: Mapping[str, DataFrame], restrict: Restriction) -> DataFrame:
     summary = summarize_loans(restrict(silver["loans"]))
@@ -53,10 +63,34 @@ def _activity_matches(silver: Mapping[str, DataFrame], restrict: Restriction) ->
     return attach_snapshot(restrict(applications(silver["loans"])), restrict(silver["clickstream"]), CLICKSTREAM)
 
 
-LABELS = Derivation("labels", [LOANS], "loan_id", LABEL_KEY, "loan_start_date", _labels)
-FEATURES = Derivation("feature_store", SOURCES, "customer_id", APPLICATION_KEY, "loan_start_date", _features)
+_APPLICATION_COLUMNS = ("customer_id", "loan_start_date", "installment_num")
+
+LABELS = Derivation(
+    "labels",
+    sources=[LOANS],
+    unit="loan_id",
+    key=LABEL_KEY,
+    month_of="loan_start_date",
+    ledger_columns=(*_APPLICATION_COLUMNS, "loan_amt", "overdue_amt"),
+    build=_labels,
+)
+FEATURES = Derivation(
+    "feature_store",
+    sources=SOURCES,
+    unit="customer_id",
+    key=APPLICATION_KEY,
+    month_of="loan_start_date",
+    ledger_columns=_APPLICATION_COLUMNS,
+    build=_features,
+)
 ACTIVITY_MATCHES = Derivation(
-    "activity_matches", [CLICKSTREAM, LOANS], "customer_id", SPINE_KEY, "application_date", _activity_matches
+    "activity_matches",
+    sources=[CLICKSTREAM, LOANS],
+    unit="customer_id",
+    key=SPINE_KEY,
+    month_of="application_date",
+    ledger_columns=_APPLICATION_COLUMNS,
+    build=_activity_matches,
 )
 
 
@@ -77,11 +111,11 @@ class DerivedTable:
         return self.table.read()
 
     def apply(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
-        """Merge raw records, given by source name, and refresh the table. The first delivery needs every source.
+        """Merge cleaned records, given by source name, and refresh the table. The first delivery needs every source.
 
         Returns the rows that changed, as ``diff_tables`` describes them, valid until the next delivery.
         """
-        marker = f"{self.folder}/_IN_STEP"
+        delivery, marker = self.derivation.needed_columns(delivery), f"{self.folder}/_IN_STEP"
         restrict = self._restriction_to(delivery) if read_marker(self.spark, marker) else lambda rows: rows
         write_marker(self.spark, marker, "")
         map_concurrently(self.spark, lambda name: self.silver[name].merge(delivery[name]), delivery)
@@ -103,11 +137,11 @@ class DerivedTable:
         """Restrict to the units in the delivery, and to those from which a correction may take a row away."""
         unit = self.derivation.unit
         former_owners = [
-            self.silver[name].rows_addressed_by(raw)
-            for name, raw in delivery.items()
+            self.silver[name].rows_addressed_by(records)
+            for name, records in delivery.items()
             if self.silver[name].source.entity != unit
         ]
-        units = stack(rows.selectExpr(f"{unit} AS {unit}") for rows in [*delivery.values(), *former_owners]).distinct()
+        units = stack(rows.select(unit) for rows in [*delivery.values(), *former_owners]).distinct()
         # Stored, the units have a known size: Spark broadcasts them if they are few and shuffles otherwise.
         affected = write_table(units, f"{self.folder}/last_delivery/units").read()
         return lambda rows: join_on_keys(rows, affected, [unit], "left_semi")

@@ -27,7 +27,7 @@ def silver_loans_upsert(
     delivery_starts: Sequence[date] = (FIRST_DELIVERY, SECOND_DELIVERY),
 ) -> DataFrame:
     """Merge deliveries of ledger rows into the stored silver table, and say which rows they inserted or updated."""
-    history, *deliveries = split_deliveries(Inputs(spark, data_dir).raw(LOANS), *delivery_starts)
+    history, *deliveries = split_deliveries(Inputs(spark, data_dir).records(LOANS), *delivery_starts)
     ledger = SilverTable(spark, target or fresh_folder(spark, "silver-loans"), LOANS)
     ledger.merge(history)
     first_versions = ledger.note_versions()
@@ -40,18 +40,18 @@ def clickstream_partition_backfill(
     spark: SparkSession, data_dir: str, target: str | None = None, since: date = FIRST_DELIVERY
 ) -> DataFrame:
     """Apply new and late activity to the silver table, replacing only the months touched, and report each month."""
-    history, delivery = split_deliveries(Inputs(spark, data_dir).raw(CLICKSTREAM), since)
+    history, delivery = split_deliveries(Inputs(spark, data_dir).records(CLICKSTREAM), since)
     activity = SilverTable(spark, target or fresh_folder(spark, "silver-clickstream"), CLICKSTREAM)
     activity.merge(history)
     first_versions = activity.note_versions()
-    touched = activity.merge(delivery)
+    activity.merge(delivery)
 
     rows = BY_SNAPSHOT_MONTH.added_to(activity.compared_with(first_versions))
     measures = quote_all(name for name in rows.columns if CLICKSTREAM.is_measure(name))
     return aggregate(
         rows,
         [BY_SNAPSHOT_MONTH.column],
-        f"{BY_SNAPSHOT_MONTH.among(touched)} AS touched",
+        f"{BY_SNAPSHOT_MONTH.among(BY_SNAPSHOT_MONTH.touched_by(delivery))} AS touched",
         "count_if(change_kind != 'inserted') AS rows_before",
         "count(*) AS rows_after",
         "count_if(change_kind = 'updated') AS rows_replaced",
@@ -60,10 +60,10 @@ def clickstream_partition_backfill(
 
 
 def _refresh(spark: SparkSession, data_dir: str, derivation: Derivation, target: str | None, since: date) -> DataFrame:
-    raw = Inputs(spark, data_dir).all_raw(derivation.sources)
+    records = Inputs(spark, data_dir).all_records(derivation.sources)
     table = DerivedTable(spark, target or fresh_folder(spark, derivation.name), derivation)
-    table.apply({name: loaded_between(rows, end=since) for name, rows in raw.items()})
-    return table.apply({name: loaded_between(rows, start=since) for name, rows in raw.items()})
+    table.apply({name: loaded_between(rows, end=since) for name, rows in records.items()})
+    return table.apply({name: loaded_between(rows, start=since) for name, rows in records.items()})
 
 
 def _change_kind(if_on_both_sides: str) -> str:

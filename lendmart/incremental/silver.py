@@ -7,7 +7,6 @@ that it replaces, and a delivery rewrites only recent months and those of its la
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.catalog import Source
-from lendmart.cleaning.steps import clean_records
 from lendmart.operators.changes import join_on_keys
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.sources.workspace import materialize
@@ -25,13 +24,12 @@ class SilverTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, raw: DataFrame) -> list[str]:
-        """Clean and merge a delivery; a record replaces a stored one only if it is newer. Returns the months touched."""
-        return self.table.upsert(clean_records(raw, self.source), ["record_id"])
+    def merge(self, records: DataFrame) -> None:
+        """Merge a delivery from ``clean_records``; a record replaces a stored one only if it is newer."""
+        self.table.upsert(records, ["record_id"])
 
-    def rows_addressed_by(self, raw: DataFrame) -> DataFrame:
+    def rows_addressed_by(self, records: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in a delivery: those that merging it may replace."""
-        records = clean_records(raw, self.source)
         stored = self.table.read(BY_SNAPSHOT_MONTH.touched_by(records))
         return join_on_keys(stored, records, self.source.key, "left_semi")
 

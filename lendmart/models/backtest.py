@@ -15,7 +15,7 @@ from lendmart.models.logistic import LogisticModel
 from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import aggregate, literal_rows, stack
 from lendmart.operators.separation import rank_separation
-from lendmart.parallel import map_concurrently
+from lendmart.parallel import map_concurrently, run_concurrently
 from lendmart.periods import BACKTEST_YEAR
 from lendmart.sources.workspace import materialize
 
@@ -26,6 +26,13 @@ def _dataset_known_before(raw: Mapping[str, DataFrame], day: date | None) -> Dat
     return labelled_features(known)
 
 
+def _score_quarter(labelled: DataFrame, start: date, model: LogisticModel | None) -> DataFrame:
+    """The labels of a quarter beside the model's probability ``p``, which is null without a model."""
+    probability = model.probability() if model else "double(NULL)"
+    in_quarter = labelled.where(f"trunc(loan_start_date, 'quarter') = {literal(start)}")
+    return in_quarter.selectExpr(f"{literal(start)} AS quarter_start", LABEL, COPIES, f"{probability} AS p")
+
+
 def replay_quarters(raw: Mapping[str, DataFrame], year: int = BACKTEST_YEAR) -> DataFrame:
     """Train at the start of each quarter, and judge on the quarter's applications by their final labels.
 
@@ -38,14 +45,12 @@ def replay_quarters(raw: Mapping[str, DataFrame], year: int = BACKTEST_YEAR) ->
         training = TrainingSet.store(_dataset_known_before(raw, start).where(f"loan_start_date < {literal(start)}"))
         return training, LogisticModel.fit(training)
 
-    def score(start: date, model: LogisticModel | None) -> DataFrame:
-        return final.where(f"trunc(loan_start_date, 'quarter') = {literal(start)}").selectExpr(
-            f"{literal(start)} AS quarter_start", LABEL, COPIES, f"{model.probability() if model else 'double(NULL)'} AS p"
-        )
+    def build_test_rows() -> DataFrame:
+        return materialize(_dataset_known_before(raw, None).where(f"year(loan_start_date) = {year}"))
 
-    trainings, models = zip(*map_concurrently(spark, train, starts))
-    final = materialize(_dataset_known_before(raw, None).where(f"year(loan_start_date) = {year}"))
-    scored = materialize(stack(map(score, starts, models)))
+    fits, test_rows = run_concurrently(spark, lambda: map_concurrently(spark, train, starts), build_test_rows)
+    trainings, models = zip(*fits)
+    scored = materialize(stack(_score_quarter(test_rows, start, model) for start, model in zip(starts, models)))
 
     trained = literal_rows(
         spark,

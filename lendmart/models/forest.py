@@ -5,15 +5,14 @@ from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendmart.features.views import COPIES, LABEL, category_feature_names
-from lendmart.functions.literals import literal, quote
-from lendmart.models.training import TrainingSet, fit_scales
+from lendmart.features.views import COPIES, LABEL
+from lendmart.functions.literals import literal
+from lendmart.models.categories import CategoryRates
+from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
-from lendmart.parallel import map_concurrently
+from lendmart.parallel import map_concurrently, run_concurrently
 from lendmart.periods import TRAINING_END
 from lendmart.sources.workspace import materialize
 
@@ -21,8 +20,6 @@ IMPORTANCES_SCHEMA = "place int, feature_name string, importance double, max_dep
 
 TREES = 30
 MIN_ROWS_PER_LEAF = 10
-# Each category is hashed to one of this many values, so that dirty text cannot blow up the splits.
-CATEGORY_SLOTS = 64
 
 
 def _forest(max_depth: int) -> RandomForestClassifier:
@@ -31,40 +28,38 @@ def _forest(max_depth: int) -> RandomForestClassifier:
         weightCol=COPIES,
         numTrees=TREES,
         maxDepth=max_depth,
-        maxBins=CATEGORY_SLOTS,
         minInstancesPerNode=MIN_ROWS_PER_LEAF,
         seed=0,
     )
 
 
-def _as_vectors(dataset: TrainingSet) -> tuple[DataFrame, list[str]]:
-    """The rows with one input per feature, and the names of these. A missing number stands at the feature's mean."""
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": CATEGORY_SLOTS}}
-    inputs = {scale.feature_name: (scale.standard_value(), {}) for scale in fit_scales(dataset)}
-    for name in category_feature_names(dataset.rows):
-        inputs[name] = (f"double(pmod(xxhash64({quote(name)}), {CATEGORY_SLOTS}))", nominal)
-    columns = [F.expr(value).alias(f"input_{n}", metadata=kind) for n, (value, kind) in enumerate(inputs.values())]
-    assembler = VectorAssembler(inputCols=[f"input_{n}" for n in range(len(inputs))], outputCol="features")
-    kept = ["loan_start_date", LABEL, COPIES]
-    return assembler.transform(dataset.rows.select(*kept, *columns)).select(*kept, "features"), list(inputs)
+def _as_vectors(training: TrainingSet, *others: TrainingSet) -> tuple[list[DataFrame], list[str]]:
+    """The sets as stored vectors, encoded from the training rows alone, and the names of the features in them."""
+    categories = CategoryRates.fit(training)
+    scales = categories.encode_set(training).fit_scales()
+    vectors = [materialize(categories.encode_set(labelled).vectors(scales)) for labelled in (training, *others)]
+    return vectors, [scale.feature_name for scale in scales]
 
 
-def _choose_depth(vectors: DataFrame, depths: Sequence[int], split_date: date) -> tuple[int, float | None]:
+def _choose_depth(dataset: TrainingSet, depths: Sequence[int], split_date: date) -> tuple[int, float | None]:
     """The depth with the best AUC on later applications, and that AUC; the first depth if there is no fair test."""
-    earlier = TrainingSet.of_stored(vectors.where(f"loan_start_date < {literal(split_date)}"))
-    later = TrainingSet.of_stored(vectors.where(f"loan_start_date >= {literal(split_date)}"))
+    earlier = TrainingSet.of_stored(dataset.rows.where(f"loan_start_date < {literal(split_date)}"))
+    later = TrainingSet.of_stored(dataset.rows.where(f"loan_start_date >= {literal(split_date)}"))
     if not (earlier.has_both_labels and later.has_both_labels):
         return depths[0], None
+    (training, validation), _ = _as_vectors(earlier, later)
 
     def validate(depth: int) -> float:
         # The copy leaves out the training summary, which would drag the session into every task.
-        predictions = _forest(depth).fit(earlier.rows).copy().transform(later.rows)
+        predictions = _forest(depth).fit(training).copy().transform(validation)
         return BinaryClassificationEvaluator(labelCol=LABEL, weightCol=COPIES).evaluate(predictions)
 
-    return max(zip(depths, map_concurrently(vectors.sparkSession, validate, depths)), key=lambda tried: tried[1])
+    return max(zip(depths, map_concurrently(training.sparkSession, validate, depths)), key=lambda tried: tried[1])
 
 
-def rank_features(dataset: TrainingSet, depths: Sequence[int] = (3, 5, 7), split_date: date = TRAINING_END) -> DataFrame:
+def rank_features(
+    dataset: TrainingSet, depths: Sequence[int] = (3, 5, 7), split_date: date = TRAINING_END
+) -> DataFrame:
     """Rank the features by their share of the impurity that a forest removes. Without both labels there are no rows.
 
     The depth is tuned out of time, as the model would be used, and the forest is then fitted on all rows.
@@ -72,11 +67,10 @@ def rank_features(dataset: TrainingSet, depths: Sequence[int] = (3, 5, 7), split
     spark = dataset.rows.sparkSession
     if not dataset.has_both_labels:
         return literal_rows(spark, [], IMPORTANCES_SCHEMA)
-    vectors, names = _as_vectors(dataset)
-    vectors = materialize(vectors)
-    depth, auc = _choose_depth(vectors, depths, split_date)
+    (depth, auc), ((vectors,), names) = run_concurrently(
+        spark, lambda: _choose_depth(dataset, depths, split_date), lambda: _as_vectors(dataset)
+    )
     importances = _forest(depth).fit(vectors).featureImportances.toArray().tolist()
     ranked = sorted(zip(names, importances), key=lambda feature: (-feature[1], feature[0]))
-    return literal_rows(
-        spark, [(place, *feature, depth, auc) for place, feature in enumerate(ranked, 1)], IMPORTANCES_SCHEMA
-    )
+    rows = [(place, *feature, depth, auc) for place, feature in enumerate(ranked, 1)]
+    return literal_rows(spark, rows, IMPORTANCES_SCHEMA)

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL
-from lendmart.functions.literals import array_of, literal
-from lendmart.models.training import Scale, TrainingSet, fit_scales
+from lendmart.functions.literals import literal
+from lendmart.models.training import Scale, TrainingSet, standard_values
 from lendmart.operators.reshape import literal_rows
 
 # The objective is the mean log loss plus this factor times the sum of the squared weights.
@@ -21,13 +19,6 @@ WEIGHTS_SCHEMA = "feature_name string, mean_value double, std_value double, weig
 REASONS_SCHEMA = "customer_id string, loan_start_date date, place int, feature_name string, contribution double"
 
 
-def ridge_estimator(tolerance: float = 1e-10) -> LogisticRegression:
-    """The estimator for inputs that are standardised already. MLlib halves its penalty, hence the factor of two."""
-    return LogisticRegression(
-        labelCol=LABEL, weightCol=COPIES, regParam=2 * RIDGE_PENALTY, standardization=False, tol=tolerance, maxIter=500
-    )
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """The log-odds of default are the intercept plus each feature's weight times its standard value."""
@@ -41,9 +32,12 @@ class LogisticModel:
         """The optimal model, or None if the rows do not show both labels."""
         if not training.has_both_labels:
             return None
-        scales = fit_scales(training)
-        inputs = array_to_vector(F.expr(array_of(scale.standard_value() for scale in scales)))
-        fitted = ridge_estimator().fit(training.rows.select(LABEL, COPIES, inputs.alias("features")))
+        scales = training.fit_scales()
+        # MLlib halves its penalty, hence the factor of two.
+        estimator = LogisticRegression(
+            labelCol=LABEL, weightCol=COPIES, regParam=2 * RIDGE_PENALTY, standardization=False, maxIter=500
+        )
+        fitted = estimator.fit(training.vectors(scales))
         return cls(scales, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod
@@ -61,7 +55,7 @@ class LogisticModel:
 
     def contributions(self) -> str:
         """The SQL for the array of what each feature adds to the log-odds."""
-        return array_of(f"{literal(w)} * {scale.standard_value()}" for scale, w in zip(self.scales, self.weights))
+        return f"zip_with({standard_values(self.scales)}, {literal(self.weights)}, (value, weight) -> value * weight)"
 
     def probability(self) -> str:
         """The SQL for a row's probability of default."""

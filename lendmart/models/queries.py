@@ -11,7 +11,7 @@ from lendmart.inputs import Inputs
 from lendmart.models.backtest import replay_quarters
 from lendmart.models.forest import rank_features
 from lendmart.models.logistic import REASONS_SCHEMA, WEIGHTS_SCHEMA, LogisticModel
-from lendmart.models.scoring import SCORES_SCHEMA, score_applications, train_scorer
+from lendmart.models.scoring import SCORES_SCHEMA, Scorer
 from lendmart.models.segments import segment_customers
 from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
@@ -52,9 +52,10 @@ def default_model_scores(
     """Train and store a model on earlier applications, and store its probability of default for each later one."""
     folder = target or fresh_folder(spark, "default-scores")
     training, recent = _split_in_time(spark, data_dir, training_end)
-    if training.has_both_labels:
-        train_scorer(training).write().overwrite().save(f"{folder}/model")
-        scores = score_applications(recent, f"{folder}/model")
+    scorer = Scorer.fit(training)
+    if scorer:
+        scorer.save(spark, f"{folder}/model")
+        scores = Scorer.load(spark, f"{folder}/model").score(recent)
     else:
         scores = literal_rows(spark, [], SCORES_SCHEMA)
     return write_gold_table(scores, f"{folder}/scores").read()

@@ -1,36 +1,43 @@
-"""The scoring model: the logistic model widened by the categories, stored as an MLlib pipeline."""
+"""The scoring model: the logistic model widened by the categories. It is stored as two small tables."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
-from lendmart.features.views import APPLICATION_KEY, category_feature_names
-from lendmart.models.logistic import ridge_estimator
-from lendmart.models.training import TrainingSet, fit_scales
+from pyspark.sql import DataFrame, SparkSession
+
+from lendmart.features.views import APPLICATION_KEY
+from lendmart.models.categories import CategoryRates
+from lendmart.models.logistic import LogisticModel
+from lendmart.models.training import TrainingSet
+from lendmart.sources.tables import write_table
 
 SCORES_SCHEMA = "customer_id string, loan_start_date date, default_probability double"
 
-# Categories are hashed into this many inputs. No vocabulary has to be gathered, and unseen values need no care.
-CATEGORY_SLOTS = 1024
-
-
-def train_scorer(training: TrainingSet) -> PipelineModel:
-    """Fit a pipeline that takes rows of the feature store as they are, missing values and all."""
-    standard = {f"standard_{n}": scale.standard_value() for n, scale in enumerate(fit_scales(training))}
-    projection = ", ".join(f"{value} AS {name}" for name, value in standard.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {projection} FROM __THIS__"),
-        FeatureHasher(
-            inputCols=category_feature_names(training.rows), outputCol="categories", numFeatures=CATEGORY_SLOTS
-        ),
-        VectorAssembler(inputCols=[*standard, "categories"], outputCol="features"),
-        ridge_estimator(tolerance=1e-6),
-    ]
-    return Pipeline(stages=stages).fit(training.rows)
-
-
-def score_applications(features: DataFrame, model_path: str) -> DataFrame:
-    """The probability of default that the stored pipeline gives each row of the feature store."""
-    scored = PipelineModel.load(model_path).transform(features)
-    return scored.select(*APPLICATION_KEY, vector_to_array("probability")[1].alias("default_probability"))
+
+@dataclass(frozen=True)
+class Scorer:
+    """Takes rows of the feature store as they are, with missing values and unseen categories."""
+
+    categories: CategoryRates
+    model: LogisticModel
+
+    @classmethod
+    def fit(cls, training: TrainingSet) -> "Scorer | None":
+        """The fitted scorer, or None if the rows do not show both labels."""
+        if not training.has_both_labels:
+            return None
+        categories = CategoryRates.fit(training)
+        return cls(categories, LogisticModel.fit(categories.encode_set(training)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Scorer":
+        categories = CategoryRates.from_table(spark.read.parquet(f"{folder}/categories"))
+        return cls(categories, LogisticModel.from_table(spark.read.parquet(f"{folder}/weights")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_table(self.categories.as_table(spark), f"{folder}/categories")
+        write_table(self.model.as_table(spark), f"{folder}/weights")
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """The probability of default of each application. Needs no shuffle."""
+        encoded = self.categories.encode(features)
+        return encoded.selectExpr(*APPLICATION_KEY, f"{self.model.probability()} AS default_probability")

@@ -12,6 +12,7 @@ from lendmart.catalog import CLICKSTREAM
 from lendmart.features.profiles import newest_per_customer
 from lendmart.functions.literals import array_of, literal, quote_all
 from lendmart.functions.numbers import finite_or_null
+from lendmart.models.training import sized_for_iteration
 from lendmart.operators.reshape import aggregate, literal_rows
 from lendmart.periods import REPORTING_DATE
 from lendmart.sources.workspace import store_transient
@@ -76,7 +77,8 @@ def segment_customers(clickstream: DataFrame, count: int = 6, as_of: date = REPO
         nobody = points.selectExpr(*CLICKSTREAM.key, "0 AS segment_no", "0D AS distance")
         return Segmentation(literal_rows(spark, [], means_schema), nobody)
 
-    fitted = KMeans(k=count, seed=0).fit(points.select(array_to_vector("point").alias("features")))
+    vectors = sized_for_iteration(points, stored.row_count).select(array_to_vector("point").alias("features"))
+    fitted = KMeans(k=count, seed=0).fit(vectors)
     centres, means = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], count)
     members = _assign(points, centres, "segment_no").selectExpr(
         *CLICKSTREAM.key, "segment_no", f"sqrt({_squared_distances(means)}[segment_no]) AS distance"

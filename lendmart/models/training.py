@@ -1,15 +1,45 @@
 """Training rows and the standardisation of their numeric features."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.features.views import COPIES, LABEL, finite_values, numeric_feature_names
-from lendmart.functions.literals import literal, quote
+from lendmart.functions.literals import array_of, literal, quote
 from lendmart.functions.numbers import is_finite
 from lendmart.operators.moments import weighted_spread
 from lendmart.sources.workspace import materialize
 
+ROWS_PER_TASK = 25_000
+
+
+def sized_for_iteration(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge partitions that are too small to be worth a task in each of a solver's many passes."""
+    return rows.coalesce(max(1, math.ceil(row_count / ROWS_PER_TASK)))
+
+
+@dataclass(frozen=True)
+class Scale:
+    """The mean and population deviation of a feature's finite training values; None if it has none."""
+
+    feature_name: str
+    mean: float | None
+    deviation: float | None
+
+
+def standard_values(scales: Sequence[Scale]) -> str:
+    """The SQL for the array of the features in deviations from their means; 0 where missing or constant.
+
+    The formula is written once, over arrays. Repeated per feature, it would grow too long for the JVM to compile.
+    """
+    values = array_of(f"double({quote(scale.feature_name)})" for scale in scales)
+    pairs = literal([[scale.mean or 0.0, scale.deviation or 0.0] for scale in scales])
+    return f"zip_with({values}, {pairs}, (x, scale) -> if(scale[1] > 0 AND {is_finite('x')}, (x - scale[0]) / scale[1], 0D))"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -35,25 +65,13 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return 0 < self.default_count < self.row_count
 
+    def fit_scales(self) -> list[Scale]:
+        """The scale of every numeric feature, in column order."""
+        spreads = weighted_spread(finite_values(self.rows, [COPIES]), "feature_name", "value", COPIES)
+        found = {name: Scale(name, mean, deviation) for name, mean, deviation in spreads.collect()}
+        return [found.get(name, Scale(name, None, None)) for name in numeric_feature_names(self.rows)]
 
-@dataclass(frozen=True)
-class Scale:
-    """The mean and population deviation of a feature's finite training values; None if it has none."""
-
-    feature_name: str
-    mean: float | None
-    deviation: float | None
-
-    def standard_value(self) -> str:
-        """The SQL for the feature in deviations from its mean; 0 for a missing value and for a constant feature."""
-        if not self.deviation:
-            return "0D"
-        value = quote(self.feature_name)
-        return f"if({is_finite(value)}, ({value} - {literal(self.mean)}) / {literal(self.deviation)}, 0D)"
-
-
-def fit_scales(training: TrainingSet) -> list[Scale]:
-    """The scale of every numeric feature, in column order."""
-    spreads = weighted_spread(finite_values(training.rows, [COPIES]), "feature_name", "value", COPIES)
-    found = {name: Scale(name, mean, deviation) for name, mean, deviation in spreads.collect()}
-    return [found.get(name, Scale(name, None, None)) for name in numeric_feature_names(training.rows)]
+    def vectors(self, scales: Sequence[Scale]) -> DataFrame:
+        """The label, the copies and the standardised ``features`` of each row, as MLlib takes them."""
+        features = array_to_vector(F.expr(standard_values(scales))).alias("features")
+        return sized_for_iteration(self.rows, self.row_count).select(LABEL, COPIES, features)

@@ -22,3 +22,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -4,41 +4,48 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from lendmart.features.views import feature_names
+from lendmart.features.views import LABEL, feature_names
 from lendmart.functions.literals import array_of, literal, quote
-from lendmart.operators.reshape import aggregate, stack, stack_named
+from lendmart.operators.reshape import aggregate, literal_rows, stack, stack_named
 from lendmart.plans.layers import Layer
 from lendmart.sources.tables import StoredTable
 
 
 def figure_if_present(table: StoredTable, column: str, figure: str) -> str:
-    """A whole-number aggregate over a column, or null for a table without that column."""
+    """A whole number computed from a column, or null for a table without that column."""
     return figure if column in table.schema.names else "bigint(NULL)"
 
 
-def default_count(table: StoredTable) -> str:
-    """The aggregate that counts a table's defaults, null if it has no labels."""
-    return figure_if_present(table, "default_flag", "count_if(default_flag = 1)")
+def _label_or_null(table: StoredTable) -> str:
+    return f"{figure_if_present(table, LABEL, LABEL)} AS {LABEL}"
 
 
 def table_sizes(layers: Mapping[str, Layer]) -> DataFrame:
     """Rows, customers, features and defaults of every table of a run."""
-
-    def sizes(name: str, table: StoredTable) -> DataFrame:
-        rows = table.read()
-        feature_count = len(feature_names(rows)) if name == "feature_store" else None
-        return rows.selectExpr(
-            "count(*) AS row_count",
-            "count(DISTINCT customer_id) AS customer_count",
-            f"int({literal(feature_count)}) AS feature_count",
-            f"{default_count(table)} AS default_count",
+    tables = {(layer, name): table for layer, by_name in layers.items() for name, table in by_name.items()}
+    features = layers["gold"]["feature_store"]
+    listing = literal_rows(
+        features.spark,
+        [
+            (*place, len(feature_names(table.read())) if table is features else None, LABEL in table.schema.names)
+            for place, table in tables.items()
+        ],
+        "layer string, table_name string, feature_count int, has_labels boolean",
+    )
+    rows = (
+        table.read().selectExpr(
+            f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "customer_id", _label_or_null(table)
         )
-
-    by_layer = {
-        layer: stack_named({name: sizes(name, table) for name, table in tables.items()}, "table_name")
-        for layer, tables in layers.items()
-    }
-    return stack_named(by_layer, "layer")
+        for (layer, name), table in tables.items()
+    )
+    return aggregate(
+        stack([listing, *rows]),
+        ["layer", "table_name"],
+        "count_if(has_labels IS NULL) AS row_count",
+        "count(DISTINCT customer_id) AS customer_count",
+        "max(feature_count) AS feature_count",
+        f"CASE WHEN max(has_labels) THEN count_if({LABEL} = 1) END AS default_count",
+    )
 
 
 def column_fill(bronze: Layer) -> DataFrame:
@@ -76,8 +83,7 @@ def gold_by_month(gold: Layer) -> DataFrame:
     """Per month of application, the rows and defaults of the gold tables: where labels are lost for want of features."""
 
     def starts(table: StoredTable) -> DataFrame:
-        flag = figure_if_present(table, "default_flag", "default_flag")
-        return table.read().selectExpr("trunc(loan_start_date, 'month') AS start_month", f"{flag} AS default_flag")
+        return table.read().selectExpr("trunc(loan_start_date, 'month') AS start_month", _label_or_null(table))
 
     return aggregate(
         stack_named({name: starts(table) for name, table in gold.items()}, "store"),

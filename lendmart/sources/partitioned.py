@@ -1,7 +1,6 @@
 """A Parquet table with one folder per partition, changed by rewriting only the partitions that a change touches."""
 
 import json
-import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -11,11 +10,10 @@ from pyspark.sql.types import StructType
 from lendmart.functions.literals import literal, quote_all
 from lendmart.operators.changes import join_on_keys
 from lendmart.operators.dedup import latest_per_key
+from lendmart.operators.reshape import aggregate, stack
 from lendmart.sources.files import exists, read_marker, write_marker
 from lendmart.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,13 +45,9 @@ class Partitioning:
         """The condition that selects the partitions; Spark skips all other folders."""
         return f"{self.folder_value} IN ({', '.join(map(literal, partitions))})" if partitions else "false"
 
-    def values_in(self, placed: DataFrame) -> list[str]:
-        """The distinct values of the partition column. Their number is bounded by the calendar or by the buckets."""
-        return sorted(value for (value,) in placed.selectExpr(self.folder_value).distinct().collect())
-
     def touched_by(self, rows: DataFrame) -> list[str]:
-        """The partitions in which the rows fall."""
-        return self.values_in(self.added_to(rows))
+        """The partitions in which the rows fall. Their number is bounded by the calendar or by the buckets."""
+        return sorted(value for (value,) in self.added_to(rows).selectExpr(self.folder_value).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -88,37 +82,38 @@ class PartitionedTable:
         write_table(placed.hint("rebalance", self.partitioning.column), self.path, [self.partitioning.column])
         write_marker(self.spark, f"{self.path}/_SCHEMA", placed.schema.json())
 
-    def upsert(self, rows: DataFrame, order_by: Sequence[str]) -> list[str]:
+    def upsert(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Merge rows in: per key, the stored or delivered row highest in ``order_by`` stays. Nothing is deleted.
 
-        Merging is idempotent and its order does not matter. Returns the touched partitions.
+        Merging is idempotent, and the order of merges does not matter.
         """
-        touched = self.partitioning.touched_by(rows)
         if not self.exists():
             self.load(latest_per_key(rows, self.key, order_by))
-        elif touched:
-            self._replace(touched, latest_per_key(self.read(touched).unionByName(rows), self.key, order_by))
-        return touched
+        elif touched := self.partitioning.touched_by(rows):
+            self._replace(latest_per_key(self.read(touched).unionByName(rows), self.key, order_by))
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Insert, update and delete rows as a stored result of ``diff_tables`` says."""
-        touched = self.partitioning.touched_by(changes)
-        if touched:
-            kept = join_on_keys(self.read(touched), changes, self.key, "left_anti")
+        growth = changes.selectExpr(*quote_all(self.key), "int(old IS NULL) - int(new IS NULL) AS _growth")
+        outlook = aggregate(
+            self.partitioning.added_to(stack([self.read(), growth])),
+            [self.partitioning.folder_value],
+            "count(*) - count(_growth) + sum(_growth) AS rows_after",
+        )
+        rows_after = dict(outlook.where("rows_after IS NOT NULL").collect())
+        if rows_after:
+            kept = join_on_keys(self.read(rows_after), changes, self.key, "left_anti")
             new = changes.where("new IS NOT NULL").selectExpr(*quote_all(self.key), "new.*")
-            self._replace(touched, kept.unionByName(new), may_shrink=True)
+            self._replace(kept.unionByName(new), emptied=[value for value, rows in rows_after.items() if rows == 0])
 
-    def _replace(self, partitions: Collection[str], rows: DataFrame, may_shrink: bool = False) -> None:
-        """Make the rows, which are computed from a fresh ``read``, the whole content of these partitions."""
+    def _replace(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        """Make the rows, computed from a fresh ``read``, the whole content of the partitions in which they fall."""
         placed = self.partitioning.added_to(rows)
         if placed.schema.simpleString() != self._stored_schema().simpleString():
             raise ValueError(f"the columns of {self.path} cannot change without a new load")
-        staged = write_table(placed, self._staged_path)
-        # A dynamic overwrite leaves a folder alone when no row falls in it, so these have to be named.
-        filled = self.partitioning.values_in(staged.read()) if may_shrink else partitions
-        write_marker(self.spark, self._journal_path, json.dumps({"emptied": sorted(set(partitions) - set(filled))}))
+        write_table(placed, self._staged_path)
+        write_marker(self.spark, self._journal_path, json.dumps({"emptied": list(emptied)}))
         self._publish_staged()
-        log.info("replaced %d partitions of %s", len(partitions), self.path)
 
     @property
     def _staged_path(self) -> str:

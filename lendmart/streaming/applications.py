@@ -1,6 +1,7 @@
 """Features for loan applications as they come in."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -28,8 +29,9 @@ class ApplicationFeatureStream(StreamJob):
         self.path = f"{folder}/application_features"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored, the batch passes the state store only once, and Spark can tell whether it is small enough to broadcast.
-        new = write_table(batch, f"{self.folder}/last_batch").read()
+        # Once the batch is stored, Spark can tell whether it is small enough to broadcast. It is read back through the
+        # caller's session, because that of a stateful stream runs without adaptive execution.
+        new = replace(write_table(batch, f"{self.folder}/last_batch"), spark=self.spark).read()
         views = {name: view.join(new, "customer_id", "left_semi") for name, view in self.views.items()}
         featured = attach_features(new, views)
         refuse_personal_data(featured.columns)

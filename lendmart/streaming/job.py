@@ -40,10 +40,18 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``5 minutes``, or without one, take what is there and stop."""
-        writer = self.stream.writeStream.foreachBatch(self.process)
+        writer = self.stream.writeStream.foreachBatch(self._process_cached)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
+
+    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
+        # A job uses its batch several times, and each use would read and clean the files again.
+        batch.persist()
+        try:
+            self.process(batch, batch_id)
+        finally:
+            batch.unpersist()

@@ -22,13 +22,7 @@ class FileLandingStream(StreamJob):
             names = [field.name for field in source.fields]
             records = named_records(usable_files(batch, source), names)
             outputs[f"bronze/{source.name}"] = records.selectExpr("file_id", "record_no", *names)
-        batch.persist()
-        try:
-            map_concurrently(
-                self.spark, lambda table: append_batch(outputs[table], f"{self.folder}/{table}", batch_id), outputs
-            )
-        finally:
-            batch.unpersist()
+        map_concurrently(self.spark, lambda t: append_batch(outputs[t], f"{self.folder}/{t}", batch_id), outputs)
 
     def read(self) -> DataFrame:
         """Per source and status, the files seen, the records landed and their distinct customers."""

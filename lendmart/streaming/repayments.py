@@ -6,7 +6,7 @@ from lendmart.catalog import LOANS
 from lendmart.cleaning.steps import clean_records
 from lendmart.labels.rule import IN_ARREARS
 from lendmart.operators.reshape import aggregate, stack
-from lendmart.parallel import map_concurrently
+from lendmart.parallel import run_concurrently
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.streaming.job import BATCH_COLUMN, StreamJob
 
@@ -23,7 +23,7 @@ class WeeklyRepaymentStream(StreamJob):
     """
 
     def __init__(self, raw_loans: DataFrame, folder: str, late_after_days: int = 30):
-        super().__init__(raw_loans, folder)
+        super().__init__(clean_records(raw_loans, LOANS).dropna(subset=LOANS.key), folder)
         self.is_late = f"datediff(load_date, snapshot_date) > {late_after_days}"
         self.counted = PartitionedTable(self.spark, f"{folder}/counted_rows", LOANS.key, _BY_WEEK_MONTH)
         self.late = PartitionedTable(self.spark, f"{folder}/late_records", ["record_id"], _BY_WEEK_MONTH)
@@ -31,14 +31,14 @@ class WeeklyRepaymentStream(StreamJob):
         self.totals = PartitionedTable(self.spark, f"{folder}/weekly_totals", ["week_start"], by_year)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = clean_records(batch, LOANS).dropna(subset=LOANS.key)
-
-        def merge(table: PartitionedTable) -> DataFrame:
-            table.upsert(records.where(self.is_late if table is self.late else f"NOT {self.is_late}"), ["record_id"])
-            return table.read(months)
-
-        months = _BY_WEEK_MONTH.touched_by(records)
-        counted, late = map_concurrently(self.spark, merge, [self.counted, self.late])
+        punctual = batch.where(f"NOT {self.is_late}").select(*LOANS.key, "due_amt", "paid_amt", "overdue_amt", "record_id")
+        months, _, _ = run_concurrently(
+            self.spark,
+            lambda: _BY_WEEK_MONTH.touched_by(batch),
+            lambda: self.counted.upsert(punctual, ["record_id"]),
+            lambda: self.late.upsert(batch.where(self.is_late), ["record_id"]),
+        )
+        counted, late = self.counted.read(months), self.late.read(months)
         weeks = aggregate(
             stack([counted, late.selectExpr("snapshot_date", "record_id AS late_record_id")]),
             [f"{_WEEK_START} AS week_start"],

@@ -9,10 +9,10 @@ from lendmart.catalog import FINANCIALS, Source
 from lendmart.cleaning.steps import clean_records
 from lendmart.features.profiles import known_by
 from lendmart.features.views import SNAPSHOT_KEY, with_features
-from lendmart.functions.literals import quote_all
+from lendmart.functions.literals import literal, quote_all
 from lendmart.incremental.derived import Derivation, DerivedTable
 from lendmart.incremental.silver import SilverTable
-from lendmart.operators.reshape import stack
+from lendmart.operators.reshape import stack_named
 from lendmart.periods import REPORTING_DATE
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.streaming.job import StreamJob
@@ -22,7 +22,7 @@ class SilverStream(StreamJob):
     """The silver table of a source, from a stream of its raw records."""
 
     def __init__(self, raw: DataFrame, folder: str, source: Source):
-        super().__init__(raw, folder)
+        super().__init__(clean_records(raw, source), folder)
         self.table = SilverTable(self.spark, f"{folder}/silver/{source.name}", source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,11 +40,15 @@ class DerivedStream(StreamJob):
     """
 
     def __init__(self, raw: Mapping[str, DataFrame], folder: str, derivation: Derivation):
-        super().__init__(stack(rows.selectExpr(f"struct(*) AS {name}") for name, rows in raw.items()), folder)
+        records = derivation.needed_columns({s.name: clean_records(raw[s.name], s) for s in derivation.sources})
+        super().__init__(stack_named(records, "_source"), folder)
+        self.columns = {name: quote_all(rows.columns) for name, rows in records.items()}
         self.table = DerivedTable(self.spark, folder, derivation)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply({name: batch.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*") for name in batch.columns})
+        self.table.apply(
+            {name: batch.where(f"_source = {literal(name)}").selectExpr(*own) for name, own in self.columns.items()}
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
