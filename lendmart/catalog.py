@@ -27,6 +27,9 @@ from lendmart.functions.repairs import (
 # Columns that the export adds to a record. Of two versions of a key, the higher record_id is the newer.
 STAMP_TYPES = {"record_id": "bigint", "load_date": "date"}
 
+# Branches send further records as CSV files, which are kept whole, one per row.
+INBOUND_FILES_SCHEMA = "file_id bigint, source_name string, file_name string, content string, load_date date"
+
 ACTIVITY_PREFIX = "fe_"
 
 
@@ -77,6 +80,12 @@ class Source:
     def required(self) -> list[str]:
         return sorted(field.name for field in self.fields if not field.optional)
 
+    @property
+    def raw_schema(self) -> str:
+        """The columns of a complete export, as Spark DDL."""
+        types = {field.name: field.raw_type for field in self.fields} | STAMP_TYPES
+        return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
     def is_measure(self, column: str) -> bool:
         """Whether the name starts with the measure prefix; case counts."""
         return self.measure_prefix is not None and column.startswith(self.measure_prefix)

@@ -1,6 +1,7 @@
 """The feature jobs, run on a data folder."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from lendmart.features.validity import validity_periods
 from lendmart.features.views import APPLICATION_KEY, RATIOS, SNAPSHOT_KEY, feature_names, feature_views, with_ratios
 from lendmart.inputs import Inputs
 from lendmart.labels.summary import label_rows, summarize_loans
+from lendmart.periods import HISTORY_START, LAST_BACKFILL_MONTH, REPORTING_DATE
 from lendmart.privacy import write_gold_table
 from lendmart.sources.workspace import fresh_folder, materialize
 
@@ -79,14 +81,20 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ratios(Inputs(spark, data_dir).silver(FINANCIALS)).selectExpr(*SNAPSHOT_KEY, *RATIOS)
 
 
-def latest_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_customer_profile(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The current features of every customer."""
-    return current_profiles(Inputs(spark, data_dir).all_records(CUSTOMER_SOURCES))
+    return current_profiles(Inputs(spark, data_dir).all_records(CUSTOMER_SOURCES), as_of)
 
 
-def monthly_feature_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def monthly_feature_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_month: date = HISTORY_START,
+    last_month: date = LAST_BACKFILL_MONTH,
+) -> DataFrame:
     """Store the features of all customers as of each past month start, one folder per date."""
-    profiles = monthly_profiles(Inputs(spark, data_dir).all_records(CUSTOMER_SOURCES))
+    profiles = monthly_profiles(Inputs(spark, data_dir).all_records(CUSTOMER_SOURCES), first_month, last_month)
     return write_gold_table(profiles, target or fresh_folder(spark, "monthly-features"), ["as_of_date"]).read()
 
 

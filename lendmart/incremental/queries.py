@@ -4,7 +4,6 @@ Each stores its table at ``target`` from the records that arrived before ``since
 what they changed.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.catalog import CLICKSTREAM, LOANS
 from lendmart.functions.literals import quote_all
 from lendmart.incremental.deliveries import loaded_between, split_deliveries
-from lendmart.incremental.derived import FEATURES, LABELS, Derivation, DerivedTable
+from lendmart.incremental.derivations import FEATURES, LABELS, Derivation
+from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.silver import BY_SNAPSHOT_MONTH, SilverTable
 from lendmart.inputs import Inputs
 from lendmart.operators.reshape import aggregate
@@ -24,12 +24,13 @@ def silver_loans_upsert(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    delivery_starts: Sequence[date] = (FIRST_DELIVERY, SECOND_DELIVERY),
+    since: date = FIRST_DELIVERY,
+    next_delivery: date = SECOND_DELIVERY,
 ) -> DataFrame:
-    """Merge deliveries of ledger rows into the stored silver table, and say which rows they inserted or updated."""
-    history, *deliveries = split_deliveries(Inputs(spark, data_dir).records(LOANS), *delivery_starts)
+    """Merge two deliveries of ledger rows into the stored silver table, and say which rows they insert or update."""
+    history, *deliveries = split_deliveries(Inputs(spark, data_dir).records(LOANS), since, next_delivery)
     ledger = SilverTable(spark, target or fresh_folder(spark, "silver-loans"), LOANS)
-    ledger.merge(history)
+    ledger.load(history)
     first_versions = ledger.note_versions()
     for delivery in deliveries:
         ledger.merge(delivery)
@@ -42,7 +43,7 @@ def clickstream_partition_backfill(
     """Apply new and late activity to the silver table, replacing only the months touched, and report each month."""
     history, delivery = split_deliveries(Inputs(spark, data_dir).records(CLICKSTREAM), since)
     activity = SilverTable(spark, target or fresh_folder(spark, "silver-clickstream"), CLICKSTREAM)
-    activity.merge(history)
+    activity.load(history)
     first_versions = activity.note_versions()
     activity.merge(delivery)
 
@@ -61,9 +62,9 @@ def clickstream_partition_backfill(
 
 def _refresh(spark: SparkSession, data_dir: str, derivation: Derivation, target: str | None, since: date) -> DataFrame:
     records = Inputs(spark, data_dir).all_records(derivation.sources)
-    table = DerivedTable(spark, target or fresh_folder(spark, derivation.name), derivation)
-    table.apply({name: loaded_between(rows, end=since) for name, rows in records.items()})
-    return table.apply({name: loaded_between(rows, start=since) for name, rows in records.items()})
+    table = GoldTable(spark, target or fresh_folder(spark, derivation.name), derivation)
+    table.apply({name: loaded_between(rows, end=since) for name, rows in records.items()}, 0)
+    return table.apply({name: loaded_between(rows, start=since) for name, rows in records.items()}, 1)
 
 
 def _change_kind(if_on_both_sides: str) -> str:

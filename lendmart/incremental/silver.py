@@ -7,6 +7,7 @@ that it replaces, and a delivery rewrites only recent months and those of its la
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.catalog import Source
+from lendmart.cleaning.steps import newest_versions
 from lendmart.operators.changes import join_on_keys
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.sources.workspace import materialize
@@ -24,15 +25,14 @@ class SilverTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def load(self, records: DataFrame) -> None:
+        """Start the table afresh from the result of ``clean_records``."""
+        self.table.load(newest_versions(records, self.source))
+
     def merge(self, records: DataFrame) -> None:
         """Merge a delivery from ``clean_records``; a record replaces a stored one only if it is newer."""
         self.table.upsert(records, ["record_id"])
 
-    def rows_addressed_by(self, records: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in a delivery: those that merging it may replace."""
-        stored = self.table.read(BY_SNAPSHOT_MONTH.touched_by(records))
-        return join_on_keys(stored, records, self.source.key, "left_semi")
-
     def note_versions(self) -> DataFrame:
         """The keys and record ids stored now, in a copy that later merges leave alone."""
         return materialize(self.read().selectExpr(*self.source.key, "record_id"))

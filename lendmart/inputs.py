@@ -13,6 +13,11 @@ from lendmart.sources.run_state import RunState
 Tables = dict[str, DataFrame]
 
 
+def read_silver(spark: SparkSession, datamart: str, source: Source) -> DataFrame:
+    """A source's stored silver table in the base folder of a datamart."""
+    return spark.read.parquet(f"{datamart}/silver/{source.name}")
+
+
 class Inputs:
     """A folder of raw exports (``raw_loans.parquet`` and so on), or the base folder of a finished datamart.
 
@@ -42,7 +47,7 @@ class Inputs:
     def silver(self, source: Source) -> DataFrame:
         """The cleaned rows, one per entity and day."""
         if self.is_datamart:
-            return self.spark.read.parquet(f"{self.folder}/silver/{source.name}")
+            return read_silver(self.spark, self.folder, source)
         return clean(self.raw(source), source)
 
     def inbound_files(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The jobs that run on a data folder, by name: the public functions of every package's ``queries`` module."""
+"""The jobs by name: the public functions of every package's ``queries`` module, and those of the streams module."""
 
 import importlib
 import inspect
@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lendmart.streaming.job import StreamJob
+
 PACKAGES = (
     "plans",
     "cleaning",
@@ -20,16 +22,24 @@ PACKAGES = (
 )
 
 
-def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of one package. Each takes a session and a data folder, and returns its result."""
-    module = importlib.import_module(f"lendmart.{package}.queries")
+def _public_functions(module_name: str) -> dict[str, Callable]:
     return {
         name: function
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(importlib.import_module(module_name)).items()
+        if inspect.isfunction(function) and function.__module__ == module_name and not name.startswith("_")
     }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of all packages."""
+def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
+    """The batch jobs of one package. Each takes a session and a data folder, and returns its result."""
+    return _public_functions(f"lendmart.{package}.queries")
+
+
+def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The batch jobs of all packages."""
     return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}
+
+
+def stream_jobs() -> dict[str, Callable[..., StreamJob]]:
+    """The streaming jobs. Each takes a landing folder and a folder to write, and returns a job to start."""
+    return _public_functions("lendmart.streaming.streams")

@@ -15,7 +15,7 @@ from lendmart.models.scoring import SCORES_SCHEMA, Scorer
 from lendmart.models.segments import segment_customers
 from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
-from lendmart.periods import TRAINING_END
+from lendmart.periods import BACKTEST_YEAR, TRAINING_END
 from lendmart.privacy import write_gold_table
 from lendmart.sources.tables import write_table
 from lendmart.sources.workspace import fresh_folder, materialize
@@ -61,9 +61,9 @@ def default_model_scores(
     return write_gold_table(scores, f"{folder}/scores").read()
 
 
-def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_model_backtest(spark: SparkSession, data_dir: str, year: int = BACKTEST_YEAR) -> DataFrame:
     """Replay a year quarter by quarter: train on what was known at the start, judge by the final labels."""
-    return replay_quarters(Inputs(spark, data_dir).all_raw())
+    return replay_quarters(Inputs(spark, data_dir).all_raw(), year)
 
 
 def default_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:

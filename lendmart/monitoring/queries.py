@@ -16,6 +16,7 @@ from lendmart.monitoring.predictiveness import (
     separation_by_feature,
 )
 from lendmart.operators.reshape import stack_named
+from lendmart.periods import BASELINE_YEAR
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_percentiles(application_features(Inputs(spark, data_dir).all_silver()))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR) -> DataFrame:
     """How far each numeric feature has shifted from the applicants of the baseline year, per quarter."""
-    return measure_drift(application_features(Inputs(spark, data_dir).all_silver()))
+    return measure_drift(application_features(Inputs(spark, data_dir).all_silver()), baseline_year)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

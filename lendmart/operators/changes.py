@@ -14,6 +14,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.alias("l").join(right.alias("r"), F.expr(condition), how)
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``wanted`` in all its columns.
+
+    ``wanted`` should be distinct. Spark broadcasts it if it knows it to be small, and shuffles otherwise.
+    """
+    return join_on_keys(rows, wanted, wanted.columns, "left_semi")
+
+
 def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ between two tables that are unique on them.
 
@@ -21,5 +29,6 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     """
     values = struct_of(name for name in new.columns if name not in keys)
     names = quote_all(keys)
-    both = join_on_keys(old.selectExpr(*names, f"{values} AS old"), new.selectExpr(*names, f"{values} AS new"), keys, "full")
-    return both.where("NOT (old <=> new)").selectExpr(*(f"nvl(l.{key}, r.{key}) AS {key}" for key in names), "old", "new")
+    old, new = old.selectExpr(*names, f"{values} AS old"), new.selectExpr(*names, f"{values} AS new")
+    differing = join_on_keys(old, new, keys, "full").where("NOT (old <=> new)")
+    return differing.selectExpr(*(f"nvl(l.{key}, r.{key}) AS {key}" for key in names), "old", "new")

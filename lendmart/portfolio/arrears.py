@@ -7,8 +7,10 @@ from lendmart.operators.dedup import latest_per_key
 from lendmart.operators.reshape import aggregate
 from lendmart.operators.runs import collapse_runs
 
+TOP_PLACES = 20
 
-def rank_debtors(loans: DataFrame, places: int = 20) -> DataFrame:
+
+def rank_debtors(loans: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each month's customers with the largest arrears, by the last row that each loan reported in that month.
 
     Spark applies the limit within every task first, so a month's customers are never sorted in one place.

@@ -1,27 +1,32 @@
 """The portfolio reports, run on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.catalog import LOANS
 from lendmart.inputs import Inputs
-from lendmart.portfolio.arrears import find_spells, rank_debtors
+from lendmart.periods import HISTORY_START, REPORTING_DATE
+from lendmart.portfolio.arrears import TOP_PLACES, find_spells, rank_debtors
 from lendmart.portfolio.book import book_at_month_ends, cohort_curves
 from lendmart.portfolio.stages import project_book, roll_rates
 
 
-def portfolio_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_month_end(
+    spark: SparkSession, data_dir: str, first_month: date = HISTORY_START, last_month: date = REPORTING_DATE
+) -> DataFrame:
     """The open loan book and its arrears as of every month end."""
-    return book_at_month_ends(Inputs(spark, data_dir).silver(LOANS))
+    return book_at_month_ends(Inputs(spark, data_dir).silver(LOANS), first_month, last_month)
 
 
-def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_default_curves(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How the defaults of each monthly cohort build up with age."""
-    return cohort_curves(Inputs(spark, data_dir).silver(LOANS))
+    return cohort_curves(Inputs(spark, data_dir).silver(LOANS), as_of=as_of)
 
 
-def top_overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty customers with the largest reported arrears in each month."""
-    return rank_debtors(Inputs(spark, data_dir).silver(LOANS))
+def top_overdue_customers(spark: SparkSession, data_dir: str, places: int = TOP_PLACES) -> DataFrame:
+    """The customers with the largest reported arrears in each month."""
+    return rank_debtors(Inputs(spark, data_dir).silver(LOANS), places)
 
 
 def overdue_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,6 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_rates(Inputs(spark, data_dir).silver(LOANS))
 
 
-def delinquency_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_projection(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The open book projected twelve installments ahead through the stages of arrears."""
-    return project_book(Inputs(spark, data_dir).silver(LOANS))
+    return project_book(Inputs(spark, data_dir).silver(LOANS), as_of=as_of)

@@ -3,20 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, set up as the session's readers have it, and the path within it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file, or the empty text if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -28,7 +23,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, making its folder if needed."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -38,7 +33,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that disappears when the application ends. An existing path is refused."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)

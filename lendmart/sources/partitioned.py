@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from lendmart.functions.literals import literal, quote_all
 from lendmart.operators.changes import join_on_keys
 from lendmart.operators.dedup import latest_per_key
-from lendmart.operators.reshape import aggregate, stack
-from lendmart.sources.files import exists, read_marker, write_marker
-from lendmart.sources.tables import write_table
+from lendmart.operators.reshape import aggregate
+from lendmart.sources.files import read_marker, write_marker
+from lendmart.sources.tables import clustered_by, write_table
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -54,9 +54,8 @@ class Partitioning:
 class PartitionedTable:
     """A table with one row per ``key``, readable by any Parquet reader, for one writer at a time.
 
-    Spark's dynamic overwrite swaps folders one by one, and a crash in between would lose their rows. So the new
-    content of the touched partitions is first staged whole and noted in a journal, and only then published. Whoever
-    uses the table after a crash finds the journal and publishes again.
+    Spark's dynamic overwrite swaps folders one by one, and a crash in between would lose their rows. ``upsert``
+    therefore stages the new content first. The other changes are for tables that their owner can compute again.
     """
 
     spark: SparkSession
@@ -66,7 +65,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether a first load has finished."""
-        return exists(self.spark, f"{self.path}/_SCHEMA")
+        return bool(read_marker(self.spark, self._schema_path))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. The result is valid until the table next changes."""
@@ -78,66 +77,75 @@ class PartitionedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        placed = self.partitioning.added_to(rows)
-        write_table(placed.hint("rebalance", self.partitioning.column), self.path, [self.partitioning.column])
-        write_marker(self.spark, f"{self.path}/_SCHEMA", placed.schema.json())
+        stored = write_table(self._placed(rows), self.path, [self.partitioning.column])
+        write_marker(self.spark, self._schema_path, stored.schema.json())
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the partitions in which they fall; other files stay as they are."""
+        if self.exists():
+            writer = self._placed(rows).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.partitioning.column)
+        else:
+            self.load(rows)
 
     def upsert(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Merge rows in: per key, the stored or delivered row highest in ``order_by`` stays. Nothing is deleted.
 
-        Merging is idempotent, and the order of merges does not matter.
+        Merging is idempotent, and the order of merges does not matter. The touched partitions are staged whole and
+        marked as pending before they are published; whoever uses the table after a crash publishes them again.
         """
         if not self.exists():
             self.load(latest_per_key(rows, self.key, order_by))
         elif touched := self.partitioning.touched_by(rows):
-            self._replace(latest_per_key(self.read(touched).unionByName(rows), self.key, order_by))
+            stored = self.read(touched)
+            if dict(stored.dtypes) != dict(rows.dtypes):
+                raise ValueError(f"the columns of {self.path} cannot change without a new load")
+            write_table(latest_per_key(stored.unionByName(rows), self.key, order_by), self._staged_path)
+            write_marker(self.spark, self._pending_path, "yes")
+            self._publish_staged()
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Insert, update and delete rows as a stored result of ``diff_tables`` says."""
-        growth = changes.selectExpr(*quote_all(self.key), "int(old IS NULL) - int(new IS NULL) AS _growth")
-        outlook = aggregate(
-            self.partitioning.added_to(stack([self.read(), growth])),
-            [self.partitioning.folder_value],
-            "count(*) - count(_growth) + sum(_growth) AS rows_after",
-        )
-        rows_after = dict(outlook.where("rows_after IS NOT NULL").collect())
-        if rows_after:
-            kept = join_on_keys(self.read(rows_after), changes, self.key, "left_anti")
-            new = changes.where("new IS NOT NULL").selectExpr(*quote_all(self.key), "new.*")
-            self._replace(kept.unionByName(new), emptied=[value for value, rows in rows_after.items() if rows == 0])
-
-    def _replace(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
-        """Make the rows, computed from a fresh ``read``, the whole content of the partitions in which they fall."""
-        placed = self.partitioning.added_to(rows)
-        if placed.schema.simpleString() != self._stored_schema().simpleString():
-            raise ValueError(f"the columns of {self.path} cannot change without a new load")
-        write_table(placed, self._staged_path)
-        write_marker(self.spark, self._journal_path, json.dumps({"emptied": list(emptied)}))
-        self._publish_staged()
+        placed = self.partitioning.added_to(changes)
+        new_rows_in = dict(aggregate(placed, [self.partitioning.folder_value], "count(new)").collect())
+        if not new_rows_in:
+            return
+
+        def kept_in(partitions: Collection[str]) -> DataFrame:
+            return join_on_keys(self.read(partitions), changes, self.key, "left_anti")
+
+        # Dynamic overwrite passes over a partition for which no row is left, so that one is overwritten by name.
+        emptied = {partition for partition, count in new_rows_in.items() if count == 0}
+        if emptied:
+            emptied -= set(self.partitioning.touched_by(kept_in(emptied)))
+        new = changes.where("new IS NOT NULL").selectExpr(*quote_all(self.key), "new.*")
+        self.replace_partitions(kept_in(new_rows_in).unionByName(new))
+        for partition in emptied:
+            write_table(new.limit(0), f"{self.path}/{self.partitioning.column}={partition}")
+
+    @property
+    def _schema_path(self) -> str:
+        return f"{self.path}/_SCHEMA"
 
     @property
     def _staged_path(self) -> str:
         return f"{self.path}/_staging/rows"
 
     @property
-    def _journal_path(self) -> str:
-        return f"{self.path}/_staging/journal"
+    def _pending_path(self) -> str:
+        return f"{self.path}/_staging/pending"
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return clustered_by(self.partitioning.added_to(rows), [self.partitioning.column])
 
     def _stored_schema(self) -> StructType:
-        text = read_marker(self.spark, f"{self.path}/_SCHEMA")
+        text = read_marker(self.spark, self._schema_path)
         if not text:
             raise FileNotFoundError(f"nothing has been loaded into {self.path} yet")
         return StructType.fromJson(json.loads(text))
 
     def _publish_staged(self) -> None:
-        journal = read_marker(self.spark, self._journal_path)
-        if not journal:
-            return
-        column = self.partitioning.column
-        staged = self.spark.read.schema(self._stored_schema()).parquet(self._staged_path)
-        # Rebalancing gives each partition few files, and still splits a very large partition between tasks.
-        writer = staged.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=column)
-        for value in json.loads(journal)["emptied"]:
-            staged.drop(column).limit(0).write.parquet(f"{self.path}/{column}={value}", mode="overwrite")
-        write_marker(self.spark, self._journal_path, "")
+        if read_marker(self.spark, self._pending_path):
+            staged = self.spark.read.schema(self._stored_schema()).parquet(self._staged_path)
+            self.replace_partitions(staged.drop(self.partitioning.column))
+            write_marker(self.spark, self._pending_path, "")

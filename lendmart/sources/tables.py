@@ -36,6 +36,11 @@ class StoredTable:
         return self.read().count()
 
 
+def clustered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each partition gets few files, while a very large one is still split between tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
     """Store the rows in place of any table at the path, whatever overwrite mode the session prefers."""
     writer = rows.write.option("partitionOverwriteMode", "static")

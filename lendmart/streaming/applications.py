@@ -11,8 +11,9 @@ from lendmart.features.lookup import attach_features
 from lendmart.features.views import APPLICATION_KEY, feature_views
 from lendmart.labels.summary import IS_APPLICATION
 from lendmart.privacy import refuse_personal_data
+from lendmart.sources.batches import append_batch, read_batches
 from lendmart.sources.tables import write_table
-from lendmart.streaming.job import StreamJob, append_batch, read_batches
+from lendmart.streaming.job import StreamJob
 
 
 class ApplicationFeatureStream(StreamJob):

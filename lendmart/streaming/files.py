@@ -6,7 +6,8 @@ from lendmart.catalog import SOURCES
 from lendmart.inbound.records import named_records, usable_files, with_status
 from lendmart.operators.reshape import aggregate, stack, stack_named
 from lendmart.parallel import map_concurrently
-from lendmart.streaming.job import StreamJob, append_batch, read_batches
+from lendmart.sources.batches import append_batch, read_batches
+from lendmart.streaming.job import StreamJob
 
 
 class FileLandingStream(StreamJob):
@@ -22,7 +23,11 @@ class FileLandingStream(StreamJob):
             names = [field.name for field in source.fields]
             records = named_records(usable_files(batch, source), names)
             outputs[f"bronze/{source.name}"] = records.selectExpr("file_id", "record_no", *names)
-        map_concurrently(self.spark, lambda t: append_batch(outputs[t], f"{self.folder}/{t}", batch_id), outputs)
+
+        def append(table: str) -> None:
+            append_batch(outputs[table], f"{self.folder}/{table}", batch_id)
+
+        map_concurrently(self.spark, append, outputs)
 
     def read(self) -> DataFrame:
         """Per source and status, the files seen, the records landed and their distinct customers."""

@@ -1,31 +1,44 @@
 """What all streaming jobs share: a landing folder to read, a folder to write, and a checkpoint to resume from."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-BATCH_COLUMN = "batch_id"
+from lendmart.catalog import INBOUND_FILES_SCHEMA, Source
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream. The limit keeps a backlog from becoming one batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which Parquet files arrive: raw records under the name of their source, and ``inbound_files``.
 
+    ``files_per_batch`` keeps a backlog from becoming one batch; the other files follow in later ones.
+    """
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch to a table exactly once: it has a folder of its own, which a replay overwrites."""
-    rows.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}", mode="overwrite")
+    spark: SparkSession
+    folder: str
+    files_per_batch: int = 1000
 
+    def raw(self, source: Source) -> DataFrame:
+        """The stream of a source's raw records."""
+        return self._stream(source.name, source.raw_schema)
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows that ``append_batch`` has added to a table."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    def inbound_files(self) -> DataFrame:
+        """The stream of the CSV files that branches send, one per row."""
+        return self._stream("inbound_files", INBOUND_FILES_SCHEMA)
+
+    def _stream(self, name: str, schema: str) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(f"{self.folder}/{name}", recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
-    """A stream and the tables under ``folder`` that it keeps current. A new job on the same folder resumes."""
+    """A stream and the tables under ``folder`` that it keeps current. A new job on the same folder resumes.
+
+    Spark computes a batch again, with all its columns, for every use. So jobs that use it more than once take the
+    stream raw and clean inside ``process``, where each use parses only the columns that it needs.
+    """
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark, self.stream, self.folder = stream.sparkSession, stream, folder
@@ -40,18 +53,10 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``5 minutes``, or without one, take what is there and stop."""
-        writer = self.stream.writeStream.foreachBatch(self._process_cached)
+        writer = self.stream.writeStream.foreachBatch(self.process)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
-
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        # A job uses its batch several times, and each use would read and clean the files again.
-        batch.persist()
-        try:
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()

@@ -1,55 +1,65 @@
 """Weekly repayment totals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from lendmart.catalog import LOANS
-from lendmart.cleaning.steps import clean_records
+from lendmart.cleaning.steps import clean_records, newest_versions
 from lendmart.labels.rule import IN_ARREARS
 from lendmart.operators.reshape import aggregate, stack
 from lendmart.parallel import run_concurrently
+from lendmart.sources.batches import RecordLog
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
-from lendmart.streaming.job import BATCH_COLUMN, StreamJob
+from lendmart.streaming.job import StreamJob
+
+LATE_AFTER_DAYS = 30
 
-_WEEK_START = "date_sub(snapshot_date, weekday(snapshot_date))"
+_WEEK_START = "date_sub(snapshot_date, weekday(snapshot_date)) AS week_start"
 # Partitioning by the month in which the week starts keeps every week within one partition.
-_BY_WEEK_MONTH = Partitioning.by_month("week_month", _WEEK_START)
+_BY_MONTH = Partitioning.by_month("week_month", "week_start")
+
+
+def weekly_totals(counted: DataFrame, late: DataFrame) -> DataFrame:
+    """Per week, the totals of the counted ledger rows and the number of distinct late records."""
+    return aggregate(
+        stack([counted, late.selectExpr("week_start", "record_id AS late_record_id")]),
+        ["week_start"],
+        "count(record_id) AS installments",
+        f"count_if({IN_ARREARS}) AS overdue_installments",
+        "round(coalesce(sum(due_amt), 0D), 2) AS due_total",
+        "round(coalesce(sum(paid_amt), 0D), 2) AS paid_total",
+        "count(late_record_id) AS late_records",
+    )
 
 
 class WeeklyRepaymentStream(StreamJob):
-    """Totals of due, paid and overdue installments per week, with records that arrive too late set aside.
+    """Keeps ``weekly_totals`` of due, paid and overdue installments, and sets ``late_records`` aside.
 
     Lateness is judged from a record's own load date, not by a watermark, so it does not depend on batching. A
     correction replaces the earlier version of its row, so the weeks of a touched month are summed anew.
     """
 
-    def __init__(self, raw_loans: DataFrame, folder: str, late_after_days: int = 30):
-        super().__init__(clean_records(raw_loans, LOANS).dropna(subset=LOANS.key), folder)
+    def __init__(self, raw_loans: DataFrame, folder: str, late_after_days: int = LATE_AFTER_DAYS):
+        super().__init__(raw_loans, folder)
         self.is_late = f"datediff(load_date, snapshot_date) > {late_after_days}"
-        self.counted = PartitionedTable(self.spark, f"{folder}/counted_rows", LOANS.key, _BY_WEEK_MONTH)
-        self.late = PartitionedTable(self.spark, f"{folder}/late_records", ["record_id"], _BY_WEEK_MONTH)
-        by_year = Partitioning("week_year", "year(week_start)")
-        self.totals = PartitionedTable(self.spark, f"{folder}/weekly_totals", ["week_start"], by_year)
+        self.punctual = RecordLog(f"{folder}/records", partial(newest_versions, source=LOANS), [_BY_MONTH.column])
+        self.late = PartitionedTable(self.spark, f"{folder}/late_records", ["record_id"], _BY_MONTH)
+        self.totals = PartitionedTable(self.spark, f"{folder}/weekly_totals", ["week_start"], _BY_MONTH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        punctual = batch.where(f"NOT {self.is_late}").select(*LOANS.key, "due_amt", "paid_amt", "overdue_amt", "record_id")
-        months, _, _ = run_concurrently(
-            self.spark,
-            lambda: _BY_WEEK_MONTH.touched_by(batch),
-            lambda: self.counted.upsert(punctual, ["record_id"]),
-            lambda: self.late.upsert(batch.where(self.is_late), ["record_id"]),
+        records = clean_records(batch, LOANS).dropna(subset=LOANS.key).selectExpr("*", _WEEK_START)
+        amounts = records.where(f"NOT {self.is_late}").selectExpr(
+            *LOANS.key, "week_start", "due_amt", "paid_amt", "overdue_amt", "record_id"
         )
-        counted, late = self.counted.read(months), self.late.read(months)
-        weeks = aggregate(
-            stack([counted, late.selectExpr("snapshot_date", "record_id AS late_record_id")]),
-            [f"{_WEEK_START} AS week_start"],
-            "count(record_id) AS installments",
-            f"count_if({IN_ARREARS}) AS overdue_installments",
-            "round(coalesce(sum(due_amt), 0D), 2) AS due_total",
-            "round(coalesce(sum(paid_amt), 0D), 2) AS paid_total",
-            "count(late_record_id) AS late_records",
-            f"bigint({batch_id}) AS {BATCH_COLUMN}",
+        months, punctual, _ = run_concurrently(
+            self.spark,
+            lambda: _BY_MONTH.touched_by(records),
+            lambda: self.punctual.add(_BY_MONTH.added_to(amounts), batch_id),
+            lambda: self.late.upsert(records.where(self.is_late), ["record_id"]),
         )
-        self.totals.upsert(weeks, [BATCH_COLUMN])
+        counted = punctual.current(lambda rows: rows.where(_BY_MONTH.among(months)))
+        self.totals.replace_partitions(weekly_totals(counted, self.late.read(months)))
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop(BATCH_COLUMN)
+        return self.totals.read()

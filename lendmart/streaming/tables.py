@@ -10,29 +10,32 @@ from lendmart.cleaning.steps import clean_records
 from lendmart.features.profiles import known_by
 from lendmart.features.views import SNAPSHOT_KEY, with_features
 from lendmart.functions.literals import literal, quote_all
-from lendmart.incremental.derived import Derivation, DerivedTable
+from lendmart.incremental.derivations import Derivation
+from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.silver import SilverTable
 from lendmart.operators.reshape import stack_named
 from lendmart.periods import REPORTING_DATE
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.streaming.job import StreamJob
 
+SERVING_BUCKETS = 16
+
 
 class SilverStream(StreamJob):
     """The silver table of a source, from a stream of its raw records."""
 
     def __init__(self, raw: DataFrame, folder: str, source: Source):
-        super().__init__(clean_records(raw, source), folder)
+        super().__init__(raw, folder)
         self.table = SilverTable(self.spark, f"{folder}/silver/{source.name}", source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch)
+        self.table.merge(clean_records(batch, self.table.source))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class DerivedStream(StreamJob):
+class GoldStream(StreamJob):
     """A gold table, from a stream of raw records for each of its sources.
 
     The streams are united, so one checkpoint covers them and no two batches race for the table. A correction can
@@ -40,15 +43,16 @@ class DerivedStream(StreamJob):
     """
 
     def __init__(self, raw: Mapping[str, DataFrame], folder: str, derivation: Derivation):
-        records = derivation.needed_columns({s.name: clean_records(raw[s.name], s) for s in derivation.sources})
-        super().__init__(stack_named(records, "_source"), folder)
-        self.columns = {name: quote_all(rows.columns) for name, rows in records.items()}
-        self.table = DerivedTable(self.spark, folder, derivation)
+        self.columns = {source: quote_all(raw[source.name].columns) for source in derivation.sources}
+        super().__init__(stack_named({source.name: raw[source.name] for source in self.columns}, "_source"), folder)
+        self.table = GoldTable(self.spark, folder, derivation)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(
-            {name: batch.where(f"_source = {literal(name)}").selectExpr(*own) for name, own in self.columns.items()}
-        )
+        delivery = {
+            source.name: clean_records(batch.where(f"_source = {literal(source.name)}").selectExpr(*columns), source)
+            for source, columns in self.columns.items()
+        }
+        self.table.apply(delivery, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,14 +64,16 @@ class LatestReportStream(StreamJob):
     The number of ``buckets`` must stay the same for the life of the table.
     """
 
-    def __init__(self, raw: DataFrame, folder: str, as_of: date = REPORTING_DATE, buckets: int = 16):
-        reports, names = with_features(known_by(clean_records(raw, FINANCIALS), as_of), FINANCIALS)
-        super().__init__(reports.selectExpr(*SNAPSHOT_KEY, "record_id", *quote_all(names)), folder)
+    def __init__(self, raw: DataFrame, folder: str, as_of: date = REPORTING_DATE, buckets: int = SERVING_BUCKETS):
+        super().__init__(raw, folder)
+        self.as_of = as_of
         by_customer = Partitioning.by_hash("bucket", "customer_id", buckets)
         self.table = PartitionedTable(self.spark, f"{folder}/latest_financials", ["customer_id"], by_customer)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, ["snapshot_date", "record_id"])
+        reports, names = with_features(known_by(clean_records(batch, FINANCIALS), self.as_of), FINANCIALS)
+        served = reports.selectExpr(*SNAPSHOT_KEY, "record_id", *quote_all(names))
+        self.table.upsert(served, ["snapshot_date", "record_id"])
 
     def read(self) -> DataFrame:
         return self.table.read()
