@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from lendmart.features.known import KNOWN_FROM
 from lendmart.features.lookup import SPINE_KEY, applications
 from lendmart.features.views import APPLICATION_KEY, SNAPSHOT_KEY
 from lendmart.functions.literals import array_of, literal
@@ -125,7 +126,7 @@ def find_late_arrivals(loans: DataFrame, records: Mapping[str, DataFrame]) -> Da
     record = "struct(snapshot_date, record_id, load_date)"
     readings = (
         f"inline(array(struct(snapshot_date AS day, {record} AS used, if(false, {record}, NULL) AS known),"
-        f" struct(greatest(snapshot_date, load_date) AS day, if(false, {record}, NULL) AS used, {record} AS known)))"
+        f" struct({KNOWN_FROM} AS day, if(false, {record}, NULL) AS used, {record} AS known)))"
     )
     events = _dated_records(records, "record_id", "load_date").selectExpr("source_name", "customer_id", readings)
     values = {f"{name}_{reading}": _of_source(name, reading) for name in records for reading in ("used", "known")}

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.audits.exports import find_id_variants, measure_delays
 from lendmart.audits.identities import cluster_by_identity
 from lendmart.audits.joins import explain_coverage, find_label_fanout, find_late_arrivals, measure_staleness
 from lendmart.audits.ledger import find_doubtful_loans, find_ledger_gaps
@@ -35,6 +36,16 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit_every_source(spark, data_dir, list_repeated_keys)
 
 
+def source_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the records of each source and month took to arrive, and so how long to wait before closing a month."""
+    return measure_delays(Inputs(spark, data_dir).all_records())
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom the sources split by spelling their id in another case or with outer spaces."""
+    return find_id_variants(Inputs(spark, data_dir).all_raw())
+
+
 def loan_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose history makes their label doubtful."""
     return find_doubtful_loans(Inputs(spark, data_dir).silver(LOANS))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.catalog import ATTRIBUTES, CLICKSTREAM, CUSTOMER_SOURCES, FINANCIALS, LOANS, Source
 from lendmart.features.dataset import join_labels
 from lendmart.features.history import recent_activity, repayment_history
+from lendmart.features.known import features_as_known
 from lendmart.features.lookup import (
     application_features,
     applications,
@@ -36,6 +37,13 @@ def feature_store(spark: SparkSession, data_dir: str, target: str | None = None)
     return stored.read()
 
 
+def feature_store_as_known(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store features for every application from only those records that had arrived by its day."""
+    inputs = Inputs(spark, data_dir)
+    features = features_as_known(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    return write_gold_table(features, target or fresh_folder(spark, "features-as-known")).read()
+
+
 def ml_ready_dataset(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pair the features of every application with the label of each of its loans, and store the pairs."""
     silver = Inputs(spark, data_dir).all_silver()

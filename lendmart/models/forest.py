@@ -1,6 +1,7 @@
 """A tuned random forest, to see which features matter once thresholds and interactions are allowed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,65 +13,56 @@ from lendmart.functions.literals import literal
 from lendmart.models.categories import CategoryRates
 from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
-from lendmart.parallel import map_concurrently, run_concurrently
+from lendmart.parallel import map_concurrently
 from lendmart.periods import TRAINING_END
 from lendmart.sources.workspace import materialize
 
 IMPORTANCES_SCHEMA = "place int, feature_name string, importance double, max_depth int, validation_auc double"
 
+DEPTHS = (3, 5, 7)
 TREES = 30
 MIN_ROWS_PER_LEAF = 10
 
 
-def _forest(max_depth: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        labelCol=LABEL,
-        weightCol=COPIES,
-        numTrees=TREES,
-        maxDepth=max_depth,
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        seed=0,
-    )
-
-
-def _as_vectors(training: TrainingSet, *others: TrainingSet) -> tuple[list[DataFrame], list[str]]:
-    """The sets as stored vectors, encoded from the training rows alone, and the names of the features in them."""
-    categories = CategoryRates.fit(training)
-    scales = categories.encode_set(training).fit_scales()
-    vectors = [materialize(categories.encode_set(labelled).vectors(scales)) for labelled in (training, *others)]
-    return vectors, [scale.feature_name for scale in scales]
-
+@dataclass(frozen=True)
+class _Trial:
+    depth: int
+    importances: Sequence[float]
+    auc: float | None
 
-def _choose_depth(dataset: TrainingSet, depths: Sequence[int], split_date: date) -> tuple[int, float | None]:
-    """The depth with the best AUC on later applications, and that AUC; the first depth if there is no fair test."""
-    earlier = TrainingSet.of_stored(dataset.rows.where(f"loan_start_date < {literal(split_date)}"))
-    later = TrainingSet.of_stored(dataset.rows.where(f"loan_start_date >= {literal(split_date)}"))
-    if not (earlier.has_both_labels and later.has_both_labels):
-        return depths[0], None
-    (training, validation), _ = _as_vectors(earlier, later)
 
-    def validate(depth: int) -> float:
-        # The copy leaves out the training summary, which would drag the session into every task.
-        predictions = _forest(depth).fit(training).copy().transform(validation)
-        return BinaryClassificationEvaluator(labelCol=LABEL, weightCol=COPIES).evaluate(predictions)
-
-    return max(zip(depths, map_concurrently(training.sparkSession, validate, depths)), key=lambda tried: tried[1])
+def _try_depth(depth: int, training: DataFrame, validation: DataFrame | None = None) -> _Trial:
+    estimator = RandomForestClassifier(
+        labelCol=LABEL, weightCol=COPIES, numTrees=TREES, maxDepth=depth, minInstancesPerNode=MIN_ROWS_PER_LEAF, seed=0
+    )
+    # The copy leaves out the training summary, which would drag the session into every task.
+    forest = estimator.fit(training).copy()
+    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, weightCol=COPIES)
+    auc = None if validation is None else evaluator.evaluate(forest.transform(validation))
+    return _Trial(depth, forest.featureImportances.toArray().tolist(), auc)
 
 
-def rank_features(
-    dataset: TrainingSet, depths: Sequence[int] = (3, 5, 7), split_date: date = TRAINING_END
-) -> DataFrame:
+def rank_features(dataset: TrainingSet, depths: Sequence[int] = DEPTHS, split_date: date = TRAINING_END) -> DataFrame:
     """Rank the features by their share of the impurity that a forest removes. Without both labels there are no rows.
 
-    The depth is tuned out of time, as the model would be used, and the forest is then fitted on all rows.
+    The depth is tuned out of time, as the model would be used: forests learn from the applications before the split
+    date, and the one with the best AUC on the others wins. Unless both sides show both labels there is no fair test;
+    a forest of the first depth then learns from all rows, and has no ``validation_auc``.
     """
     spark = dataset.rows.sparkSession
     if not dataset.has_both_labels:
         return literal_rows(spark, [], IMPORTANCES_SCHEMA)
-    (depth, auc), ((vectors,), names) = run_concurrently(
-        spark, lambda: _choose_depth(dataset, depths, split_date), lambda: _as_vectors(dataset)
-    )
-    importances = _forest(depth).fit(vectors).featureImportances.toArray().tolist()
-    ranked = sorted(zip(names, importances), key=lambda feature: (-feature[1], feature[0]))
-    rows = [(place, *feature, depth, auc) for place, feature in enumerate(ranked, 1)]
+    sides = [dataset.rows.where(f"loan_start_date {comparison} {literal(split_date)}") for comparison in ("<", ">=")]
+    sets = map_concurrently(spark, TrainingSet.of_stored, sides)
+    if not all(labelled.has_both_labels for labelled in sets):
+        sets, depths = [dataset], depths[:1]
+
+    categories = CategoryRates.fit(sets[0])
+    scales = categories.encode_set(sets[0]).fit_scales()
+    vectors = map_concurrently(spark, materialize, [categories.encode_set(each).vectors(scales) for each in sets])
+    best = max(map_concurrently(spark, lambda depth: _try_depth(depth, *vectors), depths), key=lambda trial: trial.auc)
+
+    named = zip((scale.feature_name for scale in scales), best.importances)
+    ranked = sorted(named, key=lambda feature: (-feature[1], feature[0]))
+    rows = [(place, *feature, best.depth, best.auc) for place, feature in enumerate(ranked, 1)]
     return literal_rows(spark, rows, IMPORTANCES_SCHEMA)

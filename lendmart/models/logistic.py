@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL
 from lendmart.functions.literals import literal
 from lendmart.models.training import Scale, TrainingSet, standard_values
-from lendmart.operators.reshape import literal_rows
+from lendmart.operators.reshape import aggregate, literal_rows
 
 # The objective is the mean log loss plus this factor times the sum of the squared weights.
 RIDGE_PENALTY = 0.005
@@ -17,6 +17,7 @@ RIDGE_PENALTY = 0.005
 INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "feature_name string, mean_value double, std_value double, weight double"
 REASONS_SCHEMA = "customer_id string, loan_start_date date, place int, feature_name string, contribution double"
+CALIBRATION_SCHEMA = "band int, row_count bigint, default_count bigint, mean_probability double, default_rate double"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,19 @@ class LogisticModel:
         """For each application, the features that raise its risk most, ties going by name. Needs no shuffle."""
         names = literal([scale.feature_name for scale in self.scales])
         pairs = f"zip_with({self.contributions()}, {names}, (c, name) -> named_struct('relief', -c, 'name', name))"
-        top = features.selectExpr(*APPLICATION_KEY, f"posexplode(slice(sort_array({pairs}), 1, {count})) AS (n, reason)")
+        largest = f"slice(sort_array({pairs}), 1, {count})"
+        top = features.selectExpr(*APPLICATION_KEY, f"posexplode({largest}) AS (n, reason)")
         return top.selectExpr(
             *APPLICATION_KEY, "n + 1 AS place", "reason.name AS feature_name", "0D - reason.relief AS contribution"
         )
+
+    def calibration(self, labelled: DataFrame, bands: int = 10) -> DataFrame:
+        """The predicted beside the observed default rate, in equally wide bands of probability counted from 1."""
+        return aggregate(
+            labelled.selectExpr(LABEL, COPIES, f"{self.probability()} AS p"),
+            [f"least(int(p * {bands}) + 1, {bands}) AS band"],
+            f"sum({COPIES}) AS row_count",
+            f"sum({COPIES} * {LABEL}) AS default_count",
+            f"sum({COPIES} * p) / sum({COPIES}) AS mean_probability",
+            f"sum({COPIES} * {LABEL}) / sum({COPIES}) AS default_rate",
+        )

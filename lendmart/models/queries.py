@@ -10,23 +10,23 @@ from lendmart.functions.literals import literal
 from lendmart.inputs import Inputs
 from lendmart.models.backtest import replay_quarters
 from lendmart.models.forest import rank_features
-from lendmart.models.logistic import REASONS_SCHEMA, WEIGHTS_SCHEMA, LogisticModel
+from lendmart.models.logistic import CALIBRATION_SCHEMA, REASONS_SCHEMA, WEIGHTS_SCHEMA, LogisticModel
 from lendmart.models.scoring import SCORES_SCHEMA, Scorer
 from lendmart.models.segments import segment_customers
 from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
-from lendmart.periods import BACKTEST_YEAR, TRAINING_END
+from lendmart.periods import BACKTEST_YEAR, REPORTING_DATE, TRAINING_END
 from lendmart.privacy import write_gold_table
 from lendmart.sources.tables import write_table
 from lendmart.sources.workspace import fresh_folder, materialize
 
 
 def _split_in_time(spark: SparkSession, data_dir: str, training_end: date) -> tuple[TrainingSet, DataFrame]:
-    """The training rows before the day, and the feature store rows from it on, out of a single lookup."""
+    """The training rows before the day, and the labelled applications from it on, out of a single lookup."""
     applications = materialize(labelled_applications(Inputs(spark, data_dir).all_silver()))
     is_earlier = f"loan_start_date < {literal(training_end)}"
     training = TrainingSet.of_stored(rows_by_label(applications.where(is_earlier)))
-    return training, applications.where(f"NOT {is_earlier}").drop("label_counts")
+    return training, applications.where(f"NOT {is_earlier}")
 
 
 def default_logistic_fit(
@@ -46,6 +46,13 @@ def default_score_reasons(spark: SparkSession, data_dir: str, training_end: date
     return model.reasons(recent) if model else literal_rows(spark, [], REASONS_SCHEMA)
 
 
+def default_model_calibration(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
+    """Whether the probabilities of the logistic model come true on the applications that it did not learn from."""
+    training, recent = _split_in_time(spark, data_dir, training_end)
+    model = LogisticModel.fit(training)
+    return model.calibration(rows_by_label(recent)) if model else literal_rows(spark, [], CALIBRATION_SCHEMA)
+
+
 def default_model_scores(
     spark: SparkSession, data_dir: str, target: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
@@ -66,13 +73,16 @@ def default_model_backtest(spark: SparkSession, data_dir: str, year: int = BACKT
     return replay_quarters(Inputs(spark, data_dir).all_raw(), year)
 
 
-def default_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_tree_importances(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Tune a random forest for default, and rank the features by their importance to it."""
-    return rank_features(TrainingSet.store(labelled_features(Inputs(spark, data_dir).all_silver())))
+    dataset = TrainingSet.store(labelled_features(Inputs(spark, data_dir).all_silver()))
+    return rank_features(dataset, split_date=training_end)
 
 
-def clickstream_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def clickstream_segments(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Group the customers into six segments of similar web activity, and store the segment means."""
-    segmentation = segment_customers(Inputs(spark, data_dir).records(CLICKSTREAM))
+    segmentation = segment_customers(Inputs(spark, data_dir).records(CLICKSTREAM), as_of=as_of)
     write_table(segmentation.means, target or fresh_folder(spark, "segment-means"))
     return segmentation.members

@@ -52,6 +52,26 @@ def rates_by_decile(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def weigh_evidence(labelled: DataFrame) -> DataFrame:
+    """The deciles of every numeric feature as scorecard bins, with the feature's information value.
+
+    A bin's weight of evidence is the logarithm of its share of the sound rows over its share of the defaults. Half a
+    row of each kind is added to every bin, which keeps the weight of a pure bin finite.
+    """
+    in_feature = "OVER (PARTITION BY feature_name)"
+
+    def share(count: str) -> str:
+        return f"({count} + 0.5D) / sum({count} + 0.5D) {in_feature}"
+
+    bins = rates_by_decile(labelled, numeric_feature_names(labelled))
+    shares = bins.selectExpr("*", f"{share('row_count - default_count')} AS sound", f"{share('default_count')} AS bad")
+    return shares.selectExpr(
+        *bins.columns,
+        "ln(sound / bad) AS weight_of_evidence",
+        f"sum((sound - bad) * ln(sound / bad)) {in_feature} AS information_value",
+    )
+
+
 def separation_by_feature(labelled: DataFrame) -> DataFrame:
     """The exact AUC and KS statistic of every numeric feature as a score for default, over its finite values."""
     measured = rank_separation(finite_values(labelled, [LABEL, COPIES]), "feature_name", "value", LABEL, COPIES)

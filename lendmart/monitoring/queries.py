@@ -14,6 +14,7 @@ from lendmart.monitoring.predictiveness import (
     rates_by_decile,
     rates_by_segment,
     separation_by_feature,
+    weigh_evidence,
 )
 from lendmart.operators.reshape import stack_named
 from lendmart.periods import BASELINE_YEAR
@@ -45,6 +46,11 @@ def ratio_decile_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_decile(labelled, list(RATIOS)).withColumnRenamed("feature_name", "ratio_name")
 
 
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard bins of every numeric feature with their weights of evidence, and the feature's information value."""
+    return weigh_evidence(labelled_features(Inputs(spark, data_dir).all_silver()))
+
+
 def feature_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone separates defaulted from sound loans."""
     return separation_by_feature(labelled_features(Inputs(spark, data_dir).all_silver()))

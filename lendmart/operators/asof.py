@@ -7,7 +7,7 @@ All inputs must hold at most one row per key and day, as cleaned and daily aggre
 is then bounded by the calendar, however many raw rows a key has.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,12 +63,15 @@ def asof_join(
     snapshot_date: str,
     how: str = "inner",
     max_age_days: Mapping[str, int] | None = None,
+    rank_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add to every point the latest row of each snapshot table dated on or before it.
 
     Each table adds a struct column of its name: the chosen row without the key, whole and with its nulls. A row older
     than the table's entry in ``max_age_days`` is no match. An ``inner`` join keeps the points that match in all
     tables; a ``left`` join keeps all, with null structs. Any number of tables share one shuffle.
+
+    With ``rank_by``, the row highest in these columns is chosen among those dated in time, rather than the latest.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -77,9 +80,15 @@ def asof_join(
         row = struct_of(column for column in rows.columns if column != key)
         return rows.selectExpr(quote(key), f"{quote(snapshot_date)} AS _dated", f"{row} AS {quote(name)}")
 
+    def choice(row: str) -> Measure:
+        if not rank_by:
+            return Measure(f"last({row}) IGNORE NULLS")
+        rank = ", ".join(f"{row}.{column}" for column in quote_all(rank_by))
+        return Measure(f"max_by({row}, CASE WHEN {row} IS NOT NULL THEN struct({rank}) END)")
+
     events = stack(as_events(name, rows) for name, rows in snapshots.items())
-    latest = {name: Measure(f"last({quote(name)}) IGNORE NULLS") for name in snapshots}
-    joined = look_back(points, events, latest, key=key, point_date=point_date, event_date="_dated")
+    choices = {name: choice(quote(name)) for name in snapshots}
+    joined = look_back(points, events, choices, key=key, point_date=point_date, event_date="_dated")
 
     def if_fresh(name: str) -> str:
         if name not in max_age_days:

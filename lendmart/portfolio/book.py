@@ -1,4 +1,4 @@
-"""The open book over time, and how defaults build up in each cohort."""
+"""The open book over time."""
 
 from datetime import date
 
@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from lendmart.functions.dates import index_range, month_index, month_start
 from lendmart.functions.literals import literal
 from lendmart.functions.numbers import guarded_ratio
-from lendmart.labels.rule import IN_ARREARS, LABEL_KEY, STANDARD_RULE, DefaultRule
-from lendmart.labels.timing import mark_defaults
+from lendmart.labels.rule import IN_ARREARS
 from lendmart.operators.reshape import aggregate, stack
 from lendmart.periods import HISTORY_START, REPORTING_DATE
 
@@ -48,30 +47,3 @@ def book_at_month_ends(
         "coalesce(sum(at_risk), 0D) AS balance_at_risk",
     )
     return totals.selectExpr("*", f"{guarded_ratio('balance_at_risk', 'total_balance')} AS at_risk_share")
-
-
-def cohort_curves(
-    loans: DataFrame, months: int = 24, as_of: date = REPORTING_DATE, rule: DefaultRule = STANDARD_RULE
-) -> DataFrame:
-    """For each month of loan starts and each age it has reached, the loans that had defaulted by then."""
-    labels = aggregate(
-        mark_defaults(loans.where("loan_start_date IS NOT NULL"), rule),
-        LABEL_KEY,
-        "min(if(cause IS NULL, NULL, snapshot_date)) AS default_date",
-    )
-    by_default_month = aggregate(
-        labels,
-        [f"{month_index('loan_start_date')} AS cohort", f"{month_index('default_date')} AS default_month"],
-        "count(*) AS labels",
-        "sum(loan_amt) AS amount",
-    )
-    ages = index_range("0", f"least({months}, {month_index(literal(as_of))} - cohort)")
-    defaulted = "default_month <= cohort + months_on_book"
-    return aggregate(
-        by_default_month.selectExpr("*", f"explode({ages}) AS months_on_book"),
-        [f"{month_start('cohort')} AS cohort_month", "months_on_book"],
-        "sum(labels) AS label_rows",
-        f"sum(if({defaulted}, labels, 0)) AS default_count",
-        f"sum(if({defaulted}, labels, 0)) / sum(labels) AS default_rate",
-        f"coalesce(sum(if({defaulted}, amount, NULL)), 0D) AS defaulted_amount",
-    )

@@ -8,7 +8,8 @@ from lendmart.catalog import LOANS
 from lendmart.inputs import Inputs
 from lendmart.periods import HISTORY_START, REPORTING_DATE
 from lendmart.portfolio.arrears import TOP_PLACES, find_spells, rank_debtors
-from lendmart.portfolio.book import book_at_month_ends, cohort_curves
+from lendmart.portfolio.book import book_at_month_ends
+from lendmart.portfolio.cohorts import cohort_curves, survival_curves
 from lendmart.portfolio.stages import project_book, roll_rates
 
 
@@ -24,6 +25,11 @@ def vintage_default_curves(spark: SparkSession, data_dir: str, as_of: date = REP
     return cohort_curves(Inputs(spark, data_dir).silver(LOANS), as_of=as_of)
 
 
+def default_survival_curves(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The monthly hazard of default and the chance to survive it, allowing for loans that are young or repaid."""
+    return survival_curves(Inputs(spark, data_dir).silver(LOANS), as_of)
+
+
 def top_overdue_customers(spark: SparkSession, data_dir: str, places: int = TOP_PLACES) -> DataFrame:
     """The customers with the largest reported arrears in each month."""
     return rank_debtors(Inputs(spark, data_dir).silver(LOANS), places)

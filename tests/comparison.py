@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -25,6 +26,17 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+class Result(NamedTuple):
+    """The columns and rows of a computed table."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, result: "DataFrame | Result") -> "Result":
+        return result if isinstance(result, cls) else cls(result.dtypes, rows_of(result))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(cell) for cell in row if not isinstance(cell, float)]
     return exact, [f"{cell + 0.0:.6e}" for cell in row if isinstance(cell, float)]
@@ -48,9 +60,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, database: duckdb.DuckDBPyConnection) -> None:
+def assert_matches_sql(result: DataFrame | Result, sql: str, database: duckdb.DuckDBPyConnection) -> None:
     """The same columns, types and rows as the statement gives."""
     expected = database.sql(sql)
     types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(Result.of(result).rows, expected.fetchall())
