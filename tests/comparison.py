@@ -8,6 +8,8 @@ from typing import NamedTuple
 import duckdb
 from pyspark.sql import DataFrame
 
+from lendmart.definitions import definition
+
 TABLES = ("raw_clickstream", "raw_attributes", "raw_financials", "raw_loans", "inbound_files")
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -22,6 +24,11 @@ def open_tables(data_dir: str, view: Callable[[str], str] = "SELECT * FROM {}".f
     return database
 
 
+def defined_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows that a SQL definition gives on the tables of a data folder."""
+    return open_tables(data_dir).execute(definition(name)).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 

@@ -58,6 +58,16 @@ def raw_rows(spark: SparkSession, source: Source, rows: Sequence[Mapping]) -> Da
     return spark.createDataFrame(raw_table(source, rows))
 
 
+def ledger_of(loan_id: str, customer_id: str, arrears: Sequence[float], principal: str | None = "1000") -> list[dict]:
+    """The raw rows of a loan started on 2023-06-01, with the given arrears from installment 0 on, 30 days apart."""
+    start = date(2023, 6, 1)
+    loan = {"loan_id": loan_id, "customer_id": customer_id, "loan_start_date": str(start), "loan_amt": principal}
+    return [
+        loan | {"installment_num": str(n), "snapshot_date": str(start + timedelta(30 * n)), "overdue_amt": str(amount)}
+        for n, amount in enumerate(arrears)
+    ]
+
+
 def files_table(files: Sequence[tuple[str | None, str | None]]) -> pa.Table:
     """Delivered files from their source names and contents, numbered from 1 and arriving a week apart."""
     rows = [
