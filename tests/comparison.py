@@ -49,7 +49,7 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{cell + 0.0:.6e}" for cell in row if isinstance(cell, float)]
 
 
-def _same_cell(actual: object, expected: object) -> bool:
+def same_cell(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
@@ -63,7 +63,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         for side in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same_cell, got, wanted)), f"\n     got {got}\nexpected {wanted}"
+        assert len(got) == len(wanted) and all(map(same_cell, got, wanted)), f"\n     got {got}\nexpected {wanted}"
     assert len(actual) == len(expected)
 
 

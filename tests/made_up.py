@@ -42,6 +42,32 @@ CATEGORIES = {
     ],
 }
 
+# The least that a run needs: CSV files without stamps, with names in mixed case and columns that no rule knows.
+PLAIN_EXPORTS = {
+    "clickstream": "fe_1,fe_night,Customer_ID,snapshot_date\n,2.5,a,2023-05-01\n9,9,a,2023-07-01\n",
+    "attributes": "Customer_ID,Name,Age,SSN,Occupation,snapshot_date\na,Made Up,23_,900-00-0001,Cook,2023-06-01\n",
+    "financials": (
+        ",".join(["Loan_Kinds", *(name.title() for name in FINANCIALS.required)])
+        + '\n"car, home",'
+        + ",".join(
+            {"customer_id": "a", "snapshot_date": "2023", "annual_income": "100_", "outstanding_debt": "50"}.get(name, "")
+            for name in FINANCIALS.required
+        )
+    ),
+    "loans": (
+        "loan_id,Customer_ID,loan_start_date,installment_num,loan_amt,overdue_amt,snapshot_date\n"
+        "1,a,2023-06-01,0,1000,,2023-06-01\n1,a,2023-06-01,1,1000,101,2023-07-01\n"
+    ),
+}
+
+
+def write_texts(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write a folder of text files, given by name."""
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
+
 
 def raw_schema(source: Source) -> pa.Schema:
     fields = [(field.name, pa.int32() if field.raw_type == "int" else pa.string()) for field in source.fields]
