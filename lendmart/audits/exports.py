@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import literal
-from lendmart.operators.reshape import aggregate, stack_named
+from lendmart.operators.reshape import stack_named
 from lendmart.operators.salting import with_group_totals
 from lendmart.sources.workspace import materialize
 
@@ -17,18 +17,13 @@ def measure_delays(records: Mapping[str, DataFrame]) -> DataFrame:
 
     It tells how long to wait before a month can be closed. A record delivered again counts once.
     """
-    delays = {
-        name: rows.dropna(subset=["snapshot_date"]).selectExpr(
-            "trunc(snapshot_date, 'month') AS snapshot_month", "datediff(load_date, snapshot_date) AS days", "record_id"
-        )
-        for name, rows in records.items()
-    }
-    return aggregate(
-        stack_named(delays, "source_name").distinct(),
-        ["source_name", "snapshot_month"],
-        "count(*) AS records",
-        *(f"count_if(days <= {limit}) / count(*) AS share_within_{limit}_days" for limit in WAITING_DAYS),
-        "max(days) AS max_days",
+    stamps = {name: rows.select("record_id", "snapshot_date", "load_date") for name, rows in records.items()}
+    dated = stack_named(stamps, "source_name").dropna(subset=["snapshot_date"]).distinct()
+    delay, count = F.datediff("load_date", "snapshot_date"), F.count("*")
+    return dated.groupBy("source_name", F.trunc("snapshot_date", "month").alias("snapshot_month")).agg(
+        count.alias("records"),
+        *((F.count_if(delay <= limit) / count).alias(f"share_within_{limit}_days") for limit in WAITING_DAYS),
+        F.max(delay).alias("max_days"),
     )
 
 
@@ -38,8 +33,8 @@ def find_id_variants(raw: Mapping[str, DataFrame]) -> DataFrame:
     Joins compare ids exactly, so such a customer is split in two and may lose an application or its best snapshot.
     """
     ids = stack_named({name: rows.select("customer_id").dropna() for name, rows in raw.items()}, "source_name")
-    counts = {f"{name}_rows": f"count_if(source_name = {literal(name)})" for name in raw}
-    spellings = aggregate(ids, ["customer_id"], *(f"{count} AS {name}" for name, count in counts.items()))
-    tidied = materialize(spellings.selectExpr("upper(trim(customer_id)) AS tidy_id", "*"))
-    counted = with_group_totals(tidied, "tidy_id", "customer_id", {"spellings": ("sum", "1")})
-    return counted.where("spellings > 1").selectExpr("tidy_id", "customer_id", "spellings", *counts)
+    counts = {f"{name}_rows": F.count_if(F.col("source_name") == name) for name in raw}
+    spellings = ids.groupBy("customer_id").agg(*(count.alias(name) for name, count in counts.items()))
+    tidied = materialize(spellings.withColumn("tidy_id", F.upper(F.trim("customer_id"))))
+    counted = with_group_totals(tidied, "tidy_id", "customer_id", {"spellings": (F.sum, F.lit(1))})
+    return counted.where("spellings > 1").select("tidy_id", "customer_id", "spellings", *counts)

@@ -1,11 +1,11 @@
 """Customers tied together by shared identity numbers, a sign of fraud or of merged records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import literal
 from lendmart.labels.summary import summarize_loans
 from lendmart.operators.components import connected_components
-from lendmart.operators.reshape import aggregate, stack
+from lendmart.operators.reshape import stack
 from lendmart.operators.salting import with_group_totals
 from lendmart.sources.workspace import materialize
 
@@ -18,28 +18,27 @@ def cluster_by_identity(attributes: DataFrame, loans: DataFrame) -> DataFrame:
     The holders of a number are each linked to the first of them, not to each other, so a number shown by a million
     customers makes a million edges. No identity number is returned or stored beyond the application's end.
     """
-    usable = f"customer_id IS NOT NULL AND ssn_valid = 1 AND ssn != {literal(PLACEHOLDER_NUMBER)}"
-    shown = materialize(attributes.where(usable).select("customer_id", "ssn").distinct())
-    holdings = with_group_totals(shown, "ssn", "customer_id", {"first_holder": ("min", "customer_id")})
-    links = holdings.where("customer_id != first_holder").selectExpr("customer_id AS a", "first_holder AS b")
+    is_usable = F.isnotnull("customer_id") & (F.col("ssn_valid") == 1) & (F.col("ssn") != PLACEHOLDER_NUMBER)
+    shown = materialize(attributes.where(is_usable).select("customer_id", "ssn").distinct())
+    holdings = with_group_totals(shown, "ssn", "customer_id", {"first_holder": (F.min, "customer_id")})
+    links = holdings.where("customer_id != first_holder").select("customer_id", "first_holder").toDF("a", "b")
     members = connected_components(links).withColumnRenamed("node", "customer_id")
 
     # Crediting each number to its first holder alone counts it once per cluster.
-    numbers = aggregate(shown, ["ssn"], "min(customer_id) AS customer_id")
-    by_customer = aggregate(
-        stack([members, numbers, summarize_loans(loans).select("customer_id", "default_flag")]),
-        ["customer_id"],
-        "max(component) AS component",
-        "count(ssn) AS own_numbers",
-        "count(default_flag) AS own_labels",
-        "count_if(default_flag = 1) AS own_defaults",
+    numbers = shown.groupBy("ssn").agg(F.min("customer_id").alias("customer_id"))
+    facts = stack([members, numbers, summarize_loans(loans).select("customer_id", "default_flag")])
+    by_customer = facts.groupBy("customer_id").agg(
+        F.max("component").alias("component"),
+        F.count("ssn").alias("own_numbers"),
+        F.count("default_flag").alias("own_labels"),
+        F.count_if(F.col("default_flag") == 1).alias("own_defaults"),
     )
     totals = {
-        "cluster_id": ("min", "customer_id"),
-        "cluster_size": ("sum", "1"),
-        "ssn_count": ("sum", "own_numbers"),
-        "label_rows": ("sum", "own_labels"),
-        "default_count": ("sum", "own_defaults"),
+        "cluster_id": (F.min, "customer_id"),
+        "cluster_size": (F.sum, F.lit(1)),
+        "ssn_count": (F.sum, "own_numbers"),
+        "label_rows": (F.sum, "own_labels"),
+        "default_count": (F.sum, "own_defaults"),
     }
     linked = materialize(by_customer.where("component IS NOT NULL"))
-    return with_group_totals(linked, "component", "customer_id", totals).selectExpr("customer_id", *totals)
+    return with_group_totals(linked, "component", "customer_id", totals).select("customer_id", *totals)

@@ -1,12 +1,14 @@
 """Audits of the silver ledger. A loan has one row per day there, so its window is bounded by the calendar."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.functions.numbers import is_finite
-from lendmart.operators.reshape import aggregate
+from lendmart.catalog import LOANS
+from lendmart.functions.columns import all_of
+from lendmart.functions.numbers import is_finite, sum_or_zero
 
 HIGHEST_INSTALLMENT = 600
-HALF_A_CENT = "0.005D"
+HALF_A_CENT = 0.005
 
 
 def find_doubtful_loans(loans: DataFrame) -> DataFrame:
@@ -14,21 +16,21 @@ def find_doubtful_loans(loans: DataFrame) -> DataFrame:
 
     The window and both aggregations share one shuffle by loan.
     """
-    is_valid = f"installment_num BETWEEN 0 AND {HIGHEST_INSTALLMENT} AND installment_num = rint(installment_num)"
-    rows = loans.where("loan_id IS NOT NULL").selectExpr(
-        "loan_id",
-        f"CASE WHEN {is_valid} THEN int(installment_num) END AS installment",
-        "dense_rank() OVER (PARTITION BY loan_id ORDER BY customer_id, loan_start_date, loan_amt) AS label_no",
+    number, installment = F.col("installment_num"), F.col("installment")
+    is_valid = number.between(0, HIGHEST_INSTALLMENT) & (number == F.rint(number))
+    by_label = Window.partitionBy("loan_id").orderBy("customer_id", "loan_start_date", "loan_amt")
+    installments = (
+        loans.where("loan_id IS NOT NULL")
+        .withColumn("label_no", F.dense_rank().over(by_label))
+        .groupBy("loan_id", F.when(is_valid, number.cast("int")).alias("installment"))
+        .agg(F.count("*").alias("row_count"), F.max("label_no").alias("label_no"))
     )
-    installments = aggregate(rows, ["loan_id", "installment"], "count(*) AS row_count", "max(label_no) AS label_no")
-    figures = aggregate(
-        installments,
-        ["loan_id"],
-        "bigint(max(label_no)) AS label_rows",
-        "sum(if(installment IS NULL, row_count, 0)) AS invalid_rows",
-        "count_if(installment = 0) > 0 AS has_application",
-        "coalesce(max(installment), 0) - count_if(installment > 0) AS missing_installments",
-        "count_if(installment IS NOT NULL AND row_count > 1) AS repeated_installments",
+    figures = installments.groupBy("loan_id").agg(
+        F.max("label_no").cast("bigint").alias("label_rows"),
+        sum_or_zero("row_count", where=installment.isNull()).alias("invalid_rows"),
+        (F.count_if(installment == 0) > 0).alias("has_application"),
+        (F.zeroifnull(F.max(installment)) - F.count_if(installment > 0)).alias("missing_installments"),
+        F.count_if(installment.isNotNull() & (F.col("row_count") > 1)).alias("repeated_installments"),
     )
     return figures.where(
         "label_rows > 1 OR NOT has_application OR invalid_rows + missing_installments + repeated_installments > 0"
@@ -37,26 +39,20 @@ def find_doubtful_loans(loans: DataFrame) -> DataFrame:
 
 def find_ledger_gaps(loans: DataFrame) -> DataFrame:
     """The installments whose balance or arrears do not follow, to the cent, from the installment directly before."""
-    by_date = "OVER (PARTITION BY loan_id ORDER BY snapshot_date)"
-    compared = loans.where("loan_id IS NOT NULL AND snapshot_date IS NOT NULL").selectExpr(
-        "loan_id",
-        "snapshot_date",
-        "installment_num",
-        f"lag(installment_num) {by_date} AS previous_installment",
-        f"lag(snapshot_date) {by_date} AS previous_date",
-        f"balance - lag(balance) {by_date} + paid_amt AS balance_gap",
-        f"overdue_amt - lag(overdue_amt) {by_date} - due_amt + paid_amt AS overdue_gap",
-    )
-    broken = compared.where(
-        f"installment_num = previous_installment + 1 AND {is_finite('installment_num')}"
-        f" AND {is_finite('balance_gap')} AND {is_finite('overdue_gap')}"
-        f" AND greatest(abs(balance_gap), abs(overdue_gap)) > {HALF_A_CENT}"
-    )
-    return broken.selectExpr(
-        "loan_id",
-        "snapshot_date",
-        "installment_num",
-        "previous_date",
-        "round(balance_gap, 2) AS balance_gap",
-        "round(overdue_gap, 2) AS overdue_gap",
+    by_date = Window.partitionBy("loan_id").orderBy("snapshot_date")
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(by_date)
+
+    gaps = {
+        "balance_gap": F.col("balance") - previous("balance") + F.col("paid_amt"),
+        "overdue_gap": F.col("overdue_amt") - previous("overdue_amt") - F.col("due_amt") + F.col("paid_amt"),
+    }
+    follows = F.col("installment_num") == previous("installment_num") + 1
+    return (
+        loans.dropna(subset=LOANS.key)
+        .withColumns({"follows": follows, "previous_date": previous("snapshot_date"), **gaps})
+        .where(F.col("follows") & all_of(map(is_finite, ["installment_num", *gaps])))
+        .where(F.greatest(*map(F.abs, gaps)) > HALF_A_CENT)
+        .select(*LOANS.key, "installment_num", "previous_date", *(F.round(name, 2).alias(name) for name in gaps))
     )

@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.audits.coverage import explain_coverage, find_label_fanout
 from lendmart.audits.exports import find_id_variants, measure_delays
 from lendmart.audits.identities import cluster_by_identity
-from lendmart.audits.joins import explain_coverage, find_label_fanout, find_late_arrivals, measure_staleness
 from lendmart.audits.ledger import find_doubtful_loans, find_ledger_gaps
+from lendmart.audits.timeliness import find_late_arrivals, measure_staleness
 from lendmart.audits.values import count_rule_hits, list_repeated_keys, list_unreadable
 from lendmart.catalog import ATTRIBUTES, CUSTOMER_SOURCES, LOANS, SOURCES, Source
 from lendmart.inputs import Inputs

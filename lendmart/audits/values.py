@@ -1,36 +1,38 @@
 """Audits of raw records. They take their rules from the catalog, so they cannot drift from what cleaning does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lendmart.catalog import Source
+from lendmart.catalog import Field, Source
 from lendmart.cleaning.steps import fields_of, has_format, newest_versions, parse_records, read_value
-from lendmart.functions.literals import array_of, literal, quote, quote_all
-from lendmart.functions.parsing import lenient_date
-from lendmart.operators.reshape import aggregate
+from lendmart.functions.columns import quote, quote_all, struct_of
+from lendmart.functions.parsing import as_text, lenient_date
+
+
+def _is_hit(field: Field) -> Column:
+    return field.repair.fires(F.col(quote(field.clean_name))) if field.repair else ~has_format(field)
 
 
 def count_rule_hits(raw: DataFrame, source: Source) -> DataFrame:
     """Per column with a repair or a format, how many of the surviving rows it fills, replaces or flags."""
-    hits = {
-        field.name: field.repair.fires(quote(field.clean_name)) if field.repair else f"NOT {has_format(field)}"
+    rows_checked = F.count("*")
+    counts = (
+        struct_of(column_name=F.lit(field.name), rows_checked=rows_checked, hits=F.count_if(_is_hit(field)))
         for field in fields_of(raw, source)
         if field.repair or field.format
-    }
-    counts = array_of(
-        f"struct({literal(name)} AS column_name, count(*) AS rows_checked, count_if({hit}) AS hits)"
-        for name, hit in hits.items()
     )
-    return newest_versions(parse_records(raw, source), source).selectExpr(f"{counts} AS n").selectExpr("inline(n)")
+    survivors = newest_versions(parse_records(raw, source), source)
+    return survivors.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def list_unreadable(raw: DataFrame, source: Source) -> DataFrame:
     """Every raw value that is not null but reads as null, once per record, superseded versions too."""
-    typed = [field for field in fields_of(raw, source) if field.read]
     lost = (
-        f"CASE WHEN {read_value(field)} IS NULL THEN string({quote(field.name)}) END AS {quote(field.name)}"
-        for field in typed
+        F.when(F.isnull(read_value(field)), as_text(quote(field.name))).alias(field.name)
+        for field in fields_of(raw, source)
+        if field.read
     )
-    values = raw.selectExpr("record_id", *lost).unpivot("record_id", None, "column_name", "raw_value")
+    values = raw.select("record_id", *lost).unpivot("record_id", None, "column_name", "raw_value")
     return values.where("raw_value IS NOT NULL").distinct()
 
 
@@ -41,25 +43,24 @@ def list_repeated_keys(raw: DataFrame, source: Source) -> DataFrame:
     are counted in turn, each step merging before it shuffles, so a key may have any number of versions.
     """
     compared = quote_all(field.name for field in fields_of(raw, source) if field.name not in source.key)
-    digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in compared)})"
-    rows = raw.selectExpr(f"{source.entity} AS entity_id", "snapshot_date AS spelling", "record_id", f"{digest} AS h")
-    records = aggregate(rows, ["entity_id", "spelling", "record_id"], "count(*) AS raw_rows", "max(h) AS digest")
-    spellings = aggregate(
-        records,
-        ["entity_id", "spelling"],
-        "sum(raw_rows) AS raw_rows",
-        "count(*) AS versions",
-        "max(record_id) AS newest",
-        "min(digest) AS lowest_digest",
-        "max(digest) AS highest_digest",
+    # The hash skips nulls, so it must be told where they are.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared))
+    spelled = raw.withColumnsRenamed({source.entity: "entity_id", "snapshot_date": "spelling"})
+    records = spelled.groupBy("entity_id", "spelling", "record_id").agg(
+        F.count("*").alias("raw_rows"), F.max(digest).alias("digest")
+    )
+    spellings = records.groupBy("entity_id", "spelling").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.count("*").alias("versions"),
+        F.max("record_id").alias("newest"),
+        F.min("digest").alias("lowest_digest"),
+        F.max("digest").alias("highest_digest"),
     )
-    keys = aggregate(
-        spellings,
-        ["entity_id", f"{lenient_date('spelling')} AS snapshot_date"],
-        "sum(raw_rows) AS raw_rows",
-        "sum(versions) AS versions",
-        "count(spelling) AS date_spellings",
-        "max(newest) AS kept_record_id",
-        "min(lowest_digest) != max(highest_digest) AS conflicting",
+    keys = spellings.groupBy("entity_id", lenient_date("spelling").alias("snapshot_date")).agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum("versions").alias("versions"),
+        F.count("spelling").alias("date_spellings"),
+        F.max("newest").alias("kept_record_id"),
+        (F.min("lowest_digest") != F.max("highest_digest")).alias("conflicting"),
     )
     return keys.where("raw_rows > 1")

@@ -6,6 +6,8 @@ Readers, cleaning, audits and header checks all work from these declarations, so
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 from lendmart.functions.parsing import (
     duration_in_months,
     lenient_date,
@@ -46,7 +48,7 @@ class Field:
     """
 
     name: str
-    read: Callable[[str], str] | None = None
+    read: Callable[[Column], Column] | None = None
     repair: Repair | None = None
     format: str | None = None
     renamed: str | None = None
@@ -76,6 +78,10 @@ class Source:
     def key(self) -> list[str]:
         return [self.entity, "snapshot_date"]
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
     @property
     def required(self) -> list[str]:
         return sorted(field.name for field in self.fields if not field.optional)
@@ -90,6 +96,10 @@ class Source:
         """Whether the name starts with the measure prefix; case counts."""
         return self.measure_prefix is not None and column.startswith(self.measure_prefix)
 
+    def measures_among(self, columns: Iterable[str]) -> list[str]:
+        """The columns that are measures, in the order given."""
+        return [column for column in columns if self.is_measure(column)]
+
     def check_columns(self, columns: Iterable[str]) -> None:
         """Raise unless all required columns are there, in any case and order."""
         present = {column.lower() for column in columns}

@@ -2,16 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import SOURCE_BY_NAME, STAMP_TYPES, Field, Source
-from lendmart.functions.literals import literal, quote
-from lendmart.functions.parsing import lenient_double
+from lendmart.functions.columns import built_once, quote
+from lendmart.functions.parsing import as_text, lenient_double
 from lendmart.functions.repairs import FILL_ZERO
 from lendmart.operators.dedup import latest_per_key
 
 
-def fields_of(raw: DataFrame, source: Source) -> list[Field]:
+def fields_of(raw: DataFrame, source: Source) -> tuple[Field, ...]:
     """The rule for every column of a raw table but the stamps.
 
     Rules of absent optional columns are skipped, and an absent required column raises. Undeclared measures are filled
@@ -26,7 +27,7 @@ def fields_of(raw: DataFrame, source: Source) -> list[Field]:
     def as_measure(field: Field) -> Field:
         return replace(field, repair=FILL_ZERO, read=lenient_double if types[field.name.lower()] == "string" else None)
 
-    return [as_measure(field) if source.is_measure(field.name) else field for field in fields]
+    return tuple(as_measure(field) if source.is_measure(field.name) else field for field in fields)
 
 
 def stamps_of(raw: DataFrame) -> list[str]:
@@ -35,32 +36,43 @@ def stamps_of(raw: DataFrame) -> list[str]:
     return [name for name in STAMP_TYPES if name in present]
 
 
-def read_value(field: Field) -> str:
+@built_once
+def read_value(field: Field) -> Column:
     """The typed value of a raw column, before any repair."""
-    return field.read(quote(field.name)) if field.read else quote(field.name)
+    raw_value = F.col(quote(field.name))
+    return field.read(raw_value) if field.read else raw_value
 
 
-def has_format(field: Field) -> str:
+def repaired_value(field: Field) -> Column:
+    """The final value of a column that has been read."""
+    value = F.col(quote(field.clean_name))
+    return field.repair.apply(value) if field.repair else value
+
+
+def has_format(field: Field) -> Column:
     """Whether the value has the field's format; false for null."""
-    return f"coalesce(string({quote(field.name)}) RLIKE {literal(field.format)}, false)"
+    return F.coalesce(as_text(quote(field.name)).rlike(field.format), F.lit(False))
+
+
+@built_once
+def _reading(fields: tuple[Field, ...]) -> list[Column]:
+    return [read_value(field).alias(field.clean_name) for field in fields]
+
+
+@built_once
+def _repairing(fields: tuple[Field, ...]) -> list[Column]:
+    flags = [has_format(field).cast("int").alias(field.flag_name) for field in fields if field.format]
+    return [repaired_value(field).alias(field.clean_name) for field in fields] + flags
 
 
 def parse_records(raw: DataFrame, source: Source) -> DataFrame:
     """Every raw record with its dates and numbers read, and nothing repaired yet."""
-    values = [f"{read_value(field)} AS {quote(field.clean_name)}" for field in fields_of(raw, source)]
-    return raw.selectExpr(*values, *stamps_of(raw))
+    return raw.select(*_reading(fields_of(raw, source)), *stamps_of(raw))
 
 
 def clean_records(raw: DataFrame, source: Source) -> DataFrame:
     """Every raw record read, repaired and flagged, superseded versions too. Needs no shuffle and works on streams."""
-    fields = fields_of(raw, source)
-
-    def repaired(field: Field) -> str:
-        name = quote(field.clean_name)
-        return f"{field.repair.apply(name)} AS {name}" if field.repair else name
-
-    flags = [f"int({has_format(field)}) AS {field.flag_name}" for field in fields if field.format]
-    return parse_records(raw, source).selectExpr(*map(repaired, fields), *flags, *stamps_of(raw))
+    return parse_records(raw, source).select(*_repairing(fields_of(raw, source)), *stamps_of(raw))
 
 
 def version_order(records: DataFrame) -> list[str]:

@@ -53,4 +53,5 @@ def definition(name: str, more_folders: Sequence[Path] = ()) -> str:
         included[wanted] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{table} AS (\n{text})" for table, text in included.items()) + f"\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in included.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

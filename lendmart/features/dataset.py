@@ -1,45 +1,57 @@
-"""Features paired with labels: what models learn from."""
+"""Features paired with labels: what models learn from.
+
+Labels are counted per application before they meet any feature. A broker who starts a third of all loans on one day
+is then a single row, and stays one in every statistic and model. Only the stored dataset spells out its copies.
+"""
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.features.lookup import attach_features
 from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL, feature_views
 from lendmart.labels.summary import summarize_loans
-from lendmart.operators.reshape import aggregate
+from lendmart.operators.salting import repeat_rows
+
 
+def _label_counts() -> Column:
+    return F.array(*(F.count_if(F.col(LABEL) == flag) for flag in (0, 1))).alias("label_counts")
 
-def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per label that has features, so an application with two loans appears twice.
 
-    The features are unique on the key, so the join never has more rows than the labels. A broker's loans spread over
-    their start dates, and adaptive execution splits a date that is still too large.
-    """
-    return features.join(labels, APPLICATION_KEY)
+def with_label_counts(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of a feature store with ``label_counts``: how many of their labels are 0, and how many 1."""
+    return features.join(labels.groupBy(APPLICATION_KEY).agg(_label_counts()), APPLICATION_KEY)
 
 
 def labelled_applications(silver: Mapping[str, DataFrame], only: Collection[str] | None = None) -> DataFrame:
-    """The rows of the feature store with ``label_counts``: how many of their labels are 0, and how many 1.
-
-    Labels are counted per application before the lookup. That takes one pass over the ledger and no join, and a broker
-    with a third of all loans still has only one row per day.
-    """
-    outcomes = aggregate(
-        summarize_loans(silver["loans"]),
-        APPLICATION_KEY,
-        "bool_or(has_application) AS applied",
-        f"array(count_if({LABEL} = 0), count_if({LABEL} = 1)) AS label_counts",
-    )
+    """The same as ``with_label_counts``, straight from the silver tables: one pass over the ledger and no join."""
+    summary = summarize_loans(silver["loans"])
+    outcomes = summary.groupBy(APPLICATION_KEY).agg(F.bool_or("has_application").alias("applied"), _label_counts())
     return attach_features(outcomes.where("applied").drop("applied"), feature_views(silver, only))
 
 
 def rows_by_label(applications: DataFrame) -> DataFrame:
-    """Turn ``label_counts`` into a row for each label that occurs, with its number of ``copies``."""
-    by_label = applications.selectExpr("*", f"posexplode(label_counts) AS ({LABEL}, {COPIES})")
-    return by_label.where(f"{COPIES} > 0").drop("label_counts")
+    """The dataset in compact form: a row for each flag that an application has, with its number of ``copies``."""
+    by_label = applications.select("*", F.posexplode("label_counts").alias(LABEL, COPIES))
+    return by_label.where(F.col(COPIES) > 0).drop("label_counts")
+
+
+def rows_by_loan(applications: DataFrame) -> DataFrame:
+    """The dataset with one row per label, so an application with two loans appears twice."""
+    return repeat_rows(rows_by_label(applications), COPIES, APPLICATION_KEY)
+
+
+def row_count() -> Column:
+    """The aggregate that counts the rows for which a compact dataset stands."""
+    return F.sum(COPIES)
+
+
+def default_count() -> Column:
+    """The aggregate that counts the defaults for which a compact dataset stands."""
+    return F.sum(F.col(COPIES) * F.col(LABEL))
 
 
-def labelled_features(silver: Mapping[str, DataFrame], only: Collection[str] | None = None) -> DataFrame:
-    """The joined dataset in compact form: its distinct rows with their ``copies``, which serve as weights."""
-    return rows_by_label(labelled_applications(silver, only))
+def mean_over_rows(value: Column) -> Column:
+    """The aggregate mean of a value over the rows for which a compact dataset stands."""
+    return F.sum(F.col(COPIES) * value) / row_count()

@@ -1,36 +1,32 @@
 """Features that sum up a customer's past, rather than take one snapshot of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM
 from lendmart.features.lookup import SPINE_KEY, applications
 from lendmart.features.views import APPLICATION_KEY
-from lendmart.functions.literals import quote, quote_all
-from lendmart.functions.running_sum import PARTS, join_amount, split_amount
-from lendmart.labels.rule import IN_ARREARS
-from lendmart.labels.summary import IS_APPLICATION
+from lendmart.functions.columns import quote, quote_all, struct_of
+from lendmart.functions.running_sum import join_amount, split_amount
+from lendmart.labels.rule import in_arrears, is_application
 from lendmart.operators.asof import Measure, look_back
-from lendmart.operators.reshape import aggregate
 
 
 def recent_activity(loans: DataFrame, clickstream: DataFrame, long_days: int = 90, short_days: int = 30) -> DataFrame:
     """For every application, the number of activity snapshots up to its day and the mean of each recent measure."""
-    names = [name for name in clickstream.columns if CLICKSTREAM.is_measure(name)]
-    counts = {
-        "snapshots_all": Measure("count(snapshot_date)"),
-        f"snapshots_{long_days}d": Measure("count(snapshot_date)", long_days),
-        f"snapshots_{short_days}d": Measure("count(snapshot_date)", short_days),
-    }
+    names, snapshots = CLICKSTREAM.measures_among(clickstream.columns), F.count("snapshot_date")
+    counts = {"snapshots_all": Measure(snapshots)}
+    counts |= {f"snapshots_{days}d": Measure(snapshots, days) for days in (long_days, short_days)}
     totals = look_back(
         applications(loans).dropna(),
-        clickstream.selectExpr(*CLICKSTREAM.key, *quote_all(names)),
-        counts | {name: Measure(f"sum({quote(name)})", long_days) for name in names},
+        clickstream.select(*CLICKSTREAM.key, *quote_all(names)),
+        counts | {name: Measure(F.sum(quote(name)), long_days) for name in names},
         key="customer_id",
         point_date="application_date",
         event_date="snapshot_date",
     )
-    means = (f"try_divide({quote(name)}, snapshots_{long_days}d) AS {quote(name + '_mean')}" for name in names)
-    return totals.selectExpr(*SPINE_KEY, *counts, *means)
+    means = (F.try_divide(quote(name), f"snapshots_{long_days}d").alias(f"{name}_mean") for name in names)
+    return totals.select(*SPINE_KEY, *counts, *means)
 
 
 def _ledger_steps(loans: DataFrame) -> DataFrame:
@@ -39,33 +35,35 @@ def _ledger_steps(loans: DataFrame) -> DataFrame:
     A row is visible from its snapshot date, but not before the day after its loan started, and never without a loan id
     or date. If it is then the loan's latest row, its balance takes the place of the one before.
     """
-    dated = loans.dropna(subset=APPLICATION_KEY).selectExpr(
-        "*",
-        "CASE WHEN loan_id IS NOT NULL AND snapshot_date IS NOT NULL"
-        " THEN greatest(snapshot_date, date_add(loan_start_date, 1)) END AS visible_from",
+    has_key = F.isnotnull("loan_id") & F.isnotnull("snapshot_date")
+    by_loan = Window.partitionBy("loan_id", "customer_id").orderBy("visible_from", "snapshot_date")
+    return (
+        loans.dropna(subset=APPLICATION_KEY)
+        .withColumn("visible_from", F.when(has_key, F.greatest("snapshot_date", F.date_add("loan_start_date", 1))))
+        .withColumn("new_balance", F.max_by("balance", "snapshot_date").over(by_loan))
+        .withColumn("old_balance", F.lag("new_balance").over(by_loan))
     )
-    by_loan = "OVER (PARTITION BY loan_id, customer_id ORDER BY visible_from, snapshot_date)"
-    balances = dated.selectExpr("*", f"max_by(balance, snapshot_date) {by_loan} AS new_balance")
-    return balances.selectExpr("*", f"lag(new_balance) {by_loan} AS old_balance")
 
 
 def _customer_days(loans: DataFrame) -> DataFrame:
     """Per customer and day, whether they applied and what the day adds to their history."""
-    days = f"array(visible_from, if({IS_APPLICATION}, loan_start_date, NULL))"
-    events = _ledger_steps(loans).selectExpr("*", f"posexplode({days}) AS (is_application, day)")
-    new, old = split_amount("new_balance"), split_amount("old_balance")
-    changes = {
-        "opened_loans": "count_if(old_balance IS NULL)",
-        "rows_in_arrears": f"count_if({IN_ARREARS})",
-        "peak_arrears": "max(overdue_amt)",
-        "latest_start": "max(loan_start_date)",
-        **{part: f"sum({new[part]} - {old[part]})" for part in PARTS},
-    }
-    return aggregate(
-        events.where("day IS NOT NULL"),
-        ["customer_id", "day"],
-        "max(is_application) = 1 AS applied",
-        *(f"{change} FILTER (WHERE is_application = 0) AS {name}" for name, change in changes.items()),
+    # A row is an event when it becomes visible. Installment 0 is another, without values, on the day of application.
+    days = F.array("visible_from", F.when(is_application(), F.col("loan_start_date")))
+    is_step, step_values = F.col("event_no") == 0, ("overdue_amt", "loan_start_date", "new_balance", "old_balance")
+    events = (
+        _ledger_steps(loans)
+        .select("customer_id", *step_values, F.posexplode(days).alias("event_no", "day"))
+        .where("day IS NOT NULL")
+        .withColumns({name: F.when(is_step, F.col(name)) for name in step_values})
+    )
+    new, old = split_amount(F.col("new_balance")), split_amount(F.col("old_balance"))
+    return events.groupBy("customer_id", "day").agg(
+        F.bool_or(~is_step).alias("applied"),
+        (F.count("new_balance") - F.count("old_balance")).alias("opened_loans"),
+        F.count_if(in_arrears()).alias("rows_in_arrears"),
+        F.max("overdue_amt").alias("peak_arrears"),
+        F.max("loan_start_date").alias("latest_start"),
+        struct_of(**{part: F.sum(new[part] - old[part]) for part in new}).alias("balance_change"),
     )
 
 
@@ -75,15 +73,17 @@ def repayment_history(loans: DataFrame) -> DataFrame:
     One pass reduces the ledger to a row per customer and day, and these rows are accumulated in order. A broker's
     thousands of loans are therefore never paired with the broker's applications.
     """
-    so_far = "OVER (PARTITION BY customer_id ORDER BY day)"
-    history = _customer_days(loans).selectExpr(
+    days, so_far = _customer_days(loans), Window.partitionBy("customer_id").orderBy("day")
+    parts = days.schema["balance_change"].dataType.names
+    open_balance = join_amount({part: F.sum(f"balance_change.{part}").over(so_far) for part in parts})
+    history = days.select(
         "customer_id",
-        "day AS application_date",
-        f"coalesce(sum(opened_loans) {so_far}, 0) AS prior_loans",
-        f"coalesce(sum(rows_in_arrears) {so_far}, 0) AS overdue_rows",
-        f"max(peak_arrears) {so_far} AS max_overdue",
-        f"round({join_amount(lambda part: f'sum({part}) {so_far}')}, 2) AS open_balance",
-        f"datediff(day, max(latest_start) {so_far}) AS days_since_last_loan",
+        F.col("day").alias("application_date"),
+        F.sum("opened_loans").over(so_far).alias("prior_loans"),
+        F.sum("rows_in_arrears").over(so_far).alias("overdue_rows"),
+        F.max("peak_arrears").over(so_far).alias("max_overdue"),
+        F.round(open_balance, 2).alias("open_balance"),
+        F.datediff("day", F.max("latest_start").over(so_far)).alias("days_since_last_loan"),
         "applied",
     )
     return history.where("applied").drop("applied")

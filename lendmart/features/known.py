@@ -6,21 +6,24 @@ before it came. A model trained on the table built here sees only what it will s
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import CUSTOMER_SOURCES
 from lendmart.features.lookup import applications
 from lendmart.features.views import APPLICATION_KEY, SNAPSHOT_KEY, with_features
-from lendmart.functions.literals import quote_all
+from lendmart.functions.columns import quote_all
 from lendmart.operators.asof import asof_join
 from lendmart.operators.dedup import latest_per_key
 
-# A record counts as known once it has arrived and its own date has come.
-KNOWN_FROM = "greatest(snapshot_date, load_date)"
-
 _RECENCY = ["snapshot_date", "record_id"]
 
 
+def known_from() -> Column:
+    """The day from which a record counts as known: it has arrived, and its own date has come."""
+    return F.greatest("snapshot_date", "load_date")
+
+
 def features_as_known(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
     """The columns of the feature store, from each source's most recent record known on the day of the application.
 
@@ -29,8 +32,9 @@ def features_as_known(loans: DataFrame, records: Mapping[str, DataFrame]) -> Dat
     arrivals, features = {}, []
     for source in CUSTOMER_SOURCES:
         rows, names = with_features(records[source.name].dropna(subset=SNAPSHOT_KEY), source)
-        dated = rows.selectExpr("customer_id", f"{KNOWN_FROM} AS known_from", *_RECENCY, *quote_all(names))
-        arrivals[source.name] = latest_per_key(dated, ["customer_id", "known_from"], _RECENCY)
+        dated = rows.withColumn("known_from", known_from())
+        narrow = dated.selectExpr("customer_id", "known_from", *_RECENCY, *quote_all(names))
+        arrivals[source.name] = latest_per_key(narrow, ["customer_id", "known_from"], _RECENCY)
         features += [f"{source.name}.{name}" for name in quote_all(names)]
     found = asof_join(
         applications(loans, "loan_start_date"),

@@ -1,15 +1,14 @@
 """Loan applications and the features in force on their day."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from lendmart.catalog import Source
-from lendmart.features.views import feature_names, feature_views
-from lendmart.functions.literals import quote, quote_all
-from lendmart.labels.summary import IS_APPLICATION
+from lendmart.features.views import APPLICATION_KEY, feature_names, feature_views
+from lendmart.functions.columns import quote, quote_all
+from lendmart.labels.rule import is_application
 from lendmart.operators.asof import asof_join
-from lendmart.operators.reshape import aggregate
 
 SPINE_KEY = ["customer_id", "application_date"]
 
@@ -19,8 +18,7 @@ MAX_AGE_DAYS = {"clickstream": 90, "attributes": 730, "financials": 365}
 
 def count_applications(loans: DataFrame, date_name: str = "application_date") -> DataFrame:
     """The days on which a customer applied, with the number of ledger rows that say so. Null keys are kept."""
-    applied = loans.where(IS_APPLICATION).selectExpr("customer_id", f"loan_start_date AS {date_name}")
-    return aggregate(applied, ["customer_id", date_name], "count(*) AS loan_rows")
+    return loans.where(is_application()).groupBy(APPLICATION_KEY).count().toDF("customer_id", date_name, "loan_rows")
 
 
 def applications(loans: DataFrame, date_name: str = "application_date") -> DataFrame:
@@ -47,20 +45,16 @@ def snapshots_in_force(
     )
 
 
-def unpacked_features(views: Mapping[str, DataFrame]) -> list[str]:
-    """The expressions that take the features out of structs named after the views."""
-    return [f"{source}.{quote(name)}" for source, view in views.items() for name in feature_names(view)]
-
-
-def unpacked_dates(views: Mapping[str, DataFrame]) -> list[str]:
-    """The expressions that take the snapshot dates out of structs named after the views."""
-    return [f"{source}.snapshot_date AS {source}_date" for source in views]
+def unpack(found: DataFrame, kept: Sequence[str], views: Mapping[str, DataFrame], dated: bool = False) -> DataFrame:
+    """The kept columns, then the features in the structs named after the views; ``dated`` puts their dates between."""
+    dates = [f"{source}.snapshot_date AS {source}_date" for source in views] if dated else []
+    features = (f"{source}.{quote(name)}" for source, view in views.items() for name in feature_names(view))
+    return found.selectExpr(*quote_all(kept), *dates, *features)
 
 
 def attach_features(points: DataFrame, views: Mapping[str, DataFrame]) -> DataFrame:
     """Add the features in force on ``loan_start_date``. A point that lacks a snapshot in any view has no row."""
-    found = snapshots_in_force(points, views, "loan_start_date")
-    return found.selectExpr(*quote_all(points.columns), *unpacked_features(views))
+    return unpack(snapshots_in_force(points, views, "loan_start_date"), points.columns, views)
 
 
 def application_features(silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,7 +65,7 @@ def application_features(silver: Mapping[str, DataFrame]) -> DataFrame:
 def attach_snapshot(spine: DataFrame, silver: DataFrame, source: Source) -> DataFrame:
     """The date and features of one source's snapshot for every application that has one."""
     found = snapshots_in_force(spine, feature_views({source.name: silver}), "application_date")
-    return found.selectExpr(*SPINE_KEY, f"{source.name}.*")
+    return found.select(*SPINE_KEY, f"{source.name}.*")
 
 
 def fresh_application_features(
@@ -80,4 +74,4 @@ def fresh_application_features(
     """Every application with the features of fresh snapshots only; a stale or absent source leaves nulls."""
     views = feature_views(silver)
     found = snapshots_in_force(applications(silver["loans"]), views, "application_date", "left", max_age_days)
-    return found.selectExpr(*SPINE_KEY, *unpacked_dates(views), *unpacked_features(views))
+    return unpack(found, SPINE_KEY, views, dated=True)

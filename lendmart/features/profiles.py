@@ -4,24 +4,25 @@ Both tables need only the last snapshot of a period, so they start from cleaned
 reduce them before their first shuffle, instead of deduplicating every day first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lendmart.cleaning.steps import version_order
-from lendmart.features.lookup import unpacked_dates, unpacked_features
-from lendmart.features.views import feature_views
+from lendmart.features.lookup import unpack
+from lendmart.features.views import feature_names, feature_views
+from lendmart.functions.columns import as_struct
 from lendmart.functions.dates import index_range, month_index, month_start
-from lendmart.functions.literals import literal, struct_of
 from lendmart.operators.dedup import latest_per_key
-from lendmart.operators.reshape import aggregate, stack
+from lendmart.operators.reshape import stack
 from lendmart.periods import HISTORY_START, LAST_BACKFILL_MONTH, REPORTING_DATE
 
 
 def known_by(records: DataFrame, day: date) -> DataFrame:
     """The records of identified customers that are dated on or before the day."""
-    return records.where(f"customer_id IS NOT NULL AND snapshot_date <= {literal(day)}")
+    return records.where(F.isnotnull("customer_id") & (F.col("snapshot_date") <= day))
 
 
 def _recency_order(records: DataFrame) -> list[str]:
@@ -34,18 +35,19 @@ def newest_per_customer(records: DataFrame, as_of: date = REPORTING_DATE) -> Dat
     return latest_per_key(known_by(records, as_of), ["customer_id"], _recency_order(records))
 
 
-def _packed(views: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The views stacked, each row as a struct in the column named after its view."""
-    return stack(view.selectExpr(*keys, f"{struct_of(view.columns[1:])} AS {name}") for name, view in views.items())
+def _packed(views: Mapping[str, DataFrame], *more: Column) -> DataFrame:
+    """The views stacked by customer, each snapshot as a struct in the column named after its view."""
+    return stack(
+        view.select("customer_id", *more, as_struct(["snapshot_date", *feature_names(view)]).alias(name))
+        for name, view in views.items()
+    )
 
 
 def current_profiles(records: Mapping[str, DataFrame], as_of: date = REPORTING_DATE) -> DataFrame:
     """Each customer's newest snapshot of every source, side by side; a source without one leaves nulls."""
     views = feature_views({name: newest_per_customer(rows, as_of) for name, rows in records.items()})
-    side_by_side = aggregate(
-        _packed(views, ["customer_id"]), ["customer_id"], *(f"any_value({name}, true) AS {name}" for name in views)
-    )
-    return side_by_side.selectExpr("customer_id", *unpacked_dates(views), *unpacked_features(views))
+    snapshots = (F.any_value(name, ignoreNulls=True).alias(name) for name in views)
+    return unpack(_packed(views).groupBy("customer_id").agg(*snapshots), ["customer_id"], views, dated=True)
 
 
 def monthly_profiles(
@@ -55,21 +57,21 @@ def monthly_profiles(
 
     Only the months in which something changed are shuffled; each is then repeated until the customer's next change.
     """
-    first, last = month_index(literal(first_month)), month_index(literal(last_month))
-    in_force_from = f"greatest({month_index('snapshot_date')} + int(day(snapshot_date) > 1), {first}) AS from_month"
+    first, last = month_index(F.lit(first_month)), month_index(F.lit(last_month))
+    # A snapshot comes into force on the first month start on or after its date.
+    from_month = F.greatest(month_index(F.date_sub("snapshot_date", 1)) + 1, first).alias("from_month")
 
     def newest_per_month(rows: DataFrame) -> DataFrame:
-        dated = known_by(rows, last_month.replace(day=1)).selectExpr("*", in_force_from)
+        dated = known_by(rows, last_month.replace(day=1)).select("*", from_month)
         return latest_per_key(dated, ["customer_id", "from_month"], _recency_order(rows)).drop("from_month")
 
     views = feature_views({name: newest_per_month(rows) for name, rows in records.items()})
-    by_month = "PARTITION BY customer_id ORDER BY from_month"
-    states = _packed(views, ["customer_id", in_force_from]).selectExpr(
+    by_month = Window.partitionBy("customer_id").orderBy("from_month")
+    states = _packed(views, from_month).select(
         "customer_id",
         "from_month",
-        f"coalesce(lead(from_month) OVER ({by_month}) - 1, {last}) AS to_month",
-        *(f"last({name}) IGNORE NULLS OVER ({by_month}) AS {name}" for name in views),
+        F.coalesce(F.lead("from_month").over(by_month) - 1, last).alias("to_month"),
+        *(F.last(name, ignorenulls=True).over(by_month).alias(name) for name in views),
     )
-    complete = states.where(" AND ".join(f"{name} IS NOT NULL" for name in views))
-    monthly = complete.selectExpr("*", f"explode({index_range('from_month', 'to_month')}) AS month")
-    return monthly.selectExpr("customer_id", f"{month_start('month')} AS as_of_date", *unpacked_features(views))
+    monthly = states.dropna(subset=list(views)).withColumn("month", F.explode(index_range("from_month", "to_month")))
+    return unpack(monthly.withColumn("as_of_date", month_start("month")), ["customer_id", "as_of_date"], views)

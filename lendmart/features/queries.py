@@ -6,25 +6,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.catalog import ATTRIBUTES, CLICKSTREAM, CUSTOMER_SOURCES, FINANCIALS, LOANS, Source
-from lendmart.features.dataset import join_labels
+from lendmart.features.dataset import labelled_applications, rows_by_loan
 from lendmart.features.history import recent_activity, repayment_history
 from lendmart.features.known import features_as_known
 from lendmart.features.lookup import (
     application_features,
     applications,
-    attach_features,
     attach_snapshot,
     count_applications,
     fresh_application_features,
 )
 from lendmart.features.profiles import current_profiles, monthly_profiles
 from lendmart.features.validity import validity_periods
-from lendmart.features.views import APPLICATION_KEY, RATIOS, SNAPSHOT_KEY, feature_names, feature_views, with_ratios
+from lendmart.features.views import RATIOS, SNAPSHOT_KEY, feature_names, with_ratios
 from lendmart.inputs import Inputs
-from lendmart.labels.summary import label_rows, summarize_loans
 from lendmart.periods import HISTORY_START, LAST_BACKFILL_MONTH, REPORTING_DATE
 from lendmart.privacy import write_gold_table
-from lendmart.sources.workspace import fresh_folder, materialize
+from lendmart.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +30,8 @@ log = logging.getLogger(__name__)
 def feature_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every application the latest features dated on or before it, and store them."""
     features = application_features(Inputs(spark, data_dir).all_silver())
-    stored = write_gold_table(features, target or fresh_folder(spark, "feature-store"))
-    log.info("the feature store has %d rows and %d features", stored.row_count, len(feature_names(features)))
-    return stored.read()
+    log.info("the feature store has %d features", len(feature_names(features)))
+    return write_gold_table(features, target or fresh_folder(spark, "feature-store")).read()
 
 
 def feature_store_as_known(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -46,11 +43,7 @@ def feature_store_as_known(spark: SparkSession, data_dir: str, target: str | Non
 
 def ml_ready_dataset(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pair the features of every application with the label of each of its loans, and store the pairs."""
-    silver = Inputs(spark, data_dir).all_silver()
-    # Applications and labels both come from this summary, so the ledger, the largest table, is cleaned only once.
-    summary = materialize(summarize_loans(silver["loans"]).select(*APPLICATION_KEY, "has_application", "default_flag"))
-    applied = summary.where("has_application").select(APPLICATION_KEY).distinct()
-    dataset = join_labels(attach_features(applied, feature_views(silver)), label_rows(summary))
+    dataset = rows_by_loan(labelled_applications(Inputs(spark, data_dir).all_silver()))
     return write_gold_table(dataset, target or fresh_folder(spark, "ml-ready-dataset")).read()
 
 
@@ -86,7 +79,7 @@ def asof_with_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five affordability ratios of every credit report."""
-    return with_ratios(Inputs(spark, data_dir).silver(FINANCIALS)).selectExpr(*SNAPSHOT_KEY, *RATIOS)
+    return with_ratios(Inputs(spark, data_dir).silver(FINANCIALS)).select(*SNAPSHOT_KEY, *RATIOS)
 
 
 def latest_customer_profile(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -1,6 +1,7 @@
 """Snapshots as periods of validity, which any tool can look up with a plain range condition."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.operators.runs import collapse_runs
 
@@ -9,11 +10,11 @@ TRACKED_ATTRIBUTES = ["age", "occupation", "ssn_valid"]
 
 def validity_periods(attributes: DataFrame) -> DataFrame:
     """One row per stretch in which a customer's details stayed the same; ``valid_to`` is exclusive, null if open."""
-    return collapse_runs(attributes, "customer_id", "snapshot_date", TRACKED_ATTRIBUTES).selectExpr(
+    return collapse_runs(attributes, "customer_id", "snapshot_date", TRACKED_ATTRIBUTES).select(
         "customer_id",
-        "first_day AS valid_from",
-        "next_day AS valid_to",
-        "run_no AS version_no",
+        F.col("first_day").alias("valid_from"),
+        F.col("next_day").alias("valid_to"),
+        F.col("run_no").alias("version_no"),
         *TRACKED_ATTRIBUTES,
-        "run_rows AS snapshots",
+        F.col("run_rows").alias("snapshots"),
     )

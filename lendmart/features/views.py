@@ -1,12 +1,14 @@
 """Which columns of the silver tables are features, and the ratios derived from them."""
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from lendmart.catalog import CUSTOMER_SOURCES, FINANCIALS, PERSONAL_COLUMNS, STAMP_TYPES, Source
-from lendmart.functions.literals import quote_all
+from lendmart.functions.columns import built_once, quote_all
 from lendmart.functions.numbers import finite_or_null, guarded_ratio
 from lendmart.operators.reshape import literal_rows, stack
 
@@ -16,17 +18,29 @@ LABEL = "default_flag"
 COPIES = "copies"
 FREE_TEXT = {"other_credit"}
 
-# The affordability ratios, each with its numerator and denominator.
+_NO_FEATURES = {*SNAPSHOT_KEY, *APPLICATION_KEY, *STAMP_TYPES, *PERSONAL_COLUMNS, LABEL, COPIES}
+
+
+class Ratio(NamedTuple):
+    """An amount, taken so many ``times``, as a share of an income."""
+
+    amount: str
+    income: str
+    times: int = 1
+
+    def value(self) -> Column:
+        return guarded_ratio(self.amount if self.times == 1 else F.col(self.amount) * self.times, self.income)
+
+
+# The affordability ratios. Monthly amounts count twelve times against an annual income.
 RATIOS = {
-    "debt_to_income_ratio": ("outstanding_debt", "annual_income"),
-    "loan_to_income_ratio": ("total_emi_per_month * 12", "annual_income"),
-    "investment_to_income_ratio": ("amount_invested_monthly * 12", "annual_income"),
-    "balance_to_salary_ratio": ("monthly_balance", "monthly_inhand_salary"),
-    "payment_stress_ratio": ("total_emi_per_month", "monthly_inhand_salary"),
+    "debt_to_income_ratio": Ratio("outstanding_debt", "annual_income"),
+    "loan_to_income_ratio": Ratio("total_emi_per_month", "annual_income", times=12),
+    "investment_to_income_ratio": Ratio("amount_invested_monthly", "annual_income", times=12),
+    "balance_to_salary_ratio": Ratio("monthly_balance", "monthly_inhand_salary"),
+    "payment_stress_ratio": Ratio("total_emi_per_month", "monthly_inhand_salary"),
 }
 
-_NO_FEATURES = {*SNAPSHOT_KEY, *APPLICATION_KEY, *STAMP_TYPES, *PERSONAL_COLUMNS, LABEL, COPIES}
-
 
 def feature_names(table: DataFrame) -> list[str]:
     """The columns that are neither key, stamp, label nor personal."""
@@ -44,16 +58,21 @@ def category_feature_names(table: DataFrame) -> list[str]:
     return [name for name in text if name not in FREE_TEXT]
 
 
+@built_once
+def _ratios() -> dict[str, Column]:
+    return {name: ratio.value() for name, ratio in RATIOS.items()}
+
+
 def with_ratios(financials: DataFrame) -> DataFrame:
     """Add the affordability ratios to cleaned credit reports. Without a positive income they are 0."""
-    return financials.selectExpr("*", *(f"{guarded_ratio(*terms)} AS {name}" for name, terms in RATIOS.items()))
+    return financials.withColumns(_ratios())
 
 
 def with_features(cleaned: DataFrame, source: Source) -> tuple[DataFrame, list[str]]:
     """Add a source's derived features to its cleaned rows, and name all the features that it contributes."""
     if source is FINANCIALS:
         cleaned = with_ratios(cleaned)
-    return cleaned, [name for name in feature_names(cleaned) if not source.measure_prefix or source.is_measure(name)]
+    return cleaned, source.measures_among(cleaned.columns) if source.measure_prefix else feature_names(cleaned)
 
 
 def feature_views(silver: Mapping[str, DataFrame], only: Collection[str] | None = None) -> dict[str, DataFrame]:
@@ -70,15 +89,12 @@ def feature_views(silver: Mapping[str, DataFrame], only: Collection[str] | None
 
 
 def finite_values(table: DataFrame, kept: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
-    """One row per row and numeric feature: the ``kept`` expressions, ``feature_name`` and ``value``.
+    """One row per row and numeric feature: the ``kept`` columns, ``feature_name`` and ``value``, a double.
 
     NaN and infinite values become null. Statistics then take one aggregation, however many features there are.
     """
-    names = numeric_feature_names(table) if names is None else names
-    doubles = table.selectExpr(*kept, *(f"double({name}) AS {name}" for name in quote_all(names)))
-    ids = doubles.columns[: len(kept)]
-    values = doubles.unpivot(ids, None, "feature_name", "value")
-    return values.selectExpr(*ids, "feature_name", f"{finite_or_null('value')} AS value")
+    values = table.unpivot(list(kept), quote_all(names or numeric_feature_names(table)), "feature_name", "value")
+    return values.withColumn("value", finite_or_null("value"))
 
 
 def with_every_feature(values: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-They take and return SQL text, ready for ``selectExpr`` or ``expr``. Tables here have dozens of columns with
-several steps each; as text a whole projection reaches the JVM at once instead of one call per step.
-"""
+"""Column expressions. Like Spark's own functions, they take a column or its name and return a column."""

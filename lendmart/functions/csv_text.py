@@ -4,6 +4,11 @@ Lines end in LF or CRLF and blank ones are skipped. A field in double quotes may
 escapes a quote or a backslash. An empty field is null and nothing is trimmed.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmart.functions.columns import ColumnOrName
+
 _VISIBLE = r"[^\x00-\x20\x7f]"
 _FIRST_LINE = rf"(?md)^[\x00-\x09\x0b-\x20\x7f]*+{_VISIBLE}.*?(?=\r?\n|\z)"
 # Possessive quantifiers keep the match iterative, so that long fields cannot exhaust the stack.
@@ -12,20 +17,23 @@ _FIELD = rf"(?s)({_QUOTED}|[^,]*+),"
 _QUOTING = r'\\(["\\])|^"|"\z'
 
 
-def first_line(content: str) -> str:
+def first_line(content: ColumnOrName) -> Column:
     """The first line that is not blank, or null if there is none."""
-    return f"regexp_substr({content}, r'{_FIRST_LINE}')"
+    return F.regexp_substr(content, F.lit(_FIRST_LINE))
 
 
-def filled_lines(content: str) -> str:
+def filled_lines(content: ColumnOrName) -> Column:
     """All lines that are not blank, without their endings. Null content has no lines."""
-    lines = f"split(replace(coalesce({content}, ''), char(13) || char(10), char(10)), char(10))"
-    return f"filter({lines}, text -> text RLIKE r'{_VISIBLE}')"
+    text = F.replace(F.coalesce(content, F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_VISIBLE))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.when(field.like('"%"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
 
 
-def line_fields(line: str) -> str:
+def line_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a line. Lines without quotes, the usual case, need no pattern matching."""
-    unquoted = f"""if(field LIKE '"%"', regexp_replace(field, r'{_QUOTING}', '$1'), field)"""
-    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}', 1), field -> {unquoted})"
-    fields = f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
-    return f"transform({fields}, field -> if(field = '', NULL, field))"
+    matched = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquoted)
+    fields = F.when(F.contains(line, F.lit('"')), matched).otherwise(F.split(line, ","))
+    return F.transform(fields, lambda field: F.when(field != "", field))

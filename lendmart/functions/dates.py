@@ -1,16 +1,21 @@
 """Calendar months as consecutive integers, which makes ranges of months plain integer ranges."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def month_index(day: str) -> str:
+from lendmart.functions.columns import ColumnOrName, as_column
+
+
+def month_index(day: ColumnOrName) -> Column:
     """The number of whole months between the start of year 0 and the day."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_start(index: str) -> str:
+def month_start(index: ColumnOrName) -> Column:
     """The first day of the month with this index."""
-    return f"make_date(int(({index}) DIV 12), ({index}) % 12 + 1, 1)"
+    return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), index)
 
 
-def index_range(first: str, last: str) -> str:
+def index_range(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The integers from first to last, or null (which explodes to no rows) if last comes before first."""
-    return f"CASE WHEN ({first}) <= ({last}) THEN sequence({first}, {last}) END"
+    return F.when(as_column(first) <= as_column(last), F.sequence(first, last))

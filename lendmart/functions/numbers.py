@@ -1,16 +1,34 @@
 """Arithmetic that is safe on dirty numbers."""
 
+import math
 
-def is_finite(number: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmart.functions.columns import ColumnOrName, as_column
+
+
+def is_finite(number: ColumnOrName) -> Column:
     """True unless the number is NaN or infinite; null for null."""
-    return f"abs(double({number})) < double('Infinity')"
+    return F.abs(as_column(number).cast("double")) < math.inf
 
 
-def finite_or_null(number: str) -> str:
+def finite_or_null(number: ColumnOrName) -> Column:
     """The number as a double, or null where it is NaN or infinite."""
-    return f"CASE WHEN {is_finite(number)} THEN double({number}) END"
+    double = as_column(number).cast("double")
+    return F.when(is_finite(double), double)
 
 
-def guarded_ratio(numerator: str, denominator: str) -> str:
+def guarded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0.0 where the denominator is null, zero or negative."""
-    return f"CASE WHEN ({denominator}) > 0 THEN ({numerator}) / ({denominator}) ELSE 0D END"
+    return F.when(as_column(denominator) > 0, F.try_divide(numerator, denominator)).otherwise(0.0)
+
+
+def sum_or_zero(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """The aggregate sum of all rows, or of those that meet a condition. An empty sum is 0, not null."""
+    return F.zeroifnull(F.sum(amount if where is None else F.when(where, as_column(amount))))
+
+
+def array_sum(numbers: ColumnOrName) -> Column:
+    """The sum of an array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -4,6 +4,11 @@ Outer spaces and ASCII control characters are ignored and only ASCII digits coun
 columns that are typed already.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmart.functions.columns import ColumnOrName, as_column
+
 PADDING = r"[\x00-\x20\x7f]*+"
 INT_TEXT = rf"^{PADDING}([+-]?[0-9]++)(?:\.[0-9]*+)?{PADDING}\z"
 DOUBLE_TEXT = (
@@ -11,43 +16,48 @@ DOUBLE_TEXT = (
 )
 
 
-def strip_underscores(text: str) -> str:
+def as_text(value: ColumnOrName) -> Column:
+    """The value as text, whatever type its column arrived in."""
+    return as_column(value).cast("string")
+
+
+def strip_underscores(value: ColumnOrName) -> Column:
     """Remove every underscore, as in ``23_`` or ``__9000__``."""
-    return f"replace(string({text}), '_', '')"
+    return F.replace(as_text(value), F.lit("_"))
 
 
-def lenient_date(text: str) -> str:
+def lenient_date(value: ColumnOrName) -> Column:
     """Read ``yyyy``, ``yyyy-m`` or ``yyyy-m-d`` (perhaps followed by a time) as a day of the years 1 to 9999."""
-    day = f"try_cast(string({text}) AS DATE)"
-    return f"CASE WHEN {day} >= DATE'0001-01-01' AND {day} <= DATE'9999-12-31' THEN {day} END"
+    day = as_text(value).try_cast("date")
+    return F.when(day.between("0001-01-01", "9999-12-31"), day)
 
 
-def lenient_int(text: str) -> str:
+def lenient_int(value: ColumnOrName) -> Column:
     """Read a 32-bit integer, cutting off a fraction: ``28.9`` is 28, ``1e2`` is unreadable."""
-    return f"try_cast(nullif(regexp_extract(string({text}), r'{INT_TEXT}', 1), '') AS INT)"
+    return F.nullif(F.regexp_extract(as_text(value), INT_TEXT, 1), F.lit("")).try_cast("int")
 
 
-def lenient_double(text: str) -> str:
+def lenient_double(value: ColumnOrName) -> Column:
     """Read a decimal number with an optional exponent, an infinity or an unsigned NaN."""
-    # The cast ignores all outer control characters but DEL, and it would accept a sign before NaN.
-    number = f"try_cast(replace(string({text}), char(127), ' ') AS DOUBLE)"
-    return f"nanvl({number}, CASE WHEN string({text}) NOT RLIKE '[+-]' THEN double('NaN') END)"
+    # The cast ignores all outer control characters but DEL, and accepts a sign before "NaN" but not before "nan".
+    padded = F.replace(as_text(value), F.lit("\x7f"), F.lit(" "))
+    return F.replace(padded, F.lit("NaN"), F.lit("nan")).try_cast("double")
 
 
-def stripped_int(text: str) -> str:
+def stripped_int(value: ColumnOrName) -> Column:
     """Read an integer from text with stray underscores."""
-    return lenient_int(strip_underscores(text))
+    return lenient_int(strip_underscores(value))
 
 
-def stripped_double(text: str) -> str:
+def stripped_double(value: ColumnOrName) -> Column:
     """Read a double from text with stray underscores."""
-    return lenient_double(strip_underscores(text))
+    return lenient_double(strip_underscores(value))
 
 
-def duration_in_months(text: str) -> str:
+def duration_in_months(value: ColumnOrName) -> Column:
     """Read ``12 Years and 4 Months`` as 148. Both parts are needed, and the result must fit 32 bits."""
 
-    def count_of(unit: str) -> str:
-        return f"try_cast(regexp_substr(string({text}), '(?<![0-9])[0-9]++(?= {unit})') AS INT)"
+    def count_of(unit: str) -> Column:
+        return F.regexp_substr(as_text(value), F.lit(f"(?<![0-9])[0-9]++(?= {unit})")).try_cast("int")
 
-    return f"try_add(try_multiply({count_of('Years')}, 12), {count_of('Months')})"
+    return F.try_add(F.try_multiply(count_of("Years"), F.lit(12)), count_of("Months"))

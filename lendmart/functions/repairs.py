@@ -1,34 +1,32 @@
 """The vocabulary of cleaning rules: when a value is replaced, and by what."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from lendmart.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
 
 @dataclass(frozen=True)
 class Repair:
-    """Replace a value that passes any of the ``tests``, each the SQL that follows the value, such as ``> 15``."""
+    """Replace the values for which the condition that ``fires`` builds is true."""
 
-    tests: tuple[str, ...]
+    fires: Callable[[Column], Column]
     replacement: int | str
 
-    def fires(self, value: str) -> str:
-        """The condition under which the value is replaced."""
-        return " OR ".join(f"{value} {test}" for test in self.tests)
-
-    def apply(self, value: str) -> str:
+    def apply(self, value: Column) -> Column:
         """The value after the repair."""
-        return f"if({self.fires(value)}, {literal(self.replacement)}, {value})"
+        return F.when(self.fires(value), self.replacement).otherwise(value)
 
 
-FILL_ZERO = Repair(("IS NULL",), 0)
+FILL_ZERO = Repair(F.isnull, 0)
 
 
 def replace_above(limit: int, replacement: int) -> Repair:
     """Replace values above the limit; nulls stay."""
-    return Repair((f"> {limit}",), replacement)
+    return Repair(lambda value: value > limit, replacement)
 
 
 def cap_at(limit: int) -> Repair:
@@ -38,14 +36,14 @@ def cap_at(limit: int) -> Repair:
 
 def default_outside(lowest: int, highest: int, default: int) -> Repair:
     """Replace nulls and values outside the inclusive range."""
-    return Repair(("IS NULL", f"< {lowest}", f"> {highest}"), default)
+    return Repair(lambda value: value.isNull() | ~value.between(lowest, highest), default)
 
 
 def unknown_if_equal(placeholder: str) -> Repair:
     """Name the category that an export hides behind a placeholder."""
-    return Repair((f"= {literal(placeholder)}",), UNKNOWN)
+    return Repair(lambda value: value == placeholder, UNKNOWN)
 
 
 def unknown_if_matching(pattern: str) -> Repair:
     """Name the categories that match a pattern of garbage."""
-    return Repair((f"RLIKE {literal(pattern)}",), UNKNOWN)
+    return Repair(lambda value: value.rlike(pattern), UNKNOWN)

@@ -5,34 +5,35 @@ is split into parts that are summed separately. Units and billionths are whole n
 Absurdly large amounts are kept apart so that they cannot swallow the others, and infinite ones are only counted.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Mapping
 
-from lendmart.functions.numbers import is_finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_HUGE = "1e13"
+_HUGE = 1e13
 
-PARTS = ("units", "billionths", "huge", "huge_count", "positive_infinities", "negative_infinities")
 
-
-def split_amount(amount: str) -> dict[str, str]:
-    """The parts of a double, all zero for null. NaN is held as one infinity of each sign, which add up to it."""
-    is_ordinary, is_huge = f"abs({amount}) < {_HUGE}", f"abs({amount}) >= {_HUGE} AND {is_finite(amount)}"
-    parts = (
-        f"if({is_ordinary}, rint({amount}), 0D)",
-        f"if({is_ordinary}, rint(({amount} - rint({amount})) * 1e9), 0D)",
-        f"if({is_huge}, {amount}, 0D)",
-        f"if({is_huge}, 1, 0)",
-        f"if({amount} >= double('Infinity'), 1, 0)",
-        f"if(-{amount} >= double('Infinity'), 1, 0)",
-    )
-    return dict(zip(PARTS, parts))
+def split_amount(amount: Column) -> dict[str, Column]:
+    """The parts of a double by name, all zero for null. NaN is held as one infinity of each sign."""
+    size, units = F.abs(amount), F.rint(amount)
+    is_ordinary, is_huge = size < _HUGE, (size >= _HUGE) & (size < math.inf)
+    parts = {
+        "units": F.when(is_ordinary, units),
+        "billionths": F.when(is_ordinary, F.rint((amount - units) * 1e9)),
+        "huge": F.when(is_huge, amount),
+        "huge_count": F.when(is_huge, 1),
+        "positive_infinities": F.when(amount >= math.inf, 1),
+        "negative_infinities": F.when(-amount >= math.inf, 1),
+    }
+    return {name: F.zeroifnull(part) for name, part in parts.items()}
 
 
-def join_amount(total_of: Callable[[str], str]) -> str:
-    """The double that the totals of the parts stand for; ``total_of`` gives the SQL for the total of a part."""
+def join_amount(totals: Mapping[str, Column]) -> Column:
+    """The double that the totals of the parts stand for."""
     return (
-        f"coalesce({total_of('units')} + {total_of('billionths')} / 1e9, 0D)"
-        f" + if({total_of('huge_count')} > 0, {total_of('huge')}, 0D)"
-        f" + if({total_of('positive_infinities')} > 0, double('Infinity'), 0D)"
-        f" - if({total_of('negative_infinities')} > 0, double('Infinity'), 0D)"
+        F.zeroifnull(totals["units"] + totals["billionths"] / 1e9)
+        + F.zeroifnull(F.when(totals["huge_count"] > 0, totals["huge"]))
+        + F.zeroifnull(F.when(totals["positive_infinities"] > 0, math.inf))
+        + F.zeroifnull(F.when(totals["negative_infinities"] > 0, -math.inf))
     )

@@ -1,52 +1,53 @@
 """What a delivered file looks like before it is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.functions.csv_text import filled_lines
-from lendmart.functions.literals import literal
 from lendmart.functions.parsing import DOUBLE_TEXT, lenient_date
 from lendmart.inbound.records import split_records, with_header, with_status
-from lendmart.operators.reshape import aggregate
 
-_WHOLE = r"value RLIKE r'^[+-]?0*[0-9]{1,19}\z'"
+_WHOLE = r"^[+-]?0*[0-9]{1,19}\z"
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# Two families of types, each from narrow to wide. Text is all that fits both families.
+_NUMBER_TYPES = ["int", "bigint", "double"]
+_TYPES = [*_NUMBER_TYPES, "date", "timestamp", "string"]
 
-def _whole_number(bits: int) -> str:
-    return f"{_WHOLE} AND try_cast(value AS DECIMAL(19)) BETWEEN {-(2 ** (bits - 1))} AND {2 ** (bits - 1) - 1}"
 
-
-def _real_day(followed_by: str) -> str:
-    return rf"value RLIKE r'{_DAY}{followed_by}\z' AND {lenient_date('value')} IS NOT NULL"
+def validate_headers(files: DataFrame) -> DataFrame:
+    """For every file, whether it has the columns that its source requires, and how many records it holds."""
+    record_count = F.greatest(F.size(filled_lines("content")) - 1, F.lit(0)).cast("bigint")
+    return with_status(files).select("file_id", "status", "missing_columns", record_count.alias("record_count"))
 
 
-# Two families of types, each from narrow to wide, with the test for a value. Text is all that fits both families.
-_NUMBER_TYPES = {"int": _whole_number(32), "bigint": _whole_number(64), "double": f"value RLIKE r'{DOUBLE_TEXT}'"}
-_TIME_TYPES = {"date": _real_day(""), "timestamp": _real_day(_TIME)}
-_TYPES = _NUMBER_TYPES | _TIME_TYPES | {"string": "value IS NOT NULL"}
+def _narrowest_type(value: Column) -> Column:
+    """The position in ``_TYPES`` of the first type that fits the value; null for null."""
 
+    def is_whole(bits: int) -> Column:
+        return value.rlike(_WHOLE) & value.try_cast("decimal(19)").between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
 
-def validate_headers(files: DataFrame) -> DataFrame:
-    """For every file, whether it has the columns that its source requires, and how many records it holds."""
-    record_count = f"bigint(greatest(size({filled_lines('content')}) - 1, 0)) AS record_count"
-    return with_status(files).selectExpr("file_id", "status", "missing_columns", record_count)
+    is_real_day = lenient_date(value).isNotNull()
+    return (
+        F.when(is_whole(32), _TYPES.index("int"))
+        .when(is_whole(64), _TYPES.index("bigint"))
+        .when(value.rlike(DOUBLE_TEXT), _TYPES.index("double"))
+        .when(value.rlike(rf"{_DAY}\z") & is_real_day, _TYPES.index("date"))
+        .when(value.rlike(rf"{_DAY}{_TIME}\z") & is_real_day, _TYPES.index("timestamp"))
+        .when(value.isNotNull(), _TYPES.index("string"))
+    )
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For every column of every file, the narrowest type that fits all its values."""
-    records = split_records(with_header(files), ["header"], keep_empty_files=True)
-    values = records.selectExpr("file_id", "posexplode(header) AS (position, column_name)", "fields").selectExpr(
-        "file_id", "position + 1 AS column_no", "column_name", "get(fields, position) AS value"
-    )
-    cases = " ".join(f"WHEN {test} THEN {rank}" for rank, test in enumerate(_TYPES.values()))
-    columns = aggregate(
-        values.selectExpr("*", f"CASE {cases} END AS type_rank"),
-        ["file_id", "column_no", "column_name"],
-        "count(value) AS filled_count",
-        "min(type_rank) AS narrowest",
-        "max(type_rank) AS widest",
+    columns = (
+        split_records(with_header(files), ["header"], keep_empty_files=True)
+        .select("file_id", "fields", F.posexplode("header").alias("position", "column_name"))
+        .withColumn("type_no", _narrowest_type(F.get("fields", "position")))
+        .groupBy("file_id", (F.col("position") + 1).alias("column_no"), "column_name")
     )
-    one_family = f"widest < {len(_NUMBER_TYPES)} OR narrowest >= {len(_NUMBER_TYPES)}"
-    inferred = f"if({one_family}, get({literal(list(_TYPES))}, widest), 'string') AS inferred_type"
-    return columns.selectExpr("file_id", "column_no", "column_name", "filled_count", inferred)
+    narrowest, widest = F.min("type_no"), F.max("type_no")
+    in_one_family = (widest < len(_NUMBER_TYPES)) | (narrowest >= len(_NUMBER_TYPES))
+    inferred = F.when(in_one_family, F.get(F.lit(_TYPES), widest)).otherwise("string")
+    return columns.agg(F.count("type_no").alias("filled_count"), inferred.alias("inferred_type"))

@@ -1,12 +1,13 @@
 """Delivered files as rows of their source."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmart.catalog import Field, Source
-from lendmart.cleaning.steps import read_value
-from lendmart.functions.literals import literal
+from lendmart.catalog import Source
+from lendmart.cleaning.steps import read_value, repaired_value
+from lendmart.functions.columns import struct_of
 from lendmart.functions.parsing import lenient_date, lenient_double
-from lendmart.inbound.records import named_records, usable_files, with_header
+from lendmart.inbound.records import files_of, named_records, usable_files, with_header
 from lendmart.operators.dedup import latest_per_key
 
 
@@ -15,10 +16,10 @@ def read_permissively(files: DataFrame, source: Source) -> DataFrame:
 
     ``ragged`` marks the records that have more or fewer fields than their header.
     """
-    names = [field.name for field in source.fields]
-    own_files = with_header(files.where(f"source_name = {literal(source.name)}"))
-    records = named_records(own_files, names, ["size(header) AS header_size"])
-    return records.selectExpr("file_id", "record_no", *names, "size(fields) != header_size AS ragged")
+    own_files = with_header(files_of(files, source))
+    records = named_records(own_files, source.columns, [F.size("header").alias("header_size")])
+    is_ragged = F.size("fields") != F.col("header_size")
+    return records.select("file_id", "record_no", *source.columns, is_ragged.alias("ragged"))
 
 
 def clean_each_file(files: DataFrame, source: Source) -> DataFrame:
@@ -26,21 +27,15 @@ def clean_each_file(files: DataFrame, source: Source) -> DataFrame:
 
     A repair applies only where the file has the column: an absent optional column stays null and is not filled.
     """
-
-    def repaired(field: Field) -> str:
-        name = field.clean_name
-        return f"CASE WHEN has_{field.name} THEN {field.repair.apply(name)} END AS {name}" if field.repair else name
-
-    flags = {f"has_{field.name}": field.name for field in source.fields if field.repair}
-    records = named_records(
-        usable_files(files, source),
-        [field.name for field in source.fields],
-        [f"array_contains(lower_names, {literal(name)}) AS {flag}" for flag, name in flags.items()],
-    )
-    parsed = records.selectExpr(
-        "file_id", "record_no", *flags, *(f"{read_value(field)} AS {field.clean_name}" for field in source.fields)
+    repairs = {f"has_{field.name}": field for field in source.fields if field.repair}
+    presence = [F.array_contains("lower_names", field.name).alias(flag) for flag, field in repairs.items()]
+    values = (read_value(field).alias(field.clean_name) for field in source.fields)
+    cleaned = (
+        named_records(usable_files(files, source), source.columns, presence)
+        .select("file_id", "record_no", *repairs, *values)
+        .withColumns({field.clean_name: F.when(F.col(flag), repaired_value(field)) for flag, field in repairs.items()})
+        .drop(*repairs)
     )
-    cleaned = parsed.selectExpr("file_id", "record_no", *map(repaired, source.fields))
     return latest_per_key(cleaned, ["file_id", *source.key], ["record_no"]).drop("record_no")
 
 
@@ -49,15 +44,12 @@ def discover_measures(files: DataFrame, source: Source) -> DataFrame:
 
     An empty, unreadable or missing value is 0.
     """
-    columns = "transform(header, (name, position) -> named_struct('feature_name', name, 'position', position))"
-    measures = f"filter({columns}, column -> startswith(column.feature_name, {literal(source.measure_prefix)}))"
-    records = named_records(usable_files(files, source), source.key, [f"{measures} AS measures"])
-    dated = records.selectExpr("*", f"{lenient_date('snapshot_date')} AS day")
-    return dated.selectExpr("*", "inline(measures)").selectExpr(
-        "file_id",
-        "record_no",
-        "feature_name",
-        source.entity,
-        "day AS snapshot_date",
-        f"coalesce({lenient_double('get(fields, position)')}, 0D) AS feature_value",
+    columns = F.transform("header", lambda name, position: struct_of(feature_name=name, position=position))
+    measures = F.filter(columns, lambda column: column["feature_name"].startswith(source.measure_prefix))
+    value = F.zeroifnull(lenient_double(F.get("fields", "position")))
+    return (
+        named_records(usable_files(files, source), source.key, [measures.alias("measures")])
+        .withColumn("snapshot_date", lenient_date("snapshot_date"))
+        .select("*", F.inline("measures"))
+        .select("file_id", "record_no", "feature_name", *source.key, value.alias("feature_value"))
     )

@@ -4,84 +4,99 @@ Spark's CSV reader needs one schema for all files. These files differ in their c
 expressions instead, and a column is found through the header of its own file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import SOURCES, Source
+from lendmart.functions.columns import ColumnOrName, built_once, lookup, struct_of
 from lendmart.functions.csv_text import filled_lines, first_line, line_fields
-from lendmart.functions.literals import array_of, literal, quote
 
 RECORDS_PER_CHUNK = 1000
+USABLE = "ok"
 
-LOWER_NAMES = "transform(header, name -> lower(name))"
 
-
-def with_header(files: DataFrame) -> DataFrame:
-    """Add the ``header`` of each file as an array of names, null for a file without a line."""
-    first_lines = files.selectExpr("*", f"{first_line('content')} AS header_line")
-    return first_lines.selectExpr("*", f"{line_fields('header_line')} AS header").drop("header_line")
+@built_once
+def _fields() -> Column:
+    return line_fields("line")
 
 
-def per_source(values: Mapping[str, Sequence[str]]) -> str:
-    """The list of names that belongs to a row's ``source_name``, null for an unknown source."""
-    cases = " ".join(f"WHEN {literal(name)} THEN {literal(names)}" for name, names in values.items())
-    return f"CASE source_name {cases} END"
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the names in each file's first line as ``header`` and ``lower_names``; null for a file without a line."""
+    headed = files.withColumn("line", first_line("content")).withColumn("header", _fields()).drop("line")
+    return headed.withColumn("lower_names", F.transform("header", F.lower))
 
 
 def with_status(files: DataFrame) -> DataFrame:
-    """Add ``header``, ``missing_columns`` and ``status``, which is ``ok`` if the file can be cleaned.
+    """Add the header, ``missing_columns`` and ``status``, which is ``ok`` if the file can be cleaned.
 
     Names compare without regard to case or order, and unknown names do no harm.
     """
-    required = per_source({source.name: source.required for source in SOURCES})
-    named = with_header(files).selectExpr(
-        "*", f"{required} AS required", f"filter({LOWER_NAMES}, name -> name IS NOT NULL) AS names"
+    return with_header(files).withColumns(_verdict())
+
+
+@built_once
+def _verdict() -> dict[str, Column]:
+    required = lookup({source.name: source.required for source in SOURCES}, "source_name")
+    missing, names = F.array_except(required, "lower_names"), F.array_compact("lower_names")
+    status = (
+        F.when(required.isNull(), "unknown_source")
+        .when(F.isnull("lower_names"), "empty")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_column")
+        .when(F.size(missing) > 0, "missing_column")
+        .otherwise(USABLE)
     )
-    return named.selectExpr(
-        "*",
-        "array_join(array_except(required, names), ',') AS missing_columns",
-        """CASE WHEN required IS NULL THEN 'unknown_source'
-                WHEN names IS NULL THEN 'empty'
-                WHEN size(array_distinct(names)) < size(names) THEN 'repeated_column'
-                WHEN size(array_except(required, names)) > 0 THEN 'missing_column'
-                ELSE 'ok' END AS status""",
-    ).drop("required", "names")
+    return {"missing_columns": F.array_join(missing, ","), "status": status}
+
+
+def files_of(files: DataFrame, source: Source) -> DataFrame:
+    """The files that were sent for a source."""
+    return files.where(F.col("source_name") == source.name)
 
 
 def usable_files(files: DataFrame, source: Source) -> DataFrame:
     """The files of a source that pass the header check."""
-    return with_status(files.where(f"source_name = {literal(source.name)}")).where("status = 'ok'")
+    return with_status(files_of(files, source)).where(F.col("status") == USABLE)
+
 
+@built_once
+def _chunks() -> Column:
+    """A file's ``lines`` after the header, in at least one ``chunk``, each with the number of records before it."""
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(RECORDS_PER_CHUNK))
+    return F.transform(offsets, lambda at: struct_of(offset=at, chunk=F.slice("lines", at + 2, RECORDS_PER_CHUNK)))
 
-def split_records(files: DataFrame, carried: Sequence[str], keep_empty_files: bool = False) -> DataFrame:
+
+def split_records(files: DataFrame, carried: Sequence[ColumnOrName], keep_empty_files: bool = False) -> DataFrame:
     """One row per record: ``file_id``, ``record_no`` from 1, the array of its ``fields``, and the carried columns.
 
-    ``carried`` holds SQL expressions, evaluated once per file. Lines are dealt out in chunks before their fields are
-    split, so one large file is shared between tasks. With ``keep_empty_files``, a file without records gives one row
-    with null fields.
+    The ``carried`` columns are evaluated once per file. Lines are dealt out in chunks before their fields are split,
+    so one large file is shared between tasks. With ``keep_empty_files``, a file without records gives one row with
+    null fields.
     """
-    per_file = files.selectExpr("file_id", *carried, f"{filled_lines('content')} AS lines")
-    kept = [quote(name) for name in per_file.columns[:-1]]
-    offsets = f"sequence(0, greatest(size(lines) - 2, 0), {RECORDS_PER_CHUNK})"
-    chunk = f"named_struct('offset', start, 'chunk', slice(lines, start + 2, {RECORDS_PER_CHUNK}))"
-    chunks = per_file.selectExpr(*kept, f"inline(transform({offsets}, start -> {chunk}))")
-    explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    lines = chunks.repartition("file_id", "offset").selectExpr(*kept, "offset", f"{explode}(chunk) AS (position, line)")
-    return lines.selectExpr(*kept, "offset + position + 1 AS record_no", f"{line_fields('line')} AS fields")
+    per_file = files.select("file_id", *carried, filled_lines("content").alias("lines"))
+    kept = per_file.columns[:-1]
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    return (
+        per_file.select(*kept, F.inline(_chunks()))
+        .repartition("file_id", "offset")
+        .select("*", explode("chunk").alias("position", "line"))
+        .withColumns({"record_no": F.expr("offset + position + 1"), "fields": _fields()})
+        .select(*kept, "record_no", "fields")
+    )
 
 
-def positions_of(names: str) -> str:
-    """Where each of an array of lower-case names first stands in the header, from 0; -1 if it is absent."""
-    return f"transform({names}, wanted -> int(array_position(lower_names, wanted)) - 1)"
+@built_once
+def _field_at(index: int) -> Column:
+    return F.get("fields", F.get("positions", index))
 
 
-def named_records(files: DataFrame, names: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """The records of files with a header, with a raw text column for each name and ``lower_names`` of the header.
+def named_records(files: DataFrame, names: Sequence[str], carried: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """The records of files with a header, with a raw text column for each of the lower-case names.
 
-    A name that the header lacks and a field that a short record lacks are null. Surplus fields stay in ``fields``.
+    A name takes the first field so headed. One that the header lacks, or whose field a short record lacks, is null.
+    Surplus fields stay in ``fields``.
     """
-    positions = f"{positions_of(array_of(map(literal, names)))} AS positions"
-    records = split_records(files.selectExpr("*", f"{LOWER_NAMES} AS lower_names"), [positions, *carried])
-    columns = (f"get(fields, positions[{index}]) AS {quote(name)}" for index, name in enumerate(names))
-    return records.selectExpr("*", *columns).drop("positions")
+    positions = F.transform(F.lit(list(names)), lambda name: F.array_position("lower_names", name).cast("int") - 1)
+    records = split_records(files, [positions.alias("positions"), *carried])
+    return records.withColumns({name: _field_at(index) for index, name in enumerate(names)}).drop("positions")

@@ -3,15 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-
-from lendmart.functions.literals import literal
+from pyspark.sql import functions as F
 
 
 def loaded_between(records: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The records that arrived from ``start`` on and before ``end``; None leaves that side open."""
     if start is not None:
-        records = records.where(f"load_date >= {literal(start)}")
-    return records if end is None else records.where(f"load_date < {literal(end)}")
+        records = records.where(F.col("load_date") >= start)
+    return records if end is None else records.where(F.col("load_date") < end)
 
 
 def split_deliveries(records: DataFrame, *days: date) -> list[DataFrame]:

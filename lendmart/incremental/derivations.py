@@ -34,7 +34,7 @@ class Derivation:
 
 
 def _labels(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    return summarize_loans(feeds["loans"]).selectExpr(*LABEL_KEY, "max_overdue", "num_overdue_payments", "default_flag")
+    return summarize_loans(feeds["loans"]).select(*LABEL_KEY, "max_overdue", "num_overdue_payments", "default_flag")
 
 
 def _features(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,7 +42,7 @@ def _features(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _activity_matches(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    spine = feeds["applications"].selectExpr("customer_id", "loan_start_date AS application_date")
+    spine = feeds["applications"].select(APPLICATION_KEY).toDF(*SPINE_KEY)
     return attach_snapshot(spine, feeds["clickstream"], CLICKSTREAM)
 
 

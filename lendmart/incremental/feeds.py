@@ -6,14 +6,15 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import LOANS, PERSONAL_COLUMNS, Source
 from lendmart.cleaning.steps import newest_versions
 from lendmart.features.views import APPLICATION_KEY
-from lendmart.functions.literals import struct_of
-from lendmart.labels.summary import IS_APPLICATION
+from lendmart.functions.columns import struct_of
+from lendmart.labels.rule import is_application
 from lendmart.operators.changes import among
-from lendmart.operators.reshape import aggregate, stack
+from lendmart.operators.reshape import stack
 from lendmart.sources.batches import Logged, RecordLog
 
 
@@ -40,7 +41,7 @@ class SilverFeed:
 
     def add(self, folder: str, records: DataFrame, number: int) -> Logged:
         if self.columns:
-            records = records.selectExpr(*self.source.key, *self.columns, "record_id")
+            records = records.select(*self.source.key, *self.columns, "record_id")
         log = RecordLog(f"{folder}/{self.name}", partial(newest_versions, source=self.source))
         return log.add(records.drop(*PERSONAL_COLUMNS), number)
 
@@ -60,22 +61,19 @@ class ApplicationFeed:
 
     def add(self, folder: str, records: DataFrame, number: int) -> Logged:
         ledger = self._ledger.add(folder, records, number)
-        signed = self._replacements(ledger) if number > 0 else ledger.batch.read().selectExpr("*", "1L AS loan_rows")
-        announcements = signed.where(IS_APPLICATION).selectExpr(*APPLICATION_KEY, "loan_rows")
+        signed = self._replacements(ledger) if number > 0 else ledger.batch.read().withColumn("loan_rows", F.lit(1))
+        announcements = signed.where(is_application()).select(*APPLICATION_KEY, "loan_rows")
         return RecordLog(f"{folder}/{self.name}", self._net_rows).add(announcements, number)
 
     def _replacements(self, ledger: Logged) -> DataFrame:
         """For every delivered key, the row that stands now with ``loan_rows`` 1, and any that stood before with -1."""
-        delivered, row = ledger.batch.read(), struct_of(self._ledger.columns)
-        addressed = among(ledger.earlier(), delivered.select(LOANS.key)).selectExpr("*", "record_id AS earlier_id")
-        versions = aggregate(
-            stack([delivered, addressed]),
-            LOANS.key,
-            f"struct(max_by({row}, record_id) AS version, 1L AS loan_rows) AS now",
-            f"struct(max_by({row}, earlier_id) AS version, -1L AS loan_rows) AS before",
-        )
-        return versions.selectExpr("inline(array(now, before))").selectExpr("version.*", "loan_rows")
+        delivered, row = ledger.batch.read(), F.struct(*self._ledger.columns)
+        addressed = among(ledger.earlier(), delivered.select(LOANS.key)).withColumn("earlier_id", F.col("record_id"))
+        now = struct_of(version=F.max_by(row, "record_id"), loan_rows=F.lit(1))
+        before = struct_of(version=F.max_by(row, "earlier_id"), loan_rows=F.lit(-1))
+        versions = stack([delivered, addressed]).groupBy(LOANS.key).agg(F.array(now, before).alias("versions"))
+        return versions.select(F.inline("versions")).select("version.*", "loan_rows")
 
     @staticmethod
     def _net_rows(announcements: DataFrame) -> DataFrame:
-        return aggregate(announcements, APPLICATION_KEY, "sum(loan_rows) AS loan_rows").where("loan_rows != 0")
+        return announcements.groupBy(APPLICATION_KEY).agg(F.sum("loan_rows").alias("loan_rows")).where("loan_rows != 0")

@@ -6,16 +6,16 @@ what they changed.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM, LOANS
-from lendmart.functions.literals import quote_all
+from lendmart.functions.columns import quote_all
 from lendmart.incremental.deliveries import loaded_between, split_deliveries
 from lendmart.incremental.derivations import FEATURES, LABELS, Derivation
 from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.silver import BY_SNAPSHOT_MONTH, SilverTable
 from lendmart.inputs import Inputs
-from lendmart.operators.reshape import aggregate
 from lendmart.periods import FIRST_DELIVERY, SECOND_DELIVERY
 from lendmart.sources.workspace import fresh_folder
 
@@ -48,15 +48,13 @@ def clickstream_partition_backfill(
     activity.merge(delivery)
 
     rows = BY_SNAPSHOT_MONTH.added_to(activity.compared_with(first_versions))
-    measures = quote_all(name for name in rows.columns if CLICKSTREAM.is_measure(name))
-    return aggregate(
-        rows,
-        [BY_SNAPSHOT_MONTH.column],
-        f"{BY_SNAPSHOT_MONTH.among(BY_SNAPSHOT_MONTH.touched_by(delivery))} AS touched",
-        "count_if(change_kind != 'inserted') AS rows_before",
-        "count(*) AS rows_after",
-        "count_if(change_kind = 'updated') AS rows_replaced",
-        f"sum({' + '.join(['0L', *measures])}) AS fe_total",
+    measures = map(F.col, quote_all(CLICKSTREAM.measures_among(rows.columns)))
+    return rows.groupBy(BY_SNAPSHOT_MONTH.column).agg(
+        BY_SNAPSHOT_MONTH.among(BY_SNAPSHOT_MONTH.touched_by(delivery)).alias("touched"),
+        F.count_if(F.col("change_kind") != "inserted").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.count_if(F.col("change_kind") == "updated").alias("rows_replaced"),
+        F.sum(sum(measures, start=F.lit(0).cast("bigint"))).alias("fe_total"),
     )
 
 
@@ -67,8 +65,9 @@ def _refresh(spark: SparkSession, data_dir: str, derivation: Derivation, target:
     return table.apply({name: loaded_between(rows, start=since) for name, rows in records.items()}, 1)
 
 
-def _change_kind(if_on_both_sides: str) -> str:
-    return f"CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE '{if_on_both_sides}' END"
+def _change_kind(if_on_both_sides: str) -> Column:
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise(if_on_both_sides)
+    return kind.alias("change_kind")
 
 
 def label_store_refresh(
@@ -76,11 +75,9 @@ def label_store_refresh(
 ) -> DataFrame:
     """Bring stored labels up to date with new and corrected installments, and list every label that changed."""
     changes = _refresh(spark, data_dir, LABELS, target, since)
-    return changes.where("NOT (old.default_flag <=> new.default_flag)").selectExpr(
-        *LABELS.key,
-        f"{_change_kind('flipped')} AS change_kind",
-        "old.default_flag AS old_flag",
-        "new.default_flag AS new_flag",
+    old_flag, new_flag = F.col("old.default_flag"), F.col("new.default_flag")
+    return changes.where(~old_flag.eqNullSafe(new_flag)).select(
+        *LABELS.key, _change_kind("flipped"), old_flag.alias("old_flag"), new_flag.alias("new_flag")
     )
 
 
@@ -89,11 +86,7 @@ def feature_store_refresh(
 ) -> DataFrame:
     """Bring a stored feature store up to date with new and late records, and list every row that changed."""
     changes = _refresh(spark, data_dir, FEATURES, target, since)
-    differing = " + ".join(
-        f"int(NOT (old.{name} <=> new.{name}))" for name in quote_all(changes.schema["new"].dataType.names)
-    )
-    return changes.selectExpr(
-        *FEATURES.key,
-        f"{_change_kind('changed')} AS change_kind",
-        f"CASE WHEN old IS NOT NULL AND new IS NOT NULL THEN {differing} END AS changed_features",
-    )
+    names = quote_all(changes.schema["new"].dataType.names)
+    agreements = F.array([F.equal_null(f"old.{name}", f"new.{name}") for name in names])
+    differing = F.when(F.isnotnull("old") & F.isnotnull("new"), F.size(F.array_remove(agreements, True)))
+    return changes.select(*FEATURES.key, _change_kind("changed"), differing.alias("changed_features"))

@@ -5,6 +5,7 @@ that it replaces, and a delivery rewrites only recent months and those of its la
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.catalog import Source
 from lendmart.cleaning.steps import newest_versions
@@ -35,12 +36,10 @@ class SilverTable:
 
     def note_versions(self) -> DataFrame:
         """The keys and record ids stored now, in a copy that later merges leave alone."""
-        return materialize(self.read().selectExpr(*self.source.key, "record_id"))
+        return materialize(self.read().select(*self.source.key, "record_id"))
 
     def compared_with(self, versions: DataFrame) -> DataFrame:
         """The stored rows with their ``change_kind`` since ``note_versions``: inserted, updated or kept."""
-        return join_on_keys(self.read(), versions, self.source.key, "left").selectExpr(
-            "l.*",
-            "CASE WHEN r.record_id IS NULL THEN 'inserted' WHEN r.record_id != l.record_id THEN 'updated'"
-            " ELSE 'kept' END AS change_kind",
-        )
+        now, then = F.col("l.record_id"), F.col("r.record_id")
+        kind = F.when(then.isNull(), "inserted").when(now != then, "updated").otherwise("kept")
+        return join_on_keys(self.read(), versions, self.source.key, "left").select("l.*", kind.alias("change_kind"))

@@ -21,7 +21,7 @@ def read_silver(spark: SparkSession, datamart: str, source: Source) -> DataFrame
 class Inputs:
     """A folder of raw exports (``raw_loans.parquet`` and so on), or the base folder of a finished datamart.
 
-    In a datamart the bronze tables stand in for the exports, and the stored silver tables spare the cleaning.
+    In a datamart the bronze tables stand in for the exports, and its silver and gold tables are not computed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,6 +50,10 @@ class Inputs:
             return read_silver(self.spark, self.folder, source)
         return clean(self.raw(source), source)
 
+    def gold(self, name: str) -> DataFrame:
+        """A stored gold table, which only a datamart has."""
+        return self.spark.read.parquet(f"{self.folder}/gold/{name}")
+
     def inbound_files(self) -> DataFrame:
         """The CSV files that branches sent, one per row."""
         return self.spark.read.parquet(f"{self.folder}/inbound_files.parquet")

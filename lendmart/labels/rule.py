@@ -2,32 +2,43 @@
 
 from dataclasses import dataclass
 
-from lendmart.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmart.functions.columns import ColumnOrName, as_column
 
 # The unit that gets a label. A loan whose customer, start or amount varies between its rows gets several.
 LABEL_KEY = ["loan_id", "customer_id", "loan_start_date", "loan_amt"]
 
-IN_ARREARS = "overdue_amt > 0"
+
+def in_arrears() -> Column:
+    """Whether a ledger row shows arrears."""
+    return F.col("overdue_amt") > 0
+
+
+def is_application() -> Column:
+    """Whether a ledger row is installment 0, which records the application."""
+    return F.col("installment_num") == 0
 
 
 @dataclass(frozen=True)
 class DefaultRule:
     """A loan defaults when its arrears exceed a share of the principal, or when it is in arrears often enough.
 
-    The methods build SQL conditions that are never null: without a principal only the count can fire.
+    Without a principal only the count can fire. The thresholds may be columns, to vary them from row to row.
     """
 
-    overdue_share: float = 0.1
-    min_overdue_payments: int = 3
+    overdue_share: float | Column = 0.1
+    min_overdue_payments: int | Column = 3
 
-    def by_amount(self, arrears: str) -> str:
-        return f"coalesce({arrears} > loan_amt * {literal(self.overdue_share)}, false)"
+    def by_amount(self, arrears: ColumnOrName) -> Column:
+        return F.coalesce(as_column(arrears) > F.col("loan_amt") * self.overdue_share, F.lit(False))
 
-    def by_count(self, overdue_payments: str) -> str:
-        return f"({overdue_payments} >= {self.min_overdue_payments})"
+    def by_count(self, overdue_payments: ColumnOrName) -> Column:
+        return as_column(overdue_payments) >= self.min_overdue_payments
 
-    def holds(self, arrears: str, overdue_payments: str) -> str:
-        return f"({self.by_amount(arrears)} OR {self.by_count(overdue_payments)})"
+    def holds(self, arrears: ColumnOrName, overdue_payments: ColumnOrName) -> Column:
+        return self.by_amount(arrears) | self.by_count(overdue_payments)
 
 
 STANDARD_RULE = DefaultRule()

@@ -2,33 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import array_of
-from lendmart.labels.rule import IN_ARREARS, LABEL_KEY, STANDARD_RULE, DefaultRule
-from lendmart.operators.reshape import aggregate
-
-# Installment 0 of a loan records its application.
-IS_APPLICATION = "installment_num = 0"
+from lendmart.functions.columns import struct_of
+from lendmart.labels.rule import LABEL_KEY, STANDARD_RULE, DefaultRule, in_arrears, is_application
+from lendmart.operators.reshape import literal_rows, stack
 
 
 def summarize_loans(loans: DataFrame, rule: DefaultRule = STANDARD_RULE) -> DataFrame:
     """One row per label key: the figures behind the label, the label, and whether the loan has an application."""
-    figures = aggregate(
-        loans,
-        LABEL_KEY,
-        "max(overdue_amt) AS max_overdue",
-        "sum(overdue_amt) AS total_overdue",
-        "max(installment_num) AS max_installment",
-        f"count_if({IN_ARREARS}) AS num_overdue_payments",
-        f"count_if({IS_APPLICATION}) > 0 AS has_application",
+    peak_arrears, rows_in_arrears = F.max("overdue_amt"), F.count_if(in_arrears())
+    return loans.groupBy(LABEL_KEY).agg(
+        peak_arrears.alias("max_overdue"),
+        F.sum("overdue_amt").alias("total_overdue"),
+        F.max("installment_num").alias("max_installment"),
+        rows_in_arrears.alias("num_overdue_payments"),
+        (F.count_if(is_application()) > 0).alias("has_application"),
+        rule.holds(peak_arrears, rows_in_arrears).cast("int").alias("default_flag"),
     )
-    return figures.selectExpr("*", f"int({rule.holds('max_overdue', 'num_overdue_payments')}) AS default_flag")
 
 
 def label_rows(summary: DataFrame) -> DataFrame:
     """The rows of the label store. Two loans of a customer on one day give two rows, even if they are equal."""
-    return summary.selectExpr("customer_id", "loan_start_date", "default_flag")
+    return summary.select("customer_id", "loan_start_date", "default_flag")
 
 
 def label_by_horizon(
@@ -39,42 +36,35 @@ def label_by_horizon(
     A loan is mature once it reaches the horizon or its own tenure. Until then it can default but not be cleared, so
     its flag is 1 or null.
     """
+    installment = F.col("installment_num")
 
-    def outcome(horizon: int) -> str:
-        observed = f"installment_num >= 0 AND installment_num <= {horizon}"
-        mature = f"count_if(installment_num >= {horizon} OR installment_num >= tenure) > 0"
-        defaulted = rule.holds(f"max(if({observed}, overdue_amt, NULL))", f"count_if({observed} AND {IN_ARREARS})")
-        return (
-            f"struct({horizon} AS horizon, count_if({observed}) AS observed_rows, {mature} AS mature,"
-            f" CASE WHEN {defaulted} THEN 1 WHEN {mature} THEN 0 END AS default_flag)"
-        )
+    def outcome(horizon: int) -> Column:
+        observed = installment.between(0, horizon)
+        arrears = F.when(observed, F.col("overdue_amt"))
+        mature = F.count_if(installment >= F.least("tenure", F.lit(horizon))) > 0
+        flag = F.when(rule.holds(F.max(arrears), F.count_if(arrears > 0)), 1).when(mature, 0)
+        return struct_of(horizon=F.lit(horizon), observed_rows=F.count_if(observed), mature=mature, default_flag=flag)
 
-    outcomes = aggregate(loans, LABEL_KEY, f"{array_of(map(outcome, horizons))} AS outcomes")
-    return outcomes.selectExpr(*LABEL_KEY, "inline(outcomes)")
+    outcomes = loans.groupBy(LABEL_KEY).agg(F.array(*map(outcome, horizons)).alias("outcomes"))
+    return outcomes.select(*LABEL_KEY, F.inline("outcomes"))
 
 
 def sweep_thresholds(
     summary: DataFrame, percents: Sequence[int] = (5, 10, 20, 30), payment_counts: Sequence[int] = (1, 2, 3, 4, 6)
 ) -> DataFrame:
     """For each pair of thresholds, the default rate and how many labels differ from those in the summary."""
-
-    def outcome(percent: int, payments: int) -> str:
-        defaults = DefaultRule(percent / 100, payments).holds("max_overdue", "num_overdue_payments")
-        return (
-            f"struct({percent} AS overdue_percent, {payments} AS min_overdue_payments,"
-            f" count_if({defaults}) AS default_count, count_if({defaults} AND default_flag = 0) AS newly_flagged)"
-        )
-
-    outcomes = array_of(outcome(percent, payments) for percent in percents for payments in payment_counts)
-    totals = summary.selectExpr(
-        "count(*) AS label_rows", "count_if(default_flag = 1) AS flagged", f"{outcomes} AS outcomes"
+    # A row without a label gives every pair its line even if there are no loans.
+    trials = (
+        stack([summary, literal_rows(summary.sparkSession, [[None]], "default_flag int")])
+        .withColumn("overdue_percent", F.explode(F.lit(list(percents))))
+        .withColumn("min_overdue_payments", F.explode(F.lit(list(payment_counts))))
     )
-    return totals.selectExpr("label_rows", "flagged", "inline(outcomes)").selectExpr(
-        "overdue_percent",
-        "min_overdue_payments",
-        "label_rows",
-        "default_count",
-        "try_divide(default_count, label_rows) AS default_rate",
-        "newly_flagged",
-        "flagged - (default_count - newly_flagged) AS newly_cleared",
+    rule = DefaultRule(F.col("overdue_percent") / 100, F.col("min_overdue_payments"))
+    defaults, flagged = rule.holds("max_overdue", "num_overdue_payments"), F.col("default_flag") == 1
+    return trials.groupBy("overdue_percent", "min_overdue_payments").agg(
+        F.count("default_flag").alias("label_rows"),
+        F.count_if(defaults).alias("default_count"),
+        F.try_divide(F.count_if(defaults), F.count("default_flag")).alias("default_rate"),
+        F.count_if(defaults & ~flagged).alias("newly_flagged"),
+        F.count_if(flagged & ~defaults).alias("newly_cleared"),
     )

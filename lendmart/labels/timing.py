@@ -1,36 +1,35 @@
 """When a loan first met the default rule. A loan has one silver row per day, so its window is calendar-bounded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from lendmart.labels.rule import IN_ARREARS, LABEL_KEY, STANDARD_RULE, DefaultRule
+from lendmart.labels.rule import LABEL_KEY, STANDARD_RULE, DefaultRule, in_arrears
 
-_BY_DATE = f"PARTITION BY {', '.join(LABEL_KEY)} ORDER BY snapshot_date"
+
+def _by_date() -> WindowSpec:
+    return Window.partitionBy(LABEL_KEY).orderBy("snapshot_date")
 
 
 def mark_defaults(loans: DataFrame, rule: DefaultRule = STANDARD_RULE) -> DataFrame:
     """Add to each dated ledger row the ``cause`` by which the rule holds there: amount, count, both, or null."""
-    counted = loans.selectExpr(
-        "*", f"count(if({IN_ARREARS}, snapshot_date, NULL)) OVER ({_BY_DATE}) AS overdue_payments_so_far"
-    )
+    is_dated = F.isnotnull("snapshot_date")
+    counted = loans.withColumn("overdue_payments_so_far", F.count_if(is_dated & in_arrears()).over(_by_date()))
     by_amount, by_count = rule.by_amount("overdue_amt"), rule.by_count("overdue_payments_so_far")
-    return counted.selectExpr(
-        "*",
-        f"CASE WHEN snapshot_date IS NULL THEN NULL WHEN {by_amount} AND {by_count} THEN 'both'"
-        f" WHEN {by_amount} THEN 'amount' WHEN {by_count} THEN 'count' END AS cause",
-    ).drop("overdue_payments_so_far")
+    cause = F.when(by_amount & by_count, "both").when(by_amount, "amount").when(by_count, "count")
+    return counted.withColumn("cause", F.when(is_dated, cause)).drop("overdue_payments_so_far")
 
 
 def first_defaults(loans: DataFrame, rule: DefaultRule = STANDARD_RULE) -> DataFrame:
     """The earliest ledger row of each defaulted loan at which the rule holds. Later repayment changes nothing."""
     # The rule can only begin to hold at a row that counts towards it, so the others need not be shuffled.
-    counting = loans.where(f"{IN_ARREARS} OR {rule.by_amount('overdue_amt')}")
+    counting = loans.where(in_arrears() | rule.by_amount("overdue_amt"))
     in_default = mark_defaults(counting, rule).where("cause IS NOT NULL")
-    earliest = in_default.selectExpr("*", f"row_number() OVER ({_BY_DATE}) AS place").where("place = 1")
-    return earliest.selectExpr(
+    earliest = in_default.withColumn("place", F.row_number().over(_by_date())).where("place = 1")
+    return earliest.select(
         *LABEL_KEY,
-        "snapshot_date AS default_date",
+        F.col("snapshot_date").alias("default_date"),
         "installment_num",
         "overdue_amt",
         "cause",
-        "datediff(snapshot_date, loan_start_date) AS days_to_default",
+        F.datediff("snapshot_date", "loan_start_date").alias("days_to_default"),
     )

@@ -4,33 +4,51 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import SOURCES
 from lendmart.cleaning.steps import clean
-from lendmart.features.dataset import labelled_features
+from lendmart.features.dataset import default_count, labelled_applications, mean_over_rows, row_count, rows_by_label
 from lendmart.features.views import COPIES, LABEL
-from lendmart.functions.literals import literal
+from lendmart.functions.numbers import sum_or_zero
 from lendmart.incremental.deliveries import loaded_between
 from lendmart.models.logistic import LogisticModel
 from lendmart.models.training import TrainingSet
-from lendmart.operators.reshape import aggregate, literal_rows, stack
+from lendmart.operators.reshape import literal_rows, stack
 from lendmart.operators.separation import rank_separation
 from lendmart.parallel import map_concurrently, run_concurrently
 from lendmart.periods import BACKTEST_YEAR
 from lendmart.sources.workspace import materialize
 
+_COUNTS = ("train_rows", "train_defaults", "test_rows", "test_defaults")
+
 
 def _dataset_known_before(raw: Mapping[str, DataFrame], day: date | None) -> DataFrame:
     """The labelled rows as a run on that day would have built them, corrections and later installments unseen."""
     known = {source.name: clean(loaded_between(raw[source.name], end=day), source) for source in SOURCES}
-    return labelled_features(known)
+    return rows_by_label(labelled_applications(known))
 
 
 def _score_quarter(labelled: DataFrame, start: date, model: LogisticModel | None) -> DataFrame:
-    """The labels of a quarter beside the model's probability ``p``, which is null without a model."""
-    probability = model.probability() if model else "double(NULL)"
-    in_quarter = labelled.where(f"trunc(loan_start_date, 'quarter') = {literal(start)}")
-    return in_quarter.selectExpr(f"{literal(start)} AS quarter_start", LABEL, COPIES, f"{probability} AS p")
+    """The labels of a quarter beside the model's ``probability``, which is null without a model."""
+    probability = model.probability() if model else F.lit(None).cast("double")
+    in_quarter = labelled.where(F.trunc("loan_start_date", "quarter") == start)
+    return in_quarter.select(F.lit(start).alias("quarter_start"), LABEL, COPIES, probability.alias("probability"))
+
+
+def _judge(trained: DataFrame, scored: DataFrame) -> DataFrame:
+    """Complete the training counts of each quarter with the counts and the quality of its scored rows."""
+    tested = scored.groupBy("quarter_start").agg(
+        row_count().alias("test_rows"),
+        default_count().alias("test_defaults"),
+        mean_over_rows((F.col("probability") - F.col(LABEL)) ** 2).alias("brier"),
+    )
+    figures = stack([trained, tested, rank_separation(scored, "quarter_start", "probability", LABEL, COPIES)])
+    return figures.groupBy("quarter_start").agg(
+        *(sum_or_zero(count).alias(count) for count in _COUNTS),
+        F.max("auc").alias("auc"),
+        F.when(F.max("auc").isNotNull(), F.max("brier")).alias("brier"),
+    )
 
 
 def replay_quarters(raw: Mapping[str, DataFrame], year: int = BACKTEST_YEAR) -> DataFrame:
@@ -42,33 +60,16 @@ def replay_quarters(raw: Mapping[str, DataFrame], year: int = BACKTEST_YEAR) ->
     starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
 
     def train(start: date) -> tuple[TrainingSet, LogisticModel | None]:
-        training = TrainingSet.store(_dataset_known_before(raw, start).where(f"loan_start_date < {literal(start)}"))
+        training = TrainingSet.store(_dataset_known_before(raw, start).where(F.col("loan_start_date") < start))
         return training, LogisticModel.fit(training)
 
     def build_test_rows() -> DataFrame:
-        return materialize(_dataset_known_before(raw, None).where(f"year(loan_start_date) = {year}"))
+        return materialize(_dataset_known_before(raw, None).where(F.year("loan_start_date") == year))
 
     fits, test_rows = run_concurrently(spark, lambda: map_concurrently(spark, train, starts), build_test_rows)
     trainings, models = zip(*fits)
-    scored = materialize(stack(_score_quarter(test_rows, start, model) for start, model in zip(starts, models)))
-
-    trained = literal_rows(
-        spark,
-        [(start, training.row_count, training.default_count) for start, training in zip(starts, trainings)],
-        "quarter_start date, train_rows bigint, train_defaults bigint",
-    )
-    tested = aggregate(
-        scored,
-        ["quarter_start"],
-        f"sum({COPIES}) AS test_rows",
-        f"sum({COPIES} * {LABEL}) AS test_defaults",
-        f"sum({COPIES} * pow(p - {LABEL}, 2)) / sum({COPIES}) AS brier",
-    )
-    ranked = rank_separation(scored, "quarter_start", "p", LABEL, COPIES)
-    return aggregate(
-        stack([trained, tested, ranked]),
-        ["quarter_start"],
-        *(f"coalesce(max({n}), 0) AS {n}" for n in ("train_rows", "train_defaults", "test_rows", "test_defaults")),
-        "max(auc) AS auc",
-        "if(max(auc) IS NULL, NULL, max(brier)) AS brier",
+    sizes = [(start, training.row_count, training.default_count) for start, training in zip(starts, trainings)]
+    return _judge(
+        literal_rows(spark, sizes, "quarter_start date, train_rows bigint, train_defaults bigint"),
+        materialize(stack(_score_quarter(test_rows, start, model) for start, model in zip(starts, models))),
     )

@@ -4,12 +4,14 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendmart.features.dataset import default_count, row_count
 from lendmart.features.views import COPIES, LABEL, category_feature_names
-from lendmart.functions.literals import literal, quote
+from lendmart.functions.columns import lookup, quote
 from lendmart.models.training import TrainingSet
-from lendmart.operators.reshape import aggregate, literal_rows
+from lendmart.operators.reshape import literal_rows
 
 # Values are hashed to this many slots per feature, so that dirty text cannot make the model grow with the data.
 SLOTS = 1024
@@ -17,24 +19,24 @@ SLOTS = 1024
 PRIOR_ROWS = 50
 
 
-def _slot(name: str) -> str:
-    return f"pmod(hash({quote(name)}), {SLOTS})"
+def _slot(name: str) -> Column:
+    return F.pmod(F.hash(quote(name)), SLOTS)
 
 
 @dataclass(frozen=True)
 class CategoryRates:
     """By feature and slot, how far the smoothed default rate lies above the overall one."""
 
-    excess: Mapping[str, Mapping[int, float]]
+    excess: Mapping[str, dict[int, float]]
 
     @classmethod
     def fit(cls, training: TrainingSet) -> "CategoryRates":
         """The rates of all text features but free text. Null is a value like any other."""
-        slots = (f"{_slot(name)} AS {quote(name)}" for name in category_feature_names(training.rows))
-        cells = training.rows.selectExpr(LABEL, COPIES, *slots).unpivot([LABEL, COPIES], None, "feature_name", "slot")
-        overall = literal(training.default_count / training.row_count)
-        excess = f"sum({COPIES} * ({LABEL} - {overall})) / (sum({COPIES}) + {PRIOR_ROWS}) AS excess_rate"
-        return cls.from_table(aggregate(cells, ["feature_name", "slot"], excess))
+        slots = [_slot(name).alias(name) for name in category_feature_names(training.rows)]
+        cells = training.rows.unpivot([LABEL, COPIES], slots, "feature_name", "slot")
+        expected_defaults = row_count() * (training.default_count / training.row_count)
+        excess = (default_count() - expected_defaults) / (row_count() + PRIOR_ROWS)
+        return cls.from_table(cells.groupBy("feature_name", "slot").agg(excess.alias("excess_rate")))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "CategoryRates":
@@ -51,13 +53,7 @@ class CategoryRates:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each category by its excess rate; an unseen one gets 0."""
-
-        def encoded(name: str) -> str:
-            rates = self.excess[name]
-            lookup = f"map_from_arrays({literal(list(rates))}, {literal(list(rates.values()))})"
-            return f"coalesce(try_element_at({lookup}, {_slot(name)}), 0D) AS {quote(name)}"
-
-        return rows.selectExpr(*(encoded(name) if name in self.excess else quote(name) for name in rows.columns))
+        return rows.withColumns({name: F.zeroifnull(lookup(rates, _slot(name))) for name, rates in self.excess.items()})
 
     def encode_set(self, labelled: TrainingSet) -> TrainingSet:
         """The same labelled rows, encoded."""

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.features.views import COPIES, LABEL
-from lendmart.functions.literals import literal
 from lendmart.models.categories import CategoryRates
 from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
@@ -52,7 +52,8 @@ def rank_features(dataset: TrainingSet, depths: Sequence[int] = DEPTHS, split_da
     spark = dataset.rows.sparkSession
     if not dataset.has_both_labels:
         return literal_rows(spark, [], IMPORTANCES_SCHEMA)
-    sides = [dataset.rows.where(f"loan_start_date {comparison} {literal(split_date)}") for comparison in ("<", ">=")]
+    is_earlier = F.col("loan_start_date") < split_date
+    sides = [dataset.rows.where(is_earlier), dataset.rows.where(~is_earlier)]
     sets = map_concurrently(spark, TrainingSet.of_stored, sides)
     if not all(labelled.has_both_labels for labelled in sets):
         sets, depths = [dataset], depths[:1]

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendmart.features.dataset import default_count, mean_over_rows, row_count
 from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL
-from lendmart.functions.literals import literal
+from lendmart.functions.columns import struct_of
+from lendmart.functions.numbers import array_sum
 from lendmart.models.training import Scale, TrainingSet, standard_values
-from lendmart.operators.reshape import aggregate, literal_rows
+from lendmart.operators.reshape import literal_rows
 
 # The objective is the mean log loss plus this factor times the sum of the squared weights.
 RIDGE_PENALTY = 0.005
@@ -54,31 +57,33 @@ class LogisticModel:
         rows = [(s.feature_name, s.mean, s.deviation, weight) for s, weight in zip(self.scales, self.weights)]
         return literal_rows(spark, [*rows, (INTERCEPT, None, None, self.intercept)], WEIGHTS_SCHEMA)
 
-    def contributions(self) -> str:
-        """The SQL for the array of what each feature adds to the log-odds."""
-        return f"zip_with({standard_values(self.scales)}, {literal(self.weights)}, (value, weight) -> value * weight)"
+    def contributions(self) -> Column:
+        """The array of what each feature adds to a row's log-odds."""
+        return F.zip_with(standard_values(self.scales), F.lit(list(self.weights)), lambda value, weight: value * weight)
 
-    def probability(self) -> str:
-        """The SQL for a row's probability of default."""
-        return f"1 / (1 + exp(-aggregate({self.contributions()}, {literal(self.intercept)}, (sum, c) -> sum + c)))"
+    def probability(self) -> Column:
+        """A row's probability of default."""
+        return 1 / (1 + F.exp(-(self.intercept + array_sum(self.contributions()))))
 
     def reasons(self, features: DataFrame, count: int = 3) -> DataFrame:
         """For each application, the features that raise its risk most, ties going by name. Needs no shuffle."""
-        names = literal([scale.feature_name for scale in self.scales])
-        pairs = f"zip_with({self.contributions()}, {names}, (c, name) -> named_struct('relief', -c, 'name', name))"
-        largest = f"slice(sort_array({pairs}), 1, {count})"
-        top = features.selectExpr(*APPLICATION_KEY, f"posexplode({largest}) AS (n, reason)")
-        return top.selectExpr(
-            *APPLICATION_KEY, "n + 1 AS place", "reason.name AS feature_name", "0D - reason.relief AS contribution"
+        names = F.lit([scale.feature_name for scale in self.scales])
+        reasons = F.zip_with(self.contributions(), names, lambda added, name: struct_of(relief=-added, name=name))
+        strongest = F.slice(F.sort_array(reasons), 1, count)
+        return features.select(*APPLICATION_KEY, F.posexplode(strongest).alias("position", "reason")).select(
+            *APPLICATION_KEY,
+            (F.col("position") + 1).alias("place"),
+            F.col("reason.name").alias("feature_name"),
+            (0.0 - F.col("reason.relief")).alias("contribution"),
         )
 
     def calibration(self, labelled: DataFrame, bands: int = 10) -> DataFrame:
         """The predicted beside the observed default rate, in equally wide bands of probability counted from 1."""
-        return aggregate(
-            labelled.selectExpr(LABEL, COPIES, f"{self.probability()} AS p"),
-            [f"least(int(p * {bands}) + 1, {bands}) AS band"],
-            f"sum({COPIES}) AS row_count",
-            f"sum({COPIES} * {LABEL}) AS default_count",
-            f"sum({COPIES} * p) / sum({COPIES}) AS mean_probability",
-            f"sum({COPIES} * {LABEL}) / sum({COPIES}) AS default_rate",
+        scored, probability = labelled.withColumn("probability", self.probability()), F.col("probability")
+        band = F.least((probability * bands).cast("int") + 1, F.lit(bands))
+        return scored.groupBy(band.alias("band")).agg(
+            row_count().alias("row_count"),
+            default_count().alias("default_count"),
+            mean_over_rows(probability).alias("mean_probability"),
+            mean_over_rows(F.col(LABEL)).alias("default_rate"),
         )

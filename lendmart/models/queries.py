@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM
-from lendmart.features.dataset import labelled_applications, labelled_features, rows_by_label
-from lendmart.functions.literals import literal
+from lendmart.features.dataset import rows_by_label
+from lendmart.features.stored import application_rows, labelled_rows
 from lendmart.inputs import Inputs
 from lendmart.models.backtest import replay_quarters
 from lendmart.models.forest import rank_features
@@ -23,10 +24,10 @@ from lendmart.sources.workspace import fresh_folder, materialize
 
 def _split_in_time(spark: SparkSession, data_dir: str, training_end: date) -> tuple[TrainingSet, DataFrame]:
     """The training rows before the day, and the labelled applications from it on, out of a single lookup."""
-    applications = materialize(labelled_applications(Inputs(spark, data_dir).all_silver()))
-    is_earlier = f"loan_start_date < {literal(training_end)}"
+    applications = materialize(application_rows(Inputs(spark, data_dir)))
+    is_earlier = F.col("loan_start_date") < training_end
     training = TrainingSet.of_stored(rows_by_label(applications.where(is_earlier)))
-    return training, applications.where(f"NOT {is_earlier}")
+    return training, applications.where(~is_earlier)
 
 
 def default_logistic_fit(
@@ -75,7 +76,7 @@ def default_model_backtest(spark: SparkSession, data_dir: str, year: int = BACKT
 
 def default_tree_importances(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Tune a random forest for default, and rank the features by their importance to it."""
-    dataset = TrainingSet.store(labelled_features(Inputs(spark, data_dir).all_silver()))
+    dataset = TrainingSet.store(labelled_rows(Inputs(spark, data_dir)))
     return rank_features(dataset, split_date=training_end)
 
 

@@ -40,4 +40,4 @@ class Scorer:
     def score(self, features: DataFrame) -> DataFrame:
         """The probability of default of each application. Needs no shuffle."""
         encoded = self.categories.encode(features)
-        return encoded.selectExpr(*APPLICATION_KEY, f"{self.model.probability()} AS default_probability")
+        return encoded.select(*APPLICATION_KEY, self.model.probability().alias("default_probability"))

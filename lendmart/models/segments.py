@@ -1,23 +1,23 @@
 """Customers grouped by their latest web activity."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM
 from lendmart.features.profiles import newest_per_customer
-from lendmart.functions.literals import array_of, literal, quote_all
-from lendmart.functions.numbers import finite_or_null
+from lendmart.functions.columns import quote_all
+from lendmart.functions.numbers import array_sum, finite_or_null
 from lendmart.models.training import sized_for_iteration
-from lendmart.operators.reshape import aggregate, literal_rows
+from lendmart.operators.reshape import literal_rows
 from lendmart.periods import REPORTING_DATE
 from lendmart.sources.workspace import store_transient
 
-Centres = Sequence[Sequence[float]]
+Centres = list[list[float]]
 
 # The segments are final once no more than this share of the customers is nearer to another segment's mean.
 SETTLED_SHARE = 0.015
@@ -31,56 +31,56 @@ class Segmentation:
     members: DataFrame
 
 
-def _squared_distances(centres: Centres) -> str:
-    squares = "zip_with(point, centre, (x, c) -> (x - c) * (x - c))"
-    return f"transform({literal(centres)}, centre -> aggregate({squares}, 0D, (sum, square) -> sum + square))"
+def _squared_distance(centre: Column) -> Column:
+    return array_sum(F.zip_with("point", centre, lambda own, central: (own - central) * (own - central)))
 
 
-def _assign(points: DataFrame, centres: Centres, column: str) -> DataFrame:
-    """Add the number of the nearest centre as ``column``, and the squared distance to it as ``<column>_gap``."""
-    measured = points.selectExpr("*", f"{_squared_distances(centres)} AS gaps")
-    nearest = f"int(array_position(gaps, array_min(gaps))) - 1 AS {column}"
-    return measured.selectExpr("*", nearest, f"array_min(gaps) AS {column}_gap").drop("gaps")
+def _assign(points: DataFrame, centres: Centres, column: str = "segment_no") -> DataFrame:
+    """Add the number of the nearest centre as ``column``, and the squared distance to it as ``gap``."""
+    measured, gap = points.withColumn("gaps", F.transform(F.lit(centres), _squared_distance)), F.array_min("gaps")
+    return measured.withColumns({column: F.array_position("gaps", gap).cast("int") - 1, "gap": gap}).drop("gaps")
 
 
-def _settle(points: DataFrame, centres: Centres, count: int) -> tuple[Centres, Centres]:
-    """Continue Lloyd's steps until the segments are settled; return the centres that define them, and their means.
+def _settle(points: DataFrame, centres: Centres, count: int) -> tuple[DataFrame, Centres]:
+    """Continue Lloyd's steps until the segments are settled; return the points with their segments, and the means.
 
     MLlib may stop early or leave a segment empty. An empty one is reopened at the point farthest from its centre.
     Every step lowers the sum of squared distances, so the loop ends, and usually its first step is its last.
     """
-    mean = array_of(f"avg(point[{axis}])" for axis in range(len(centres[0])))
+    mean = F.array([F.avg(F.get("point", axis)) for axis in range(len(centres[0]))]).alias("mean")
+    outlier = F.max(F.struct("gap", "point")).alias("outlier")
     while True:
-        assigned = _assign(points, centres, "segment_no")
-        outlier = "max(struct(segment_no_gap AS gap, point)) AS outlier"
-        segments = sorted(aggregate(assigned, ["segment_no"], f"{mean} AS mean", outlier).collect())
+        assigned = _assign(points, centres)
+        segments = sorted(assigned.groupBy("segment_no").agg(mean, outlier).collect())
         used, means = [centres[row.segment_no] for row in segments], [row.mean for row in segments]
         farthest = max(row.outlier for row in segments)
         if len(used) < count and farthest.gap > 0:
-            centres = [*used, farthest.point]
+            used.append(farthest.point)
+        if used != centres:
+            centres = used
             continue
-        compared = _assign(_assign(points, used, "segment_no"), means, "nearest_mean")
-        if compared.selectExpr("avg(int(segment_no != nearest_mean))").first()[0] <= SETTLED_SHARE:
-            return used, means
+        is_misplaced = F.col("segment_no") != F.col("nearest_mean")
+        if _assign(assigned, means, "nearest_mean").agg(F.avg(is_misplaced.cast("int"))).first()[0] <= SETTLED_SHARE:
+            return assigned, means
         centres = means
 
 
 def segment_customers(clickstream: DataFrame, count: int = 6, as_of: date = REPORTING_DATE) -> Segmentation:
     """Group the customers by k-means on the unscaled measures of their latest activity snapshot."""
-    spark = clickstream.sparkSession
-    names = quote_all(name for name in clickstream.columns if CLICKSTREAM.is_measure(name))
-    point = array_of(f"coalesce({finite_or_null(name)}, 0D)" for name in names)
-    stored = store_transient(newest_per_customer(clickstream, as_of).selectExpr(*CLICKSTREAM.key, f"{point} AS point"))
+    spark, names = clickstream.sparkSession, quote_all(CLICKSTREAM.measures_among(clickstream.columns))
+    point = F.transform(F.array(names), lambda measure: F.zeroifnull(finite_or_null(measure)))
+    stored = store_transient(newest_per_customer(clickstream, as_of).select(*CLICKSTREAM.key, point.alias("point")))
     points = stored.read()
     means_schema = ", ".join(["segment_no int", *(f"{name} double" for name in names)])
     if stored.row_count == 0:
-        nobody = points.selectExpr(*CLICKSTREAM.key, "0 AS segment_no", "0D AS distance")
+        nobody = points.select(*CLICKSTREAM.key, F.lit(0).alias("segment_no"), F.lit(0.0).alias("distance"))
         return Segmentation(literal_rows(spark, [], means_schema), nobody)
 
     vectors = sized_for_iteration(points, stored.row_count).select(array_to_vector("point").alias("features"))
     fitted = KMeans(k=count, seed=0).fit(vectors)
-    centres, means = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], count)
-    members = _assign(points, centres, "segment_no").selectExpr(
-        *CLICKSTREAM.key, "segment_no", f"sqrt({_squared_distances(means)}[segment_no]) AS distance"
+    assigned, means = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], count)
+    distance = F.sqrt(_squared_distance(F.get(F.lit(means), "segment_no")))
+    return Segmentation(
+        literal_rows(spark, [(number, *mean) for number, mean in enumerate(means)], means_schema),
+        assigned.select(*CLICKSTREAM.key, "segment_no", distance.alias("distance")),
     )
-    return Segmentation(literal_rows(spark, [(n, *mean) for n, mean in enumerate(means)], means_schema), members)

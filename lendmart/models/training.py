@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.features.dataset import default_count, row_count
 from lendmart.features.views import COPIES, LABEL, finite_values, numeric_feature_names
-from lendmart.functions.literals import array_of, literal, quote
+from lendmart.functions.columns import as_array
 from lendmart.functions.numbers import is_finite
 from lendmart.operators.moments import weighted_spread
 from lendmart.sources.workspace import materialize
@@ -17,9 +18,9 @@ from lendmart.sources.workspace import materialize
 ROWS_PER_TASK = 25_000
 
 
-def sized_for_iteration(rows: DataFrame, row_count: int) -> DataFrame:
+def sized_for_iteration(rows: DataFrame, size: int) -> DataFrame:
     """Merge partitions that are too small to be worth a task in each of a solver's many passes."""
-    return rows.coalesce(max(1, math.ceil(row_count / ROWS_PER_TASK)))
+    return rows.coalesce(max(1, math.ceil(size / ROWS_PER_TASK)))
 
 
 @dataclass(frozen=True)
@@ -31,14 +32,18 @@ class Scale:
     deviation: float | None
 
 
-def standard_values(scales: Sequence[Scale]) -> str:
-    """The SQL for the array of the features in deviations from their means; 0 where missing or constant.
+def standard_values(scales: Sequence[Scale]) -> Column:
+    """The array of the features in deviations from their means; 0 where missing or constant.
 
     The formula is written once, over arrays. Repeated per feature, it would grow too long for the JVM to compile.
     """
-    values = array_of(f"double({quote(scale.feature_name)})" for scale in scales)
-    pairs = literal([[scale.mean or 0.0, scale.deviation or 0.0] for scale in scales])
-    return f"zip_with({values}, {pairs}, (x, scale) -> if(scale[1] > 0 AND {is_finite('x')}, (x - scale[0]) / scale[1], 0D))"
+
+    def standardised(value: Column, scale: Column) -> Column:
+        mean, deviation = scale[0], scale[1]
+        return F.when((deviation > 0) & is_finite(value), (value - mean) / deviation).otherwise(0.0)
+
+    values = as_array(scale.feature_name for scale in scales)
+    return F.zip_with(values, F.lit([[scale.mean or 0.0, scale.deviation or 0.0] for scale in scales]), standardised)
 
 
 @dataclass(frozen=True)
@@ -57,9 +62,8 @@ class TrainingSet:
     @classmethod
     def of_stored(cls, labelled: DataFrame) -> "TrainingSet":
         """Use rows that are stored already: the compact form with ``copies``, or the plain joined dataset."""
-        rows = labelled if COPIES in labelled.columns else labelled.selectExpr("*", f"1L AS {COPIES}")
-        row_count, default_count = rows.selectExpr(f"sum({COPIES})", f"sum({COPIES} * {LABEL})").first()
-        return cls(rows, row_count or 0, default_count or 0)
+        rows = labelled if COPIES in labelled.columns else labelled.withColumn(COPIES, F.lit(1))
+        return cls(rows, *rows.agg(F.zeroifnull(row_count()), F.zeroifnull(default_count())).first())
 
     @property
     def has_both_labels(self) -> bool:
@@ -73,5 +77,5 @@ class TrainingSet:
 
     def vectors(self, scales: Sequence[Scale]) -> DataFrame:
         """The label, the copies and the standardised ``features`` of each row, as MLlib takes them."""
-        features = array_to_vector(F.expr(standard_values(scales))).alias("features")
+        features = array_to_vector(standard_values(scales)).alias("features")
         return sized_for_iteration(self.rows, self.row_count).select(LABEL, COPIES, features)

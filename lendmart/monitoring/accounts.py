@@ -1,12 +1,13 @@
 """Who is behind the raw rows. Both reports use sketches of fixed size, so no customer id is shuffled in bulk."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_index, month_start
-from lendmart.operators.reshape import aggregate, stack_named
+from lendmart.operators.reshape import stack_named
 
 # 2 ** 15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
@@ -18,26 +19,22 @@ def estimate_active_customers(records: Mapping[str, DataFrame], months: int = 3)
     The records are sketched once per source and month; every wider figure is a union of those sketches.
     """
     narrow = {name: rows.select("customer_id", "snapshot_date").dropna() for name, rows in records.items()}
-    sketches = aggregate(
-        stack_named(narrow, "source"),
-        ["source", f"{month_index('snapshot_date')} AS own_month"],
-        "count(*) AS n",
+    own_month = F.col("own_month")
+    sketches = (
+        stack_named(narrow, "source")
+        .groupBy("source", month_index("snapshot_date").alias("own_month"))
         # A sketch would skip an empty id, but not its hash.
-        f"hll_sketch_agg(xxhash64(customer_id), {SKETCH_BITS}) AS sketch",
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
+        .withColumn("source_name", F.explode(F.array("source", F.lit("all"))))
+        .withColumn("month", F.explode(F.sequence(own_month, own_month + (months - 1))))
     )
-    shared_out = sketches.selectExpr("*", "explode(array(source, 'all')) AS source_name").selectExpr(
-        "*", f"explode(sequence(own_month, own_month + {months - 1})) AS month"
-    )
-    merged = aggregate(
-        shared_out,
-        ["source_name", "month"],
-        "sum(n) FILTER (WHERE month = own_month) AS row_count",
-        "hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE month = own_month)) AS customers",
-        f"hll_sketch_estimate(hll_union_agg(sketch)) AS customers_{months}m",
-    )
-    return merged.where("row_count > 0").selectExpr(
-        "source_name", f"{month_start('month')} AS snapshot_month", *merged.columns[2:]
+    is_own = F.col("month") == own_month
+    merged = sketches.groupBy("source_name", month_start("month").alias("snapshot_month")).agg(
+        F.sum(F.when(is_own, F.col("n"))).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(is_own, F.col("sketch")))).alias("customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"customers_{months}m"),
     )
+    return merged.where("row_count > 0")
 
 
 def find_heavy_customers(rows: DataFrame, share: float = 0.001) -> DataFrame:
@@ -47,12 +44,13 @@ def find_heavy_customers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     That bounded list is broadcast, and a second pass counts the candidates exactly.
     """
     ids = rows.select("customer_id").dropna()
-    candidates = ids.freqItems(["customer_id"], share / 2).selectExpr("explode(customer_id_freqItems) AS candidate")
-    marked = ids.join(F.broadcast(candidates), F.expr("customer_id = candidate"), "left")
-    counted = aggregate(marked, ["candidate AS customer_id"], "count(*) AS estimated_rows")
+    frequent = ids.freqItems(["customer_id"], share / 2)
+    candidates = frequent.select(F.explode("customer_id_freqItems").alias("candidate"))
+    marked = ids.join(F.broadcast(candidates), F.col("customer_id") == F.col("candidate"), "left")
+    counted = marked.groupBy("candidate").count().toDF("customer_id", "estimated_rows")
     # One row per candidate and one for all others: few enough to gather beside their total.
-    gathered = counted.selectExpr("sum(estimated_rows) AS source_rows", "collect_list(struct(*)) AS counts")
-    heavy = gathered.selectExpr("source_rows", "inline(counts)").where(
-        f"customer_id IS NOT NULL AND estimated_rows >= {share:f} * source_rows"
-    )
-    return heavy.selectExpr("customer_id", "source_rows", "estimated_rows")
+    gathered = counted.agg(F.sum("estimated_rows").alias("source_rows"), F.collect_list(F.struct("*")).alias("counts"))
+    # In decimals, a customer with exactly the share is not lost to rounding.
+    is_heavy = F.col("estimated_rows") >= F.col("source_rows") * Decimal(str(share))
+    heavy = gathered.select("source_rows", F.inline("counts")).where(F.isnotnull("customer_id") & is_heavy)
+    return heavy.select("customer_id", "source_rows", "estimated_rows")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lendmart.features.views import feature_names, finite_values, numeric_feature_names, with_every_feature
-from lendmart.functions.literals import array_of, literal, quote
-from lendmart.functions.numbers import finite_or_null
+from lendmart.functions.columns import as_array, quote
+from lendmart.functions.numbers import array_sum, finite_or_null
+from lendmart.functions.parsing import as_text
 from lendmart.operators.cumulative import with_running_counts
-from lendmart.operators.reshape import aggregate
 from lendmart.periods import BASELINE_YEAR
 
 # A percentile is off by at most one in this many positions.
@@ -18,70 +19,82 @@ DRIFT_BINS = 10
 SMALLEST_SHARE = 0.0001
 
 
+def _cells(features: DataFrame) -> DataFrame:
+    """One row per row and feature: its ``position`` and ``feature_name``, and a finite ``number`` or a ``text``."""
+    numeric = numeric_feature_names(features)
+    others = [name for name in feature_names(features) if name not in numeric]
+    texts = F.array([as_text(quote(name)) for name in others])
+    arrays = features.select(as_array(numeric).alias("numbers"), texts.alias("texts"))
+    return arrays.select("*", F.posexplode(F.lit(numeric + others)).alias("position", "feature_name")).select(
+        "position",
+        "feature_name",
+        finite_or_null(F.get("numbers", "position")).alias("number"),
+        F.get("texts", F.col("position") - len(numeric)).alias("text"),
+    )
+
+
 def profile_features(features: DataFrame) -> DataFrame:
     """Per feature, its missing, filled and exactly counted distinct values, and for numbers their range and spread."""
-    names, numeric = feature_names(features), set(numeric_feature_names(features))
-
-    def cell(name: str) -> str:
-        number, text = (quote(name), "NULL") if name in numeric else ("NULL", quote(name))
-        return f"struct(double({number}) AS number, string({text}) AS text) AS {quote(name)}"
-
-    cells = features.selectExpr(*map(cell, names)).unpivot([], None, "feature_name", "cell")
-    values = cells.selectExpr("feature_name", f"{finite_or_null('cell.number')} AS number", "cell.text", "1 AS row")
-    filled = "if(number IS NULL AND text IS NULL, NULL, struct(number, text))"
-    return aggregate(
-        with_every_feature(values, names),
-        ["feature_name"],
-        "count(row) - count(number) - count(text) AS missing_count",
-        "count(number) + count(text) AS filled_count",
-        f"count(DISTINCT {filled}) AS distinct_count",
-        "min(number) AS min_value",
-        "max(number) AS max_value",
-        "avg(number) AS mean_value",
-        "stddev_samp(number) AS std_value",
+    cells = with_every_feature(_cells(features), feature_names(features))
+    is_filled = F.isnotnull("number") | F.isnotnull("text")
+    return cells.groupBy("feature_name").agg(
+        (F.count("position") - F.count_if(is_filled)).alias("missing_count"),
+        F.count_if(is_filled).alias("filled_count"),
+        F.count_distinct(F.when(is_filled, F.struct("number", "text"))).alias("distinct_count"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.avg("number").alias("mean_value"),
+        F.stddev_samp("number").alias("std_value"),
     )
 
 
 def estimate_percentiles(features: DataFrame, percent_points: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Percentiles of the finite values of every numeric feature, from one mergeable sketch per feature and task."""
-    fractions = literal([point / 100 for point in percent_points])
-    sketched = aggregate(
-        with_every_feature(finite_values(features), numeric_feature_names(features)),
-        ["feature_name"],
-        "count(value) AS value_count",
-        f"percentile_approx(value, {fractions}, {QUANTILE_ACCURACY}) AS quantiles",
+    values = with_every_feature(finite_values(features), numeric_feature_names(features))
+    sketched = values.groupBy("feature_name").agg(
+        F.count("value").alias("value_count"),
+        F.percentile_approx("value", [point / 100 for point in percent_points], QUANTILE_ACCURACY).alias("quantiles"),
     )
-    points = sketched.selectExpr("*", f"posexplode({literal(percent_points)}) AS (position, percent_point)")
-    return points.selectExpr("feature_name", "percent_point", "value_count", "quantiles[position] AS quantile_value")
+    points = sketched.select("*", F.posexplode(F.lit(list(percent_points))).alias("position", "percent_point"))
+    quantile = F.get("quantiles", "position").alias("quantile_value")
+    return points.select("feature_name", "percent_point", "value_count", quantile)
 
 
-def measure_drift(features: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
-    """The population stability index of every numeric feature in each quarter after the baseline year.
+def _binned_by_baseline(features: DataFrame, baseline_year: int) -> DataFrame:
+    """Per feature, value and ``quarter_start`` (null for the baseline), the number of rows ``n`` and their ``bin``.
 
     The bins are the baseline's exact deciles, and one more for missing values. A value's bin follows from how many
     baseline values lie strictly below it, so all periods are binned in one ordered pass without listing the edges.
     """
-    in_baseline = f"year(loan_start_date) = {baseline_year}"
-    periods = [f"{in_baseline} AS is_baseline", f"if({in_baseline}, NULL, trunc(loan_start_date, 'quarter')) AS quarter"]
-    counted = aggregate(
-        finite_values(features.where(f"year(loan_start_date) >= {baseline_year}"), periods),
-        ["feature_name", "value", "is_baseline", "quarter"],
-        "count(*) AS n",
-        "if(is_baseline, count(value), 0) AS baseline",
+    year = F.year("loan_start_date")
+    periods = {
+        "is_baseline": year == baseline_year,
+        "quarter_start": F.when(year > baseline_year, F.trunc("loan_start_date", "quarter")),
+    }
+    values = finite_values(features.where(year >= baseline_year).withColumns(periods), list(periods))
+    counted = values.groupBy("feature_name", "value", *periods).agg(
+        F.count("*").alias("n"), F.when(F.col("is_baseline"), F.count("value")).otherwise(0).alias("baseline")
     )
     # Among equal values the baseline sorts last, so that no row has its equals before it.
-    ranked = with_running_counts(counted, "feature_name", ["value", "is_baseline", "quarter"], ["baseline"])
-    bin_no = (
-        f"CASE WHEN value IS NULL THEN {DRIFT_BINS} WHEN baseline_total = 0 THEN 0"
-        f" ELSE least({DRIFT_BINS} * baseline_before DIV baseline_total, {DRIFT_BINS - 1}) END AS bin"
-    )
-    shares = array_of(
-        f"greatest(sum(if(bin = {index}, n, 0)) / sum(n), {literal(SMALLEST_SHARE)})" for index in range(DRIFT_BINS + 1)
-    )
-    histograms = aggregate(
-        ranked.selectExpr("*", bin_no), ["feature_name", "quarter"], "sum(n) AS row_count", f"{shares} AS shares"
+    ranked = with_running_counts(counted, "feature_name", ["value", *periods], ["baseline"])
+    edges_below = F.zeroifnull(F.floor(F.try_divide(F.col("baseline_before") * DRIFT_BINS, "baseline_total")))
+    bin_no = F.when(F.isnull("value"), DRIFT_BINS).otherwise(F.least(edges_below, F.lit(DRIFT_BINS - 1)))
+    return ranked.withColumn("bin", bin_no)
+
+
+def measure_drift(features: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """The population stability index of every numeric feature in each quarter after the baseline year."""
+    bin_no, n = F.col("bin"), F.col("n")
+    bin_rows = F.array([F.sum(F.when(bin_no == index, n)) for index in range(DRIFT_BINS + 1)])
+    shares = F.transform("bin_rows", lambda rows: F.greatest(rows / F.col("row_count"), F.lit(SMALLEST_SHARE)))
+    of_baseline = F.max(F.when(F.isnull("quarter_start"), F.col("shares"))).over(Window.partitionBy("feature_name"))
+    psi = array_sum(F.zip_with("shares", "baseline_shares", lambda now, then: (now - then) * F.ln(now / then)))
+    return (
+        _binned_by_baseline(features, baseline_year)
+        .groupBy("feature_name", "quarter_start")
+        .agg(F.sum(n).alias("row_count"), bin_rows.alias("bin_rows"))
+        .withColumn("shares", shares)
+        .withColumn("baseline_shares", of_baseline)
+        .dropna(subset=["quarter_start", "baseline_shares"])
+        .select("feature_name", "quarter_start", "row_count", psi.alias("psi"))
     )
-    paired = histograms.selectExpr("*", "max(if(quarter IS NULL, shares, NULL)) OVER (PARTITION BY feature_name) AS base")
-    psi = "aggregate(zip_with(shares, base, (q, b) -> (q - b) * ln(q / b)), 0D, (sum, term) -> sum + term) AS psi"
-    compared = paired.where("quarter IS NOT NULL AND base IS NOT NULL")
-    return compared.selectExpr("feature_name", "quarter AS quarter_start", "row_count", psi)

@@ -1,14 +1,15 @@
-"""What the features say about default. All functions take the compact dataset of ``labelled_features``."""
+"""What the features say about default. All functions take the dataset in compact form, with ``copies``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmart.features.dataset import default_count, row_count
 from lendmart.features.views import COPIES, LABEL, finite_values, numeric_feature_names, with_every_feature
+from lendmart.functions.numbers import sum_or_zero
 from lendmart.operators.cumulative import with_running_counts
 from lendmart.operators.moments import pairwise_correlations
-from lendmart.operators.reshape import aggregate
 from lendmart.operators.separation import rank_separation
 
 SEGMENT_FEATURES = ("occupation", "credit_mix", "age")
@@ -19,36 +20,33 @@ def rates_by_segment(labelled: DataFrame) -> DataFrame:
 
     ``total_level`` has one bit for each of the three that is summed over, which tells a subtotal from a null value.
     """
-    dimensions = ["occupation", "credit_mix", "age_band"]
-    figures = (
-        "int(grouping_id()) AS total_level",
-        f"sum({COPIES}) AS row_count",
-        f"sum({COPIES} * {LABEL}) AS default_count",
-        "count(DISTINCT customer_id) AS customer_count",
+    banded = labelled.withColumn("age_band", F.col("age") - F.pmod("age", 10))
+    cube = banded.cube("occupation", "credit_mix", "age_band").agg(
+        row_count().alias("row_count"),
+        default_count().alias("default_count"),
+        (default_count() / row_count()).alias("default_rate"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.grouping_id().cast("int").alias("total_level"),
     )
-    cube = labelled.selectExpr("*", "age - pmod(age, 10) AS age_band").cube(*dimensions).agg(*map(F.expr, figures))
-    rate = "default_count / row_count AS default_rate"
-    return cube.selectExpr("total_level", *dimensions, "row_count", "default_count", rate, "customer_count")
+    return cube.select("total_level", *cube.columns[:-1])
 
 
 def rates_by_decile(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
     """Default rates over the exact deciles of each named feature. Equal values share a decile; 0 holds the missing."""
-    by_value = aggregate(
-        finite_values(labelled, [LABEL, COPIES], names),
-        ["feature_name", "value"],
-        f"sum({COPIES}) AS n",
-        f"sum({COPIES} * {LABEL}) AS defaults",
-        f"if(value IS NULL, 0, sum({COPIES})) AS finite",
+    values, is_missing = finite_values(labelled, [LABEL, COPIES], names), F.isnull("value")
+    by_value = values.groupBy("feature_name", "value").agg(
+        row_count().alias("n"),
+        default_count().alias("defaults"),
+        F.when(is_missing, 0).otherwise(row_count()).alias("finite"),
     )
-    decile = "int(if(value IS NULL, 0, 1 + 10 * finite_before DIV finite_total)) AS decile"
-    return aggregate(
-        with_running_counts(by_value, "feature_name", ["value"], ["finite"]),
-        ["feature_name", decile],
-        "sum(n) AS row_count",
-        "sum(defaults) AS default_count",
-        "sum(defaults) / sum(n) AS default_rate",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
+    ranked = with_running_counts(by_value, "feature_name", ["value"], ["finite"])
+    decile = F.when(is_missing, 0).otherwise(F.expr("1 + 10 * finite_before DIV finite_total"))
+    return ranked.groupBy("feature_name", decile.cast("int").alias("decile")).agg(
+        F.sum("n").alias("row_count"),
+        F.sum("defaults").alias("default_count"),
+        (F.sum("defaults") / F.sum("n")).alias("default_rate"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 
@@ -58,30 +56,30 @@ def weigh_evidence(labelled: DataFrame) -> DataFrame:
     A bin's weight of evidence is the logarithm of its share of the sound rows over its share of the defaults. Half a
     row of each kind is added to every bin, which keeps the weight of a pure bin finite.
     """
-    in_feature = "OVER (PARTITION BY feature_name)"
-
-    def share(count: str) -> str:
-        return f"({count} + 0.5D) / sum({count} + 0.5D) {in_feature}"
-
-    bins = rates_by_decile(labelled, numeric_feature_names(labelled))
-    shares = bins.selectExpr("*", f"{share('row_count - default_count')} AS sound", f"{share('default_count')} AS bad")
-    return shares.selectExpr(
-        *bins.columns,
-        "ln(sound / bad) AS weight_of_evidence",
-        f"sum((sound - bad) * ln(sound / bad)) {in_feature} AS information_value",
+    in_feature, defaults = Window.partitionBy("feature_name"), F.col("default_count")
+
+    def share(count: Column) -> Column:
+        return (count + 0.5) / F.sum(count + 0.5).over(in_feature)
+
+    sound, bad = F.col("sound_share"), F.col("default_share")
+    return (
+        rates_by_decile(labelled, numeric_feature_names(labelled))
+        .withColumns({"sound_share": share(F.col("row_count") - defaults), "default_share": share(defaults)})
+        .withColumn("weight_of_evidence", F.ln(sound / bad))
+        .withColumn("information_value", F.sum((sound - bad) * F.col("weight_of_evidence")).over(in_feature))
+        .drop("sound_share", "default_share")
     )
 
 
 def separation_by_feature(labelled: DataFrame) -> DataFrame:
     """The exact AUC and KS statistic of every numeric feature as a score for default, over its finite values."""
     measured = rank_separation(finite_values(labelled, [LABEL, COPIES]), "feature_name", "value", LABEL, COPIES)
-    return aggregate(
-        with_every_feature(measured, numeric_feature_names(labelled)),
-        ["feature_name"],
-        "coalesce(max(positives), 0) AS default_count",
-        "coalesce(max(negatives), 0) AS sound_count",
-        "max(auc) AS auc",
-        "max(ks) AS ks",
+    completed = with_every_feature(measured, numeric_feature_names(labelled))
+    return completed.groupBy("feature_name").agg(
+        sum_or_zero("positives").alias("default_count"),
+        sum_or_zero("negatives").alias("sound_count"),
+        F.max("auc").alias("auc"),
+        F.max("ks").alias("ks"),
     )
 
 

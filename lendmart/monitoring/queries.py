@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.features.dataset import labelled_features
-from lendmart.features.lookup import application_features
+from lendmart.features.stored import feature_rows, labelled_rows
 from lendmart.features.views import RATIOS
 from lendmart.inputs import Inputs
 from lendmart.monitoring.accounts import estimate_active_customers, find_heavy_customers
@@ -22,43 +21,43 @@ from lendmart.periods import BASELINE_YEAR
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values, range and spread of every column of the feature store."""
-    return profile_features(application_features(Inputs(spark, data_dir).all_silver()))
+    return profile_features(feature_rows(Inputs(spark, data_dir)))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every numeric feature, to judge outliers and the limits used in cleaning."""
-    return estimate_percentiles(application_features(Inputs(spark, data_dir).all_silver()))
+    return estimate_percentiles(feature_rows(Inputs(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR) -> DataFrame:
     """How far each numeric feature has shifted from the applicants of the baseline year, per quarter."""
-    return measure_drift(application_features(Inputs(spark, data_dir).all_silver()), baseline_year)
+    return measure_drift(feature_rows(Inputs(spark, data_dir)), baseline_year)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by occupation, credit mix and age band, with every subtotal."""
-    return rates_by_segment(labelled_features(Inputs(spark, data_dir).all_silver(), only=SEGMENT_FEATURES))
+    return rates_by_segment(labelled_rows(Inputs(spark, data_dir), needed=SEGMENT_FEATURES))
 
 
 def ratio_decile_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates over the exact deciles of each affordability ratio."""
-    labelled = labelled_features(Inputs(spark, data_dir).all_silver(), only=RATIOS)
+    labelled = labelled_rows(Inputs(spark, data_dir), needed=RATIOS)
     return rates_by_decile(labelled, list(RATIOS)).withColumnRenamed("feature_name", "ratio_name")
 
 
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard bins of every numeric feature with their weights of evidence, and the feature's information value."""
-    return weigh_evidence(labelled_features(Inputs(spark, data_dir).all_silver()))
+    return weigh_evidence(labelled_rows(Inputs(spark, data_dir)))
 
 
 def feature_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone separates defaulted from sound loans."""
-    return separation_by_feature(labelled_features(Inputs(spark, data_dir).all_silver()))
+    return separation_by_feature(labelled_rows(Inputs(spark, data_dir)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between all numeric features and the label, to find redundant and telling features."""
-    return correlate_features(labelled_features(Inputs(spark, data_dir).all_silver()))
+    return correlate_features(labelled_rows(Inputs(spark, data_dir)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,29 +8,24 @@ is then bounded by the calendar, however many raw rows a key has.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import quote, quote_all, struct_of
+from lendmart.functions.columns import as_struct, quote, quote_all
 from lendmart.operators.reshape import stack
 
 _DAY = "_day"
 _IS_POINT = "_is_point"
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A SQL aggregate over the events up to a point: all of them, or those of the last ``days`` days."""
+class Measure(NamedTuple):
+    """An aggregate over the events up to a point: all of them, or those of the last ``days`` days."""
 
-    aggregate: str
+    aggregate: Column
     days: int | None = None
 
-    def over(self, key: str) -> str:
-        start = "UNBOUNDED" if self.days is None else self.days - 1
-        frame = f"RANGE BETWEEN {start} PRECEDING AND CURRENT ROW"
-        return f"{self.aggregate} OVER (PARTITION BY {quote(key)} ORDER BY {_DAY} {frame})"
-
 
 def look_back(
     points: DataFrame, events: DataFrame, measures: Mapping[str, Measure], *, key: str, point_date: str, event_date: str
@@ -43,15 +38,18 @@ def look_back(
     shared = sorted((set(points.columns) & set(events.columns)) - {key})
     if shared:
         raise ValueError(f"points and events may share only the key, not {', '.join(shared)}")
-    dated_events = events.where(f"{quote(key)} IS NOT NULL AND {quote(event_date)} IS NOT NULL")
     timeline = stack(
         [
-            points.selectExpr("*", f"unix_date({quote(point_date)}) AS {_DAY}", f"true AS {_IS_POINT}"),
-            dated_events.selectExpr("*", f"unix_date({quote(event_date)}) AS {_DAY}"),
+            points.withColumns({_DAY: F.unix_date(point_date), _IS_POINT: F.lit(True)}),
+            events.where(F.isnotnull(key) & F.isnotnull(event_date)).withColumn(_DAY, F.unix_date(event_date)),
         ]
     )
-    measured = [f"{measure.over(key)} AS {quote(name)}" for name, measure in measures.items()]
-    return timeline.selectExpr(*quote_all(points.columns), *measured, _IS_POINT).where(_IS_POINT).drop(_IS_POINT)
+    by_day = Window.partitionBy(key).orderBy(_DAY)
+    measured = (
+        aggregate.over(by_day if days is None else by_day.rangeBetween(1 - days, 0)).alias(name)
+        for name, (aggregate, days) in measures.items()
+    )
+    return timeline.select(*quote_all(points.columns), *measured, _IS_POINT).where(_IS_POINT).drop(_IS_POINT)
 
 
 def asof_join(
@@ -77,27 +75,22 @@ def asof_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
 
     def as_events(name: str, rows: DataFrame) -> DataFrame:
-        row = struct_of(column for column in rows.columns if column != key)
-        return rows.selectExpr(quote(key), f"{quote(snapshot_date)} AS _dated", f"{row} AS {quote(name)}")
+        row = as_struct(column for column in rows.columns if column != key)
+        return rows.select(key, snapshot_date, row).toDF(key, "_dated", name)
 
     def choice(row: str) -> Measure:
         if not rank_by:
-            return Measure(f"last({row}) IGNORE NULLS")
-        rank = ", ".join(f"{row}.{column}" for column in quote_all(rank_by))
-        return Measure(f"max_by({row}, CASE WHEN {row} IS NOT NULL THEN struct({rank}) END)")
+            return Measure(F.last(row, ignorenulls=True))
+        rank = F.struct(*(f"{row}.{column}" for column in rank_by))
+        return Measure(F.max_by(row, F.when(F.isnotnull(row), rank)))
+
+    def if_fresh(name: str) -> Column:
+        row = F.col(quote(name))
+        return F.when(F.datediff(point_date, row[snapshot_date]) <= max_age_days[name], row)
 
     events = stack(as_events(name, rows) for name, rows in snapshots.items())
     choices = {name: choice(quote(name)) for name in snapshots}
     joined = look_back(points, events, choices, key=key, point_date=point_date, event_date="_dated")
-
-    def if_fresh(name: str) -> str:
-        if name not in max_age_days:
-            return quote(name)
-        age = f"datediff({quote(point_date)}, {quote(name)}.{quote(snapshot_date)})"
-        return f"CASE WHEN {age} <= {max_age_days[name]} THEN {quote(name)} END AS {quote(name)}"
-
     if max_age_days:
-        joined = joined.selectExpr(*quote_all(points.columns), *map(if_fresh, snapshots))
-    if how == "inner":
-        joined = joined.where(" AND ".join(f"{name} IS NOT NULL" for name in quote_all(snapshots)))
-    return joined
+        joined = joined.withColumns({name: if_fresh(name) for name in snapshots if name in max_age_days})
+    return joined.dropna(subset=quote_all(snapshots)) if how == "inner" else joined

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.literals import quote_all, struct_of
+from lendmart.functions.columns import as_struct
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match. The sides are named ``l`` and ``r``."""
-    condition = " AND ".join(f"l.{key} <=> r.{key}" for key in quote_all(keys))
-    return left.alias("l").join(right.alias("r"), F.expr(condition), how)
+    return left.alias("l").join(right.alias("r"), [F.equal_null(f"l.{key}", f"r.{key}") for key in keys], how)
 
 
 def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -27,8 +26,7 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
     The other columns come as the structs ``old`` and ``new``; the side that lacks the key is null.
     """
-    values = struct_of(name for name in new.columns if name not in keys)
-    names = quote_all(keys)
-    old, new = old.selectExpr(*names, f"{values} AS old"), new.selectExpr(*names, f"{values} AS new")
-    differing = join_on_keys(old, new, keys, "full").where("NOT (old <=> new)")
-    return differing.selectExpr(*(f"nvl(l.{key}, r.{key}) AS {key}" for key in names), "old", "new")
+    values = as_struct(name for name in new.columns if name not in keys)
+    both = join_on_keys(old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new")), keys, "full")
+    differing = both.where(~F.equal_null("old", "new"))
+    return differing.select(*(F.coalesce(f"l.{key}", f"r.{key}").alias(key) for key in keys), "old", "new")

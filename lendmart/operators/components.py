@@ -13,8 +13,8 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmart.operators.reshape import aggregate
 from lendmart.sources.workspace import materialize, store_transient
 
 
@@ -42,17 +42,17 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
             )
 
     node_type = edges.schema["a"].dataType.simpleString()
-    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
+    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     seen = ranked.mapInArrow(best_within_batch, f"node {node_type}, best {node_type}, priority bigint")
-    return aggregate(seen, ["node"], "min_by(best, priority) AS component")
+    return seen.groupBy("node").agg(F.min_by("best", "priority").alias("component"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The edges that remain between different nodes once every node is replaced by its target."""
     for end, other in (("a", "b"), ("b", "a")):
         renamed = edges.join(targets.withColumnRenamed("node", end), end)
-        edges = renamed.selectExpr(f"component AS {end}", other)
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges = renamed.select(F.col("component").alias(end), other)
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,6 +71,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop()
     for targets in reversed(passes):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = targets.join(later, "component", "left").selectExpr("node", "nvl(final, component) AS component")
+        followed = targets.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendmart.operators.reshape import aggregate
 from lendmart.sources.workspace import materialize
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SLICE = "_slice"
+
+
+def _sum_before(count: str, order: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(count).over(order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def with_running_counts(rows: DataFrame, group: str, order_by: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -21,17 +24,18 @@ def with_running_counts(rows: DataFrame, group: str, order_by: Sequence[str], co
     features: the slice totals, at most one row per group plus one per partition, are broadcast.
     """
     # The borders of the slices come from a sample. Storing the sliced rows makes both readers see the same ones.
-    sliced = materialize(rows.repartitionByRange(group, *order_by).selectExpr("*", "spark_partition_id() AS _slice"))
-    slice_totals = aggregate(sliced, [group, "_slice"], *(f"sum({count}) AS {count}" for count in counts))
-    offsets = slice_totals.selectExpr(
+    sliced = materialize(rows.repartitionByRange(group, *order_by).withColumn(_SLICE, F.spark_partition_id()))
+    slice_totals = sliced.groupBy(group, _SLICE).agg(*(F.sum(count).alias(count) for count in counts))
+    in_group = Window.partitionBy(group)
+    offsets = slice_totals.select(
         group,
-        "_slice",
-        *(f"sum({count}) OVER (PARTITION BY {group} ORDER BY _slice {_BEFORE}) AS {count}_offset" for count in counts),
-        *(f"sum({count}) OVER (PARTITION BY {group}) AS {count}_total" for count in counts),
+        _SLICE,
+        *(_sum_before(count, in_group.orderBy(_SLICE)).alias(f"{count}_offset") for count in counts),
+        *(F.sum(count).over(in_group).alias(f"{count}_total") for count in counts),
     )
-    in_slice = f"OVER (PARTITION BY _slice, {group} ORDER BY {', '.join(order_by)} {_BEFORE})"
-    return sliced.join(F.broadcast(offsets), [group, "_slice"]).selectExpr(
+    in_slice = Window.partitionBy(_SLICE, group).orderBy(*order_by)
+    return sliced.join(F.broadcast(offsets), [group, _SLICE]).select(
         *rows.columns,
-        *(f"coalesce({count}_offset, 0) + coalesce(sum({count}) {in_slice}, 0) AS {count}_before" for count in counts),
+        *((F.col(f"{count}_offset") + _sum_before(count, in_slice)).alias(f"{count}_before") for count in counts),
         *(f"{count}_total" for count in counts),
     )

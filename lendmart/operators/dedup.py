@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import quote_all
+from lendmart.functions.columns import built_once, quote_all
 
-_PLACE = "_place"
+
+@built_once
+def _place(keys: tuple[str, ...], order_by: tuple[str, ...]) -> Column:
+    # Ids share long prefixes. With a hash in front, the sorts settle most comparisons without touching the rows.
+    return F.row_number().over(Window.partitionBy(F.hash(*keys), *keys).orderBy(*map(F.desc, quote_all(order_by))))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -15,8 +20,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     Spark plans this as a group limit on both sides of the shuffle: every input task sends one row per key, so a hot
     key costs no more than any other.
     """
-    key_list = ", ".join(quote_all(keys))
-    order = ", ".join(f"{column} DESC" for column in quote_all(order_by))
-    # Ids share long prefixes. With a hash in front, the sorts settle most comparisons without touching the rows.
-    place = f"row_number() OVER (PARTITION BY hash({key_list}), {key_list} ORDER BY {order}) AS {_PLACE}"
-    return rows.selectExpr("*", place).where(f"{_PLACE} = 1").drop(_PLACE)
+    return rows.withColumn("_place", _place(tuple(keys), tuple(order_by))).where("_place = 1").drop("_place")

@@ -6,39 +6,46 @@ computing sample variances" (1979).
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import literal, quote_all
-from lendmart.operators.reshape import aggregate, stack
+from lendmart.functions.columns import quote_all
+from lendmart.operators.reshape import literal_rows, stack
 
 _PAIR_MOMENTS = ("weight", "mean_a", "mean_b", "spread_a", "spread_b", "co_spread")
 
 
+def _pooled_mean(mean: str, *group: str) -> Column:
+    """Beside each piece, the mean of its whole group. If all pieces agree, it is exactly theirs."""
+    in_group, weight = Window.partitionBy(*group), F.col("weight")
+    lowest, highest = F.min(mean).over(in_group), F.max(mean).over(in_group)
+    weighted = F.try_divide(F.sum(weight * F.col(mean)).over(in_group), F.sum(weight).over(in_group))
+    return F.when(lowest == highest, lowest).otherwise(weighted)
+
+
 def weighted_spread(rows: DataFrame, group: str, value: str, copies: str) -> DataFrame:
     """Per group, ``mean_value`` and the population ``std_value`` of non-null values that each count ``copies`` times.
 
     The pieces are the rows with equally many copies. A constant has a deviation of exactly 0.
     """
-    pieces = aggregate(
-        rows.where(f"{value} IS NOT NULL"),
-        [group, copies],
-        f"sum({copies}) AS weight",
-        f"avg({value}) AS mean",
-        f"var_pop({value}) AS variance",
-        f"min({value}) AS lowest",
-        f"max({value}) AS highest",
+    filled = rows.where(F.isnotnull(value))
+    pieces = filled.groupBy(group, copies).agg(
+        F.sum(copies).alias("weight"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
     )
-    in_group = f"OVER (PARTITION BY {group})"
-    centred = pieces.selectExpr("*", f"sum(weight * mean) {in_group} / sum(weight) {in_group} AS centre")
-    variance = "sum(weight * (variance + pow(mean - centre, 2))) / sum(weight)"
-    return aggregate(
-        centred,
-        [group],
-        "if(min(lowest) = max(highest), min(lowest), max(centre)) AS mean_value",
-        f"if(min(lowest) = max(highest), 0D, sqrt({variance})) AS std_value",
+    centred = pieces.withColumn("centre", _pooled_mean("mean", group))
+    is_constant = F.min("lowest") == F.max("highest")
+    variance = F.expr("sum(weight * (variance + pow(mean - centre, 2))) / sum(weight)")
+    return centred.groupBy(group).agg(
+        F.when(is_constant, F.min("lowest")).otherwise(F.max("centre")).alias("mean_value"),
+        F.when(is_constant, 0.0).otherwise(F.sqrt(variance)).alias("std_value"),
     )
 
 
@@ -79,12 +86,12 @@ def _pair_moments_by_partition(rows: DataFrame, columns: Sequence[str], weight:
         a, b = np.triu_indices(width, 1)
         pooled = np.zeros((len(names) - 2, len(a)))
         for batch in batches:
-            table = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            table = np.stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns])
             pooled = pool(pooled, of_batch(table[:-1], table[-1]))
         yield pa.record_batch([a.astype(np.int32), b.astype(np.int32), *pooled], names=names)
 
-    doubles = rows.selectExpr(*(f"double({name}) AS c{n}" for n, name in enumerate(quote_all([*columns, weight]))))
-    return doubles.mapInArrow(of_partition, "a int, b int, " + ", ".join(f"{name} double" for name in _PAIR_MOMENTS))
+    schema = "a int, b int, " + ", ".join(f"{name} double" for name in _PAIR_MOMENTS)
+    return rows.selectExpr(*quote_all([*columns, weight])).mapInArrow(of_partition, schema)
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
@@ -94,27 +101,22 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str], weight: str)
     would outgrow code generation; so each task reduces its rows to one row per pair of columns with NumPy.
     """
     columns = sorted(columns)
-    every_pair = rows.sparkSession.range(len(columns) - 1, numPartitions=1).selectExpr(
-        "int(id) AS a", f"explode(sequence(int(id) + 1, {len(columns) - 1})) AS b", "0D AS weight"
-    )
+    weightless = [(a, b, 0.0) for a, b in combinations(range(len(columns)), 2)]
+    every_pair = literal_rows(rows.sparkSession, weightless, "a int, b int, weight double")
     pieces = stack([every_pair, _pair_moments_by_partition(rows, columns, weight).where("weight > 0")])
-
-    def gap(mean: str) -> str:
-        in_pair = "OVER (PARTITION BY a, b)"
-        centre = f"try_divide(sum(weight * {mean}) {in_pair}, sum(weight) {in_pair})"
-        return f"if(min({mean}) {in_pair} = max({mean}) {in_pair}, 0D, {mean} - {centre})"
-
-    pooled = aggregate(
-        pieces.selectExpr("*", f"{gap('mean_a')} AS gap_a", f"{gap('mean_b')} AS gap_b"),
-        ["a", "b"],
-        "sum(weight) AS weight",
-        "sum(spread_a + weight * gap_a * gap_a) AS spread_a",
-        "sum(spread_b + weight * gap_b * gap_b) AS spread_b",
-        "sum(co_spread + weight * gap_a * gap_b) AS co_spread",
+    centred = pieces.withColumns(
+        {f"gap_{side}": F.col(f"mean_{side}") - _pooled_mean(f"mean_{side}", "a", "b") for side in ("a", "b")}
+    )
+    pooled = centred.groupBy("a", "b").agg(
+        F.sum("weight").cast("bigint").alias("pair_rows"),
+        F.expr("sum(spread_a + weight * gap_a * gap_a)").alias("spread_a"),
+        F.expr("sum(spread_b + weight * gap_b * gap_b)").alias("spread_b"),
+        F.expr("sum(co_spread + weight * gap_a * gap_b)").alias("co_spread"),
     )
-    return pooled.selectExpr(
-        f"{literal(columns)}[a] AS column_a",
-        f"{literal(columns)}[b] AS column_b",
-        "bigint(weight) AS pair_rows",
-        "try_divide(co_spread, sqrt(spread_a) * sqrt(spread_b)) AS correlation",
+    names = F.lit(columns)
+    return pooled.select(
+        F.get(names, "a").alias("column_a"),
+        F.get(names, "b").alias("column_b"),
+        "pair_rows",
+        F.try_divide("co_spread", F.sqrt("spread_a") * F.sqrt("spread_b")).alias("correlation"),
     )

@@ -3,12 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmart.functions.literals import array_of, literal, quote
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null in its rows."""
@@ -17,26 +16,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def stack_named(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """Stack the tables, with the name of each row's table in a first column."""
-    return stack(rows.selectExpr(f"{literal(name)} AS {name_column}", "*") for name, rows in tables.items())
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group and aggregate by SQL expressions, as ``selectExpr`` projects by them."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+    return stack(rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items())
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A few constant rows, such as the lines of a report. They live in the plan and need no Python worker."""
-    fields = StructType.fromDDL(schema).fields
-
-    def as_struct(row: Sequence[object]) -> str:
-        cells = (
-            f"CAST({literal(value)} AS {field.dataType.simpleString()}) AS {quote(field.name)}"
-            for value, field in zip(row, fields, strict=True)
-        )
-        return f"struct({', '.join(cells)})"
-
-    structs = [as_struct(row) for row in rows]
-    if not structs:
-        return literal_rows(spark, [[None] * len(fields)], schema).where("false")
-    return spark.range(1, numPartitions=1).selectExpr(f"inline({array_of(structs)})")
+    """A few constant rows, such as the lines of a report. Handed over as Arrow, they need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), names=fields.names), fields).coalesce(1)

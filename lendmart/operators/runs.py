@@ -2,33 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from lendmart.functions.literals import quote, quote_all, struct_of
-from lendmart.operators.reshape import aggregate
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def collapse_runs(
-    rows: DataFrame, key: str, day: str, values: Sequence[str], aggregates: Sequence[str] = ()
+    rows: DataFrame, key: str, day: str, values: Sequence[str], aggregates: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per longest run of a key's days with equal ``values``; null equals null.
 
     A run has its values, ``run_no`` from 1, ``first_day``, ``last_day``, ``next_day`` (where the next run starts, null
-    for the last), ``run_rows`` and the further SQL aggregates. Rows without key or day are left out.
+    for the last), ``run_rows`` and the further aggregates. Rows without key or day are left out.
 
     The input must hold one row per key and day, which bounds a key by the calendar. All steps share one shuffle.
     """
-    key, day, value = quote(key), quote(day), struct_of(values)
-    by_day = f"OVER (PARTITION BY {key} ORDER BY {day})"
-    compared = rows.where(f"{key} IS NOT NULL AND {day} IS NOT NULL").selectExpr(
-        "*", f"NOT ({value} <=> lag({value}) {by_day}) AS _starts_run", f"lead({day}) {by_day} AS _next_day"
+    by_day, value = Window.partitionBy(key).orderBy(day), F.struct(*values)
+    compared = rows.dropna(subset=[key, day]).withColumns(
+        {"_starts_run": ~value.eqNullSafe(F.lag(value).over(by_day)), "_next_day": F.lead(day).over(by_day)}
     )
-    return aggregate(
-        compared.selectExpr("*", f"int(count_if(_starts_run) {by_day}) AS run_no"),
-        [key, "run_no", *quote_all(values)],
-        f"min({day}) AS first_day",
-        f"max({day}) AS last_day",
-        f"max_by(_next_day, {day}) AS next_day",
-        "count(*) AS run_rows",
+    numbered = compared.withColumn("run_no", F.count_if("_starts_run").over(by_day).cast("int"))
+    return numbered.groupBy(key, "run_no", *values).agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.max_by("_next_day", day).alias("next_day"),
+        F.count("*").alias("run_rows"),
         *aggregates,
     )

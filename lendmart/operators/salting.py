@@ -1,24 +1,41 @@
-"""Group totals beside every row, for groups of any size."""
+"""Work on groups of any size, cut into pieces so that no task gets a whole one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.operators.reshape import aggregate
+from lendmart.functions.columns import ColumnOrName
 
 SALTS = 4096
+COPIES_PER_PIECE = 10_000
 
+Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, totals: Mapping[str, Total]) -> DataFrame:
     """Add totals of each row's group, as a window over the key would, but without sending a group to one task.
 
-    ``totals`` maps each new column to a function that can merge its own results (``sum``, ``min`` or ``max``) and a
-    SQL expression. A group is split by a hash of ``spread_by``. Only the subtotals of its pieces, at most ``SALTS``,
+    ``totals`` maps each new column to a function that can merge its own results (``F.sum``, ``F.min`` or ``F.max``)
+    and its argument. A group is split by a hash of ``spread_by``. Only the subtotals of its pieces, at most ``SALTS``,
     meet in one place, and they return to the rows piece by piece. Rows with a null key are dropped.
 
     The rows are read twice, so pass a stored table.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
-    pieces = aggregate(salted, [key, "_salt"], *(f"{merge}({term}) AS {name}" for name, (merge, term) in totals.items()))
-    merged = (f"{merge}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (merge, _) in totals.items())
-    return salted.join(pieces.selectExpr(key, "_salt", *merged), [key, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    pieces = salted.groupBy(key, "_salt").agg(*(merge(term).alias(name) for name, (merge, term) in totals.items()))
+    in_group = Window.partitionBy(key)
+    merged = pieces.withColumns({name: merge(name).over(in_group) for name, (merge, _) in totals.items()})
+    return salted.join(merged, [key, "_salt"]).drop("_salt")
+
+
+def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
+    """Every row as often as its column ``copies`` says, without that column.
+
+    The copies of a row are dealt out in pieces before they are made, so many tasks share a row that has millions.
+    """
+    count = F.col(copies)
+    offsets = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_PIECE))
+    pieces = rows.where(count > 0).withColumn("_offset", F.explode(offsets)).repartition(*spread_by, "_offset")
+    piece_size = F.least(count - F.col("_offset"), F.lit(COPIES_PER_PIECE))
+    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), piece_size))).drop(copies, "_offset", "_copy")

@@ -1,9 +1,14 @@
 """How well a score ranks one class above another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from lendmart.functions.numbers import sum_or_zero
 from lendmart.operators.cumulative import with_running_counts
-from lendmart.operators.reshape import aggregate
+
+
+def _share_so_far(count: str) -> Column:
+    return F.try_divide(F.col(f"{count}_before") + F.col(count), f"{count}_total")
 
 
 def rank_separation(rows: DataFrame, group: str, score: str, label: str, weight: str) -> DataFrame:
@@ -13,22 +18,17 @@ def rank_separation(rows: DataFrame, group: str, score: str, label: str, weight:
     from running counts over the distinct scores, so no pair is formed. ``ks`` is the largest gap between the two
     cumulative distributions. Both are null unless both classes occur. Rows without a score are left out.
     """
-    by_score = aggregate(
-        rows.where(f"{score} IS NOT NULL"),
-        [group, score],
-        f"sum(if({label} = 1, {weight}, 0)) AS positives",
-        f"sum(if({label} = 0, {weight}, 0)) AS negatives",
+    scored = rows.where(F.isnotnull(score))
+    by_score = scored.groupBy(group, score).agg(
+        sum_or_zero(weight, where=F.col(label) == 1).alias("positives"),
+        sum_or_zero(weight, where=F.col(label) == 0).alias("negatives"),
     )
-
-    def share_so_far(count: str) -> str:
-        return f"try_divide({count}_before + {count}, {count}_total)"
-
-    return aggregate(
-        with_running_counts(by_score, group, [score], ["positives", "negatives"]),
-        [group],
-        "sum(positives) AS positives",
-        "sum(negatives) AS negatives",
-        "try_divide(sum(positives * (negatives_before + negatives / 2)), double(sum(positives)) * sum(negatives))"
-        " AS auc",
-        f"max(abs({share_so_far('positives')} - {share_so_far('negatives')})) AS ks",
+    ranked = with_running_counts(by_score, group, [score], ["positives", "negatives"])
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    pairs_won = F.sum(F.col("positives") * (F.col("negatives_before") + F.col("negatives") / 2))
+    return ranked.groupBy(group).agg(
+        positives.alias("positives"),
+        negatives.alias("negatives"),
+        F.try_divide(pairs_won, positives.cast("double") * negatives).alias("auc"),
+        F.max(F.abs(_share_so_far("positives") - _share_so_far("negatives"))).alias("ks"),
     )

@@ -2,65 +2,61 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.features.views import LABEL, feature_names
-from lendmart.functions.literals import array_of, literal, quote
-from lendmart.operators.reshape import aggregate, literal_rows, stack, stack_named
+from lendmart.functions.columns import quote, struct_of
+from lendmart.functions.numbers import sum_or_zero
+from lendmart.operators.reshape import literal_rows, stack, stack_named
 from lendmart.plans.layers import Layer
 from lendmart.sources.tables import StoredTable
 
 
-def figure_if_present(table: StoredTable, column: str, figure: str) -> str:
-    """A whole number computed from a column, or null for a table without that column."""
-    return figure if column in table.schema.names else "bigint(NULL)"
-
-
-def _label_or_null(table: StoredTable) -> str:
-    return f"{figure_if_present(table, LABEL, LABEL)} AS {LABEL}"
+def _columns_present(table: StoredTable, *names: str) -> DataFrame:
+    """Those of the named columns that the table has. Stacked with other tables, it is null in the rest."""
+    return table.read().select([name for name in names if name in table.schema.names])
 
 
 def table_sizes(layers: Mapping[str, Layer]) -> DataFrame:
     """Rows, customers, features and defaults of every table of a run."""
-    tables = {(layer, name): table for layer, by_name in layers.items() for name, table in by_name.items()}
     features = layers["gold"]["feature_store"]
-    listing = literal_rows(
-        features.spark,
-        [
-            (*place, len(feature_names(table.read())) if table is features else None, LABEL in table.schema.names)
-            for place, table in tables.items()
-        ],
-        "layer string, table_name string, feature_count int, has_labels boolean",
-    )
-    rows = (
-        table.read().selectExpr(
-            f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "customer_id", _label_or_null(table)
-        )
-        for (layer, name), table in tables.items()
-    )
-    return aggregate(
-        stack([listing, *rows]),
-        ["layer", "table_name"],
-        "count_if(has_labels IS NULL) AS row_count",
-        "count(DISTINCT customer_id) AS customer_count",
-        "max(feature_count) AS feature_count",
-        f"CASE WHEN max(has_labels) THEN count_if({LABEL} = 1) END AS default_count",
+    # One line for each table, which makes an empty one appear too.
+    lines = [
+        (layer, name, len(feature_names(table.read())) if table is features else None, LABEL in table.schema.names)
+        for layer, tables in layers.items()
+        for name, table in tables.items()
+    ]
+    listing = literal_rows(features.spark, lines, "layer string, table_name string, features int, has_labels boolean")
+
+    def rows_of(tables: Layer) -> DataFrame:
+        narrow = {name: _columns_present(table, "customer_id", LABEL) for name, table in tables.items()}
+        return stack_named(narrow, "table_name")
+
+    rows = stack([listing, stack_named({layer: rows_of(tables) for layer, tables in layers.items()}, "layer")])
+    return rows.groupBy("layer", "table_name").agg(
+        F.count_if(F.isnull("has_labels")).alias("row_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.max("features").alias("feature_count"),
+        F.when(F.max("has_labels"), sum_or_zero(LABEL)).alias("default_count"),
     )
 
 
 def column_fill(bronze: Layer) -> DataFrame:
     """Per source and column, how many values arrived and, for text, how many characters."""
+    row_count = F.count("*")
+
+    def figures(name: str, data_type: str) -> Column:
+        return struct_of(
+            column_name=F.lit(name),
+            row_count=row_count,
+            filled_count=F.count(quote(name)),
+            char_count=sum_or_zero(F.length(quote(name))) if data_type == "string" else F.lit(None),
+        )
 
     def fill(rows: DataFrame) -> DataFrame:
-        def figures(name: str, data_type: str) -> str:
-            characters = f"coalesce(sum(length({quote(name)})), 0)" if data_type == "string" else "bigint(NULL)"
-            return (
-                f"struct({literal(name)} AS column_name, count(*) AS row_count,"
-                f" count({quote(name)}) AS filled_count, {characters} AS char_count)"
-            )
-
-        columns = array_of(figures(*column) for column in rows.dtypes)
-        return rows.selectExpr(f"{columns} AS columns").selectExpr("inline(columns)")
+        columns = F.array([figures(*column) for column in rows.dtypes])
+        return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
     return stack_named({name: fill(table.read()) for name, table in bronze.items()}, "source_name")
 
@@ -69,28 +65,23 @@ def cleaning_yield(bronze: Mapping[str, DataFrame], silver: Layer) -> DataFrame:
     """Per table, the rows that went into cleaning and came out, and how many of the latter have no date."""
 
     def figures(name: str, table: StoredTable) -> DataFrame:
-        undated = figure_if_present(table, "snapshot_date", "count_if(snapshot_date IS NULL)")
-        stored = table.read().selectExpr(
-            "count(*) AS rows_out", f"{len(table.schema)} AS column_count", f"{undated} AS undated_rows"
-        )
-        return stack([bronze[name].selectExpr("count(*) AS rows_in"), stored])
+        undated = F.count_if(F.isnull("snapshot_date")) if "snapshot_date" in table.schema.names else F.lit(None)
+        stored = table.read().agg(F.count("*"), F.lit(len(table.schema)), undated.cast("bigint"))
+        arrived = bronze[name].agg(F.count("*"))
+        return stack([arrived.toDF("rows_in"), stored.toDF("rows_out", "column_count", "undated_rows")])
 
     halves = stack_named({name: figures(name, table) for name, table in silver.items()}, "table_name")
-    return aggregate(halves, ["table_name"], *(f"max({figure}) AS {figure}" for figure in halves.columns[1:]))
+    return halves.groupBy("table_name").agg(*(F.max(figure).alias(figure) for figure in halves.columns[1:]))
 
 
 def gold_by_month(gold: Layer) -> DataFrame:
-    """Per month of application, the rows and defaults of the gold tables: where labels are lost for want of features."""
-
-    def starts(table: StoredTable) -> DataFrame:
-        return table.read().selectExpr("trunc(loan_start_date, 'month') AS start_month", _label_or_null(table))
-
-    return aggregate(
-        stack_named({name: starts(table) for name, table in gold.items()}, "store"),
-        ["start_month"],
-        "count_if(store = 'label_store') AS label_rows",
-        "count_if(store = 'label_store' AND default_flag = 1) AS label_defaults",
-        "count_if(store = 'feature_store') AS feature_rows",
-        "count_if(store = 'ml_ready_dataset') AS ml_rows",
-        "count_if(store = 'ml_ready_dataset' AND default_flag = 1) AS ml_defaults",
+    """Per month of application, the rows and defaults of the gold tables: where labels lack their features."""
+    rows = stack_named({name: _columns_present(table, "loan_start_date", LABEL) for name, table in gold.items()}, "of")
+    in_labels, in_dataset = F.col("of") == "label_store", F.col("of") == "ml_ready_dataset"
+    return rows.groupBy(F.trunc("loan_start_date", "month").alias("start_month")).agg(
+        F.count_if(in_labels).alias("label_rows"),
+        sum_or_zero(LABEL, where=in_labels).alias("label_defaults"),
+        F.count_if(F.col("of") == "feature_store").alias("feature_rows"),
+        F.count_if(in_dataset).alias("ml_rows"),
+        sum_or_zero(LABEL, where=in_dataset).alias("ml_defaults"),
     )

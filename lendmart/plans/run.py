@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.catalog import SOURCES
 from lendmart.plans.layers import Datamart, Layer, build_bronze, build_gold, build_silver, open_sources, read_layer
@@ -20,7 +21,8 @@ def source_paths(source_dir: str, file_names: Mapping[str, str] | None = None) -
 def _fingerprint(spark: SparkSession, paths: Mapping[str, str]) -> str:
     """A digest of the names, sizes and times of the source files. Their contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths.values()))
-    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{digest}"
 
 
 def run_datamart(

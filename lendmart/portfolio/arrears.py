@@ -1,10 +1,10 @@
 """Who is in arrears, and for how long."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.labels.rule import IN_ARREARS
+from lendmart.labels.rule import in_arrears
 from lendmart.operators.dedup import latest_per_key
-from lendmart.operators.reshape import aggregate
 from lendmart.operators.runs import collapse_runs
 
 TOP_PLACES = 20
@@ -15,31 +15,31 @@ def rank_debtors(loans: DataFrame, places: int = TOP_PLACES) -> DataFrame:
 
     Spark applies the limit within every task first, so a month's customers are never sorted in one place.
     """
-    reported = loans.dropna(subset=["loan_id", "customer_id", "snapshot_date"]).selectExpr(
-        "loan_id", "customer_id", "snapshot_date", "overdue_amt", "trunc(snapshot_date, 'month') AS snapshot_month"
+    identified = loans.dropna(subset=["loan_id", "customer_id", "snapshot_date"])
+    reported = identified.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
+    largest_first = Window.partitionBy("snapshot_month").orderBy(F.desc("overdue_total"), "customer_id")
+    return (
+        latest_per_key(reported, ["loan_id", "snapshot_month"], ["snapshot_date"])
+        .where(in_arrears())
+        .groupBy("snapshot_month", "customer_id")
+        .agg(F.round(F.sum("overdue_amt"), 2).alias("overdue_total"), F.count("*").alias("overdue_loans"))
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= places)
+        .select("snapshot_month", "place", "customer_id", "overdue_total", "overdue_loans")
     )
-    totals = aggregate(
-        latest_per_key(reported, ["loan_id", "snapshot_month"], ["snapshot_date"]).where(IN_ARREARS),
-        ["snapshot_month", "customer_id"],
-        "round(sum(overdue_amt), 2) AS overdue_total",
-        "count(*) AS overdue_loans",
-    )
-    place = "row_number() OVER (PARTITION BY snapshot_month ORDER BY overdue_total DESC, customer_id) AS place"
-    ranked = totals.selectExpr("snapshot_month", place, "customer_id", "overdue_total", "overdue_loans")
-    return ranked.where(f"place <= {places}")
 
 
 def find_spells(loans: DataFrame) -> DataFrame:
     """Every unbroken stretch of a loan's rows in arrears, with its peak and the day it was cured, if it was."""
-    flagged = loans.selectExpr("loan_id", "snapshot_date", "overdue_amt", f"{IN_ARREARS} AS in_arrears")
-    runs = collapse_runs(flagged, "loan_id", "snapshot_date", ["in_arrears"], ["max(overdue_amt) AS peak_overdue"])
-    return runs.where("in_arrears").selectExpr(
+    flagged, peak = loans.withColumn("in_arrears", in_arrears()), F.max("overdue_amt").alias("peak_overdue")
+    runs = collapse_runs(flagged, "loan_id", "snapshot_date", ["in_arrears"], [peak])
+    return runs.where("in_arrears").select(
         "loan_id",
         # Runs in and out of arrears alternate, so every second run is a spell.
-        "int((run_no + 1) DIV 2) AS spell_no",
-        "first_day AS first_date",
-        "last_day AS last_date",
-        "run_rows AS spell_rows",
+        F.ceil(F.col("run_no") / 2).cast("int").alias("spell_no"),
+        F.col("first_day").alias("first_date"),
+        F.col("last_day").alias("last_date"),
+        F.col("run_rows").alias("spell_rows"),
         "peak_overdue",
-        "next_day AS cured_date",
+        F.col("next_day").alias("cured_date"),
     )

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lendmart.functions.dates import index_range, month_index, month_start
-from lendmart.functions.literals import literal
-from lendmart.functions.numbers import guarded_ratio
-from lendmart.labels.rule import IN_ARREARS
-from lendmart.operators.reshape import aggregate, stack
+from lendmart.functions.numbers import guarded_ratio, sum_or_zero
+from lendmart.labels.rule import in_arrears
+from lendmart.operators.reshape import stack
 from lendmart.periods import HISTORY_START, REPORTING_DATE
 
 
@@ -19,31 +19,30 @@ def book_at_month_ends(
 
     A ledger row stands for its loan at each month end until the loan's next row.
     """
-    first, last = month_index(literal(first_month)), month_index(literal(last_month))
-    month = month_index("snapshot_date")
-    spans = loans.where(f"loan_id IS NOT NULL AND snapshot_date <= last_day({literal(last_month)})").selectExpr(
-        "customer_id",
-        "balance",
-        "overdue_amt",
-        f"greatest({month}, {first}) AS from_month",
-        f"coalesce(lead({month}) OVER (PARTITION BY loan_id ORDER BY snapshot_date) - 1, {last}) AS to_month",
+    first, last, own_month = (month_index(day) for day in (F.lit(first_month), F.lit(last_month), "snapshot_date"))
+    next_month = F.lead(own_month).over(Window.partitionBy("loan_id").orderBy("snapshot_date"))
+    open_loans = (
+        loans.where(F.isnotnull("loan_id") & (F.col("snapshot_date") <= F.last_day(F.lit(last_month))))
+        .withColumns({"from_month": F.greatest(own_month, first), "to_month": F.coalesce(next_month - 1, last)})
+        .where("balance > 0")
+        .withColumn("month", F.explode(index_range("from_month", "to_month")))
     )
-    by_borrower = aggregate(
-        spans.where("balance > 0").selectExpr("*", f"explode({index_range('from_month', 'to_month')}) AS month"),
-        ["month", "customer_id"],
-        "count(*) AS loans",
-        "sum(balance) AS balance",
-        "sum(overdue_amt) AS overdue",
-        f"sum(if({IN_ARREARS}, balance, 0D)) AS at_risk",
+    by_borrower = open_loans.groupBy("month", "customer_id").agg(
+        F.count("*").alias("loans"),
+        F.sum("balance").alias("balance"),
+        F.sum("overdue_amt").alias("overdue"),
+        sum_or_zero("balance", where=in_arrears()).alias("at_risk"),
     )
-    every_month = loans.sparkSession.sql(f"SELECT explode({index_range(first, last)}) AS month")
-    totals = aggregate(
-        stack([by_borrower, every_month]),
-        [f"last_day({month_start('month')}) AS month_end"],
-        "coalesce(sum(loans), 0) AS open_loans",
-        "count(customer_id) AS borrowers",
-        "coalesce(sum(balance), 0D) AS total_balance",
-        "coalesce(sum(overdue), 0D) AS total_overdue",
-        "coalesce(sum(at_risk), 0D) AS balance_at_risk",
+    every_month = loans.sparkSession.tvf.explode(index_range(first, last)).toDF("month")
+    return (
+        stack([by_borrower, every_month])
+        .groupBy(F.last_day(month_start("month")).alias("month_end"))
+        .agg(
+            sum_or_zero("loans").alias("open_loans"),
+            F.count("customer_id").alias("borrowers"),
+            sum_or_zero("balance").alias("total_balance"),
+            sum_or_zero("overdue").alias("total_overdue"),
+            sum_or_zero("at_risk").alias("balance_at_risk"),
+        )
+        .withColumn("at_risk_share", guarded_ratio("balance_at_risk", "total_balance"))
     )
-    return totals.selectExpr("*", f"{guarded_ratio('balance_at_risk', 'total_balance')} AS at_risk_share")

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import index_range, month_index, month_start
-from lendmart.functions.literals import literal
+from lendmart.functions.numbers import sum_or_zero
 from lendmart.labels.rule import LABEL_KEY, STANDARD_RULE, DefaultRule
 from lendmart.labels.timing import mark_defaults
-from lendmart.operators.reshape import aggregate
 from lendmart.periods import REPORTING_DATE
 
 
 def _outcomes(loans: DataFrame, rule: DefaultRule) -> DataFrame:
     """Per label with a start date, the day of its default, if any, and of its last ledger row."""
-    return aggregate(
-        mark_defaults(loans.where("loan_start_date IS NOT NULL"), rule),
-        LABEL_KEY,
-        "min(if(cause IS NULL, NULL, snapshot_date)) AS default_date",
-        "max(snapshot_date) AS last_date",
+    marked = mark_defaults(loans.where("loan_start_date IS NOT NULL"), rule)
+    return marked.groupBy(LABEL_KEY).agg(
+        F.min(F.when(F.isnotnull("cause"), F.col("snapshot_date"))).alias("default_date"),
+        F.max("snapshot_date").alias("last_date"),
     )
 
 
@@ -27,21 +25,20 @@ def cohort_curves(
     loans: DataFrame, months: int = 24, as_of: date = REPORTING_DATE, rule: DefaultRule = STANDARD_RULE
 ) -> DataFrame:
     """For each month of loan starts and each age it has reached, the loans that had defaulted by then."""
-    by_default_month = aggregate(
-        _outcomes(loans, rule),
-        [f"{month_index('loan_start_date')} AS cohort", f"{month_index('default_date')} AS default_month"],
-        "count(*) AS labels",
-        "sum(loan_amt) AS amount",
+    ages = index_range(F.lit(0), F.least(F.lit(months), month_index(F.lit(as_of)) - F.col("cohort")))
+    by_default_month = (
+        _outcomes(loans, rule)
+        .groupBy(month_index("loan_start_date").alias("cohort"), month_index("default_date").alias("default_month"))
+        .agg(F.count("*").alias("labels"), F.sum("loan_amt").alias("amount"))
+        .withColumn("months_on_book", F.explode(ages))
     )
-    ages = index_range("0", f"least({months}, {month_index(literal(as_of))} - cohort)")
-    defaulted = "default_month <= cohort + months_on_book"
-    return aggregate(
-        by_default_month.selectExpr("*", f"explode({ages}) AS months_on_book"),
-        [f"{month_start('cohort')} AS cohort_month", "months_on_book"],
-        "sum(labels) AS label_rows",
-        f"sum(if({defaulted}, labels, 0)) AS default_count",
-        f"sum(if({defaulted}, labels, 0)) / sum(labels) AS default_rate",
-        f"coalesce(sum(if({defaulted}, amount, NULL)), 0D) AS defaulted_amount",
+    has_defaulted = F.col("default_month") <= F.col("cohort") + F.col("months_on_book")
+    labels, defaults = F.sum("labels"), sum_or_zero("labels", where=has_defaulted)
+    return by_default_month.groupBy(month_start("cohort").alias("cohort_month"), "months_on_book").agg(
+        labels.alias("label_rows"),
+        defaults.alias("default_count"),
+        (defaults / labels).alias("default_rate"),
+        sum_or_zero("amount", where=has_defaulted).alias("defaulted_amount"),
     )
 
 
@@ -51,21 +48,20 @@ def survival_curves(loans: DataFrame, as_of: date = REPORTING_DATE, rule: Defaul
     A loan is at risk until it defaults or its ledger ends, so young and repaid loans do not dilute the later hazards.
     Only the months in which some loan leaves have a row.
     """
-    age = f"greatest({month_index('nvl(default_date, last_date)')} - {month_index('loan_start_date')}, 0)"
-    exits = aggregate(
-        _outcomes(loans.where(f"snapshot_date <= {literal(as_of)}"), rule),
-        ["year(loan_start_date) AS start_year", f"{age} AS months_on_book"],
-        "count(*) AS leaving",
-        "count(default_date) AS default_count",
+    age = month_index(F.coalesce("default_date", "last_date")) - month_index("loan_start_date")
+    exits = (
+        _outcomes(loans.where(F.col("snapshot_date") <= as_of), rule)
+        .groupBy(F.year("loan_start_date").alias("start_year"), F.greatest(age, F.lit(0)).alias("months_on_book"))
+        .agg(F.count("*").alias("leaving"), F.count("default_date").alias("default_count"))
     )
-    at_risk = "sum(leaving) OVER (PARTITION BY start_year ORDER BY months_on_book DESC)"
-    hazards = exits.selectExpr(
+    in_year = Window.partitionBy("start_year")
+    at_risk = F.sum("leaving").over(in_year.orderBy(F.desc("months_on_book")))
+    hazards = exits.select(
         "start_year",
         "months_on_book",
-        f"{at_risk} AS loans_at_risk",
+        at_risk.alias("loans_at_risk"),
         "default_count",
-        "leaving - default_count AS censored_count",
-        f"default_count / {at_risk} AS hazard",
+        (F.col("leaving") - F.col("default_count")).alias("censored_count"),
+        (F.col("default_count") / at_risk).alias("hazard"),
     )
-    by_age = Window.partitionBy("start_year").orderBy("months_on_book")
-    return hazards.withColumn("survival", F.product(1 - F.col("hazard")).over(by_age))
+    return hazards.withColumn("survival", F.product(1 - F.col("hazard")).over(in_year.orderBy("months_on_book")))

@@ -2,66 +2,73 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lendmart.functions.literals import array_of, literal
-from lendmart.operators.reshape import aggregate
+from lendmart.operators.reshape import literal_rows
 from lendmart.periods import REPORTING_DATE
 
-OPEN_STATES = ("current", "early", "late", "severe")
 CLOSED = "closed"
+STATES = ("current", "early", "late", "severe", CLOSED)
 
-# The stage of a ledger row, by its arrears as a share of the principal.
-_STAGE = (
-    "CASE WHEN overdue_amt > loan_amt * 0.3D THEN 'severe' WHEN overdue_amt > loan_amt * 0.1D THEN 'late'"
-    " WHEN overdue_amt > 0 THEN 'early' ELSE 'current' END"
-)
-_HAS_STAGE = "loan_id IS NOT NULL AND snapshot_date IS NOT NULL AND loan_amt > 0"
-_BY_DATE = "OVER (PARTITION BY loan_id ORDER BY snapshot_date)"
+# Arrears above these shares of the principal are late and severe.
+LATE_SHARE = 0.1
+SEVERE_SHARE = 0.3
+
+
+def _with_states(loans: DataFrame) -> DataFrame:
+    """The dated rows of identified loans that have a principal, each with its stage of arrears as ``state``."""
+    arrears, principal = F.col("overdue_amt"), F.col("loan_amt")
+    state = (
+        F.when(arrears > principal * SEVERE_SHARE, "severe")
+        .when(arrears > principal * LATE_SHARE, "late")
+        .when(arrears > 0, "early")
+        .otherwise("current")
+    )
+    return loans.where("loan_id IS NOT NULL AND snapshot_date IS NOT NULL AND loan_amt > 0").withColumn("state", state)
+
+
+def _in_next_row(name: str) -> Column:
+    return F.lead(name).over(Window.partitionBy("loan_id").orderBy("snapshot_date"))
 
 
 def roll_rates(loans: DataFrame) -> DataFrame:
     """Per month, the moves between every two stages, their share of the first stage and the balance they carry."""
-    staged = loans.where(_HAS_STAGE).selectExpr("loan_id", "snapshot_date", "balance", f"{_STAGE} AS from_state")
-    moves = staged.selectExpr(
-        f"trunc(lead(snapshot_date) {_BY_DATE}, 'month') AS move_month",
-        "from_state",
-        f"lead(from_state) {_BY_DATE} AS to_state",
-        "balance",
+    key = {
+        "move_month": F.trunc(_in_next_row("snapshot_date"), "month"),
+        "from_state": F.col("state"),
+        "to_state": _in_next_row("state"),
+    }
+    moves = _with_states(loans).withColumns(key).where("to_state IS NOT NULL")
+    counted = moves.groupBy(*key).agg(F.count("*").alias("moves"), F.sum("balance").alias("balance_moved"))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("move_month", "from_state"))
+    return counted.select(*key, "moves", share.alias("move_share"), "balance_moved")
+
+
+def _count_moves(loans: DataFrame, as_of: date) -> dict[tuple[str, str | None], int]:
+    """How often each open state was followed by each state, or by None as a loan's last: two dozen numbers at most."""
+    moves = (
+        _with_states(loans.where(F.col("snapshot_date") <= as_of))
+        .withColumn("state", F.when(F.col("balance") <= 0, CLOSED).otherwise(F.col("state")))
+        .withColumn("next_state", _in_next_row("state"))
+        .where(F.col("state") != CLOSED)
     )
-    key = ["move_month", "from_state", "to_state"]
-    counted = aggregate(moves.where("to_state IS NOT NULL"), key, "count(*) AS moves", "sum(balance) AS balance_moved")
-    share = "moves / sum(moves) OVER (PARTITION BY move_month, from_state) AS move_share"
-    return counted.selectExpr(*key, "moves", share, "balance_moved")
+    return {(state, following): n for state, following, n in moves.groupBy("state", "next_state").count().collect()}
 
 
 def project_book(loans: DataFrame, steps: int = 12, as_of: date = REPORTING_DATE) -> DataFrame:
     """The expected number of loans in each state for the coming installments, as a Markov chain of past moves.
 
-    The ledger is reduced to the counts of moves and of last states. The chain then runs on that single row.
+    ``closed`` starts empty. Like any state without moves out, it keeps whatever reaches it.
     """
-    states = (*OPEN_STATES, CLOSED)
-    staged = loans.where(f"{_HAS_STAGE} AND snapshot_date <= {literal(as_of)}").selectExpr(
-        "loan_id", "snapshot_date", f"if(balance <= 0, '{CLOSED}', {_STAGE}) AS state"
-    )
-    # Without its rows, 'closed' starts empty and has no moves out, so it keeps whatever reaches it.
-    moves = staged.selectExpr("state", f"lead(state) {_BY_DATE} AS next_state").where(f"state != '{CLOSED}'")
-    counted = aggregate(moves, ["state", "next_state"], "count(*) AS n")
-
-    def total(state: str, next_state_test: str) -> str:
-        return f"coalesce(sum(if(state = '{state}' AND next_state {next_state_test}, double(n), 0D)), 0D)"
+    counts = _count_moves(loans, as_of)
+    moves = np.array([[counts.get((origin, target), 0) for target in STATES] for origin in STATES], dtype=float)
+    moves_out = moves.sum(axis=1, keepdims=True)
+    chances = np.divide(moves, moves_out, out=np.identity(len(STATES)), where=moves_out > 0)
 
-    def chance(origin: str, target: str) -> str:
-        seen = f"try_divide({total(origin, f'= {literal(target)}')}, {total(origin, 'IS NOT NULL')})"
-        return f"coalesce({seen}, {literal(float(origin == target))})"
-
-    chain = counted.selectExpr(
-        f"{array_of(total(state, 'IS NULL') for state in states)} AS book",
-        f"{array_of(array_of(chance(origin, target) for origin in states) for target in states)} AS inflows",
-    )
-    inflow = "aggregate(zip_with(element_at(books, -1), chances, (n, p) -> n * p), 0D, (sum, part) -> sum + part)"
-    step = f"(books, step) -> array_append(books, transform(inflows, chances -> {inflow}))"
-    books = chain.selectExpr(f"posexplode(aggregate(array_repeat(0, {steps}), array(book), {step})) AS (step_no, book)")
-    return books.selectExpr(
-        "step_no", f"explode(map_from_arrays({literal(states)}, book)) AS (loan_state, expected_loans)"
-    )
+    books = [np.array([counts.get((state, None), 0) for state in STATES], dtype=float)]
+    for _ in range(steps):
+        books.append(books[-1] @ chances)
+    rows = [(step, *entry) for step, book in enumerate(books) for entry in zip(STATES, book.tolist())]
+    return literal_rows(loans.sparkSession, rows, "step_no int, loan_state string, expected_loans double")

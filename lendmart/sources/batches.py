@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lendmart.functions.literals import quote_all
+from lendmart.functions.columns import quote_all
 from lendmart.sources.tables import StoredTable, clustered_by, write_table
 
 BATCH_COLUMN = "batch_id"
@@ -38,18 +39,18 @@ class RecordLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> "Logged":
         """Store a batch. Batches are numbered from 0 without gaps, and only the last one may be repeated."""
-        folder = self._folder_of(batch_id)
+        folder, batch = self._folder_of(batch_id), self._prepared(rows)
         if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
-            earlier = self._prepared(self.read(rows.sparkSession, rows.schema, batch_id - 1))
-            as_one_batch = earlier.selectExpr("*", f"{batch_id - 1} AS {BATCH_COLUMN}")
+            earlier = self._prepared(self.read(rows.sparkSession, batch.schema, batch_id - 1))
+            as_one_batch = earlier.withColumn(BATCH_COLUMN, F.lit(batch_id - 1))
             write_table(as_one_batch, folder, [BATCH_COLUMN, *self.partition_by])
-        return Logged(self, batch_id, append_batch(self._prepared(rows), folder, batch_id, self.partition_by))
+        return Logged(self, batch_id, append_batch(batch, folder, batch_id, self.partition_by))
 
     def read(self, spark: SparkSession, schema: StructType, last_batch: int) -> DataFrame:
         """The rows of all batches up to the last one or the one before it, not combined with each other."""
         with_batch = StructType([*schema, StructField(BATCH_COLUMN, LongType())])
         rows = spark.read.schema(with_batch).parquet(self._folder_of(last_batch))
-        return rows.where(f"{BATCH_COLUMN} <= {last_batch}").selectExpr(*quote_all(schema.names))
+        return rows.where(F.col(BATCH_COLUMN) <= last_batch).selectExpr(*quote_all(schema.names))
 
     def _folder_of(self, batch_id: int) -> str:
         # Compaction alternates between two folders, so its input is still whole if it is interrupted.

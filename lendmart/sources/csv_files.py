@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.catalog import STAMP_TYPES, Source
-from lendmart.functions.literals import quote
+from lendmart.functions.columns import quote
 
 
 def read_source_csv(spark: SparkSession, path: str, source: Source, infer_types: bool = False) -> DataFrame:

@@ -1,16 +1,15 @@
 """A Parquet table with one folder per partition, changed by rewriting only the partitions that a change touches."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmart.functions.literals import literal, quote_all
 from lendmart.operators.changes import join_on_keys
 from lendmart.operators.dedup import latest_per_key
-from lendmart.operators.reshape import aggregate
 from lendmart.sources.files import read_marker, write_marker
 from lendmart.sources.tables import clustered_by, write_table
 
@@ -20,34 +19,33 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition ``column`` and the SQL that derives it, a date or an integer, from a row's key."""
+    """A partition ``column`` and how to ``derive`` it, a date or an integer, from a row's key."""
 
     column: str
-    expression: str
+    derive: Callable[[], Column]
 
     @classmethod
     def by_month(cls, column: str, day: str) -> "Partitioning":
-        return cls(column, f"trunc({day}, 'month')")
+        return cls(column, lambda: F.trunc(day, "month"))
 
     @classmethod
     def by_hash(cls, column: str, key: str, buckets: int) -> "Partitioning":
-        return cls(column, f"pmod(hash({key}), {buckets})")
+        return cls(column, lambda: F.pmod(F.hash(key), buckets))
 
-    @property
-    def folder_value(self) -> str:
-        """The SQL for the partition column as it is spelled in folder names."""
-        return f"coalesce(string({self.column}), '{NULL_PARTITION}')"
+    def folder_value(self) -> Column:
+        """The partition column as it is spelled in folder names."""
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
 
     def added_to(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.expression} AS {self.column}")
+        return rows.withColumn(self.column, self.derive())
 
-    def among(self, partitions: Collection[str]) -> str:
+    def among(self, partitions: Collection[str]) -> Column:
         """The condition that selects the partitions; Spark skips all other folders."""
-        return f"{self.folder_value} IN ({', '.join(map(literal, partitions))})" if partitions else "false"
+        return self.folder_value().isin(list(partitions))
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows fall. Their number is bounded by the calendar or by the buckets."""
-        return sorted(value for (value,) in self.added_to(rows).selectExpr(self.folder_value).distinct().collect())
+        return sorted(value for (value,) in self.added_to(rows).select(self.folder_value()).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,7 @@ class PartitionedTable:
     def apply_changes(self, changes: DataFrame) -> None:
         """Insert, update and delete rows as a stored result of ``diff_tables`` says."""
         placed = self.partitioning.added_to(changes)
-        new_rows_in = dict(aggregate(placed, [self.partitioning.folder_value], "count(new)").collect())
+        new_rows_in = dict(placed.groupBy(self.partitioning.folder_value()).agg(F.count("new")).collect())
         if not new_rows_in:
             return
 
@@ -118,7 +116,7 @@ class PartitionedTable:
         emptied = {partition for partition, count in new_rows_in.items() if count == 0}
         if emptied:
             emptied -= set(self.partitioning.touched_by(kept_in(emptied)))
-        new = changes.where("new IS NOT NULL").selectExpr(*quote_all(self.key), "new.*")
+        new = changes.where("new IS NOT NULL").select(*self.key, "new.*")
         self.replace_partitions(kept_in(new_rows_in).unionByName(new))
         for partition in emptied:
             write_table(new.limit(0), f"{self.path}/{self.partitioning.column}={partition}")

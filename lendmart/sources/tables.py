@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendmart.functions.literals import quote_all
+from lendmart.functions.columns import quote_all
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def report_size(table: StoredTable) -> StoredTable:
-    """Log the size of a table."""
-    log.info("stored %d rows of %d columns in %s", table.row_count, len(table.schema), table.path)
+    """Log the size of a table. Its rows are counted only if the log is listened to."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("stored %d rows of %d columns in %s", table.row_count, len(table.schema), table.path)
     return table

@@ -9,7 +9,7 @@ from lendmart.catalog import LOANS
 from lendmart.cleaning.steps import clean_records
 from lendmart.features.lookup import attach_features
 from lendmart.features.views import APPLICATION_KEY, feature_views
-from lendmart.labels.summary import IS_APPLICATION
+from lendmart.labels.rule import is_application
 from lendmart.privacy import refuse_personal_data
 from lendmart.sources.batches import append_batch, read_batches
 from lendmart.sources.tables import write_table
@@ -24,7 +24,7 @@ class ApplicationFeatureStream(StreamJob):
     """
 
     def __init__(self, raw_loans: DataFrame, folder: str, silver: Mapping[str, DataFrame]):
-        announced = clean_records(raw_loans, LOANS).where(IS_APPLICATION).select(APPLICATION_KEY).dropna()
+        announced = clean_records(raw_loans, LOANS).where(is_application()).select(APPLICATION_KEY).dropna()
         super().__init__(announced.dropDuplicates(), folder)
         self.views = feature_views(silver)
         self.path = f"{folder}/application_features"

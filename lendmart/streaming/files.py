@@ -1,10 +1,11 @@
 """Delivered CSV files, landed in bronze as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import SOURCES
-from lendmart.inbound.records import named_records, usable_files, with_status
-from lendmart.operators.reshape import aggregate, stack, stack_named
+from lendmart.inbound.records import USABLE, named_records, usable_files, with_status
+from lendmart.operators.reshape import stack, stack_named
 from lendmart.parallel import map_concurrently
 from lendmart.sources.batches import append_batch, read_batches
 from lendmart.streaming.job import StreamJob
@@ -17,12 +18,11 @@ class FileLandingStream(StreamJob):
     """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = with_status(batch).drop("header")
-        outputs = {"file_log": checked.drop("content"), "unusable_files": checked.where("status != 'ok'")}
+        checked = with_status(batch).drop("header", "lower_names")
+        outputs = {"file_log": checked.drop("content"), "unusable_files": checked.where(F.col("status") != USABLE)}
         for source in SOURCES:
-            names = [field.name for field in source.fields]
-            records = named_records(usable_files(batch, source), names)
-            outputs[f"bronze/{source.name}"] = records.selectExpr("file_id", "record_no", *names)
+            records = named_records(usable_files(batch, source), source.columns)
+            outputs[f"bronze/{source.name}"] = records.selectExpr("file_id", "record_no", *source.columns)
 
         def append(table: str) -> None:
             append_batch(outputs[table], f"{self.folder}/{table}", batch_id)
@@ -31,17 +31,14 @@ class FileLandingStream(StreamJob):
 
     def read(self) -> DataFrame:
         """Per source and status, the files seen, the records landed and their distinct customers."""
-        bronze = {
-            source.name: read_batches(self.spark, f"{self.folder}/bronze/{source.name}").selectExpr(
-                "'ok' AS status", "record_no", "customer_id"
-            )
-            for source in SOURCES
-        }
-        files = read_batches(self.spark, f"{self.folder}/file_log").selectExpr("source_name", "status", "file_id")
-        return aggregate(
-            stack([files, stack_named(bronze, "source_name")]),
-            ["source_name", "status"],
-            "count(file_id) AS file_count",
-            "count(record_no) AS landed_rows",
-            "count(DISTINCT customer_id) AS customer_count",
+        bronze = {source.name: self._stored(f"bronze/{source.name}", "record_no", "customer_id") for source in SOURCES}
+        records = stack_named(bronze, "source_name").withColumn("status", F.lit(USABLE))
+        files_and_records = stack([self._stored("file_log", "source_name", "status", "file_id"), records])
+        return files_and_records.groupBy("source_name", "status").agg(
+            F.count("file_id").alias("file_count"),
+            F.count("record_no").alias("landed_rows"),
+            F.count_distinct("customer_id").alias("customer_count"),
         )
+
+    def _stored(self, table: str, *columns: str) -> DataFrame:
+        return read_batches(self.spark, f"{self.folder}/{table}").select(*columns)

@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import LOANS
 from lendmart.cleaning.steps import clean_records, newest_versions
-from lendmart.labels.rule import IN_ARREARS
-from lendmart.operators.reshape import aggregate, stack
+from lendmart.functions.numbers import sum_or_zero
+from lendmart.labels.rule import in_arrears
+from lendmart.operators.reshape import stack
 from lendmart.parallel import run_concurrently
 from lendmart.sources.batches import RecordLog
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
@@ -15,21 +17,19 @@ from lendmart.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 30
 
-_WEEK_START = "date_sub(snapshot_date, weekday(snapshot_date)) AS week_start"
 # Partitioning by the month in which the week starts keeps every week within one partition.
 _BY_MONTH = Partitioning.by_month("week_month", "week_start")
 
 
 def weekly_totals(counted: DataFrame, late: DataFrame) -> DataFrame:
     """Per week, the totals of the counted ledger rows and the number of distinct late records."""
-    return aggregate(
-        stack([counted, late.selectExpr("week_start", "record_id AS late_record_id")]),
-        ["week_start"],
-        "count(record_id) AS installments",
-        f"count_if({IN_ARREARS}) AS overdue_installments",
-        "round(coalesce(sum(due_amt), 0D), 2) AS due_total",
-        "round(coalesce(sum(paid_amt), 0D), 2) AS paid_total",
-        "count(late_record_id) AS late_records",
+    rows = stack([counted, late.select("week_start", F.col("record_id").alias("late_record_id"))])
+    return rows.groupBy("week_start").agg(
+        F.count("record_id").alias("installments"),
+        F.count_if(in_arrears()).alias("overdue_installments"),
+        F.round(sum_or_zero("due_amt"), 2).alias("due_total"),
+        F.round(sum_or_zero("paid_amt"), 2).alias("paid_total"),
+        F.count("late_record_id").alias("late_records"),
     )
 
 
@@ -42,14 +42,15 @@ class WeeklyRepaymentStream(StreamJob):
 
     def __init__(self, raw_loans: DataFrame, folder: str, late_after_days: int = LATE_AFTER_DAYS):
         super().__init__(raw_loans, folder)
-        self.is_late = f"datediff(load_date, snapshot_date) > {late_after_days}"
+        self.is_late = F.datediff("load_date", "snapshot_date") > late_after_days
         self.punctual = RecordLog(f"{folder}/records", partial(newest_versions, source=LOANS), [_BY_MONTH.column])
         self.late = PartitionedTable(self.spark, f"{folder}/late_records", ["record_id"], _BY_MONTH)
         self.totals = PartitionedTable(self.spark, f"{folder}/weekly_totals", ["week_start"], _BY_MONTH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = clean_records(batch, LOANS).dropna(subset=LOANS.key).selectExpr("*", _WEEK_START)
-        amounts = records.where(f"NOT {self.is_late}").selectExpr(
+        keyed = clean_records(batch, LOANS).dropna(subset=LOANS.key)
+        records = keyed.withColumn("week_start", F.trunc("snapshot_date", "week"))
+        amounts = records.where(~self.is_late).select(
             *LOANS.key, "week_start", "due_amt", "paid_amt", "overdue_amt", "record_id"
         )
         months, punctual, _ = run_concurrently(

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import FINANCIALS, Source
 from lendmart.cleaning.steps import clean_records
 from lendmart.features.profiles import known_by
 from lendmart.features.views import SNAPSHOT_KEY, with_features
-from lendmart.functions.literals import literal, quote_all
+from lendmart.functions.columns import quote_all
 from lendmart.incremental.derivations import Derivation
 from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.silver import SilverTable
@@ -49,7 +50,7 @@ class GoldStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivery = {
-            source.name: clean_records(batch.where(f"_source = {literal(source.name)}").selectExpr(*columns), source)
+            source.name: clean_records(batch.where(F.col("_source") == source.name).selectExpr(*columns), source)
             for source, columns in self.columns.items()
         }
         self.table.apply(delivery, batch_id)

@@ -4,11 +4,13 @@ from datetime import date
 from math import inf, nan
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from lendmart.functions.columns import lookup, quote
 from lendmart.functions.csv_text import filled_lines, first_line, line_fields
 from lendmart.functions.dates import index_range, month_index, month_start
-from lendmart.functions.literals import literal, quote
-from lendmart.functions.numbers import finite_or_null, guarded_ratio
+from lendmart.functions.numbers import finite_or_null, guarded_ratio, sum_or_zero
 from lendmart.functions.parsing import (
     duration_in_months,
     lenient_date,
@@ -36,8 +38,8 @@ READINGS = {
     },
     lenient_double: {
         **{"3": 3.0, " -.5\n": -0.5, "1.2E+07": 1.2e7, "2d": 2.0, "2F": 2.0, "\x7f4": 4.0, "1e999": inf},
-        **{"NaN": nan, "nan": nan, "Inf": inf, "+infinity": inf, "-INF": -inf},
-        **dict.fromkeys(["-NaN", "640.25_", "1,250.00", "1 2", "1\x7f2", "n/a", "３", "e5", "", None]),
+        **{"NaN": nan, "\tNaN ": nan, "nan": nan, "Inf": inf, "+infinity": inf, "-INF": -inf},
+        **dict.fromkeys(["-NaN", "+NaN", "-nan", "640.25_", "1,250.00", "1 2", "1\x7f2", "n/a", "３", "e5", "", None]),
     },
     stripped_int: {"23_": 23, "_2_3": 23, "_": None, None: None},
     stripped_double: {"__9000__": 9000.0, "640.25_": 640.25, "_": None, None: None},
@@ -60,49 +62,53 @@ READINGS = {
 @pytest.mark.parametrize("read", READINGS)
 def test_text_is_read_alike_in_and_out_of_ansi_mode(spark, configure, read, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    texts = spark.range(1).selectExpr(f"explode({literal(list(READINGS[read]))}) AS raw")
-    assert_same_rows(texts.selectExpr("raw", read("raw")), READINGS[read].items())
+    texts = spark.range(1).select(F.explode(F.lit(list(READINGS[read]))).alias("raw"))
+    assert_same_rows(texts.select("raw", read("raw")), READINGS[read].items())
 
 
 def test_readers_accept_typed_columns(spark):
-    readings = [lenient_date("TIMESTAMP'2023-06-05 23:00:00'"), stripped_int("28.9D"), lenient_double("7")]
-    assert_same_rows(spark.range(1).selectExpr(*readings), [(DAY, 28, 7.0)])
+    typed = spark.sql("SELECT TIMESTAMP'2023-06-05 23:00:00' AS moment, 28.9D AS age, 7 AS amount")
+    readings = typed.select(lenient_date("moment"), stripped_int("age"), lenient_double("amount"))
+    assert_same_rows(readings, [(DAY, 28, 7.0)])
 
 
-def test_literals_and_names_survive_any_characters(spark):
-    values = ["it's", "a\\", "\\'; --", "two\nlines", 0.1, -inf, 2**40, DAY, [1.5, None], [["a"], ["b"]]]
-    names = [f"a.b `{number}`" for number in range(len(values))]
-    row = spark.range(1).selectExpr(*(f"{literal(v)} AS {quote(name)}" for v, name in zip(values, names))).first()
-    assert row.asDict() == dict(zip(names, values))
+def test_quoted_names_may_hold_any_characters(spark):
+    name = "a.b `c`"
+    assert spark.range(1).toDF(name).select(quote(name)).first().asDict() == {name: 0}
 
 
-def test_a_value_without_a_literal_is_refused():
-    with pytest.raises(TypeError):
-        literal({})
+def test_a_lookup_is_null_for_unknown_and_null_keys(spark):
+    found = [lookup({"it's": [1.5]}, F.lit(key).cast("string")) for key in ("it's", "other", None)]
+    assert_same_rows(spark.range(1).select(found), [([1.5], None, None)])
+
+
+def test_an_empty_sum_is_zero(spark):
+    sums = [sum_or_zero("id"), sum_or_zero("id", where=F.col("id") > 1), sum_or_zero("id", where=F.lit(False))]
+    assert_same_rows(spark.range(4).agg(*sums), [(6, 5, 0)])
 
 
 def test_a_ratio_needs_a_positive_denominator(spark):
     cases = [(50.0, 100.0, 0.5), (-50.0, 100.0, -0.5), (None, 100.0, None), (1.0, nan, nan)]
     cases += [(50.0, 0.0, 0.0), (50.0, -5.0, 0.0), (50.0, None, 0.0), (None, None, 0.0)]
     terms = spark.createDataFrame([case[:2] for case in cases], "a double, b double")
-    assert_same_rows(terms.selectExpr("*", guarded_ratio("a", "b")), cases)
+    assert_same_rows(terms.select("*", guarded_ratio("a", "b")), cases)
 
 
 def test_only_finite_numbers_are_kept(spark):
-    kept = spark.range(1).selectExpr(*(finite_or_null(literal(value)) for value in (1e308, -(2**31), nan, inf, -inf)))
+    kept = spark.range(1).select(*(finite_or_null(F.lit(value)) for value in (1e308, -(2**31), nan, inf, -inf)))
     assert_same_rows(kept, [(1e308, -(2.0**31), None, None, None)])
 
 
 def test_ranges_of_months_cross_the_new_year_and_never_run_backwards(spark):
-    first, last = month_index("DATE'2023-12-31'"), month_index("DATE'2024-01-02'")
-    months = spark.range(1).selectExpr(f"explode({index_range(first, last)}) AS month")
-    assert_same_rows(months.selectExpr(month_start("month")), [(date(2023, 12, 1),), (date(2024, 1, 1),)])
-    assert spark.range(1).selectExpr(f"explode({index_range(last, first)})").isEmpty()
+    first, last = month_index(F.lit(date(2023, 12, 31))), month_index(F.lit(date(2024, 1, 2)))
+    months = spark.range(1).select(F.explode(index_range(first, last)).alias("month"))
+    assert_same_rows(months.select(month_start("month")), [(date(2023, 12, 1),), (date(2024, 1, 1),)])
+    assert spark.range(1).select(F.explode(index_range(last, first))).isEmpty()
 
 
 @pytest.mark.parametrize("visitor", [0.1, 1e300, inf, -inf, nan])
 def test_an_amount_can_be_withdrawn_from_a_sum_without_a_trace(spark, visitor):
-    steps = spark.range(1).selectExpr(f"posexplode({literal([0.7, visitor, visitor])}) AS (step, amount)")
-    parts = split_amount("amount")
-    total = join_amount(lambda part: f"sum(if(step = 2, -1, 1) * {parts[part]}) OVER (ORDER BY step)")
-    assert_same_rows(steps.selectExpr("step", total), [(0, 0.7), (1, 0.7 + visitor), (2, 0.7)])
+    steps = spark.range(1).select(F.posexplode(F.lit([0.7, visitor, visitor])).alias("step", "amount"))
+    sign, parts = F.when(F.col("step") == 2, -1).otherwise(1), split_amount(F.col("amount"))
+    total = join_amount({name: F.sum(sign * part).over(Window.orderBy("step")) for name, part in parts.items()})
+    assert_same_rows(steps.select("step", total), [(0, 0.7), (1, 0.7 + visitor), (2, 0.7)])

@@ -9,16 +9,16 @@ import pytest
 
 from lendmart.catalog import CUSTOMER_SOURCES, FINANCIALS, LOANS, PERSONAL_COLUMNS
 from lendmart.cleaning.steps import clean
-from lendmart.features.dataset import labelled_features
 from lendmart.features.lookup import application_features
 from lendmart.features.queries import asof_with_max_age, feature_store, feature_store_as_known, ml_ready_dataset
+from lendmart.features.stored import labelled_rows
 from lendmart.features.views import RATIOS, feature_names, numeric_feature_names, with_ratios
 from lendmart.inputs import Inputs
 from lendmart.labels.rule import DefaultRule
 from lendmart.labels.summary import summarize_loans
 from lendmart.labels.timing import first_defaults
 from lendmart.privacy import PersonalDataError, write_gold_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined_rows, rows_of
 from tests.made_up import ledger_of, raw_rows, write_data_folder
 
 ARREARS = {
@@ -143,9 +143,9 @@ def test_later_snapshots_never_change_an_application(spark, dirty_data):
 
 
 def test_the_compact_dataset_stands_for_the_joined_one(spark, dirty_data):
-    compact = labelled_features(Inputs(spark, dirty_data).all_silver())
-    expanded = compact.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copy")
-    assert_same_rows(expanded, ml_ready_dataset(spark, dirty_data))
+    compact = rows_of(labelled_rows(Inputs(spark, dirty_data)))
+    expanded = [row for *row, copies in compact for _ in range(copies)]
+    assert_same_rows(expanded, defined_rows("ml_ready_dataset", dirty_data))
 
 
 def test_personal_data_is_refused_before_anything_is_written(spark, tmp_path):

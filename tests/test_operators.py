@@ -8,6 +8,7 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.operators.asof import Measure, asof_join, look_back
 from lendmart.operators.changes import among, diff_tables
@@ -16,7 +17,7 @@ from lendmart.operators.cumulative import with_running_counts
 from lendmart.operators.moments import pairwise_correlations, weighted_spread
 from lendmart.operators.reshape import literal_rows
 from lendmart.operators.runs import collapse_runs
-from lendmart.operators.salting import with_group_totals
+from lendmart.operators.salting import repeat_rows, with_group_totals
 from lendmart.operators.separation import rank_separation
 from tests.comparison import assert_same_rows, rows_of
 
@@ -65,7 +66,7 @@ def test_an_inner_asof_join_needs_a_match_in_every_table(points, snapshots):
 
 
 def test_look_back_sums_windows_of_days(points, snapshots):
-    measures = {"seen": Measure("count(day)"), "best": Measure("max(merit)", days=5)}
+    measures = {"seen": Measure(F.count("day")), "best": Measure(F.max("merit"), days=5)}
     measured = look_back(points, snapshots, measures, key="key", point_date="asked", event_date="day")
     expected = [
         (*point, len(history_of(*point)), max((row[2] for row in history_of(*point, 4)), default=None))
@@ -110,11 +111,20 @@ def test_running_counts_carry_over_between_slices(spark, configure):
 
 def test_group_totals_equal_those_of_a_window(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key")
-    totals = with_group_totals(rows, "key", "id", {"n": ("sum", "1"), "lowest": ("min", "id")})
+    totals = with_group_totals(rows, "key", "id", {"n": (F.sum, F.lit(1)), "lowest": (F.min, "id")})
     expected = rows.selectExpr("id", "count(*) OVER (PARTITION BY key)", "min(id) OVER (PARTITION BY key)")
     assert_same_rows(totals.select("id", "n", "lowest"), expected)
 
 
+def test_the_copies_of_one_row_are_shared_between_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    wanted = [("crowd", 1_000_001), ("whole piece", 10_000), (None, 1)]
+    rows = literal_rows(spark, [*wanted, ("none", 0), ("unknown", None)], "key string, copies bigint")
+    repeated = repeat_rows(rows, "copies", ["key"])
+    assert_same_rows(repeated.groupBy(repeated.columns).count(), wanted)
+    assert max(size for _, size in repeated.groupBy(F.spark_partition_id()).count().collect()) < 250_000
+
+
 def test_separation_equals_the_share_of_well_ordered_pairs(spark):
     chance = random.Random(0)
     rows = [("mixed", float(chance.randrange(12)), chance.randrange(2), chance.randint(1, 3)) for _ in range(80)]

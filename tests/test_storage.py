@@ -6,9 +6,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.operators.changes import diff_tables
-from lendmart.operators.reshape import aggregate, literal_rows
+from lendmart.operators.reshape import literal_rows
 from lendmart.parallel import run_concurrently
 from lendmart.sources import batches, partitioned
 from lendmart.sources.batches import RecordLog
@@ -78,8 +79,8 @@ def test_a_whole_table_is_replaced_even_where_the_session_prefers_dynamic_overwr
 @pytest.mark.parametrize("partition_by", [[], ["day"]])
 def test_a_log_counts_a_repeated_batch_once_and_stays_small_by_compaction(spark, tmp_path, monkeypatch, partition_by):
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
-    log = RecordLog(str(tmp_path), lambda steps: aggregate(steps, ["day"], "sum(n) AS n"), partition_by)
-    step = literal_rows(spark, [(JANUARY, 1), (JANUARY, 9)], "day date, n bigint")
+    log = RecordLog(str(tmp_path), lambda steps: steps.groupBy("day").agg(F.sum("n").alias("n")), partition_by)
+    step = literal_rows(spark, [(JANUARY, 1), (JANUARY, 9)], "day date, n int")
     for batch_id in (0, 0, 1, 2, 2, 3, 4, 5, 5, 6):
         logged = log.add(step, batch_id)
         assert_same_rows(logged.current(), [(JANUARY, 10 * (batch_id + 1))])
