@@ -1,7 +1,5 @@
 """The audits, run on a data folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.audits.coverage import explain_coverage, find_label_fanout
@@ -10,31 +8,23 @@ from lendmart.audits.identities import cluster_by_identity
 from lendmart.audits.ledger import find_doubtful_loans, find_ledger_gaps
 from lendmart.audits.timeliness import find_late_arrivals, measure_staleness
 from lendmart.audits.values import count_rule_hits, list_repeated_keys, list_unreadable
-from lendmart.catalog import ATTRIBUTES, CUSTOMER_SOURCES, LOANS, SOURCES, Source
+from lendmart.catalog import ATTRIBUTES, CUSTOMER_SOURCES, LOANS
 from lendmart.inputs import Inputs
-from lendmart.operators.reshape import stack_named
-
-
-def _audit_every_source(
-    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Source], DataFrame]
-) -> DataFrame:
-    raw = Inputs(spark, data_dir).all_raw()
-    return stack_named({source.name: audit(raw[source.name], source) for source in SOURCES}, "source_name")
 
 
 def cleaning_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each cleaning rule fires: how much of silver is filled in or replaced."""
-    return _audit_every_source(spark, data_dir, count_rule_hits)
+    return count_rule_hits(Inputs(spark, data_dir).all_raw())
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw value that cleaning loses because it is no date or number."""
-    return _audit_every_source(spark, data_dir, list_unreadable)
+    return list_unreadable(Inputs(spark, data_dir).all_raw())
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that arrived more than once, whether its versions disagree, and which one was kept."""
-    return _audit_every_source(spark, data_dir, list_repeated_keys)
+    return list_repeated_keys(Inputs(spark, data_dir).all_raw())
 
 
 def source_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,26 @@
 """Audits of raw records. They take their rules from the catalog, so they cannot drift from what cleaning does."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.catalog import Field, Source
+from lendmart.catalog import SOURCE_BY_NAME, Field, Source
 from lendmart.cleaning.steps import fields_of, has_format, newest_versions, parse_records, read_value
 from lendmart.functions.columns import quote, quote_all, struct_of
 from lendmart.functions.parsing import as_text, lenient_date
+from lendmart.operators.reshape import stack_named
+
+
+def _for_every_source(raw: Mapping[str, DataFrame], step: Callable[[DataFrame, Source], DataFrame]) -> DataFrame:
+    return stack_named({name: step(rows, SOURCE_BY_NAME[name]) for name, rows in raw.items()}, "source_name")
 
 
 def _is_hit(field: Field) -> Column:
     return field.repair.fires(F.col(quote(field.clean_name))) if field.repair else ~has_format(field)
 
 
-def count_rule_hits(raw: DataFrame, source: Source) -> DataFrame:
-    """Per column with a repair or a format, how many of the surviving rows it fills, replaces or flags."""
+def _rule_hits(raw: DataFrame, source: Source) -> DataFrame:
     rows_checked = F.count("*")
     counts = (
         struct_of(column_name=F.lit(field.name), rows_checked=rows_checked, hits=F.count_if(_is_hit(field)))
@@ -25,38 +31,52 @@ def count_rule_hits(raw: DataFrame, source: Source) -> DataFrame:
     return survivors.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def list_unreadable(raw: DataFrame, source: Source) -> DataFrame:
-    """Every raw value that is not null but reads as null, once per record, superseded versions too."""
+def count_rule_hits(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and column with a repair or a format, how many of the surviving rows it fills, replaces or flags."""
+    return _for_every_source(raw, _rule_hits)
+
+
+def _lost_values(raw: DataFrame, source: Source) -> DataFrame:
     lost = (
         F.when(F.isnull(read_value(field)), as_text(quote(field.name))).alias(field.name)
         for field in fields_of(raw, source)
         if field.read
     )
     values = raw.select("record_id", *lost).unpivot("record_id", None, "column_name", "raw_value")
-    return values.where("raw_value IS NOT NULL").distinct()
+    return values.where("raw_value IS NOT NULL")
+
+
+def list_unreadable(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Every raw value that is not null but reads as null, once per record, superseded versions too."""
+    return _for_every_source(raw, _lost_values).distinct()
 
 
-def list_repeated_keys(raw: DataFrame, source: Source) -> DataFrame:
+def _digested(raw: DataFrame, source: Source) -> DataFrame:
+    """Each raw row as ``entity_id``, the ``spelling`` of its date, ``record_id`` and a ``digest`` of its values."""
+    compared = quote_all(field.name for field in fields_of(raw, source) if field.name not in source.key)
+    # The hash skips nulls, so it must be told where they are.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared))
+    return raw.select(*source.key, "record_id", digest).toDF("entity_id", "spelling", "record_id", "digest")
+
+
+def list_repeated_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every key with several raw rows: its versions, the spellings of its date, the survivor, and any disagreement.
 
     Raw values are compared through a 64-bit digest, so that only narrow rows are shuffled. Records, spellings and keys
     are counted in turn, each step merging before it shuffles, so a key may have any number of versions.
     """
-    compared = quote_all(field.name for field in fields_of(raw, source) if field.name not in source.key)
-    # The hash skips nulls, so it must be told where they are.
-    digest = F.xxhash64(*compared, *map(F.isnull, compared))
-    spelled = raw.withColumnsRenamed({source.entity: "entity_id", "snapshot_date": "spelling"})
-    records = spelled.groupBy("entity_id", "spelling", "record_id").agg(
-        F.count("*").alias("raw_rows"), F.max(digest).alias("digest")
+    rows, entity = _for_every_source(raw, _digested), ["source_name", "entity_id"]
+    records = rows.groupBy(*entity, "spelling", "record_id").agg(
+        F.count("*").alias("raw_rows"), F.max("digest").alias("digest")
     )
-    spellings = records.groupBy("entity_id", "spelling").agg(
+    spellings = records.groupBy(*entity, "spelling").agg(
         F.sum("raw_rows").alias("raw_rows"),
         F.count("*").alias("versions"),
         F.max("record_id").alias("newest"),
         F.min("digest").alias("lowest_digest"),
         F.max("digest").alias("highest_digest"),
     )
-    keys = spellings.groupBy("entity_id", lenient_date("spelling").alias("snapshot_date")).agg(
+    keys = spellings.groupBy(*entity, lenient_date("spelling").alias("snapshot_date")).agg(
         F.sum("raw_rows").alias("raw_rows"),
         F.sum("versions").alias("versions"),
         F.count("spelling").alias("date_spellings"),

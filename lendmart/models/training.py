@@ -15,7 +15,7 @@ from lendmart.functions.numbers import is_finite
 from lendmart.operators.moments import weighted_spread
 from lendmart.sources.workspace import materialize
 
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 5000
 
 
 def sized_for_iteration(rows: DataFrame, size: int) -> DataFrame:

@@ -24,6 +24,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
+def read_batches_until(spark: SparkSession, path: str, schema: StructType, last_batch: int) -> DataFrame:
+    """The given columns of the batches up to a number, whatever an interrupted attempt at a later one has left."""
+    rows = spark.read.schema(StructType([*schema, StructField(BATCH_COLUMN, LongType())])).parquet(path)
+    return rows.where(F.col(BATCH_COLUMN) <= last_batch).selectExpr(*quote_all(schema.names))
+
+
 @dataclass(frozen=True)
 class RecordLog:
     """The memory of an incremental job. Rows are only ever added, so storing a batch costs what the batch holds.
@@ -48,9 +54,7 @@ class RecordLog:
 
     def read(self, spark: SparkSession, schema: StructType, last_batch: int) -> DataFrame:
         """The rows of all batches up to the last one or the one before it, not combined with each other."""
-        with_batch = StructType([*schema, StructField(BATCH_COLUMN, LongType())])
-        rows = spark.read.schema(with_batch).parquet(self._folder_of(last_batch))
-        return rows.where(F.col(BATCH_COLUMN) <= last_batch).selectExpr(*quote_all(schema.names))
+        return read_batches_until(spark, self._folder_of(last_batch), schema, last_batch)
 
     def _folder_of(self, batch_id: int) -> str:
         # Compaction alternates between two folders, so its input is still whole if it is interrupted.

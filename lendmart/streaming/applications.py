@@ -1,17 +1,16 @@
 """Features for loan applications as they come in."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from lendmart.catalog import LOANS
 from lendmart.cleaning.steps import clean_records
-from lendmart.features.lookup import attach_features
+from lendmart.features.lookup import applications, attach_features
 from lendmart.features.views import APPLICATION_KEY, feature_views
-from lendmart.labels.rule import is_application
+from lendmart.operators.changes import among
 from lendmart.privacy import refuse_personal_data
-from lendmart.sources.batches import append_batch, read_batches
+from lendmart.sources.batches import append_batch, read_batches, read_batches_until
 from lendmart.sources.tables import write_table
 from lendmart.streaming.job import StreamJob
 
@@ -19,24 +18,29 @@ from lendmart.streaming.job import StreamJob
 class ApplicationFeatureStream(StreamJob):
     """Appends each application once, with its features from the stored ``silver`` tables of the customer sources.
 
-    Nothing emitted is withdrawn, so a ledger row announces its application even if it is corrected later. Spark's
-    state store remembers the applications seen; it holds two columns per application, however late a repeat comes.
+    Nothing emitted is withdrawn, so a ledger row announces its application even if it is corrected later. A repeat may
+    come at any time; it is recognised from the table itself, as a state store would have to grow without end.
     """
 
     def __init__(self, raw_loans: DataFrame, folder: str, silver: Mapping[str, DataFrame]):
-        announced = clean_records(raw_loans, LOANS).where(is_application()).select(APPLICATION_KEY).dropna()
-        super().__init__(announced.dropDuplicates(), folder)
+        super().__init__(raw_loans, folder)
         self.views = feature_views(silver)
         self.path = f"{folder}/application_features"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Once the batch is stored, Spark can tell whether it is small enough to broadcast. It is read back through the
-        # caller's session, because that of a stateful stream runs without adaptive execution.
-        new = replace(write_table(batch, f"{self.folder}/last_batch"), spark=self.spark).read()
-        views = {name: view.join(new, "customer_id", "left_semi") for name, view in self.views.items()}
-        featured = attach_features(new, views)
+        # Stored, the applications have a known size. If they are few, the large tables are filtered during the scan.
+        announced = applications(clean_records(batch, LOANS), "loan_start_date")
+        announced = write_table(announced, f"{self.folder}/last_batch").read()
+        views = {name: view.join(announced, "customer_id", "left_semi") for name, view in self.views.items()}
+        featured = attach_features(self._not_yet_emitted(announced, batch_id), views)
         refuse_personal_data(featured.columns)
         append_batch(featured, self.path, batch_id)
 
     def read(self) -> DataFrame:
         return read_batches(self.spark, self.path)
+
+    def _not_yet_emitted(self, announced: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return announced
+        emitted = read_batches_until(self.spark, self.path, announced.schema, batch_id - 1)
+        return announced.join(among(emitted, announced), APPLICATION_KEY, "left_anti")

@@ -29,6 +29,7 @@ ODD_IDS = [None, "", " ", "cu-001", "CU-001 ", "CU-\U0001f600", "CU-Ａ"]
 ODD_DATES = [None, "", "n/a", "31/12/2023", "2023-02-30", "2024", "2023-6", "1970-01-01", "2099-12-31", "2023-13-01"]
 ODD_NUMBERS = [None, "", "_", "n/a", "1,250.00", "1 2", "7_", "__9000__", " 3 ", "\t4\x7f", "3.0", "28.9", "1.2E+03"]
 ODD_NUMBERS += ["-5", "0", "-0.0", "+8", "2d", "NaN", "-NaN", "inf", "-Infinity", "99999999999", "３", "21", "16"]
+ODD_HEADER_NAMES = ["batch_ref", "fe_night", "Fe_22", "fee_total", "", "fe_a,b"]
 CATEGORIES = {
     "occupation": ["Cook", "Cook", "Welder", "Welder", "cook", "_______", "______", "Unknown", "", None],
     "credit_mix": ["Good", "Standard", "Bad", "_", "__", "Unknown", None],
@@ -42,6 +43,8 @@ CATEGORIES = {
     ],
 }
 
+PLAIN_REPORT = {"customer_id": "a", "snapshot_date": "2023", "annual_income": "100_", "outstanding_debt": "50"}
+
 # The least that a run needs: CSV files without stamps, with names in mixed case and columns that no rule knows.
 PLAIN_EXPORTS = {
     "clickstream": "fe_1,fe_night,Customer_ID,snapshot_date\n,2.5,a,2023-05-01\n9,9,a,2023-07-01\n",
@@ -49,10 +52,7 @@ PLAIN_EXPORTS = {
     "financials": (
         ",".join(["Loan_Kinds", *(name.title() for name in FINANCIALS.required)])
         + '\n"car, home",'
-        + ",".join(
-            {"customer_id": "a", "snapshot_date": "2023", "annual_income": "100_", "outstanding_debt": "50"}.get(name, "")
-            for name in FINANCIALS.required
-        )
+        + ",".join(PLAIN_REPORT.get(name, "") for name in FINANCIALS.required)
     ),
     "loans": (
         "loan_id,Customer_ID,loan_start_date,installment_num,loan_amt,overdue_amt,snapshot_date\n"
@@ -126,7 +126,8 @@ class DirtyLender:
             "loans": self._exported([row for number in range(220) for row in self._loan(f"LN{number}")]),
         }
         files = [self._file(source, raw[source.name]) for _ in range(16) for source in SOURCES]
-        files += [("loans", None), ("attributes", " \n\t\r\n"), (None, "a,b\n1,2"), ("Loans", ""), ("attributes", ",\n,")]
+        files += [("loans", None), ("attributes", " \n\t\r\n"), ("attributes", ",\n,")]
+        files += [(None, "a,b\n1,2"), ("Loans", "")]
         return write_data_folder(folder, raw, files)
 
     def _mostly(self, value: object, odd_values: Sequence, odd_share: float = 0.08) -> object:
@@ -193,7 +194,7 @@ class DirtyLender:
 
     def _file(self, source: Source, rows: list[dict]) -> tuple[str, str]:
         names = [field.name for field in source.fields if self.random.random() > (0.3 if field.optional else 0.01)]
-        names += self.random.sample(["batch_ref", "fe_night", "Fe_22", "fee_total", "", "fe_a,b"], self.random.randrange(3))
+        names += self.random.sample(ODD_HEADER_NAMES, self.random.randrange(3))
         names += self._mostly([], [names[:1]], 0.1)
         self.random.shuffle(names)
 

@@ -14,7 +14,8 @@ from tests.made_up import PLAIN_EXPORTS, ledger_of, raw_table, write_texts
 
 def test_build_takes_file_names_and_reports_the_tables(spark, tmp_path, capsys):
     texts = {"ledger.csv" if name == "loans" else name: text for name, text in PLAIN_EXPORTS.items()}
-    main(["build", write_texts(tmp_path / "in", texts), f"{tmp_path}/out", "--file", "loans=ledger.csv", "--infer-types"])
+    sources = write_texts(tmp_path / "in", texts)
+    main(["build", sources, f"{tmp_path}/out", "--file", "loans=ledger.csv", "--infer-types"])
     assert "|gold|ml_ready_dataset|1|1|NULL|1|" in capsys.readouterr().out.replace(" ", "")
 
 

@@ -9,7 +9,7 @@ from lendmart.catalog import CLICKSTREAM, FINANCIALS, PERSONAL_COLUMNS, SOURCES,
 from lendmart.definitions import definition
 from lendmart.incremental.deliveries import loaded_between
 from lendmart.inputs import Inputs
-from lendmart.labels.queries import loan_summary
+from lendmart.jobs import batch_jobs
 from lendmart.plans.reports import column_fill, table_sizes
 from lendmart.plans.run import run_datamart
 from lendmart.sources.csv_files import read_source_csv
@@ -99,8 +99,19 @@ def test_the_fill_report_counts_values_and_characters(layers):
     assert report["attributes", "record_id"] == (len(names), len(names), None)
 
 
-def test_jobs_run_on_a_finished_datamart_as_on_the_exports(spark, layers, landed_data):
-    assert_same_rows(loan_summary(spark, base_of(layers)), defined_rows("loan_summary", landed_data))
+@pytest.mark.parametrize(
+    "job, layer",
+    [
+        ("unreadable_values", "bronze"),
+        ("loan_summary", "silver"),
+        ("feature_profile", "gold"),
+        ("default_rate_by_segment", "gold"),
+    ],
+)
+def test_on_a_datamart_a_job_reads_the_last_layer_that_serves_it(spark, layers, landed_data, job, layer):
+    result = batch_jobs()[job](spark, base_of(layers))
+    assert_same_rows(result, defined_rows(job, landed_data))
+    assert {Path(file).parents[1].name for file in result.inputFiles()} == {layer}
 
 
 def test_a_run_that_stopped_over_an_older_datamart_is_continued(spark, exports, older_exports, landed_data, tmp_path):

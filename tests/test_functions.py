@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.columns import lookup, quote
+from lendmart.functions.columns import as_array, as_struct, built_once, lookup, quote
 from lendmart.functions.csv_text import filled_lines, first_line, line_fields
 from lendmart.functions.dates import index_range, month_index, month_start
 from lendmart.functions.numbers import finite_or_null, guarded_ratio, sum_or_zero
@@ -74,7 +74,14 @@ def test_readers_accept_typed_columns(spark):
 
 def test_quoted_names_may_hold_any_characters(spark):
     name = "a.b `c`"
-    assert spark.range(1).toDF(name).select(quote(name)).first().asDict() == {name: 0}
+    packed = spark.range(1).toDF(name).select(quote(name), as_struct([name]), as_array([name]))
+    assert_same_rows(packed, [(0, {name: 0}, [0])])
+
+
+def test_a_column_built_once_serves_both_sides_of_a_join(spark):
+    shifted = built_once(lambda by: (F.col("id") + by).alias("key"))
+    assert shifted(1) is shifted(1) is not shifted(2)
+    assert_same_rows(spark.range(2).select(shifted(1)).join(spark.range(1, 3).select(shifted(1)), "key"), [(2,)])
 
 
 def test_a_lookup_is_null_for_unknown_and_null_keys(spark):

@@ -100,6 +100,12 @@ def test_the_feature_store_takes_whole_rows_up_to_the_day_itself(spark, applican
     assert (len(feature_names(features)), len(numeric_feature_names(features))) == (48, 43)
 
 
+def test_the_size_of_the_feature_store_is_logged(spark, applicants, caplog):
+    with caplog.at_level("INFO", logger="lendmart"):
+        feature_store(spark, applicants)
+    assert "48 features" in caplog.text and "stored 1 rows" in caplog.text
+
+
 def test_two_loans_on_one_day_make_two_rows_without_personal_data(spark, applicants, tmp_path):
     ml_ready_dataset(spark, applicants, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path))

@@ -23,7 +23,8 @@ START = date(2023, 6, 1)
 @pytest.fixture
 def delivery(spark):
     def of(loans=(), clickstream=()):
-        return {s.name: clean_records(raw_rows(spark, s, r), s) for s, r in ((LOANS, loans), (CLICKSTREAM, clickstream))}
+        raw = {LOANS: loans, CLICKSTREAM: clickstream}
+        return {source.name: clean_records(raw_rows(spark, source, rows), source) for source, rows in raw.items()}
 
     return of
 
@@ -36,7 +37,7 @@ def test_the_refreshed_feature_store_and_its_report_equal_two_full_builds(spark,
     earlier = open_tables(dirty_data, "SELECT * FROM {} WHERE load_date < '2024-07-01'".format)
     old = {row[:2]: row[2:] for row in earlier.sql(definition("feature_store")).fetchall()}
     new = {row[:2]: row[2:] for row in defined_rows("feature_store", dirty_data)}
-    differing = {key: sum(not same_cell(*cells) for cells in zip(old[key], new[key])) for key in old.keys() & new.keys()}
+    differing = {key: sum(not same_cell(*cells) for cells in zip(old[key], new[key])) for key in old if key in new}
     expected = [(*key, "changed", count) for key, count in differing.items() if count]
     expected += [(*key, "added" if key in new else "removed", None) for key in old.keys() ^ new.keys()]
 
