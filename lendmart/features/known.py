@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lendmart.catalog import CUSTOMER_SOURCES
 from lendmart.features.lookup import applications
-from lendmart.features.views import APPLICATION_KEY, SNAPSHOT_KEY, with_features
+from lendmart.features.views import APPLICATION_KEY, SNAPSHOT_KEY, feature_names, with_every_feature, with_features
 from lendmart.functions.columns import quote_all
 from lendmart.operators.asof import asof_join
+from lendmart.operators.changes import agreements
 from lendmart.operators.dedup import latest_per_key
 
 _RECENCY = ["snapshot_date", "record_id"]
@@ -45,3 +46,17 @@ def features_as_known(loans: DataFrame, records: Mapping[str, DataFrame]) -> Dat
         rank_by=_RECENCY,
     )
     return found.selectExpr(*APPLICATION_KEY, *features)
+
+
+def compare_with_known(features: DataFrame, known: DataFrame) -> DataFrame:
+    """Per feature, how often its stored value differs from the one known on the day, among applications with both."""
+    names = feature_names(features)
+    by_name = F.map_from_arrays(F.lit(names), agreements("stored", "known", names))
+    pairs = features.alias("stored").join(known.alias("known"), APPLICATION_KEY)
+    cells = with_every_feature(pairs.select(F.explode(by_name).alias("feature_name", "agrees")), names)
+    compared, differing = F.count("agrees"), F.count_if(~F.col("agrees"))
+    return cells.groupBy("feature_name").agg(
+        compared.alias("applications"),
+        differing.alias("differing"),
+        F.try_divide(differing, compared).alias("differing_share"),
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lendmart.functions.columns import ColumnOrName, as_column
 
 PADDING = r"[\x00-\x20\x7f]*+"
-INT_TEXT = rf"^{PADDING}([+-]?[0-9]++)(?:\.[0-9]*+)?{PADDING}\z"
+_STARTS_WITH_YEAR = rf"^{PADDING}(?!0000)[0-9]{{4}}(?![0-9])"
+_INT_TEXT = rf"^{PADDING}([+-]?[0-9]++)(?:\.[0-9]*+)?{PADDING}\z"
 DOUBLE_TEXT = (
     rf"(?i)^{PADDING}(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?[df]?|nan|[+-]?inf(?:inity)?){PADDING}\z"
 )
@@ -28,13 +29,14 @@ def strip_underscores(value: ColumnOrName) -> Column:
 
 def lenient_date(value: ColumnOrName) -> Column:
     """Read ``yyyy``, ``yyyy-m`` or ``yyyy-m-d`` (perhaps followed by a time) as a day of the years 1 to 9999."""
-    day = as_text(value).try_cast("date")
-    return F.when(day.between("0001-01-01", "9999-12-31"), day)
+    # The cast alone would also take a sign, the year 0, and years of up to seven digits.
+    text = as_text(value)
+    return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
 
 
 def lenient_int(value: ColumnOrName) -> Column:
     """Read a 32-bit integer, cutting off a fraction: ``28.9`` is 28, ``1e2`` is unreadable."""
-    return F.nullif(F.regexp_extract(as_text(value), INT_TEXT, 1), F.lit("")).try_cast("int")
+    return F.nullif(F.regexp_extract(as_text(value), _INT_TEXT, 1), F.lit("")).try_cast("int")
 
 
 def lenient_double(value: ColumnOrName) -> Column:
@@ -60,4 +62,7 @@ def duration_in_months(value: ColumnOrName) -> Column:
     def count_of(unit: str) -> Column:
         return F.regexp_substr(as_text(value), F.lit(f"(?<![0-9])[0-9]++(?= {unit})")).try_cast("int")
 
-    return F.try_add(F.try_multiply(count_of("Years"), F.lit(12)), count_of("Months"))
+    # A lambda makes Spark compile the surrounding projection as many small methods. As a single one, the readers of a
+    # whole credit report take the JVM so long to optimise that a million rows need twice the time.
+    counts = F.array(count_of("Years"), count_of("Months"))
+    return F.aggregate(counts, F.lit(0), lambda total, count: F.try_add(F.try_multiply(total, F.lit(12)), count))

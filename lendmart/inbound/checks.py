@@ -8,8 +8,7 @@ from lendmart.functions.parsing import DOUBLE_TEXT, lenient_date
 from lendmart.inbound.records import split_records, with_header, with_status
 
 _WHOLE = r"^[+-]?0*[0-9]{1,19}\z"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # Two families of types, each from narrow to wide. Text is all that fits both families.
 _NUMBER_TYPES = ["int", "bigint", "double"]
@@ -25,17 +24,17 @@ def validate_headers(files: DataFrame) -> DataFrame:
 def _narrowest_type(value: Column) -> Column:
     """The position in ``_TYPES`` of the first type that fits the value; null for null."""
 
-    def is_whole(bits: int) -> Column:
-        return value.rlike(_WHOLE) & value.try_cast("decimal(19)").between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
+    def fits(bits: int) -> Column:
+        return value.try_cast("decimal(19)").between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
 
-    is_real_day = lenient_date(value).isNotNull()
+    position, length = _TYPES.index, F.length(value)
+    whole = F.when((length <= 9) | fits(32), position("int")).when(fits(64), position("bigint"))
+    moment = F.when(length == len("yyyy-MM-dd"), position("date")).otherwise(position("timestamp"))
     return (
-        F.when(is_whole(32), _TYPES.index("int"))
-        .when(is_whole(64), _TYPES.index("bigint"))
-        .when(value.rlike(DOUBLE_TEXT), _TYPES.index("double"))
-        .when(value.rlike(rf"{_DAY}\z") & is_real_day, _TYPES.index("date"))
-        .when(value.rlike(rf"{_DAY}{_TIME}\z") & is_real_day, _TYPES.index("timestamp"))
-        .when(value.isNotNull(), _TYPES.index("string"))
+        F.when(value.rlike(_WHOLE), whole.otherwise(position("double")))
+        .when(value.rlike(DOUBLE_TEXT), position("double"))
+        .when(value.rlike(_MOMENT) & lenient_date(value).isNotNull(), moment)
+        .when(value.isNotNull(), position("string"))
     )
 
 

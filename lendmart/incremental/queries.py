@@ -16,6 +16,7 @@ from lendmart.incremental.derivations import FEATURES, LABELS, Derivation
 from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.silver import BY_SNAPSHOT_MONTH, SilverTable
 from lendmart.inputs import Inputs
+from lendmart.operators.changes import agreements
 from lendmart.periods import FIRST_DELIVERY, SECOND_DELIVERY
 from lendmart.sources.workspace import fresh_folder
 
@@ -86,7 +87,6 @@ def feature_store_refresh(
 ) -> DataFrame:
     """Bring a stored feature store up to date with new and late records, and list every row that changed."""
     changes = _refresh(spark, data_dir, FEATURES, target, since)
-    names = quote_all(changes.schema["new"].dataType.names)
-    agreements = F.array([F.equal_null(f"old.{name}", f"new.{name}") for name in names])
-    differing = F.when(F.isnotnull("old") & F.isnotnull("new"), F.size(F.array_remove(agreements, True)))
+    unchanged = agreements("old", "new", changes.schema["new"].dataType.names)
+    differing = F.when(F.isnotnull("old") & F.isnotnull("new"), F.size(F.array_remove(unchanged, True)))
     return changes.select(*FEATURES.key, _change_kind("changed"), differing.alias("changed_features"))

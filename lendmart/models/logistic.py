@@ -7,7 +7,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.features.dataset import default_count, mean_over_rows, row_count
 from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL
 from lendmart.functions.columns import struct_of
 from lendmart.functions.numbers import array_sum
@@ -20,7 +19,6 @@ RIDGE_PENALTY = 0.005
 INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "feature_name string, mean_value double, std_value double, weight double"
 REASONS_SCHEMA = "customer_id string, loan_start_date date, place int, feature_name string, contribution double"
-CALIBRATION_SCHEMA = "band int, row_count bigint, default_count bigint, mean_probability double, default_rate double"
 
 
 @dataclass(frozen=True)
@@ -76,14 +74,3 @@ class LogisticModel:
             F.col("reason.name").alias("feature_name"),
             (0.0 - F.col("reason.relief")).alias("contribution"),
         )
-
-    def calibration(self, labelled: DataFrame, bands: int = 10) -> DataFrame:
-        """The predicted beside the observed default rate, in equally wide bands of probability counted from 1."""
-        scored, probability = labelled.withColumn("probability", self.probability()), F.col("probability")
-        band = F.least((probability * bands).cast("int") + 1, F.lit(bands))
-        return scored.groupBy(band.alias("band")).agg(
-            row_count().alias("row_count"),
-            default_count().alias("default_count"),
-            mean_over_rows(probability).alias("mean_probability"),
-            mean_over_rows(F.col(LABEL)).alias("default_rate"),
-        )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM
 from lendmart.features.dataset import rows_by_label
-from lendmart.features.stored import application_rows, labelled_rows
+from lendmart.features.stored import application_rows, feature_rows, labelled_rows
 from lendmart.inputs import Inputs
 from lendmart.models.backtest import replay_quarters
+from lendmart.models.evaluation import calibrate, compare_cutoffs
 from lendmart.models.forest import rank_features
-from lendmart.models.logistic import CALIBRATION_SCHEMA, REASONS_SCHEMA, WEIGHTS_SCHEMA, LogisticModel
+from lendmart.models.logistic import REASONS_SCHEMA, WEIGHTS_SCHEMA, LogisticModel
 from lendmart.models.scoring import SCORES_SCHEMA, Scorer
 from lendmart.models.segments import segment_customers
 from lendmart.models.training import TrainingSet
@@ -47,25 +48,42 @@ def default_score_reasons(spark: SparkSession, data_dir: str, training_end: date
     return model.reasons(recent) if model else literal_rows(spark, [], REASONS_SCHEMA)
 
 
+def _scored_out_of_time(spark: SparkSession, data_dir: str, training_end: date) -> DataFrame:
+    """The later labels with the ``probability`` that the logistic model gives them; no rows without a model."""
+    training, recent = _split_in_time(spark, data_dir, training_end)
+    model, labelled = LogisticModel.fit(training), rows_by_label(recent)
+    if model is None:
+        return labelled.limit(0).withColumn("probability", F.lit(0.0))
+    return labelled.withColumn("probability", model.probability())
+
+
 def default_model_calibration(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Whether the probabilities of the logistic model come true on the applications that it did not learn from."""
-    training, recent = _split_in_time(spark, data_dir, training_end)
-    model = LogisticModel.fit(training)
-    return model.calibration(rows_by_label(recent)) if model else literal_rows(spark, [], CALIBRATION_SCHEMA)
+    return calibrate(_scored_out_of_time(spark, data_dir, training_end))
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
+    """How many recent loans each cutoff on the modelled risk would have granted, and how many defaults avoided."""
+    return compare_cutoffs(_scored_out_of_time(spark, data_dir, training_end))
 
 
 def default_model_scores(
-    spark: SparkSession, data_dir: str, target: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    training_end: date = TRAINING_END,
+    model: str | None = None,
 ) -> DataFrame:
-    """Train and store a model on earlier applications, and store its probability of default for each later one."""
+    """Train and store a model, unless a stored one is given, and store each later application's risk of default."""
     folder = target or fresh_folder(spark, "default-scores")
-    training, recent = _split_in_time(spark, data_dir, training_end)
-    scorer = Scorer.fit(training)
-    if scorer:
-        scorer.save(spark, f"{folder}/model")
-        scores = Scorer.load(spark, f"{folder}/model").score(recent)
+    if model:
+        recent = feature_rows(Inputs(spark, data_dir)).where(F.col("loan_start_date") >= training_end)
     else:
-        scores = literal_rows(spark, [], SCORES_SCHEMA)
+        training, recent = _split_in_time(spark, data_dir, training_end)
+        if scorer := Scorer.fit(training):
+            model = f"{folder}/model"
+            scorer.save(spark, model)
+    scores = Scorer.load(spark, model).score(recent) if model else literal_rows(spark, [], SCORES_SCHEMA)
     return write_gold_table(scores, f"{folder}/scores").read()
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.catalog import CUSTOMER_SOURCES, LOANS
+from lendmart.features.known import compare_with_known, features_as_known
 from lendmart.features.stored import feature_rows, labelled_rows
 from lendmart.features.views import RATIOS
 from lendmart.inputs import Inputs
@@ -34,6 +36,13 @@ def feature_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASEL
     return measure_drift(feature_rows(Inputs(spark, data_dir)), baseline_year)
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feature that models learn from differs from what live scoring would have seen on the day."""
+    inputs = Inputs(spark, data_dir)
+    known = features_as_known(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    return compare_with_known(feature_rows(inputs), known)
+
+
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by occupation, credit mix and age band, with every subtotal."""
     return rates_by_segment(labelled_rows(Inputs(spark, data_dir), needed=SEGMENT_FEATURES))

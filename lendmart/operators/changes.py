@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.columns import as_struct
+from lendmart.functions.columns import as_struct, quote_all
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -30,3 +30,8 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     both = join_on_keys(old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new")), keys, "full")
     differing = both.where(~F.equal_null("old", "new"))
     return differing.select(*(F.coalesce(f"l.{key}", f"r.{key}").alias(key) for key in keys), "old", "new")
+
+
+def agreements(left: str, right: str, names: Sequence[str]) -> Column:
+    """For each name, whether two structs or named sides of a join hold the same value under it, as an array."""
+    return F.array([F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in quote_all(names)])

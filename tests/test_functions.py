@@ -31,6 +31,7 @@ READINGS = {
         "2023-6": date(2023, 6, 1),
         "2024-02-29": date(2024, 2, 29),
         **dict.fromkeys(["2023-02-29", "05/06/2023", "23-06-05", "2023-06-05x", "2023-06 5", "２０２３", "", None]),
+        **dict.fromkeys(["+2023-06-05", "02023-06-05", "0000-06-05", "202306"]),
     },
     lenient_int: {
         **{"7": 7, " +7\x7f": 7, "28.9": 28, "-28.9": -28, "3.": 3, "2147483647": 2**31 - 1, "-2147483648": -(2**31)},

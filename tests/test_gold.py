@@ -17,8 +17,9 @@ from lendmart.inputs import Inputs
 from lendmart.labels.rule import DefaultRule
 from lendmart.labels.summary import summarize_loans
 from lendmart.labels.timing import first_defaults
+from lendmart.monitoring.queries import training_serving_skew
 from lendmart.privacy import PersonalDataError, write_gold_table
-from tests.comparison import assert_same_rows, defined_rows, rows_of
+from tests.comparison import assert_same_rows, defined_rows, rows_of, same_cell
 from tests.made_up import ledger_of, raw_rows, write_data_folder
 
 ARREARS = {
@@ -122,7 +123,9 @@ def test_features_as_known_ignore_what_arrived_later(spark, applicants):
     assert_same_rows(feature_store_as_known(spark, applicants).select("customer_id", "fe_1", "age"), [("a", 5, 31)])
 
 
-def test_features_as_known_equal_a_search_through_all_records(spark, dirty_data):
+@pytest.fixture(scope="module")
+def known_by_search(spark, dirty_data):
+    """The features known on the day of each application, from a search through all records."""
     inputs, store = Inputs(spark, dirty_data), feature_store(spark, dirty_data)
     records = inputs.all_records(CUSTOMER_SOURCES) | {"financials": with_ratios(inputs.records(FINANCIALS))}
     sources = [rows.dropna(subset=["snapshot_date"]).sort("snapshot_date", "record_id") for rows in records.values()]
@@ -138,7 +141,22 @@ def test_features_as_known_equal_a_search_through_all_records(spark, dirty_data)
             values = {name: value for rows in known for name, value in rows[-1].asDict().items()}
             expected.append((customer, day, *(values[name] for name in feature_names(store))))
     assert len(expected) > 50
-    assert_same_rows(feature_store_as_known(spark, dirty_data), expected)
+    return expected
+
+
+def test_features_as_known_equal_a_search_through_all_records(spark, dirty_data, known_by_search):
+    assert_same_rows(feature_store_as_known(spark, dirty_data), known_by_search)
+
+
+def test_skew_counts_the_stored_values_that_were_not_yet_known(spark, dirty_data, known_by_search):
+    stored = {row[:2]: row for row in defined_rows("feature_store", dirty_data)}
+    names, total = feature_names(application_features(Inputs(spark, dirty_data).all_silver())), len(known_by_search)
+    expected = []
+    for at, name in enumerate(names, 2):
+        differing = sum(not same_cell(row[at], stored[row[:2]][at]) for row in known_by_search)
+        expected.append((name, total, differing, differing / total))
+    assert any(differing for _, _, differing, _ in expected)
+    assert_same_rows(training_serving_skew(spark, dirty_data), expected)
 
 
 def test_later_snapshots_never_change_an_application(spark, dirty_data):

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from lendmart.models.scoring import Scorer
 from lendmart.models.segments import segment_customers
 from lendmart.models.training import TrainingSet
 from lendmart.parallel import map_concurrently
-from tests.comparison import open_tables, rows_of
+from tests.comparison import assert_same_rows, open_tables, rows_of
 from tests.made_up import raw_rows
 
 KEY = ["customer_id", "loan_start_date"]
@@ -87,6 +88,20 @@ def later(data_dir):
     return dataset_of(data_dir).query(f"not {IS_EARLIER}")
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, tmp_path_factory):
+    """The jobs that rest on the logistic model, run side by side. The weights are read from where they were stored."""
+    folder = tmp_path_factory.mktemp("model")
+    jobs = {
+        "weights": partial(queries.default_logistic_fit, target=str(folder)),
+        "reasons": queries.default_score_reasons,
+        "calibration": queries.default_model_calibration,
+        "cutoffs": queries.approval_cutoffs,
+    }
+    tables = map_concurrently(spark, lambda job: job(spark, data_dir).toArrow().to_pandas(), jobs.values())
+    return dict(zip(jobs, tables)) | {"weights": pd.read_parquet(folder)}
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up applicants who default if they are welders or have a high signal; the other features are noise."""
@@ -101,17 +116,16 @@ def planted(spark):
     return TrainingSet.store(rows.selectExpr("*", "int(signal >= 80 OR occupation <=> 'Welder') AS default_flag"))
 
 
-def test_the_stored_logistic_model_is_the_optimum(spark, data_dir, exact, tmp_path):
-    queries.default_logistic_fit(spark, data_dir, str(tmp_path))
-    stored = pd.read_parquet(tmp_path).set_index("feature_name")
+def test_the_stored_logistic_model_is_the_optimum(results, exact):
+    stored = results["weights"].set_index("feature_name")
     assert stored.weight.to_dict() == pytest.approx(exact.weights.to_dict(), abs=0.001)
     assert stored.mean_value.dropna().to_dict() == pytest.approx(exact.means.to_dict())
     assert stored.std_value.dropna().to_dict() == pytest.approx(exact.deviations.to_dict())
 
 
-def test_reasons_are_the_three_largest_contributions(spark, data_dir, exact, later):
+def test_reasons_are_the_three_largest_contributions(results, exact, later):
     inputs = exact.inputs(later.drop_duplicates(KEY).set_index(KEY)).drop(columns="intercept")
-    reasons = queries.default_score_reasons(spark, data_dir).collect()
+    reasons = list(results["reasons"].itertuples(index=False))
     assert len(reasons) == len({(*row[:2], row.feature_name) for row in reasons}) == 3 * len(inputs)
     for customer, day, place, name, contribution in reasons:
         values = inputs.loc[(customer, pd.Timestamp(day))]
@@ -120,8 +134,8 @@ def test_reasons_are_the_three_largest_contributions(spark, data_dir, exact, lat
         assert contribution == pytest.approx(contributions.nlargest(place).iloc[-1], abs=slack)
 
 
-def test_calibration_bands_add_up_to_the_later_applications(spark, data_dir, exact, later):
-    bands = queries.default_model_calibration(spark, data_dir).toPandas()
+def test_calibration_bands_add_up_to_the_later_applications(results, exact, later):
+    bands = results["calibration"]
     assert (bands.row_count.sum(), bands.default_count.sum()) == (len(later), later.default_flag.sum())
     assert np.average(bands.mean_probability, weights=bands.row_count) == pytest.approx(
         exact.predict(later).mean(), abs=0.001
@@ -130,6 +144,17 @@ def test_calibration_bands_add_up_to_the_later_applications(spark, data_dir, exa
     assert (bands.default_rate == bands.default_count / bands.row_count).all()
 
 
+def test_a_cutoff_approves_the_applications_below_it(results, exact, later):
+    risks = exact.predict(later).sort_values()
+    flags = later.default_flag[risks.index].to_numpy()
+    assert sorted(results["cutoffs"].cutoff) == [step / 20 for step in range(1, 21)]
+    for cutoff, approved, approval_rate, default_rate, avoided in results["cutoffs"].fillna(0).itertuples(index=False):
+        assert (risks < cutoff - 0.001).sum() <= approved <= (risks < cutoff + 0.001).sum()
+        assert approval_rate == approved / len(later)
+        assert default_rate * approved == pytest.approx(flags[:approved].sum())
+        assert avoided == pytest.approx(flags[approved:].sum() / flags.sum())
+
+
 def test_the_backtest_learns_only_from_what_had_arrived(spark, medium_data):
     final = dataset_of(medium_data)
     report = sorted(queries.default_model_backtest(spark, medium_data).collect())
@@ -143,8 +168,11 @@ def test_the_backtest_learns_only_from_what_had_arrived(spark, medium_data):
         assert found_brier == pytest.approx(brier(scores, test.default_flag), abs=0.01)
 
 
-def test_scores_are_about_as_good_as_the_logistic_model_on_later_applications(spark, medium_data):
-    scores = queries.default_model_scores(spark, medium_data).toPandas().astype({"loan_start_date": "datetime64[us]"})
+def test_scores_are_about_as_good_as_the_logistic_model_on_later_applications(spark, medium_data, tmp_path):
+    trained = queries.default_model_scores(spark, medium_data, str(tmp_path))
+    assert_same_rows(queries.default_model_scores(spark, medium_data, model=f"{tmp_path}/model"), trained)
+
+    scores = trained.toPandas().astype({"loan_start_date": "datetime64[us]"})
     dataset = dataset_of(medium_data)
     later = dataset.query(f"not {IS_EARLIER}").merge(scores, on=KEY, how="outer", validate="many_to_one")
     found, benchmark = later.pop("default_probability"), ExactModel.fit(dataset.query(IS_EARLIER)).predict(later)

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from lendmart.catalog import LOANS
+from lendmart.catalog import FINANCIALS, LOANS
 from lendmart.features.dataset import labelled_applications, rows_by_loan, with_label_counts
 from lendmart.features.lookup import application_features, applications
 from lendmart.incremental.deliveries import loaded_between
@@ -57,6 +57,13 @@ def test_versions_are_dropped_before_the_only_shuffle_of_cleaning(inputs, plan_o
     assert re.search(r"WindowGroupLimit .*, 1, Partial", before_shuffle)
 
 
+def test_credit_reports_are_not_read_in_one_huge_method(inputs, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.maxPlanStringLength", 10**7)
+    inputs.silver(FINANCIALS).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 4000
+
+
 def test_all_three_lookups_share_one_shuffle_and_need_no_join(stored_silver, plan_of):
     plan = plan_of(application_features(stored_silver))
     assert shuffle_keys(plan) == [["customer_id"], ["customer_id", "loan_start_date"]]
