@@ -50,7 +50,7 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each application reaches the feature store, and which source loses it."""
     inputs = Inputs(spark, data_dir)
-    return explain_coverage(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    return explain_coverage(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
 
 
 def label_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +62,13 @@ def label_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the snapshots behind the features are, per source and month of application."""
     inputs = Inputs(spark, data_dir)
-    return measure_staleness(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    return measure_staleness(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
 
 
 def late_arrival_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that are dated in time but arrived after the application, and what was really known that day."""
     inputs = Inputs(spark, data_dir)
-    return find_late_arrivals(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    return find_late_arrivals(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
 
 
 def shared_ssn_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lendmart.catalog import SOURCE_BY_NAME, STAMP_TYPES, Field, Source
 from lendmart.functions.columns import built_once, quote
 from lendmart.functions.parsing import as_text, lenient_double
 from lendmart.functions.repairs import FILL_ZERO
-from lendmart.operators.dedup import latest_per_key
+from lendmart.operators.dedup import latest_per_key, latest_per_key_where
 
 
 def fields_of(raw: DataFrame, source: Source) -> tuple[Field, ...]:
@@ -93,6 +93,12 @@ def clean(raw: DataFrame, source: Source) -> DataFrame:
     return newest_versions(clean_records(raw, source), source)
 
 
+def clean_where(raw: DataFrame, source: Source, wanted: Column) -> DataFrame:
+    """The silver rows that meet a condition, with a far smaller shuffle than filtering all of them would need."""
+    records = clean_records(raw, source)
+    return latest_per_key_where(records, source.key, version_order(records), wanted)
+
+
 def clean_by_name(raw: DataFrame, table_name: str) -> DataFrame:
     """Clean a table by the rules of its name; a name without rules leaves it unchanged."""
     source = SOURCE_BY_NAME.get(table_name)

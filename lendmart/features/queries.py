@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def feature_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every application the latest features dated on or before it, and store them."""
-    features = application_features(Inputs(spark, data_dir).all_silver())
+    features = application_features(Inputs(spark, data_dir).for_lookups())
     log.info("the feature store has %d features", len(feature_names(features)))
     return write_gold_table(features, target or fresh_folder(spark, "feature-store")).read()
 
@@ -37,7 +37,7 @@ def feature_store(spark: SparkSession, data_dir: str, target: str | None = None)
 def feature_store_as_known(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store features for every application from only those records that had arrived by its day."""
     inputs = Inputs(spark, data_dir)
-    features = features_as_known(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    features = features_as_known(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
     return write_gold_table(features, target or fresh_folder(spark, "features-as-known")).read()
 
 
@@ -49,11 +49,11 @@ def ml_ready_dataset(spark: SparkSession, data_dir: str, target: str | None = No
 
 def application_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan applications: the points in time for which features are looked up."""
-    return count_applications(Inputs(spark, data_dir).silver(LOANS))
+    return count_applications(Inputs(spark, data_dir).openings())
 
 
 def _snapshots_at_applications(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    silver = Inputs(spark, data_dir).all_silver([source, LOANS])
+    silver = Inputs(spark, data_dir).for_lookups([source])
     return attach_snapshot(applications(silver["loans"]), silver[source.name], source)
 
 
@@ -74,7 +74,7 @@ def asof_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_with_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for every application from fresh snapshots only, with gaps where a source has none."""
-    return fresh_application_features(Inputs(spark, data_dir).all_silver())
+    return fresh_application_features(Inputs(spark, data_dir).for_lookups())
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def attribute_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickstream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web activity averaged over the 90 days up to each application."""
-    silver = Inputs(spark, data_dir).all_silver([CLICKSTREAM, LOANS])
+    silver = Inputs(spark, data_dir).for_lookups([CLICKSTREAM])
     return recent_activity(silver["loans"], silver["clickstream"])
 
 

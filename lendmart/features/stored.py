@@ -11,7 +11,7 @@ from lendmart.inputs import Inputs
 
 def feature_rows(inputs: Inputs) -> DataFrame:
     """The rows of the feature store."""
-    return inputs.gold("feature_store") if inputs.is_datamart else application_features(inputs.all_silver())
+    return inputs.gold("feature_store") if inputs.is_datamart else application_features(inputs.for_lookups())
 
 
 def application_rows(inputs: Inputs, needed: Collection[str] | None = None) -> DataFrame:

@@ -29,9 +29,11 @@ def strip_underscores(value: ColumnOrName) -> Column:
 
 def lenient_date(value: ColumnOrName) -> Column:
     """Read ``yyyy``, ``yyyy-m`` or ``yyyy-m-d`` (perhaps followed by a time) as a day of the years 1 to 9999."""
-    # The cast alone would also take a sign, the year 0, and years of up to seven digits.
+    # The cast alone would also take a sign, the year 0, and years of up to seven digits. The pattern costs more than
+    # the cast, so the usual spelling, which can be none of these, goes without it.
     text = as_text(value)
-    return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
+    is_usual = (text >= "1") & (F.instr(text, "-") == len("yyyy-"))
+    return F.when(is_usual | text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
 
 
 def lenient_int(value: ColumnOrName) -> Column:

@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.catalog import SOURCES, Source
-from lendmart.cleaning.steps import clean, clean_records
+from lendmart.catalog import CUSTOMER_SOURCES, LOANS, SOURCES, Source
+from lendmart.cleaning.steps import clean, clean_records, clean_where
+from lendmart.labels.rule import is_application
 from lendmart.parallel import map_concurrently
 from lendmart.sources.run_state import RunState
 
@@ -50,6 +51,12 @@ class Inputs:
             return read_silver(self.spark, self.folder, source)
         return clean(self.raw(source), source)
 
+    def openings(self) -> DataFrame:
+        """The rows of the silver ledger that record an application, for jobs that look at no repayment."""
+        if self.is_datamart:
+            return self.silver(LOANS).where(is_application())
+        return clean_where(self.raw(LOANS), LOANS, is_application())
+
     def gold(self, name: str) -> DataFrame:
         """A stored gold table, which only a datamart has."""
         return self.spark.read.parquet(f"{self.folder}/gold/{name}")
@@ -67,6 +74,10 @@ class Inputs:
     def all_silver(self, sources: Sequence[Source] = SOURCES) -> Tables:
         return self._by_name(self.silver, sources)
 
+    def for_lookups(self, sources: Sequence[Source] = CUSTOMER_SOURCES) -> Tables:
+        """The silver tables of the sources, and as ``loans`` only the openings."""
+        return self._by_name(lambda each: self.openings() if each is LOANS else self.silver(each), [*sources, LOANS])
+
     def _by_name(self, read: Callable[[Source], DataFrame], sources: Sequence[Source]) -> Tables:
         # Opening a table lists its files and reads a footer, so the tables are opened side by side.
         return {source.name: rows for source, rows in zip(sources, map_concurrently(self.spark, read, sources))}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.catalog import CUSTOMER_SOURCES, LOANS
+from lendmart.catalog import CUSTOMER_SOURCES
 from lendmart.features.known import compare_with_known, features_as_known
 from lendmart.features.stored import feature_rows, labelled_rows
 from lendmart.features.views import RATIOS
@@ -39,7 +39,7 @@ def feature_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASEL
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature that models learn from differs from what live scoring would have seen on the day."""
     inputs = Inputs(spark, data_dir)
-    known = features_as_known(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+    known = features_as_known(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
     return compare_with_known(feature_rows(inputs), known)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.columns import built_once, quote_all
+from lendmart.functions.columns import built_once, quote, quote_all
 
 
 @built_once
@@ -21,3 +21,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     key costs no more than any other.
     """
     return rows.withColumn("_place", _place(tuple(keys), tuple(order_by))).where("_place = 1").drop("_place")
+
+
+@built_once
+def _if_wanted(names: tuple[str, ...]) -> dict[str, Column]:
+    return {name: F.when(F.col("_wanted"), F.col(quote(name))) for name in names}
+
+
+def latest_per_key_where(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], wanted: Column) -> DataFrame:
+    """The rows of ``latest_per_key`` that meet a condition.
+
+    The filter cannot come first, as a row that fails it may supersede one that passes. For that it needs only its key
+    and rank, so it is emptied of all else before it is sorted and shuffled.
+    """
+    values = tuple(name for name in rows.columns if name not in (*keys, *order_by))
+    emptied = rows.withColumn("_wanted", wanted).withColumns(_if_wanted(values))
+    return latest_per_key(emptied, keys, order_by).where("_wanted").drop("_wanted")
