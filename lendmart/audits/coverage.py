@@ -60,3 +60,30 @@ def find_label_fanout(loans: DataFrame, records: Mapping[str, DataFrame]) -> Dat
         .withColumn("ml_rows", F.when(has_features, F.col("label_rows")).otherwise(0))
         .drop("applied", *records)
     )
+
+
+def explain_attrition(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """All labels by ``outcome``: in the joined dataset, or lost for want of a key, an application or features.
+
+    For the last of these, ``missing_sources`` names the sources without a snapshot in time. Where the lost labels
+    default at another rate than the kept ones, models learn from a biased sample.
+    """
+    groups = summarize_loans(loans).groupBy(APPLICATION_KEY)
+    days = groups.agg(
+        F.count("*").alias("labels"),
+        F.sum("default_flag").alias("defaults"),
+        F.bool_or("has_application").alias("applied"),
+    )
+    outcome = (
+        F.when(F.isnull("customer_id") | F.isnull("loan_start_date"), "no_key")
+        .when(~F.col("applied"), "no_application")
+        .when(~_is_covered(records, "loan_start_date"), "no_features")
+        .otherwise("in_dataset")
+    )
+    missing = F.concat_ws(",", *(F.when(~_is_covered([name], "loan_start_date"), name) for name in records))
+    return (
+        _with_first_snapshots(days, records)
+        .groupBy(outcome.alias("outcome"), F.when(outcome == "no_features", missing).alias("missing_sources"))
+        .agg(F.sum("labels").alias("label_rows"), F.sum("defaults").alias("default_count"))
+        .withColumn("default_rate", F.col("default_count") / F.col("label_rows"))
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.operators.reshape import stack_named
@@ -11,6 +11,10 @@ from lendmart.sources.workspace import materialize
 
 WAITING_DAYS = (2, 7, 30, 90)
 
+# A day's volume is unusual if it is off by more than this factor from the median of so many days before it.
+UNUSUAL_FACTOR = 4
+COMPARED_DAYS = 28
+
 
 def measure_delays(records: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and month of snapshots, the share of the records that had arrived after each waiting time.
@@ -27,6 +31,32 @@ def measure_delays(records: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def judge_daily_volumes(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that each source delivered on every day from its first load to its last, beside the usual number.
+
+    A day without a delivery has a line too, as that is the fault that no later step notices: lookups just fall back on
+    older snapshots. The rows are counted per day before any window sees them.
+    """
+    loads = stack_named({name: rows.select("load_date") for name, rows in raw.items()}, "source_name")
+    by_day = Window.partitionBy("source_name").orderBy("load_date")
+    silent_days = F.zeroifnull(F.datediff(F.lead("load_date").over(by_day), "load_date") - 1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = F.when(rows * UNUSUAL_FACTOR < usual, "low").when(rows > usual * UNUSUAL_FACTOR, "high")
+    return (
+        loads.groupBy("source_name", "load_date")
+        .agg(F.count("*").alias("delivered"))
+        .withColumn("silent_days", silent_days)
+        .withColumn("days_after", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .select(
+            "source_name",
+            F.date_add("load_date", "days_after").alias("load_date"),
+            F.when(F.col("days_after") == 0, F.col("delivered")).otherwise(0).alias("row_count"),
+        )
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(by_day.rowsBetween(-COMPARED_DAYS, -1)))
+        .withColumn("status", status.otherwise("normal"))
+    )
+
+
 def find_id_variants(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The customer ids that differ from another only in case or outer spaces, with their raw rows in each source.
 

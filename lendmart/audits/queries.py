@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.audits.coverage import explain_coverage, find_label_fanout
-from lendmart.audits.exports import find_id_variants, measure_delays
+from lendmart.audits.coverage import explain_attrition, explain_coverage, find_label_fanout
+from lendmart.audits.exports import find_id_variants, judge_daily_volumes, measure_delays
 from lendmart.audits.identities import cluster_by_identity
 from lendmart.audits.ledger import find_doubtful_loans, find_ledger_gaps
 from lendmart.audits.timeliness import find_late_arrivals, measure_staleness
@@ -32,6 +32,11 @@ def source_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_delays(Inputs(spark, data_dir).all_records())
 
 
+def source_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each source delivered per day, flagging missing, thin and swollen deliveries."""
+    return judge_daily_volumes(Inputs(spark, data_dir).all_raw())
+
+
 def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whom the sources split by spelling their id in another case or with outer spaces."""
     return find_id_variants(Inputs(spark, data_dir).all_raw())
@@ -53,6 +58,12 @@ def application_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_coverage(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
 
 
+def label_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labels never reach the joined dataset and why, and whether they default more often than the others."""
+    inputs = Inputs(spark, data_dir)
+    return explain_attrition(inputs.silver(LOANS), inputs.all_records(CUSTOMER_SOURCES))
+
+
 def label_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications that the label join multiplies, and those whose labels contradict each other."""
     inputs = Inputs(spark, data_dir)

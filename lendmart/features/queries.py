@@ -17,6 +17,7 @@ from lendmart.features.lookup import (
     fresh_application_features,
 )
 from lendmart.features.profiles import current_profiles, monthly_profiles
+from lendmart.features.trends import borrowing_pace, credit_trends
 from lendmart.features.validity import validity_periods
 from lendmart.features.views import RATIOS, SNAPSHOT_KEY, feature_names, with_ratios
 from lendmart.inputs import Inputs
@@ -113,3 +114,14 @@ def clickstream_window_features(spark: SparkSession, data_dir: str) -> DataFrame
 def prior_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each applicant had repaid earlier loans up to the day of the application."""
     return repayment_history(Inputs(spark, data_dir).silver(LOANS))
+
+
+def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each applicant borrowed in the last week, month and year, to spot loans stacked on one another."""
+    return borrowing_pace(Inputs(spark, data_dir).openings())
+
+
+def financial_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How income, debt, delays and inquiries had moved between each applicant's last two credit reports."""
+    silver = Inputs(spark, data_dir).for_lookups([FINANCIALS])
+    return credit_trends(silver["loans"], silver["financials"])

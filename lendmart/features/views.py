@@ -58,6 +58,11 @@ def category_feature_names(table: DataFrame) -> list[str]:
     return [name for name in text if name not in FREE_TEXT]
 
 
+def age_band() -> Column:
+    """The applicant's age, rounded down to a multiple of ten."""
+    return F.col("age") - F.pmod("age", 10)
+
+
 @built_once
 def _ratios() -> dict[str, Column]:
     return {name: ratio.value() for name, ratio in RATIOS.items()}

@@ -1,10 +1,12 @@
 """What a model's probabilities are worth. The functions take a compact dataset with a column ``probability``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.features.dataset import default_count, mean_over_rows, row_count
-from lendmart.features.views import LABEL
+from lendmart.features.views import COPIES, LABEL, age_band
 from lendmart.functions.numbers import sum_or_zero
 
 
@@ -34,3 +36,21 @@ def compare_cutoffs(scored: DataFrame, steps: int = 20) -> DataFrame:
         F.try_divide(approved_defaults, approved).alias("default_rate"),
         (1 - F.try_divide(approved_defaults, F.sum("default_count"))).alias("share_of_defaults_avoided"),
     )
+
+
+def compare_age_bands(scored: DataFrame, cutoffs: Sequence[float] = (0.2, 0.35, 0.5)) -> DataFrame:
+    """For each cutoff and decade of age, the share approved, and the share of the sound loans that are declined.
+
+    ``impact_ratio`` is the approval rate over that of the best-treated band; below 0.8 it usually calls for an
+    explanation. Cleaning keeps ages plausible, so a cutoff has at most ten bands.
+    """
+    is_approved, is_sound = F.col("probability") < F.col("cutoff"), F.col(LABEL) == 0
+    sound, sound_declined = sum_or_zero(COPIES, where=is_sound), sum_or_zero(COPIES, where=is_sound & ~is_approved)
+    trials = scored.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    bands = trials.groupBy("cutoff", age_band().alias("age_band")).agg(
+        row_count().alias("row_count"),
+        mean_over_rows(is_approved.cast("int")).alias("approval_rate"),
+        F.try_divide(sound_declined, sound).alias("sound_declined_rate"),
+    )
+    best_rate = F.max("approval_rate").over(Window.partitionBy("cutoff"))
+    return bands.withColumn("impact_ratio", F.try_divide("approval_rate", best_rate))

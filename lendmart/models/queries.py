@@ -10,7 +10,7 @@ from lendmart.features.dataset import rows_by_label
 from lendmart.features.stored import application_rows, feature_rows, labelled_rows
 from lendmart.inputs import Inputs
 from lendmart.models.backtest import replay_quarters
-from lendmart.models.evaluation import calibrate, compare_cutoffs
+from lendmart.models.evaluation import calibrate, compare_age_bands, compare_cutoffs
 from lendmart.models.forest import rank_features
 from lendmart.models.logistic import REASONS_SCHEMA, WEIGHTS_SCHEMA, LogisticModel
 from lendmart.models.scoring import SCORES_SCHEMA, Scorer
@@ -67,6 +67,11 @@ def approval_cutoffs(spark: SparkSession, data_dir: str, training_end: date = TR
     return compare_cutoffs(_scored_out_of_time(spark, data_dir, training_end))
 
 
+def approval_fairness(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
+    """Whether cutoffs on the modelled risk would have treated recent applicants of different ages alike."""
+    return compare_age_bands(_scored_out_of_time(spark, data_dir, training_end))
+
+
 def default_model_scores(
     spark: SparkSession,
     data_dir: str,

@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.features.views import feature_names, finite_values, numeric_feature_names, with_every_feature
-from lendmart.functions.columns import as_array, quote
-from lendmart.functions.numbers import array_sum, finite_or_null
+from lendmart.features.views import (
+    category_feature_names,
+    feature_names,
+    finite_values,
+    numeric_feature_names,
+    with_every_feature,
+)
+from lendmart.functions.columns import as_array, quote, quote_all
+from lendmart.functions.numbers import array_sum, finite_or_null, sum_or_zero
 from lendmart.functions.parsing import as_text
 from lendmart.operators.cumulative import with_running_counts
+from lendmart.operators.salting import with_group_totals
 from lendmart.periods import BASELINE_YEAR
+from lendmart.sources.workspace import materialize
 
 # A percentile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 5000
@@ -60,18 +68,24 @@ def estimate_percentiles(features: DataFrame, percent_points: Sequence[int] = (1
     return points.select("feature_name", "percent_point", "value_count", quantile)
 
 
+def _with_periods(features: DataFrame, baseline_year: int) -> DataFrame:
+    """The rows from the baseline year on with ``is_baseline`` and, for the later ones, their ``quarter_start``."""
+    year = F.year("loan_start_date")
+    periods = {
+        "is_baseline": year == baseline_year,
+        "quarter_start": F.when(year > baseline_year, F.trunc("loan_start_date", "quarter")),
+    }
+    return features.where(year >= baseline_year).withColumns(periods)
+
+
 def _binned_by_baseline(features: DataFrame, baseline_year: int) -> DataFrame:
     """Per feature, value and ``quarter_start`` (null for the baseline), the number of rows ``n`` and their ``bin``.
 
     The bins are the baseline's exact deciles, and one more for missing values. A value's bin follows from how many
     baseline values lie strictly below it, so all periods are binned in one ordered pass without listing the edges.
     """
-    year = F.year("loan_start_date")
-    periods = {
-        "is_baseline": year == baseline_year,
-        "quarter_start": F.when(year > baseline_year, F.trunc("loan_start_date", "quarter")),
-    }
-    values = finite_values(features.where(year >= baseline_year).withColumns(periods), list(periods))
+    periods = ["is_baseline", "quarter_start"]
+    values = finite_values(_with_periods(features, baseline_year), periods)
     counted = values.groupBy("feature_name", "value", *periods).agg(
         F.count("*").alias("n"), F.when(F.col("is_baseline"), F.count("value")).otherwise(0).alias("baseline")
     )
@@ -98,3 +112,28 @@ def measure_drift(features: DataFrame, baseline_year: int = BASELINE_YEAR) -> Da
         .dropna(subset=["quarter_start", "baseline_shares"])
         .select("feature_name", "quarter_start", "row_count", psi.alias("psi"))
     )
+
+
+def measure_category_drift(features: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """How far the categories of every text feature have shifted in each quarter after the baseline year.
+
+    ``shifted_share`` is the total variation distance: the share of the rows that would have to change their category
+    to match the baseline. ``unseen_share`` are the rows whose category the baseline lacks. Null is a category too.
+    Dirty text may make any number of them, so they are never gathered in one place.
+    """
+    names = quote_all(category_feature_names(features))
+    cells = _with_periods(features, baseline_year).unpivot("quarter_start", names, "feature_name", "value")
+    counted = cells.groupBy(F.struct("feature_name", "quarter_start").alias("line"), "value").count()
+    totalled = with_group_totals(materialize(counted), "line", "value", {"row_count": (F.sum, "count")})
+    share, baseline_share = F.col("share"), F.col("baseline_share")
+    of_baseline = F.max(F.when(F.isnull("quarter_start"), share)).over(Window.partitionBy("feature_name", "value"))
+    return (
+        totalled.select("line.*", "value", "row_count", (F.col("count") / F.col("row_count")).alias("share"))
+        .withColumn("baseline_share", of_baseline)
+        .where("quarter_start IS NOT NULL")
+        .groupBy("feature_name", "quarter_start", "row_count")
+        .agg(
+            F.sum(F.greatest(share - F.zeroifnull(baseline_share), F.lit(0))).alias("shifted_share"),
+            sum_or_zero(share, where=baseline_share.isNull()).alias("unseen_share"),
+        )
+    )

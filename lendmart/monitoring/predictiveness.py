@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.features.dataset import default_count, row_count
-from lendmart.features.views import COPIES, LABEL, finite_values, numeric_feature_names, with_every_feature
+from lendmart.features.views import COPIES, LABEL, age_band, finite_values, numeric_feature_names, with_every_feature
 from lendmart.functions.numbers import sum_or_zero
 from lendmart.operators.cumulative import with_running_counts
 from lendmart.operators.moments import pairwise_correlations
@@ -20,7 +20,7 @@ def rates_by_segment(labelled: DataFrame) -> DataFrame:
 
     ``total_level`` has one bit for each of the three that is summed over, which tells a subtotal from a null value.
     """
-    banded = labelled.withColumn("age_band", F.col("age") - F.pmod("age", 10))
+    banded = labelled.withColumn("age_band", age_band())
     cube = banded.cube("occupation", "credit_mix", "age_band").agg(
         row_count().alias("row_count"),
         default_count().alias("default_count"),
@@ -31,6 +31,20 @@ def rates_by_segment(labelled: DataFrame) -> DataFrame:
     return cube.select("total_level", *cube.columns[:-1])
 
 
+def rates_by_listed_entry(labelled: DataFrame, name: str) -> DataFrame:
+    """Default rates for each ``entry`` of a free-text feature that lists several, between commas or semicolons.
+
+    Case and outer spaces are ignored. A row counts once under each of its entries, and under null if it has none.
+    """
+    entries = F.transform(F.split(F.lower(name), "[,;]"), lambda entry: F.trim(entry))
+    listed = labelled.withColumn("entry", F.explode_outer(F.array_remove(F.array_distinct(entries), "")))
+    return listed.groupBy("entry").agg(
+        row_count().alias("row_count"),
+        default_count().alias("default_count"),
+        (default_count() / row_count()).alias("default_rate"),
+    )
+
+
 def rates_by_decile(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
     """Default rates over the exact deciles of each named feature. Equal values share a decile; 0 holds the missing."""
     values, is_missing = finite_values(labelled, [LABEL, COPIES], names), F.isnull("value")

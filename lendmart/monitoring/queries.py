@@ -8,11 +8,17 @@ from lendmart.features.stored import feature_rows, labelled_rows
 from lendmart.features.views import RATIOS
 from lendmart.inputs import Inputs
 from lendmart.monitoring.accounts import estimate_active_customers, find_heavy_customers
-from lendmart.monitoring.distributions import estimate_percentiles, measure_drift, profile_features
+from lendmart.monitoring.distributions import (
+    estimate_percentiles,
+    measure_category_drift,
+    measure_drift,
+    profile_features,
+)
 from lendmart.monitoring.predictiveness import (
     SEGMENT_FEATURES,
     correlate_features,
     rates_by_decile,
+    rates_by_listed_entry,
     rates_by_segment,
     separation_by_feature,
     weigh_evidence,
@@ -36,6 +42,11 @@ def feature_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASEL
     return measure_drift(feature_rows(Inputs(spark, data_dir)), baseline_year)
 
 
+def category_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """How far the categories of each text feature have shifted from the baseline year, and how many are new."""
+    return measure_category_drift(feature_rows(Inputs(spark, data_dir)), baseline_year)
+
+
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature that models learn from differs from what live scoring would have seen on the day."""
     inputs = Inputs(spark, data_dir)
@@ -48,6 +59,11 @@ def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_segment(labelled_rows(Inputs(spark, data_dir), needed=SEGMENT_FEATURES))
 
 
+def default_rate_by_other_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rates by each kind of other credit that the free text of the applicant's credit report lists."""
+    return rates_by_listed_entry(labelled_rows(Inputs(spark, data_dir), needed=["other_credit"]), "other_credit")
+
+
 def ratio_decile_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates over the exact deciles of each affordability ratio."""
     labelled = labelled_rows(Inputs(spark, data_dir), needed=RATIOS)

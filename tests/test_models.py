@@ -97,6 +97,7 @@ def results(spark, data_dir, tmp_path_factory):
         "reasons": queries.default_score_reasons,
         "calibration": queries.default_model_calibration,
         "cutoffs": queries.approval_cutoffs,
+        "fairness": queries.approval_fairness,
     }
     tables = map_concurrently(spark, lambda job: job(spark, data_dir).toArrow().to_pandas(), jobs.values())
     return dict(zip(jobs, tables)) | {"weights": pd.read_parquet(folder)}
@@ -155,6 +156,19 @@ def test_a_cutoff_approves_the_applications_below_it(results, exact, later):
         assert avoided == pytest.approx(flags[approved:].sum() / flags.sum())
 
 
+def test_age_bands_are_compared_by_the_applications_below_each_cutoff(results, exact, later):
+    report = results["fairness"].fillna(0)
+    by_risk = later.assign(risk=exact.predict(later)).sort_values("risk")
+    bands = dict(list(by_risk.groupby(by_risk.age // 10 * 10)))
+    assert sorted(report.age_band) == sorted([*bands] * 3)
+    for cutoff, band, row_count, approval_rate, sound_declined_rate, impact_ratio in report.itertuples(index=False):
+        risks, is_sound, approved = bands[band].risk, bands[band].default_flag == 0, round(approval_rate * row_count)
+        assert row_count == len(risks)
+        assert (risks < cutoff - 0.001).sum() <= approved <= (risks < cutoff + 0.001).sum()
+        assert sound_declined_rate * is_sound.sum() == pytest.approx(is_sound.iloc[approved:].sum())
+        assert impact_ratio * report.approval_rate[report.cutoff == cutoff].max() == pytest.approx(approval_rate)
+
+
 def test_the_backtest_learns_only_from_what_had_arrived(spark, medium_data):
     final = dataset_of(medium_data)
     report = sorted(queries.default_model_backtest(spark, medium_data).collect())

@@ -14,6 +14,7 @@ from lendmart.operators.asof import Measure, asof_join, look_back
 from lendmart.operators.changes import among, diff_tables
 from lendmart.operators.components import connected_components
 from lendmart.operators.cumulative import with_running_counts
+from lendmart.operators.dedup import latest_per_key, latest_per_key_where
 from lendmart.operators.moments import pairwise_correlations, weighted_spread
 from lendmart.operators.reshape import literal_rows
 from lendmart.operators.runs import collapse_runs
@@ -82,6 +83,13 @@ def test_lookups_refuse_ambiguous_requests(points, snapshots):
         look_back(snapshots, snapshots, {}, key="key", point_date="day", event_date="day")
 
 
+def test_an_unwanted_row_still_supersedes_a_wanted_one(snapshots):
+    wanted = F.col("value") % 2 == 0
+    expected = latest_per_key(snapshots, ["day"], ["merit"]).where(wanted)
+    assert 0 < expected.count() < latest_per_key(snapshots.where(wanted), ["day"], ["merit"]).count()
+    assert_same_rows(latest_per_key_where(snapshots, ["day"], ["merit"], wanted), expected)
+
+
 def test_runs_end_where_a_value_changes_and_null_is_a_value(spark):
     rows = [("a", day, value) for day, value in zip(DAYS, [None, None, 1, None])] + [("a", None, 5), (None, DAYS[0], 5)]
     runs = collapse_runs(literal_rows(spark, rows, "key string, day date, value int"), "key", "day", ["value"])
