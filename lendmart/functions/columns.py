@@ -9,6 +9,7 @@ from collections.abc import Callable, Hashable, Iterable
 from functools import lru_cache, reduce, wraps
 from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,11 @@ def as_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(quote_all(names))})")
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of doubles, handed over as one literal rather than one per value."""
+    return F.lit(np.fromiter(values, float))
+
+
 def struct_of(**fields: ColumnOrName) -> Column:
     """A struct whose fields are named after the keywords."""
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))

@@ -13,8 +13,8 @@ from lendmart.cleaning.steps import newest_versions
 from lendmart.features.views import APPLICATION_KEY
 from lendmart.functions.columns import struct_of
 from lendmart.labels.rule import is_application
-from lendmart.operators.changes import among
 from lendmart.operators.reshape import stack
+from lendmart.operators.sieve import among_stored
 from lendmart.sources.batches import Logged, RecordLog
 
 
@@ -68,7 +68,7 @@ class ApplicationFeed:
     def _replacements(self, ledger: Logged) -> DataFrame:
         """For every delivered key, the row that stands now with ``loan_rows`` 1, and any that stood before with -1."""
         delivered, row = ledger.batch.read(), F.struct(*self._ledger.columns)
-        addressed = among(ledger.earlier(), delivered.select(LOANS.key)).withColumn("earlier_id", F.col("record_id"))
+        addressed = among_stored(ledger.earlier(), ledger.batch, LOANS.key).withColumn("earlier_id", F.col("record_id"))
         now = struct_of(version=F.max_by(row, "record_id"), loan_rows=F.lit(1))
         before = struct_of(version=F.max_by(row, "earlier_id"), loan_rows=F.lit(-1))
         versions = stack([delivered, addressed]).groupBy(LOANS.key).agg(F.array(now, before).alias("versions"))

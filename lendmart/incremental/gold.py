@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.incremental.derivations import Derivation
 from lendmart.incremental.feeds import Feed
-from lendmart.operators.changes import among, diff_tables
+from lendmart.operators.changes import diff_tables
 from lendmart.operators.reshape import stack
+from lendmart.operators.sieve import among_stored
 from lendmart.parallel import map_concurrently
 from lendmart.privacy import refuse_personal_data
 from lendmart.sources.batches import Logged
@@ -57,9 +58,10 @@ class GoldTable:
             self.table.load(rows)
 
     def _refresh(self, logs: Mapping[str, Logged]) -> DataFrame:
-        # Stored, the owners have a known size. If they are few, the logs are filtered while they are scanned.
+        # Stored, the owners have a known size, and the logs are narrowed down to them while they are scanned.
         owners = stack(logged.batch.read().select(self.derivation.owner) for logged in logs.values()).distinct()
-        affected = partial(among, wanted=write_table(owners, f"{self.folder}/last_delivery/owners").read())
+        stored_owners = write_table(owners, f"{self.folder}/last_delivery/owners")
+        affected = partial(among_stored, wanted=stored_owners, keys=owners.columns)
         new = self.derivation.build({name: logged.current(affected) for name, logged in logs.items()})
         differences = diff_tables(affected(self.read()), new, self.table.key)
         changes = write_table(differences, f"{self.folder}/last_delivery/changes").read()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL
-from lendmart.functions.columns import struct_of
+from lendmart.functions.columns import doubles, struct_of
 from lendmart.functions.numbers import array_sum
 from lendmart.models.training import Scale, TrainingSet, standard_values
 from lendmart.operators.reshape import literal_rows
@@ -57,7 +57,7 @@ class LogisticModel:
 
     def contributions(self) -> Column:
         """The array of what each feature adds to a row's log-odds."""
-        return F.zip_with(standard_values(self.scales), F.lit(list(self.weights)), lambda value, weight: value * weight)
+        return F.zip_with(standard_values(self.scales), doubles(self.weights), lambda value, weight: value * weight)
 
     def probability(self) -> Column:
         """A row's probability of default."""

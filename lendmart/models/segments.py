@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM
 from lendmart.features.profiles import newest_per_customer
-from lendmart.functions.columns import quote_all
+from lendmart.functions.columns import doubles, quote_all
 from lendmart.functions.numbers import array_sum, finite_or_null
 from lendmart.models.training import sized_for_iteration
 from lendmart.operators.reshape import literal_rows
@@ -31,13 +31,18 @@ class Segmentation:
     members: DataFrame
 
 
+def _as_constant(centres: Centres) -> Column:
+    return F.array(*map(doubles, centres))
+
+
 def _squared_distance(centre: Column) -> Column:
     return array_sum(F.zip_with("point", centre, lambda own, central: (own - central) * (own - central)))
 
 
 def _assign(points: DataFrame, centres: Centres, column: str = "segment_no") -> DataFrame:
     """Add the number of the nearest centre as ``column``, and the squared distance to it as ``gap``."""
-    measured, gap = points.withColumn("gaps", F.transform(F.lit(centres), _squared_distance)), F.array_min("gaps")
+    measured = points.withColumn("gaps", F.transform(_as_constant(centres), _squared_distance))
+    gap = F.array_min("gaps")
     return measured.withColumns({column: F.array_position("gaps", gap).cast("int") - 1, "gap": gap}).drop("gaps")
 
 
@@ -79,7 +84,7 @@ def segment_customers(clickstream: DataFrame, count: int = 6, as_of: date = REPO
     vectors = sized_for_iteration(points, stored.row_count).select(array_to_vector("point").alias("features"))
     fitted = KMeans(k=count, seed=0).fit(vectors)
     assigned, means = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], count)
-    distance = F.sqrt(_squared_distance(F.get(F.lit(means), "segment_no")))
+    distance = F.sqrt(_squared_distance(F.get(_as_constant(means), "segment_no")))
     return Segmentation(
         literal_rows(spark, [(number, *mean) for number, mean in enumerate(means)], means_schema),
         assigned.select(*CLICKSTREAM.key, "segment_no", distance.alias("distance")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendmart.features.dataset import default_count, row_count
 from lendmart.features.views import COPIES, LABEL, finite_values, numeric_feature_names
-from lendmart.functions.columns import as_array
+from lendmart.functions.columns import as_array, doubles
 from lendmart.functions.numbers import is_finite
 from lendmart.operators.moments import weighted_spread
 from lendmart.sources.workspace import materialize
@@ -37,13 +37,14 @@ def standard_values(scales: Sequence[Scale]) -> Column:
 
     The formula is written once, over arrays. Repeated per feature, it would grow too long for the JVM to compile.
     """
+    means = doubles(scale.mean or 0.0 for scale in scales)
+    deviations = doubles(scale.deviation or 0.0 for scale in scales)
 
-    def standardised(value: Column, scale: Column) -> Column:
-        mean, deviation = scale[0], scale[1]
+    def standardised(value: Column, position: Column) -> Column:
+        mean, deviation = means[position], deviations[position]
         return F.when((deviation > 0) & is_finite(value), (value - mean) / deviation).otherwise(0.0)
 
-    values = as_array(scale.feature_name for scale in scales)
-    return F.zip_with(values, F.lit([[scale.mean or 0.0, scale.deviation or 0.0] for scale in scales]), standardised)
+    return F.transform(as_array(scale.feature_name for scale in scales), standardised)
 
 
 @dataclass(frozen=True)

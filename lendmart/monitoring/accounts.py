@@ -1,5 +1,6 @@
 """Who is behind the raw rows. Both reports use sketches of fixed size, so no customer id is shuffled in bulk."""
 
+import math
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -12,6 +13,16 @@ from lendmart.operators.reshape import stack_named
 # 2 ** 15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
 
+# A frequent-items sketch is off by at most this many times the rows over the number of items that it tracks.
+COUNT_ERROR = 2.625
+
+MERGE_GROUPS = 512
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    """Give the rows of a task one ``merge_group``. Merged by it first, the sketches of all tasks never meet in one."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
 
 def estimate_active_customers(records: Mapping[str, DataFrame], months: int = 3) -> DataFrame:
     """Per source, and for ``all`` together, the distinct customers of each month and of the last ``months`` months.
@@ -21,8 +32,8 @@ def estimate_active_customers(records: Mapping[str, DataFrame], months: int = 3)
     narrow = {name: rows.select("customer_id", "snapshot_date").dropna() for name, rows in records.items()}
     own_month = F.col("own_month")
     sketches = (
-        stack_named(narrow, "source")
-        .groupBy("source", month_index("snapshot_date").alias("own_month"))
+        _in_merge_groups(stack_named(narrow, "source"))
+        .groupBy("source", month_index("snapshot_date").alias("own_month"), "merge_group")
         # A sketch would skip an empty id, but not its hash.
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
         .withColumn("source_name", F.explode(F.array("source", F.lit("all"))))
@@ -37,20 +48,24 @@ def estimate_active_customers(records: Mapping[str, DataFrame], months: int = 3)
     return merged.where("row_count > 0")
 
 
-def find_heavy_customers(rows: DataFrame, share: float = 0.001) -> DataFrame:
-    """The customers with at least the given share of a table's identified rows, and their rows.
+def find_heavy_customers(raw: Mapping[str, DataFrame], share: float = 0.001) -> DataFrame:
+    """Per source, every customer with at least the given share of its identified rows, in one pass.
 
-    A frequent-items sketch names at most ``2 / share`` candidates, among them every customer above half the share.
-    That bounded list is broadcast, and a second pass counts the candidates exactly.
+    A frequent-items sketch never counts too few, and too many by less than half the share. So no heavy customer is
+    missed, and none with under half the share is named. The counts are exact while the sketch holds all customers.
     """
-    ids = rows.select("customer_id").dropna()
-    frequent = ids.freqItems(["customer_id"], share / 2)
-    candidates = frequent.select(F.explode("customer_id_freqItems").alias("candidate"))
-    marked = ids.join(F.broadcast(candidates), F.col("customer_id") == F.col("candidate"), "left")
-    counted = marked.groupBy("candidate").count().toDF("customer_id", "estimated_rows")
-    # One row per candidate and one for all others: few enough to gather beside their total.
-    gathered = counted.agg(F.sum("estimated_rows").alias("source_rows"), F.collect_list(F.struct("*")).alias("counts"))
+    tracked, candidates = F.lit(math.ceil(COUNT_ERROR / (share / 2))), F.lit(math.ceil(2 / share))
+    ids = stack_named({name: rows.select("customer_id").dropna() for name, rows in raw.items()}, "source_name")
+    pieces = _in_merge_groups(ids).groupBy("source_name", "merge_group").agg(
+        F.count("*").alias("n"),
+        F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
+    )
+    merged = pieces.groupBy("source_name").agg(
+        F.sum("n").alias("source_rows"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+    )
+    counts = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates))
     # In decimals, a customer with exactly the share is not lost to rounding.
     is_heavy = F.col("estimated_rows") >= F.col("source_rows") * Decimal(str(share))
-    heavy = gathered.select("source_rows", F.inline("counts")).where(F.isnotnull("customer_id") & is_heavy)
-    return heavy.select("customer_id", "source_rows", "estimated_rows")
+    heavy = merged.select("*", counts.alias("customer_id", "estimated_rows")).where(is_heavy)
+    return heavy.select("source_name", "customer_id", "source_rows", "estimated_rows")

@@ -23,7 +23,6 @@ from lendmart.monitoring.predictiveness import (
     separation_by_feature,
     weigh_evidence,
 )
-from lendmart.operators.reshape import stack_named
 from lendmart.periods import BASELINE_YEAR
 
 
@@ -92,5 +91,4 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that hold an outsized share of a source, such as brokers and shared logins."""
-    raw = Inputs(spark, data_dir).all_raw()
-    return stack_named({name: find_heavy_customers(rows) for name, rows in raw.items()}, "source_name")
+    return find_heavy_customers(Inputs(spark, data_dir).all_raw())

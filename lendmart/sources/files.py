@@ -31,6 +31,12 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that disappears when the application ends. An existing path is refused."""
     file_system, location = locate(spark, path)

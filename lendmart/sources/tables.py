@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendmart.functions.columns import quote_all
+from lendmart.sources.files import folder_size
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,11 @@ class StoredTable:
         """
         return self.read().count()
 
+    @cached_property
+    def size_in_bytes(self) -> int:
+        """The size of the files, which takes no job to find."""
+        return folder_size(self.spark, self.path)
+
 
 def clustered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows so that each partition gets few files, while a very large one is still split between tasks."""

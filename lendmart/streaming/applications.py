@@ -8,10 +8,10 @@ from lendmart.catalog import LOANS
 from lendmart.cleaning.steps import clean_records
 from lendmart.features.lookup import applications, attach_features
 from lendmart.features.views import APPLICATION_KEY, feature_views
-from lendmart.operators.changes import among
+from lendmart.operators.sieve import among_stored
 from lendmart.privacy import refuse_personal_data
 from lendmart.sources.batches import append_batch, read_batches, read_batches_until
-from lendmart.sources.tables import write_table
+from lendmart.sources.tables import StoredTable, write_table
 from lendmart.streaming.job import StreamJob
 
 
@@ -28,10 +28,10 @@ class ApplicationFeatureStream(StreamJob):
         self.path = f"{folder}/application_features"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored, the applications have a known size. If they are few, the large tables are filtered during the scan.
-        announced = applications(clean_records(batch, LOANS), "loan_start_date")
-        announced = write_table(announced, f"{self.folder}/last_batch").read()
-        views = {name: view.join(announced, "customer_id", "left_semi") for name, view in self.views.items()}
+        # Stored, the applications have a known size, and the large tables are narrowed down to them during the scan.
+        in_batch = applications(clean_records(batch, LOANS), "loan_start_date")
+        announced = write_table(in_batch, f"{self.folder}/last_batch")
+        views = {name: among_stored(view, announced, ["customer_id"]) for name, view in self.views.items()}
         featured = attach_features(self._not_yet_emitted(announced, batch_id), views)
         refuse_personal_data(featured.columns)
         append_batch(featured, self.path, batch_id)
@@ -39,8 +39,8 @@ class ApplicationFeatureStream(StreamJob):
     def read(self) -> DataFrame:
         return read_batches(self.spark, self.path)
 
-    def _not_yet_emitted(self, announced: DataFrame, batch_id: int) -> DataFrame:
+    def _not_yet_emitted(self, announced: StoredTable, batch_id: int) -> DataFrame:
         if batch_id == 0:
-            return announced
+            return announced.read()
         emitted = read_batches_until(self.spark, self.path, announced.schema, batch_id - 1)
-        return announced.join(among(emitted, announced), APPLICATION_KEY, "left_anti")
+        return announced.read().join(among_stored(emitted, announced, APPLICATION_KEY), APPLICATION_KEY, "left_anti")

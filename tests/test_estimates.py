@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lendmart.monitoring.accounts import find_heavy_customers
 from lendmart.monitoring.queries import approx_active_customers, approx_feature_quantiles, approx_heavy_customers
 from tests.comparison import defined_rows
 
@@ -41,6 +42,17 @@ def test_heavy_customers_are_all_found_with_their_exact_rows(spark, data_dir):
     assert sorted(approx_heavy_customers(spark, data_dir).collect()) == sorted(expected)
 
 
+def test_heavy_customers_stand_out_among_more_customers_than_a_sketch_holds(spark):
+    true_rows = {"broker": 100_000, "just heavy": 300}
+    customer = (
+        "CASE WHEN id % 3 = 0 THEN 'broker' WHEN id % 3000 IN (1, 2, 4) THEN 'just heavy'"
+        " WHEN id % 3000 = 5 THEN 'light' ELSE string(id) END AS customer_id"
+    )
+    report = find_heavy_customers({"loans": spark.range(300_000, numPartitions=7).selectExpr(customer)}).collect()
+    assert {(row.customer_id, row.source_rows) for row in report} == {(name, 300_000) for name in true_rows}
+    assert all(0 <= row.estimated_rows - true_rows[row.customer_id] <= 150 for row in report)
+
+
 def test_percentiles_are_values_near_their_rank(spark, data_dir):
     finite = defaultdict(list)
     for *_, name, value in defined_rows("feature_values", data_dir):

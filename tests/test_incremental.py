@@ -11,6 +11,7 @@ from lendmart.incremental.derivations import ACTIVITY_MATCHES, FEATURES, LABELS
 from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.queries import feature_store_refresh
 from lendmart.inputs import Inputs
+from lendmart.operators import sieve
 from lendmart.sources import batches
 from lendmart.sources.partitioned import PartitionedTable
 from tests.comparison import assert_same_rows, defined_rows, open_tables, same_cell
@@ -60,6 +61,16 @@ def test_deliveries_in_any_order_and_across_compactions_end_in_the_full_build(sp
     assert data_files(tmp_path / "gold") == files
 
 
+def test_a_delivery_too_large_to_broadcast_ends_in_the_full_build(spark, dirty_data, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(sieve, "BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    records = Inputs(spark, dirty_data).all_records(ACTIVITY_MATCHES.sources)
+    table = GoldTable(spark, str(tmp_path), ACTIVITY_MATCHES)
+    for number, part in enumerate(["record_id % 20 != 0", "record_id % 20 = 0"]):
+        table.apply({name: rows.where(part) for name, rows in records.items()}, number)
+    assert_same_rows(table.read(), defined_rows("asof_clickstream", dirty_data))
+
+
 def test_corrections_hand_over_and_withdraw_an_application(spark, delivery, tmp_path):
     table = GoldTable(spark, str(tmp_path), ACTIVITY_MATCHES)
     (application,) = ledger_of("1", "a", [0])

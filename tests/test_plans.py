@@ -12,8 +12,10 @@ from lendmart.incremental.deliveries import loaded_between
 from lendmart.incremental.silver import SilverTable
 from lendmart.inputs import Inputs
 from lendmart.jobs import jobs_of
+from lendmart.operators import sieve
 from lendmart.parallel import map_concurrently
 from lendmart.plans.layers import Datamart, build_silver, read_layer
+from lendmart.sources.workspace import store_transient
 
 # Operators that pair every row with every other, call Python row by row, or sort a whole table in one task.
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*SinglePartition"
@@ -99,6 +101,12 @@ def test_a_merge_opens_only_the_months_that_it_touches(spark, inputs, plan_of, t
     assert re.search(r"PartitionFilters: \[[^]]*2024-07-01", plan_of(ledger.table.read(["2024-07-01"])))
 
 
+def test_a_history_is_sifted_before_it_is_shuffled_to_meet_many_keys(stored_silver, plan_of, monkeypatch):
+    monkeypatch.setattr(sieve, "BROADCAST_BYTES", 0)
+    plan = plan_of(sieve.among_stored(stored_silver["loans"], store_transient(stored_silver["loans"]), ["loan_id"]))
+    assert re.search(r"Exchange hashpartitioning.*loan_id.*\n.*BroadcastHashJoin .*_word.*LeftSemi", plan)
+
+
 def test_unscalable_plans_are_recognised(spark, plan_of):
     rows = spark.range(9)
     for table in (rows.join(rows), rows.selectExpr("rank() OVER (ORDER BY id)"), rows.selectExpr("sum(id) OVER ()")):
