@@ -1,9 +1,17 @@
 """The CSV exports of a source: a file, or a folder of files with the same header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.catalog import STAMP_TYPES, Source
-from lendmart.functions.columns import quote
+from lendmart.functions.columns import built_once, quote
+
+
+@built_once
+def _as_int(name: str) -> Column:
+    number = F.col(name)
+    whole, problem = number.try_cast("int"), f"{name} holds a number that is no 32-bit integer; infer the types instead"
+    return F.when(number.eqNullSafe(whole), whole).otherwise(F.raise_error(problem))
 
 
 def read_source_csv(spark: SparkSession, path: str, source: Source, infer_types: bool = False) -> DataFrame:
@@ -14,7 +22,7 @@ def read_source_csv(spark: SparkSession, path: str, source: Source, infer_types:
     columns come from an extra pass over the data instead.
 
     A missing required column raises at once. A file whose header differs from the first fails the job that reads it,
-    rather than having its values land in the wrong columns.
+    rather than having its values land in the wrong columns. So does a measure that its declared type cannot hold.
     """
     found = spark.read.csv(path, header=True, inferSchema=infer_types).dtypes
     source.check_columns(name for name, _ in found)
@@ -23,8 +31,12 @@ def read_source_csv(spark: SparkSession, path: str, source: Source, infer_types:
     def declaration(header_name: str, found_type: str) -> str:
         name = header_name.lower() if header_name.lower() in declared else header_name
         if source.is_measure(name):
-            return f"{quote(name)} {found_type if infer_types else declared.get(name, 'double')}"
+            return f"{quote(name)} {found_type if infer_types else 'double'}"
         return f"{quote(name)} {declared.get(name, found_type)}"
 
     schema = ", ".join(declaration(*column) for column in found)
-    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False)
+    rows = spark.read.csv(path, schema=schema, header=True, enforceSchema=False)
+    if infer_types:
+        return rows
+    # Asked for an integer, the reader would silently give null for "3.0" as well as for "1.5".
+    return rows.withColumns({name: _as_int(name) for name in rows.columns if declared.get(name) == "int"})

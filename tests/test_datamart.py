@@ -157,6 +157,20 @@ def test_inference_types_measures_and_further_columns_but_leaves_dirty_ones_as_t
     assert_same_rows(inferred, [("007", "2024-01-01", 0.5, 1, 2)])
 
 
+def test_whole_measures_may_be_written_as_decimals(spark, tmp_path):
+    folder = write_texts(tmp_path, {"a.csv": "customer_id,snapshot_date,fe_1,fe_2,fe_3,fe_4\na,2024,3.0, -7 ,n/a,"})
+    rows = read_source_csv(spark, folder, CLICKSTREAM)
+    assert [kind for _, kind in rows.dtypes[2:]] == ["int"] * 4
+    assert_same_rows(rows, [("a", "2024", 3, -7, None, None)])
+
+
+@pytest.mark.parametrize("value", ["1.5", "2147483648"])
+def test_a_measure_that_does_not_fit_its_type_fails_rather_than_vanishes(spark, tmp_path, value):
+    folder = write_texts(tmp_path, {"a.csv": f"customer_id,snapshot_date,fe_1\na,2024,{value}"})
+    with pytest.raises(Exception, match="fe_1 holds a number that is no 32-bit integer"):
+        read_source_csv(spark, folder, CLICKSTREAM).collect()
+
+
 def test_files_with_differing_headers_fail_rather_than_mix_their_columns(spark, tmp_path):
     folder = write_texts(tmp_path, {"a": "customer_id,snapshot_date\na,2024", "b": "snapshot_date,customer_id\n2024,b"})
     with pytest.raises(Exception, match="header does not conform"):
