@@ -31,6 +31,17 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def first_names(spark: SparkSession, path: str, count: int) -> list[str]:
+    """Up to so many names from a folder, without listing it all. A file gives its own name, an unused path none."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    entries, names = file_system.listStatusIterator(location), []
+    while len(names) < count and entries.hasNext():
+        names.append(entries.next().getPath().getName())
+    return names
+
+
 def folder_size(spark: SparkSession, path: str) -> int:
     """The bytes in all files under a path."""
     file_system, location = locate(spark, path)

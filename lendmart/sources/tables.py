@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendmart.functions.columns import quote_all
-from lendmart.sources.files import folder_size
+from lendmart.sources.files import first_names, folder_size
 
 log = logging.getLogger(__name__)
 
+_NAMES_INSPECTED = 20
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -47,8 +49,18 @@ def clustered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _refuse_unless_table(spark: SparkSession, path: str) -> None:
+    for name in first_names(spark, path, _NAMES_INSPECTED):
+        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+            raise FileExistsError(f"{path} will not be replaced: {name} is no part of a table")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
-    """Store the rows in place of any table at the path, whatever overwrite mode the session prefers."""
+    """Store the rows in place of any table at the path, whatever overwrite mode the session prefers.
+
+    Spark would clear whatever a mistyped path holds, so a path that does not look like a table is refused.
+    """
+    _refuse_unless_table(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return StoredTable(rows.sparkSession, path, rows.schema)

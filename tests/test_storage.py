@@ -76,6 +76,16 @@ def test_a_whole_table_is_replaced_even_where_the_session_prefers_dynamic_overwr
     assert_same_rows(write_table(rows(DELIVERED), str(tmp_path), ["day"]).read(), DELIVERED)
 
 
+@pytest.mark.parametrize("mistyped", ["", "reports", "reports/notes.txt"])
+def test_a_path_that_holds_anything_but_a_table_is_not_replaced(rows, tmp_path, mistyped):
+    notes = tmp_path / "reports/notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="no part of a table"):
+        write_table(rows(STORED), str(tmp_path / mistyped))
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("partition_by", [[], ["day"]])
 def test_a_log_counts_a_repeated_batch_once_and_stays_small_by_compaction(spark, tmp_path, monkeypatch, partition_by):
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
