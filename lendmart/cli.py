@@ -1,4 +1,4 @@
-"""The command line. Master, memory and all other Spark settings come from ``spark-submit`` or the Spark defaults."""
+"""The command line. Master, memory and shuffle sizes come from ``spark-submit`` or the Spark defaults."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from lendmart.catalog import SOURCE_BY_NAME
 from lendmart.jobs import batch_jobs, stream_jobs
 from lendmart.plans.reports import table_sizes
 from lendmart.plans.run import run_datamart
+from lendmart.session import session_builder
 from lendmart.sources.tables import report_size, write_table
 from lendmart.streaming.job import Landing
 
@@ -118,4 +119,4 @@ def main(command_line: Sequence[str] | None = None) -> None:
         parser.error("--target must lie outside --output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lendmart").setLevel(logging.INFO)
-    arguments.command(SparkSession.builder.appName("lendmart").getOrCreate(), arguments)
+    arguments.command(session_builder().getOrCreate(), arguments)
