@@ -30,11 +30,21 @@ class GoldTable:
         self.spark, self.folder, self.derivation = spark, folder, derivation
         by_month = Partitioning.by_month("start_month", derivation.month_of)
         self.table = PartitionedTable(spark, f"{folder}/gold/{derivation.name}", derivation.key, by_month)
-        self._intact_marker = f"{folder}/_INTACT"
+        self._intact_marker, self._changes_path = f"{folder}/_INTACT", f"{folder}/last_delivery/changes"
+        # Two markers take turns, so that a crash while one is written cannot make the table pass as new.
+        self._count_markers = [f"{folder}/_DELIVERIES_{turn}" for turn in range(2)]
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def next_number(self) -> int:
+        """The number of the next delivery, which after an interruption is that of the interrupted one."""
+        return max(int(read_marker(self.spark, marker) or 0) for marker in self._count_markers)
+
+    def last_changes(self) -> DataFrame:
+        """The changes that were last worked out. They are stored before they are applied, so they outlast a crash."""
+        return self.spark.read.parquet(self._changes_path)
+
     def apply(self, delivery: Mapping[str, DataFrame], number: int) -> DataFrame | None:
         """Take in the cleaned records of every source, given by name. Deliveries count from 0, which starts afresh.
 
@@ -45,11 +55,14 @@ class GoldTable:
         def log(feed: Feed) -> tuple[str, Logged]:
             return feed.name, feed.add(f"{self.folder}/records", delivery[feed.source.name], number)
 
+        if number == 0:
+            for marker in self._count_markers:
+                write_marker(self.spark, marker, "")
         logs = dict(map_concurrently(self.spark, log, self.derivation.feeds))
-        if number > 0 and read_marker(self.spark, self._intact_marker):
-            return self._refresh(logs)
-        self._build(logs)
-        return None
+        can_refresh = number > 0 and read_marker(self.spark, self._intact_marker)
+        changes = self._refresh(logs) if can_refresh else self._build(logs)
+        write_marker(self.spark, self._count_markers[number % 2], str(number + 1))
+        return changes
 
     def _build(self, logs: Mapping[str, Logged]) -> None:
         rows = self.derivation.build({name: logged.current() for name, logged in logs.items()})
@@ -64,7 +77,7 @@ class GoldTable:
         affected = partial(among_stored, wanted=stored_owners, keys=owners.columns)
         new = self.derivation.build({name: logged.current(affected) for name, logged in logs.items()})
         differences = diff_tables(affected(self.read()), new, self.table.key)
-        changes = write_table(differences, f"{self.folder}/last_delivery/changes").read()
+        changes = write_table(differences, self._changes_path).read()
         with self._changing():
             self.table.apply_changes(changes)
         return changes

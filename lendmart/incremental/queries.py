@@ -1,7 +1,7 @@
 """The incremental jobs, run on a data folder.
 
-Each stores its table at ``target`` from the records that arrived before ``since``, applies the later ones, and reports
-what they changed.
+Each applies the records that arrived from ``since`` on to its table at ``target``, and reports what they changed. Only
+if no table is there yet are the earlier records read, to store it first. Records applied before may come again.
 """
 
 from datetime import date
@@ -29,9 +29,11 @@ def silver_loans_upsert(
     next_delivery: date = SECOND_DELIVERY,
 ) -> DataFrame:
     """Merge two deliveries of ledger rows into the stored silver table, and say which rows they insert or update."""
-    history, *deliveries = split_deliveries(Inputs(spark, data_dir).records(LOANS), since, next_delivery)
+    cuts = [since, next_delivery] if since < next_delivery else [since]
+    history, *deliveries = split_deliveries(Inputs(spark, data_dir).records(LOANS), *cuts)
     ledger = SilverTable(spark, target or fresh_folder(spark, "silver-loans"), LOANS)
-    ledger.load(history)
+    if not ledger.exists():
+        ledger.load(history)
     first_versions = ledger.note_versions()
     for delivery in deliveries:
         ledger.merge(delivery)
@@ -44,7 +46,8 @@ def clickstream_partition_backfill(
     """Apply new and late activity to the silver table, replacing only the months touched, and report each month."""
     history, delivery = split_deliveries(Inputs(spark, data_dir).records(CLICKSTREAM), since)
     activity = SilverTable(spark, target or fresh_folder(spark, "silver-clickstream"), CLICKSTREAM)
-    activity.load(history)
+    if not activity.exists():
+        activity.load(history)
     first_versions = activity.note_versions()
     activity.merge(delivery)
 
@@ -62,8 +65,11 @@ def clickstream_partition_backfill(
 def _refresh(spark: SparkSession, data_dir: str, derivation: Derivation, target: str | None, since: date) -> DataFrame:
     records = Inputs(spark, data_dir).all_records(derivation.sources)
     table = GoldTable(spark, target or fresh_folder(spark, derivation.name), derivation)
-    table.apply({name: loaded_between(rows, end=since) for name, rows in records.items()}, 0)
-    return table.apply({name: loaded_between(rows, start=since) for name, rows in records.items()}, 1)
+    if table.next_number() == 0:
+        table.apply({name: loaded_between(rows, end=since) for name, rows in records.items()}, 0)
+    delivery = {name: loaded_between(rows, start=since) for name, rows in records.items()}
+    changes = table.apply(delivery, table.next_number())
+    return table.last_changes() if changes is None else changes
 
 
 def _change_kind(if_on_both_sides: str) -> Column:

@@ -23,6 +23,9 @@ class SilverTable:
         self.source = source
         self.table = PartitionedTable(spark, path, source.key, BY_SNAPSHOT_MONTH)
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def read(self) -> DataFrame:
         return self.table.read()
 

@@ -9,14 +9,14 @@ from lendmart.cleaning.steps import clean_records
 from lendmart.definitions import definition
 from lendmart.incremental.derivations import ACTIVITY_MATCHES, FEATURES, LABELS
 from lendmart.incremental.gold import GoldTable
-from lendmart.incremental.queries import feature_store_refresh
+from lendmart.incremental.queries import feature_store_refresh, label_store_refresh, silver_loans_upsert
 from lendmart.inputs import Inputs
 from lendmart.operators import sieve
 from lendmart.sources import batches
 from lendmart.sources.partitioned import PartitionedTable
 from tests.comparison import assert_same_rows, defined_rows, open_tables, same_cell
 from tests.faults import crashing, data_files, lose_data_files
-from tests.made_up import ledger_of, raw_rows
+from tests.made_up import ledger_of, raw_rows, write_data_folder
 
 START = date(2023, 6, 1)
 
@@ -30,6 +30,14 @@ def delivery(spark):
     return of
 
 
+@pytest.fixture(scope="module")
+def two_exports(tmp_path_factory):
+    """Two defaulted loans, and a later export that holds nothing but a correction of the first."""
+    ledger = ledger_of("1", "a", [0, 500]) + ledger_of("2", "a", [500])
+    correction = ledger[1] | {"record_id": 9, "overdue_amt": "0", "load_date": date(2025, 6, 1)}
+    return [write_data_folder(tmp_path_factory.mktemp("export"), {"loans": rows}) for rows in (ledger, [correction])]
+
+
 def flags(table):
     return {row.loan_id: row.default_flag for row in table.read().collect()}
 
@@ -109,3 +117,22 @@ def test_delivery_zero_forgets_everything_before_it(spark, delivery, tmp_path):
     for loan_id, number in (("1", 0), ("2", 1), ("3", 0)):
         table.apply(delivery(ledger_of(loan_id, "a", [0])), number)
     assert flags(table) == {"3": 0}
+    assert table.next_number() == 1
+
+
+@pytest.mark.parametrize("step", [(GoldTable, "_refresh"), (PartitionedTable, "replace_partitions")])
+def test_a_refresh_goes_on_from_the_labels_at_its_target_even_after_a_crash(spark, two_exports, tmp_path, step):
+    first, later = two_exports
+    label_store_refresh(spark, first, str(tmp_path))
+    with crashing(*step):
+        label_store_refresh(spark, later, str(tmp_path))
+    for expected in ([("1", "flipped")], []):
+        assert_same_rows(label_store_refresh(spark, later, str(tmp_path)).select("loan_id", "change_kind"), expected)
+    assert flags(GoldTable(spark, str(tmp_path), LABELS)) == {"1": 0, "2": 1}
+
+
+def test_an_upsert_goes_on_from_the_ledger_at_its_target(spark, two_exports, tmp_path):
+    first, later = two_exports
+    silver_loans_upsert(spark, first, str(tmp_path))
+    merged = silver_loans_upsert(spark, later, str(tmp_path), since=date(2025, 6, 1))
+    assert_same_rows(merged.select("record_id", "change_kind"), [(1, "kept"), (9, "updated"), (3, "kept")])
