@@ -21,25 +21,35 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file, making its folder if needed."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, making its folder if needed, and return its full URI."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, making its folder if needed."""
+    write_bytes(spark, path, text.encode())
 
 
-def first_names(spark: SparkSession, path: str, count: int) -> list[str]:
-    """Up to so many names from a folder, without listing it all. A file gives its own name, an unused path none."""
+def name_outside(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """A name in a folder that does not match a glob pattern, if there is one. A file stands for its own name.
+
+    The whole listing is matched inside the JVM. Names cross to Python only to find the one that failed.
+    """
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return []
-    entries, names = file_system.listStatusIterator(location), []
-    while len(names) < count and entries.hasNext():
-        names.append(entries.next().getPath().getName())
-    return names
+        return None
+    matcher = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = file_system.listStatus(location)
+    if len(entries) == len(file_system.listStatus(location, matcher)):
+        return None
+    return next((entry.getPath().getName() for entry in entries if not matcher.accept(entry.getPath())), None)
 
 
 def folder_size(spark: SparkSession, path: str) -> int:
@@ -48,10 +58,17 @@ def folder_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that disappears when the application ends. An existing path is refused."""
-    file_system, location = locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TransientFolder:
+    """A new folder that disappears when the application ends, at the latest. An existing path is refused."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

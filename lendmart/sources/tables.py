@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendmart.functions.columns import quote_all
-from lendmart.sources.files import first_names, folder_size
+from lendmart.sources.files import folder_size, name_outside
 
 log = logging.getLogger(__name__)
 
-_NAMES_INSPECTED = 20
+# Data files, markers, checksums and partition folders.
+_NAMES_IN_A_TABLE = "{part-*,_*,.*,*=*}"
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,8 @@ def clustered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _refuse_unless_table(spark: SparkSession, path: str) -> None:
-    for name in first_names(spark, path, _NAMES_INSPECTED):
-        if not name.startswith(("part-", "_", ".")) and "=" not in name:
-            raise FileExistsError(f"{path} will not be replaced: {name} is no part of a table")
+    if name := name_outside(spark, path, _NAMES_IN_A_TABLE):
+        raise FileExistsError(f"{path} will not be replaced: {name} is no part of a table")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:

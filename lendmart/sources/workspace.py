@@ -2,26 +2,29 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.sources.files import make_transient_folder
-from lendmart.sources.tables import StoredTable, write_table
+from lendmart.sources.files import TransientFolder
+from lendmart.sources.tables import StoredTable
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _folder_of_local_session() -> str:
+    return tempfile.mkdtemp(prefix="lendmart-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmart-"))
-    return context.getCheckpointDir()
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _folder_of_local_session()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,16 +32,41 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lendmart/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new folder for intermediate tables. It goes at the end of its ``with`` block, or else with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = TransientFolder(spark, fresh_folder(spark, "transient"))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> StoredTable:
+        """Compute the rows once and cut their lineage.
+
+        Unlike a cache, the stored copy survives the loss of executors, and Spark plans later joins from its real size.
+        """
+        path = self.new_path()
+        rows.write.parquet(path)
+        return StoredTable(rows.sparkSession, path, rows.schema)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and read them back."""
+        return self.store(rows).read()
+
+
 def store_transient(rows: DataFrame) -> StoredTable:
-    """Store intermediate rows in the shared folder until the application ends."""
-    folder = fresh_folder(rows.sparkSession, "transient")
-    make_transient_folder(rows.sparkSession, folder)
-    return write_table(rows, folder)
+    """Store rows from which a result will be read. They stay until the application ends."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
-
-    Unlike a cache, the stored copy survives the loss of executors, and Spark plans later joins from its real size.
-    """
+    """Store rows until the application ends, and read them back."""
     return store_transient(rows).read()
