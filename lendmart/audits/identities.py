@@ -7,32 +7,39 @@ from lendmart.labels.summary import summarize_loans
 from lendmart.operators.components import connected_components
 from lendmart.operators.reshape import stack
 from lendmart.operators.salting import with_group_totals
-from lendmart.sources.workspace import materialize
+from lendmart.sources.workspace import Scratch, materialize
 
 PLACEHOLDER_NUMBER = "000-00-0000"
 
 
+def _holdings(attributes: DataFrame) -> DataFrame:
+    """One row for each customer and number that they show, with its ``first_holder`` in place of the number."""
+    is_usable = F.isnotnull("customer_id") & (F.col("ssn_valid") == 1) & (F.col("ssn") != PLACEHOLDER_NUMBER)
+    shown = attributes.where(is_usable).select("customer_id", "ssn").distinct()
+    return with_group_totals(shown, "ssn", "customer_id", {"first_holder": (F.min, "customer_id")}).drop("ssn")
+
+
 def cluster_by_identity(attributes: DataFrame, loans: DataFrame) -> DataFrame:
     """Every customer linked to another, directly or in a chain, with the size and the defaults of their cluster.
 
     The holders of a number are each linked to the first of them, not to each other, so a number shown by a million
-    customers makes a million edges. No identity number is returned or stored beyond the application's end.
+    customers makes a million edges. No identity number is returned or written to the shared folder.
     """
-    is_usable = F.isnotnull("customer_id") & (F.col("ssn_valid") == 1) & (F.col("ssn") != PLACEHOLDER_NUMBER)
-    shown = materialize(attributes.where(is_usable).select("customer_id", "ssn").distinct())
-    holdings = with_group_totals(shown, "ssn", "customer_id", {"first_holder": (F.min, "customer_id")})
-    links = holdings.where("customer_id != first_holder").select("customer_id", "first_holder").toDF("a", "b")
-    members = connected_components(links).withColumnRenamed("node", "customer_id")
-
-    # Crediting each number to its first holder alone counts it once per cluster.
-    numbers = shown.groupBy("ssn").agg(F.min("customer_id").alias("customer_id"))
-    facts = stack([members, numbers, summarize_loans(loans).select("customer_id", "default_flag")])
-    by_customer = facts.groupBy("customer_id").agg(
-        F.max("component").alias("component"),
-        F.count("ssn").alias("own_numbers"),
-        F.count("default_flag").alias("own_labels"),
-        F.count_if(F.col("default_flag") == 1).alias("own_defaults"),
-    )
+    with Scratch(attributes.sparkSession) as scratch:
+        holdings = scratch.materialize(_holdings(attributes))
+        links = holdings.where("customer_id != first_holder").select("customer_id", "first_holder").toDF("a", "b")
+        members = connected_components(links, scratch).withColumnRenamed("node", "customer_id")
+
+        # Crediting each number to its first holder alone counts it once per cluster.
+        numbers = holdings.where("customer_id = first_holder")
+        facts = stack([members, numbers, summarize_loans(loans).select("customer_id", "default_flag")])
+        by_customer = facts.groupBy("customer_id").agg(
+            F.max("component").alias("component"),
+            F.count("first_holder").alias("own_numbers"),
+            F.count("default_flag").alias("own_labels"),
+            F.count_if(F.col("default_flag") == 1).alias("own_defaults"),
+        )
+        linked = materialize(by_customer.where("component IS NOT NULL"))
     totals = {
         "cluster_id": (F.min, "customer_id"),
         "cluster_size": (F.sum, F.lit(1)),
@@ -40,5 +47,4 @@ def cluster_by_identity(attributes: DataFrame, loans: DataFrame) -> DataFrame:
         "label_rows": (F.sum, "own_labels"),
         "default_count": (F.sum, "own_defaults"),
     }
-    linked = materialize(by_customer.where("component IS NOT NULL"))
     return with_group_totals(linked, "component", "customer_id", totals).select("customer_id", *totals)

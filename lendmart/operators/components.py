@@ -4,10 +4,11 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 new random priority and merges each node into the best one that it can see. The graph shrinks by a constant factor per
 pass, so a chain of any length takes a logarithmic number of passes.
 
-Here a node sees not only its neighbours but all that it is connected to within one batch of edges. That is a
-map-side combine: it needs no grouping by node, so hubs cause no skew, and it saves the many passes over a tiny graph.
+Here a node sees not only its neighbours but all that it is connected to within one task's share of the edges. The
+shares are dealt out by edge and the nodes are renamed through salted joins, so no step gathers the edges of a hub.
 """
 
+import math
 from itertools import count
 
 import numpy as np
@@ -15,62 +16,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.sources.workspace import materialize, store_transient
+from lendmart.operators.salting import look_up
+from lendmart.sources.workspace import Scratch
 
+EDGES_PER_TASK = 500_000
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+
+def _merge_targets(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """For each node that has an edge, the ``component``: a connected node of no worse priority to merge into."""
 
     # Defined here so that it travels to the executors by value, and they need not have this package installed.
-    def best_within_batch(batches):
-        for batch in batches:
-            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-            codes = ends.indices.to_numpy()
-            priorities = np.empty(len(ends.dictionary), dtype=np.int64)
-            priorities[codes] = np.concatenate([batch["a_priority"], batch["b_priority"]])
-            by_priority = np.argsort(priorities)
-            a, b = np.split(np.argsort(by_priority)[codes], 2)
-            root = np.arange(len(priorities))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            best = by_priority[root]
-            yield pa.record_batch(
-                [ends.dictionary.take(by_priority), ends.dictionary.take(best), pa.array(priorities[best])],
-                names=["node", "best", "priority"],
-            )
+    def best_within_task(batches):
+        if not (batches := list(batches)):
+            return
+        share = pa.concat_batches(batches)
+        ends = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        priorities = np.empty(len(ends.dictionary), dtype=np.int64)
+        priorities[codes] = np.concatenate([share["a_priority"], share["b_priority"]])
+        by_priority = np.argsort(priorities)
+        a, b = np.split(np.argsort(by_priority)[codes], 2)
+        root = np.arange(len(priorities))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        best = by_priority[root]
+        yield pa.record_batch(
+            [ends.dictionary.take(by_priority), ends.dictionary.take(best), pa.array(priorities[best])],
+            names=["node", "best", "priority"],
+        )
 
     node_type = edges.schema["a"].dataType.simpleString()
-    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    seen = ranked.mapInArrow(best_within_batch, f"node {node_type}, best {node_type}, priority bigint")
+    dealt = edges.repartition(tasks, "a", "b")
+    ranked = dealt.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    seen = ranked.mapInArrow(best_within_task, f"node {node_type}, best {node_type}, priority bigint")
     return seen.groupBy("node").agg(F.min_by("best", "priority").alias("component"))
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
     """The edges that remain between different nodes once every node is replaced by its target."""
-    for end, other in (("a", "b"), ("b", "a")):
-        renamed = edges.join(targets.withColumnRenamed("node", end), end)
-        edges = renamed.select(F.col("component").alias(end), other)
-    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    half_done = scratch.materialize(look_up(edges, targets.toDF("a", "new_a"), "a", "b"))
+    renamed = look_up(half_done, targets.toDF("b", "new_b"), "b", "a").where("new_a != new_b")
+    return renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node`` on an edge, named after one of its members.
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``component`` of every ``node`` on an edge, named after one of its members and stored in the scratch folder.
 
     ``edges`` has the non-null columns ``a`` and ``b``; their direction does not matter. Every pass is stored, so the
     loss of an executor repeats no more than the pass under way.
     """
     passes = []
-    remaining = store_transient(edges)
     for seed in count():
-        passes.append(materialize(_merge_targets(remaining.read(), seed)))
-        remaining = store_transient(_contract(remaining.read(), passes[-1]))
-        if remaining.row_count == 0:
+        remaining = scratch.store(edges)
+        tasks = max(1, math.ceil(remaining.row_count / EDGES_PER_TASK))
+        passes.append(scratch.materialize(_merge_targets(remaining.read(), tasks, seed)))
+        if tasks == 1:
             break
+        edges = _contract(remaining.read(), passes[-1], scratch)
 
     components = passes.pop()
     for targets in reversed(passes):
-        followed = targets.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+        followed = look_up(targets, components.toDF("component", "final"), "component", "node")
+        components = scratch.materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return components

@@ -29,6 +29,17 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, totals: Mapping
     return salted.join(merged, [key, "_salt"]).drop("_salt")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName) -> DataFrame:
+    """Left-join a table that is unique on the key, without sending the rows of a frequent key to one task.
+
+    The rows of a key are split by a hash of ``spread_by``, and its entry is copied once for each piece that occurs, so
+    rare keys are not multiplied. The rows are read twice, so pass a stored table.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    entries = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(entries, [key, "_salt"], "left").drop("_salt")
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Every row as often as its column ``copies`` says, without that column.
 

@@ -10,17 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart.operators import components
 from lendmart.operators.asof import Measure, asof_join, look_back
 from lendmart.operators.changes import among, diff_tables
-from lendmart.operators.components import connected_components
 from lendmart.operators.cumulative import with_running_counts
 from lendmart.operators.dedup import latest_per_key, latest_per_key_where
 from lendmart.operators.moments import pairwise_correlations, weighted_spread
 from lendmart.operators.reshape import literal_rows
 from lendmart.operators.runs import collapse_runs
-from lendmart.operators.salting import repeat_rows, with_group_totals
+from lendmart.operators.salting import look_up, repeat_rows, with_group_totals
 from lendmart.operators.separation import rank_separation
 from lendmart.operators.sieve import sift
+from lendmart.sources.workspace import Scratch
 from tests.comparison import assert_same_rows, rows_of
 
 DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(30)]
@@ -182,14 +183,24 @@ def test_correlations_use_the_finite_pairs_of_all_batches_and_partitions(spark,
     assert_same_rows(pairwise_correlations(rows.repartition(3), list(columns), "copies"), expected)
 
 
-def test_components_join_long_chains_and_hubs_that_no_batch_sees_whole(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+def test_components_join_long_chains_and_hubs_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 120)
     chain = spark.range(599).selectExpr("id AS a", "id + 1 AS b")
     hub = spark.range(1001, 1500).selectExpr("id AS a", "1000L AS b")
     small = literal_rows(spark, [(-1, -2), (-2, -1), (-5, -5)], "a bigint, b bigint")
 
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(chain.union(hub).union(small).repartition(4, "a"))):
-        members[component].add(node)
+    with Scratch(spark) as scratch:
+        for node, component in rows_of(components.connected_components(chain.union(hub).union(small), scratch)):
+            members[component].add(node)
     assert sorted(members.values(), key=len) == [{-5}, {-1, -2}, set(range(1000, 1500)), set(range(600))]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_the_edges_of_a_hub_are_looked_up_in_all_tasks_without_adaptive_help(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    edges = spark.range(8000).selectExpr("if(id < 7998, 0, nullif(id, 7999)) AS a", "id AS b")
+    found = look_up(edges, spark.range(5).selectExpr("id AS a", "id + 10 AS target"), "a", "b")
+    assert_same_rows(found.groupBy("a", "target").count(), [(0, 10, 7998), (7998, None, 1), (None, None, 1)])
+    assert max(count for _, count in rows_of(found.groupBy(F.spark_partition_id()).agg(F.count("target")))) < 1300
