@@ -49,7 +49,7 @@ def loan_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installments whose balance or arrears do not follow from the one before."""
-    return find_ledger_gaps(Inputs(spark, data_dir).silver(LOANS))
+    return find_ledger_gaps(Inputs(spark, data_dir).silver(LOANS, ["balance", "due_amt", "paid_amt"]))
 
 
 def application_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

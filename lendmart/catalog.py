@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 
 from lendmart.functions.parsing import (
+    double_with_plain_zero,
     duration_in_months,
     lenient_date,
     lenient_double,
@@ -100,10 +101,10 @@ class Source:
         """The columns that are measures, in the order given."""
         return [column for column in columns if self.is_measure(column)]
 
-    def check_columns(self, columns: Iterable[str]) -> None:
-        """Raise unless all required columns are there, in any case and order."""
+    def check_columns(self, columns: Iterable[str], needed: Iterable[str] | None = None) -> None:
+        """Raise unless all required columns are there, in any case and order, or else those that one job ``needed``."""
         present = {column.lower() for column in columns}
-        missing = [name for name in self.required if name not in present]
+        missing = [name for name in needed or self.required if name not in present]
         if missing:
             raise MissingColumnsError(f"{self.name} lacks required columns: {', '.join(missing)}")
 
@@ -172,7 +173,7 @@ LOANS = Source(
         Field("customer_id"),
         Field("loan_start_date", lenient_date),
         Field("tenure", lenient_double, optional=True),
-        Field("installment_num", lenient_double),
+        Field("installment_num", double_with_plain_zero),
         Field("loan_amt", lenient_double),
         Field("due_amt", lenient_double, FILL_ZERO, optional=True),
         Field("paid_amt", lenient_double, FILL_ZERO, optional=True),

@@ -48,6 +48,11 @@ def lenient_double(value: ColumnOrName) -> Column:
     return F.replace(padded, F.lit("NaN"), F.lit("nan")).try_cast("double")
 
 
+def double_with_plain_zero(value: ColumnOrName) -> Column:
+    """Read a double, and ``-0.0`` as 0. The two are equal, but a Parquet scan that looks for one skips the other."""
+    return lenient_double(value) + 0.0
+
+
 def stripped_int(value: ColumnOrName) -> Column:
     """Read an integer from text with stray underscores."""
     return lenient_int(strip_underscores(value))

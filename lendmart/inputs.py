@@ -19,6 +19,14 @@ def read_silver(spark: SparkSession, datamart: str, source: Source) -> DataFrame
     return spark.read.parquet(f"{datamart}/silver/{source.name}")
 
 
+def refuse_unfinished_run(spark: SparkSession, folder: str) -> RunState | None:
+    """The state of the last run over a folder, if there was one. Raises while its tables are only partly replaced."""
+    state = RunState.read(spark, folder)
+    if state and not state.finished:
+        raise RuntimeError(f"the last run over {folder} has not finished")
+    return state
+
+
 class Inputs:
     """A folder of raw exports (``raw_loans.parquet`` and so on), or the base folder of a finished datamart.
 
@@ -31,10 +39,7 @@ class Inputs:
 
     @cached_property
     def is_datamart(self) -> bool:
-        state = RunState.read(self.spark, self.folder)
-        if state and not state.finished:
-            raise RuntimeError(f"the last run over {self.folder} has not finished")
-        return state is not None
+        return refuse_unfinished_run(self.spark, self.folder) is not None
 
     def raw(self, source: Source) -> DataFrame:
         """The records as they were delivered."""
@@ -45,11 +50,12 @@ class Inputs:
         """The cleaned records with all their versions, for jobs that can skip the shuffle of deduplication."""
         return clean_records(self.raw(source), source)
 
-    def silver(self, source: Source) -> DataFrame:
-        """The cleaned rows, one per entity and day."""
-        if self.is_datamart:
-            return read_silver(self.spark, self.folder, source)
-        return clean(self.raw(source), source)
+    def silver(self, source: Source, needed: Sequence[str] = ()) -> DataFrame:
+        """The cleaned rows, one per entity and day. ``needed`` names optional columns without which a job must fail."""
+        rows = read_silver(self.spark, self.folder, source) if self.is_datamart else clean(self.raw(source), source)
+        if needed:
+            source.check_columns(rows.columns, needed)
+        return rows
 
     def openings(self) -> DataFrame:
         """The rows of the silver ledger that record an application, for jobs that look at no repayment."""

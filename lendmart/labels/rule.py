@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.columns import ColumnOrName, as_column
@@ -21,6 +21,11 @@ def is_application() -> Column:
     return F.col("installment_num") == 0
 
 
+def tenure_of(loans: DataFrame) -> Column:
+    """The agreed number of installments, which is unknown throughout an export that lacks the column."""
+    return F.col("tenure") if "tenure" in loans.columns else F.lit(None).cast("double")
+
+
 @dataclass(frozen=True)
 class DefaultRule:
     """A loan defaults when its arrears exceed a share of the principal, or when it is in arrears often enough.

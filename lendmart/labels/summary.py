@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.columns import struct_of
-from lendmart.labels.rule import LABEL_KEY, STANDARD_RULE, DefaultRule, in_arrears, is_application
+from lendmart.labels.rule import LABEL_KEY, STANDARD_RULE, DefaultRule, in_arrears, is_application, tenure_of
 from lendmart.operators.reshape import literal_rows, stack
 
 
@@ -36,12 +36,12 @@ def label_by_horizon(
     A loan is mature once it reaches the horizon or its own tenure. Until then it can default but not be cleared, so
     its flag is 1 or null.
     """
-    installment = F.col("installment_num")
+    installment, tenure = F.col("installment_num"), tenure_of(loans)
 
     def outcome(horizon: int) -> Column:
         observed = installment.between(0, horizon)
         arrears = F.when(observed, F.col("overdue_amt"))
-        mature = F.count_if(installment >= F.least("tenure", F.lit(horizon))) > 0
+        mature = F.count_if(installment >= F.least(tenure, F.lit(horizon))) > 0
         flag = F.when(rule.holds(F.max(arrears), F.count_if(arrears > 0)), 1).when(mature, 0)
         return struct_of(horizon=F.lit(horizon), observed_rows=F.count_if(observed), mature=mature, default_flag=flag)
 

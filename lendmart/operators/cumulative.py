@@ -1,6 +1,6 @@
 """Exact running totals over groups too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,7 +14,13 @@ def _sum_before(count: str, order: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(count).over(order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def with_running_counts(rows: DataFrame, group: str, order_by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def with_running_counts(
+    rows: DataFrame,
+    group: str,
+    order_by: Sequence[str],
+    counts: Sequence[str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add for each count ``<count>_before``, its sum over the group's earlier rows, and ``<count>_total``.
 
     A window per group would sort a whole group in one task. Here the rows are cut into ordered slices of about equal
@@ -24,7 +30,7 @@ def with_running_counts(rows: DataFrame, group: str, order_by: Sequence[str], co
     features: the slice totals, at most one row per group plus one per partition, are broadcast.
     """
     # The borders of the slices come from a sample. Storing the sliced rows makes both readers see the same ones.
-    sliced = materialize(rows.repartitionByRange(group, *order_by).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = store(rows.repartitionByRange(group, *order_by).withColumn(_SLICE, F.spark_partition_id()))
     slice_totals = sliced.groupBy(group, _SLICE).agg(*(F.sum(count).alias(count) for count in counts))
     in_group = Window.partitionBy(group)
     offsets = slice_totals.select(

@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.columns import ColumnOrName
 
-SALTS = 4096
+FEWEST_SALTS = 512
 COPIES_PER_PIECE = 10_000
 
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
+def with_salt(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """Add ``_salt``, a hash of ``spread_by`` with enough values to spread one key over the partitions of a shuffle."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), max(FEWEST_SALTS, 2 * partitions)))
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, totals: Mapping[str, Total]) -> DataFrame:
     """Add totals of each row's group, as a window over the key would, but without sending a group to one task.
 
     ``totals`` maps each new column to a function that can merge its own results (``F.sum``, ``F.min`` or ``F.max``)
-    and its argument. A group is split by a hash of ``spread_by``. Only the subtotals of its pieces, at most ``SALTS``,
+    and its argument. A group is split by a hash of ``spread_by``. Only the subtotals of its pieces, one per salt,
     meet in one place, and they return to the rows piece by piece. Rows with a null key are dropped.
 
     The rows are read twice, so pass a stored table.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    salted = with_salt(rows, spread_by)
     pieces = salted.groupBy(key, "_salt").agg(*(merge(term).alias(name) for name, (merge, term) in totals.items()))
     in_group = Window.partitionBy(key)
     merged = pieces.withColumns({name: merge(name).over(in_group) for name, (merge, _) in totals.items()})
@@ -35,7 +41,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName
     The rows of a key are split by a hash of ``spread_by``, and its entry is copied once for each piece that occurs, so
     rare keys are not multiplied. The rows are read twice, so pass a stored table.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    salted = with_salt(rows, spread_by)
     entries = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(entries, [key, "_salt"], "left").drop("_salt")
 
