@@ -19,7 +19,8 @@ _QUOTING = r'\\(["\\])|^"|"\z'
 
 def first_line(content: ColumnOrName) -> Column:
     """The first line that is not blank, or null if there is none."""
-    return F.regexp_substr(content, F.lit(_FIRST_LINE))
+    # regexp_substr would run the pattern twice, once to see whether it matches.
+    return F.get(F.array_remove(F.array(F.regexp_extract(content, _FIRST_LINE, 0)), ""), 0)
 
 
 def filled_lines(content: ColumnOrName) -> Column:

@@ -24,8 +24,11 @@ def _fields() -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add the names in each file's first line as ``header`` and ``lower_names``; null for a file without a line."""
-    headed = files.withColumn("line", first_line("content")).withColumn("header", _fields()).drop("line")
-    return headed.withColumn("lower_names", F.transform("header", F.lower))
+    steps = {"line": first_line("content"), "header": _fields(), "lower_names": F.transform("header", F.lower)}
+    # Made by a generator, a value is computed once. Spark would copy a plain expression into every filter that uses it.
+    for name, value in steps.items():
+        files = files.withColumn(name, F.explode(F.array(value)))
+    return files.drop("line")
 
 
 def with_status(files: DataFrame) -> DataFrame:

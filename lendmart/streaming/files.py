@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.catalog import SOURCES
-from lendmart.inbound.records import USABLE, named_records, usable_files, with_status
+from lendmart.inbound.records import USABLE, named_records, with_status
 from lendmart.operators.reshape import stack, stack_named
 from lendmart.parallel import map_concurrently
 from lendmart.sources.batches import append_batch, read_batches
+from lendmart.sources.tables import write_table
+from lendmart.sources.workspace import Scratch
 from lendmart.streaming.job import StreamJob
 
+_UNUSABLE = "unusable_files"
+
 
 class FileLandingStream(StreamJob):
     """Appends the records of every usable file to ``bronze/<source>`` as raw text, each file exactly once.
@@ -18,10 +22,20 @@ class FileLandingStream(StreamJob):
     """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = with_status(batch).drop("header", "lower_names")
-        outputs = {"file_log": checked.drop("content"), "unusable_files": checked.where(F.col("status") != USABLE)}
+        # Stored by destination, every file is classified once and its content is read by one writer only.
+        destination = F.when(F.col("status") == USABLE, F.col("source_name")).otherwise(_UNUSABLE)
+        with Scratch(self.spark) as scratch:
+            classified = with_status(batch).withColumn("destination", destination)
+            self._land(write_table(classified, scratch.new_path(), ["destination"]).read(), batch_id)
+
+    def _land(self, classified: DataFrame, batch_id: int) -> None:
+        def bound_for(destination: str) -> DataFrame:
+            return classified.where(F.col("destination") == destination)
+
+        derived = ("header", "lower_names", "destination")
+        outputs = {"file_log": classified.drop("content", *derived), _UNUSABLE: bound_for(_UNUSABLE).drop(*derived)}
         for source in SOURCES:
-            records = named_records(usable_files(batch, source), source.columns)
+            records = named_records(bound_for(source.name), source.columns)
             outputs[f"bronze/{source.name}"] = records.selectExpr("file_id", "record_no", *source.columns)
 
         def append(table: str) -> None:
