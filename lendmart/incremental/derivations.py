@@ -18,15 +18,17 @@ class Derivation:
     """How a gold table follows from its ``feeds``, whose current rows ``build`` gets by name.
 
     The gold rows of one ``owner``, a loan or a customer, depend only on the feeds' rows of that owner. The table is
-    stored by the month of the date column ``month_of``.
+    stored by the ``period`` (day, week or month) of its column ``start_date``, which is the ``loan_start_date`` of
+    some row of the first feed.
     """
 
     name: str
     feeds: Sequence[Feed]
     owner: str
     key: Sequence[str]
-    month_of: str
+    start_date: str
     build: Callable[[Mapping[str, DataFrame]], DataFrame]
+    period: str = "week"
 
     @property
     def sources(self) -> list[Source]:
@@ -51,7 +53,7 @@ LABELS = Derivation(
     feeds=[SilverFeed(LOANS, [*APPLICATION_KEY, "installment_num", "loan_amt", "overdue_amt"])],
     owner="loan_id",
     key=LABEL_KEY,
-    month_of="loan_start_date",
+    start_date="loan_start_date",
     build=_labels,
 )
 FEATURES = Derivation(
@@ -59,7 +61,7 @@ FEATURES = Derivation(
     feeds=[ApplicationFeed(), *map(SilverFeed, CUSTOMER_SOURCES)],
     owner="customer_id",
     key=APPLICATION_KEY,
-    month_of="loan_start_date",
+    start_date="loan_start_date",
     build=_features,
 )
 ACTIVITY_MATCHES = Derivation(
@@ -67,6 +69,6 @@ ACTIVITY_MATCHES = Derivation(
     feeds=[ApplicationFeed(), SilverFeed(CLICKSTREAM)],
     owner="customer_id",
     key=SPINE_KEY,
-    month_of="application_date",
+    start_date="application_date",
     build=_activity_matches,
 )

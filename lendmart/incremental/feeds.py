@@ -12,17 +12,20 @@ from lendmart.catalog import LOANS, PERSONAL_COLUMNS, Source
 from lendmart.cleaning.steps import newest_versions
 from lendmart.features.views import APPLICATION_KEY
 from lendmart.functions.columns import struct_of
+from lendmart.incremental.silver import BY_SNAPSHOT_MONTH
 from lendmart.labels.rule import is_application
+from lendmart.operators.changes import among
 from lendmart.operators.reshape import stack
-from lendmart.operators.sieve import among_stored
 from lendmart.sources.batches import Logged, RecordLog
+from lendmart.sources.partitioned import Partitioning
 
 
 class Feed(Protocol):
-    """Turns the cleaned records of a ``source`` into a log, which the gold table knows by ``name``."""
+    """Turns the cleaned records of a ``source`` into a log by ``months``, which the gold table knows by ``name``."""
 
     name: str
     source: Source
+    months: Partitioning
 
     def add(self, folder: str, records: DataFrame, number: int) -> Logged:
         """Log a delivery under the folder."""
@@ -34,6 +37,7 @@ class SilverFeed:
 
     source: Source
     columns: Sequence[str] = ()
+    months = BY_SNAPSHOT_MONTH
 
     @property
     def name(self) -> str:
@@ -42,8 +46,8 @@ class SilverFeed:
     def add(self, folder: str, records: DataFrame, number: int) -> Logged:
         if self.columns:
             records = records.select(*self.source.key, *self.columns, "record_id")
-        log = RecordLog(f"{folder}/{self.name}", partial(newest_versions, source=self.source))
-        return log.add(records.drop(*PERSONAL_COLUMNS), number)
+        log = RecordLog(f"{folder}/{self.name}", partial(newest_versions, source=self.source), [self.months.column])
+        return log.add(self.months.added_to(records.drop(*PERSONAL_COLUMNS)), number)
 
 
 class ApplicationFeed:
@@ -56,6 +60,7 @@ class ApplicationFeed:
 
     name = "applications"
     source = LOANS
+    months = Partitioning.by_month("start_month", "loan_start_date")
 
     _ledger = SilverFeed(LOANS, [*APPLICATION_KEY, "installment_num"])
 
@@ -63,17 +68,18 @@ class ApplicationFeed:
         ledger = self._ledger.add(folder, records, number)
         signed = self._replacements(ledger) if number > 0 else ledger.batch.read().withColumn("loan_rows", F.lit(1))
         announcements = signed.where(is_application()).select(*APPLICATION_KEY, "loan_rows")
-        return RecordLog(f"{folder}/{self.name}", self._net_rows).add(announcements, number)
+        return RecordLog(f"{folder}/{self.name}", self._net_rows, [self.months.column]).add(announcements, number)
 
     def _replacements(self, ledger: Logged) -> DataFrame:
         """For every delivered key, the row that stands now with ``loan_rows`` 1, and any that stood before with -1."""
         delivered, row = ledger.batch.read(), F.struct(*self._ledger.columns)
-        addressed = among_stored(ledger.earlier(), ledger.batch, LOANS.key).withColumn("earlier_id", F.col("record_id"))
+        in_its_months = ledger.earlier().where(BY_SNAPSHOT_MONTH.among(BY_SNAPSHOT_MONTH.touched_by(delivered)))
+        addressed = among(in_its_months, delivered.select(LOANS.key)).withColumn("earlier_id", F.col("record_id"))
         now = struct_of(version=F.max_by(row, "record_id"), loan_rows=F.lit(1))
         before = struct_of(version=F.max_by(row, "earlier_id"), loan_rows=F.lit(-1))
         versions = stack([delivered, addressed]).groupBy(LOANS.key).agg(F.array(now, before).alias("versions"))
         return versions.select(F.inline("versions")).select("version.*", "loan_rows")
 
-    @staticmethod
-    def _net_rows(announcements: DataFrame) -> DataFrame:
-        return announcements.groupBy(APPLICATION_KEY).agg(F.sum("loan_rows").alias("loan_rows")).where("loan_rows != 0")
+    def _net_rows(self, announcements: DataFrame) -> DataFrame:
+        net = announcements.groupBy(APPLICATION_KEY).agg(F.sum("loan_rows").alias("loan_rows"))
+        return self.months.added_to(net.where("loan_rows != 0"))

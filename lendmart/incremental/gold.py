@@ -1,36 +1,43 @@
 """Gold tables that follow their sources, recomputing only the loans or customers that a delivery affects."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendmart.functions.columns import struct_of
 from lendmart.incremental.derivations import Derivation
 from lendmart.incremental.feeds import Feed
-from lendmart.operators.changes import diff_tables
+from lendmart.operators.changes import among, diff_tables
 from lendmart.operators.reshape import stack
-from lendmart.operators.sieve import among_stored
-from lendmart.parallel import map_concurrently
+from lendmart.parallel import map_concurrently, run_concurrently
 from lendmart.privacy import refuse_personal_data
-from lendmart.sources.batches import Logged
+from lendmart.sources.batches import Logged, RecordLog
 from lendmart.sources.files import read_marker, write_marker
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.sources.tables import write_table
 
+_GOLD = "gold"
+
 
 class GoldTable:
-    """The table ``<folder>/gold/<name>``, with the logs of its feeds beside it.
+    """The table ``<folder>/gold/<name>``, with the logs of its feeds and an index beside it.
+
+    The index lists the partitions of the logs and of the table in which each owner has ever had a row. A delivery reads
+    only those of its owners, and rewrites only those in which a row changes.
 
     After any series of deliveries the table equals a full build from all their records. If a delivery is interrupted,
-    apply it again. Should it have stopped while partitions were being replaced, the table is built anew from the logs.
+    apply it again. Should it have got as far as changing the table, both table and report are made anew from the logs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, derivation: Derivation):
         self.spark, self.folder, self.derivation = spark, folder, derivation
-        by_month = Partitioning.by_month("start_month", derivation.month_of)
-        self.table = PartitionedTable(spark, f"{folder}/gold/{derivation.name}", derivation.key, by_month)
-        self._intact_marker, self._changes_path = f"{folder}/_INTACT", f"{folder}/last_delivery/changes"
+        by_start = self._by_start(derivation.start_date)
+        self.table = PartitionedTable(spark, f"{folder}/{_GOLD}/{derivation.name}", derivation.key, by_start)
+        # How many deliveries the table reflects; empty while it is being changed.
+        self._state_marker = f"{folder}/_REFLECTED"
         # Two markers take turns, so that a crash while one is written cannot make the table pass as new.
         self._count_markers = [f"{folder}/_DELIVERIES_{turn}" for turn in range(2)]
 
@@ -41,15 +48,10 @@ class GoldTable:
         """The number of the next delivery, which after an interruption is that of the interrupted one."""
         return max(int(read_marker(self.spark, marker) or 0) for marker in self._count_markers)
 
-    def last_changes(self) -> DataFrame:
-        """The changes that were last worked out. They are stored before they are applied, so they outlast a crash."""
-        return self.spark.read.parquet(self._changes_path)
-
     def apply(self, delivery: Mapping[str, DataFrame], number: int) -> DataFrame | None:
         """Take in the cleaned records of every source, given by name. Deliveries count from 0, which starts afresh.
 
-        Returns the rows that changed, as ``diff_tables`` describes them and valid until the next delivery, or None if
-        the whole table was built.
+        Later ones return the rows that they change, as ``diff_tables`` describes them and valid until the next one.
         """
 
         def log(feed: Feed) -> tuple[str, Logged]:
@@ -59,32 +61,64 @@ class GoldTable:
             for marker in self._count_markers:
                 write_marker(self.spark, marker, "")
         logs = dict(map_concurrently(self.spark, log, self.derivation.feeds))
-        can_refresh = number > 0 and read_marker(self.spark, self._intact_marker)
-        changes = self._refresh(logs) if can_refresh else self._build(logs)
-        write_marker(self.spark, self._count_markers[number % 2], str(number + 1))
+        is_untouched = read_marker(self.spark, self._state_marker) == str(number)
+        changes = None
+        if number > 0:
+            differences = self._changes(logs, self._index(logs, number), is_untouched)
+            changes = write_table(differences, f"{self.folder}/last_delivery/changes").read()
+
+        write_marker(self.spark, self._state_marker, "")
+        if number == 0:
+            run_concurrently(self.spark, partial(self._build, logs), partial(self._index, logs, number))
+        elif is_untouched:
+            self.table.apply_changes(changes)
+        else:
+            self._build(logs)
+        for marker in (self._state_marker, self._count_markers[number % 2]):
+            write_marker(self.spark, marker, str(number + 1))
         return changes
 
+    def _by_start(self, day: str) -> Partitioning:
+        return Partitioning.by_period(f"start_{self.derivation.period}", day, self.derivation.period)
+
+    def _derive(self, rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
+        feeds = self.derivation.feeds
+        return self.derivation.build({feed.name: rows_of(feed).drop(feed.months.column) for feed in feeds})
+
     def _build(self, logs: Mapping[str, Logged]) -> None:
-        rows = self.derivation.build({name: logged.current() for name, logged in logs.items()})
+        rows = self._derive(lambda feed: logs[feed.name].current())
         refuse_personal_data(rows.columns)
-        with self._changing():
-            self.table.load(rows)
-
-    def _refresh(self, logs: Mapping[str, Logged]) -> DataFrame:
-        # Stored, the owners have a known size, and the logs are narrowed down to them while they are scanned.
-        owners = stack(logged.batch.read().select(self.derivation.owner) for logged in logs.values()).distinct()
-        stored_owners = write_table(owners, f"{self.folder}/last_delivery/owners")
-        affected = partial(among_stored, wanted=stored_owners, keys=owners.columns)
-        new = self.derivation.build({name: logged.current(affected) for name, logged in logs.items()})
-        differences = diff_tables(affected(self.read()), new, self.table.key)
-        changes = write_table(differences, self._changes_path).read()
-        with self._changing():
-            self.table.apply_changes(changes)
-        return changes
+        self.table.load(rows)
+
+    def _index(self, logs: Mapping[str, Logged], number: int) -> Logged:
+        """Note the ``places`` of the delivered rows by owner. The calendar bounds those of any owner."""
+        owner, feeds = self.derivation.owner, self.derivation.feeds
+
+        def places(feed: Feed, table: str, partitioning: Partitioning) -> DataFrame:
+            place = struct_of(table=F.lit(table), partition=partitioning.folder_value())
+            return partitioning.added_to(logs[feed.name].batch.read()).select(owner, F.array(place).alias("places"))
+
+        def combine(rows: DataFrame) -> DataFrame:
+            single = rows.select(owner, F.explode("places").alias("place"))
+            return single.groupBy(owner).agg(F.collect_set("place").alias("places"))
+
+        in_logs = [places(feed, feed.name, feed.months) for feed in feeds]
+        in_table = places(feeds[0], _GOLD, self._by_start("loan_start_date"))
+        return RecordLog(f"{self.folder}/index", combine).add(stack([*in_logs, in_table]), number)
+
+    def _changes(self, logs: Mapping[str, Logged], index: Logged, is_untouched: bool) -> DataFrame:
+        """The differences that the delivery makes. The old rows come from the table only while it still has them."""
+        of_owners = partial(among, wanted=index.batch.read().select(self.derivation.owner))
+        partitions = defaultdict(list)
+        known_places = stack([of_owners(index.earlier()), index.batch.read()])
+        for table, partition in known_places.select(F.inline("places")).distinct().collect():
+            partitions[table].append(partition)
+
+        def affected(feed: Feed, rows: DataFrame) -> DataFrame:
+            return of_owners(rows.where(feed.months.among(partitions[feed.name])))
+
+        def derived(state: Callable[..., DataFrame]) -> DataFrame:
+            return self._derive(lambda feed: state(logs[feed.name], partial(affected, feed)))
 
-    @contextmanager
-    def _changing(self) -> Iterator[None]:
-        """Leave the table marked as damaged unless the change runs to its end."""
-        write_marker(self.spark, self._intact_marker, "")
-        yield
-        write_marker(self.spark, self._intact_marker, "yes")
+        old = of_owners(self.table.read(partitions[_GOLD])) if is_untouched else derived(Logged.previous)
+        return diff_tables(old, derived(Logged.current), self.table.key)

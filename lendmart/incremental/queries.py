@@ -68,8 +68,7 @@ def _refresh(spark: SparkSession, data_dir: str, derivation: Derivation, target:
     if table.next_number() == 0:
         table.apply({name: loaded_between(rows, end=since) for name, rows in records.items()}, 0)
     delivery = {name: loaded_between(rows, start=since) for name, rows in records.items()}
-    changes = table.apply(delivery, table.next_number())
-    return table.last_changes() if changes is None else changes
+    return table.apply(delivery, table.next_number())
 
 
 def _change_kind(if_on_both_sides: str) -> Column:

@@ -14,6 +14,11 @@ BATCH_COLUMN = "batch_id"
 BATCHES_PER_COMPACTION = 50
 
 
+def is_time_to_compact(batch_id: int) -> bool:
+    """Whether the files of the batches so far should be merged with this one."""
+    return batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> StoredTable:
     """Add a batch to a table, in place of any earlier attempt at that batch."""
     return write_table(rows, f"{path}/{BATCH_COLUMN}={batch_id}", partition_by)
@@ -46,7 +51,7 @@ class RecordLog:
     def add(self, rows: DataFrame, batch_id: int) -> "Logged":
         """Store a batch. Batches are numbered from 0 without gaps, and only the last one may be repeated."""
         folder, batch = self._folder_of(batch_id), self._prepared(rows)
-        if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
+        if is_time_to_compact(batch_id):
             earlier = self._prepared(self.read(rows.sparkSession, batch.schema, batch_id - 1))
             as_one_batch = earlier.withColumn(BATCH_COLUMN, F.lit(batch_id - 1))
             write_table(as_one_batch, folder, [BATCH_COLUMN, *self.partition_by])
@@ -76,6 +81,10 @@ class Logged:
         """The rows of the batches before this one, which must not be the first; a key may occur once in each."""
         return self.log.read(self.batch.spark, self.batch.schema, self.batch_id - 1)
 
+    def previous(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``current`` gave before this batch, which must not be the first."""
+        return self.log.combine(restrict(self.earlier()))
+
     def current(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """All batches combined. ``restrict`` picks whole keys beforehand, so that only their rows are shuffled."""
         rows = restrict(self.log.read(self.batch.spark, self.batch.schema, self.batch_id))

@@ -1,17 +1,19 @@
 """A Parquet table with one folder per partition, changed by rewriting only the partitions that a change touches."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendmart.functions.columns import quote_all
 from lendmart.operators.changes import join_on_keys
 from lendmart.operators.dedup import latest_per_key
 from lendmart.sources.files import read_marker, write_marker
 from lendmart.sources.tables import clustered_by, write_table
+from lendmart.sources.workspace import Scratch
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -19,25 +21,30 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition ``column`` and how to ``derive`` it, a date or an integer, from a row's key."""
+    """A partition ``column`` and the SQL ``formula`` that derives it, a date or an integer, from a row's key."""
 
     column: str
-    derive: Callable[[], Column]
+    formula: str
+
+    @classmethod
+    def by_period(cls, column: str, day: str, period: str) -> "Partitioning":
+        """By the first day of the ``month`` or ``week``, or by the ``day`` itself."""
+        return cls(column, day if period == "day" else f"trunc({day}, '{period}')")
 
     @classmethod
     def by_month(cls, column: str, day: str) -> "Partitioning":
-        return cls(column, lambda: F.trunc(day, "month"))
+        return cls.by_period(column, day, "month")
 
     @classmethod
     def by_hash(cls, column: str, key: str, buckets: int) -> "Partitioning":
-        return cls(column, lambda: F.pmod(F.hash(key), buckets))
+        return cls(column, f"pmod(hash({key}), {buckets})")
 
     def folder_value(self) -> Column:
         """The partition column as it is spelled in folder names."""
         return F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
 
     def added_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.column, self.derive())
+        return rows.withColumn(self.column, F.expr(self.formula))
 
     def among(self, partitions: Collection[str]) -> Column:
         """The condition that selects the partitions; Spark skips all other folders."""
@@ -76,7 +83,19 @@ class PartitionedTable:
     def load(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         stored = write_table(self._placed(rows), self.path, [self.partitioning.column])
-        write_marker(self.spark, self._schema_path, stored.schema.json())
+        layout = stored.schema.jsonValue() | {"partitioned_by": self.partitioning.formula}
+        write_marker(self.spark, self._schema_path, json.dumps(layout))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are new, without touching a stored file."""
+        if self.exists():
+            self._placed(rows).write.parquet(self.path, mode="append", partitionBy=self.partitioning.column)
+        else:
+            self.load(rows)
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Merge the many small files that appending has left in some partitions."""
+        self._replace_safely(self.read(partitions))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions in which they fall; other files stay as they are."""
@@ -89,8 +108,9 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Merge rows in: per key, the stored or delivered row highest in ``order_by`` stays. Nothing is deleted.
 
-        Merging is idempotent, and the order of merges does not matter. The touched partitions are staged whole and
-        marked as pending before they are published; whoever uses the table after a crash publishes them again.
+        Merging is idempotent, and the order of merges does not matter. Rows that lose touch nothing, and if all others
+        have new keys they are appended. Otherwise their partitions are staged whole and marked as pending before they
+        are published; whoever uses the table after a crash publishes them again.
         """
         if not self.exists():
             self.load(latest_per_key(rows, self.key, order_by))
@@ -98,9 +118,16 @@ class PartitionedTable:
             stored = self.read(touched)
             if dict(stored.dtypes) != dict(rows.dtypes):
                 raise ValueError(f"the columns of {self.path} cannot change without a new load")
-            write_table(latest_per_key(stored.unionByName(rows), self.key, order_by), self._staged_path)
-            write_marker(self.spark, self._pending_path, "yes")
-            self._publish_staged()
+            with Scratch(self.spark) as scratch:
+                marked = scratch.materialize(self._winners(rows, stored, order_by))
+                summary = F.collect_set(self.partitioning.folder_value()), F.bool_or("_replace")
+                changed, replaces_any = self.partitioning.added_to(marked).agg(*summary).first()
+                winners = marked.select(quote_all(stored.columns))
+                if replaces_any:
+                    kept = join_on_keys(self.read(changed), winners, self.key, "left_anti")
+                    self._replace_safely(kept.unionByName(winners))
+                elif changed:
+                    self.append(winners)
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Insert, update and delete rows as a stored result of ``diff_tables`` says."""
@@ -140,10 +167,26 @@ class PartitionedTable:
         text = read_marker(self.spark, self._schema_path)
         if not text:
             raise FileNotFoundError(f"nothing has been loaded into {self.path} yet")
-        return StructType.fromJson(json.loads(text))
+        layout = json.loads(text)
+        if (stored := layout.get("partitioned_by", self.partitioning.formula)) != self.partitioning.formula:
+            raise ValueError(f"{self.path} is partitioned by {stored}, not by {self.partitioning.formula}")
+        return StructType.fromJson(layout)
+
+    def _winners(self, rows: DataFrame, stored: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        """The delivered rows that are new or higher than the stored one, which they then ``_replace``."""
+        ranks = stored.select(*self.key, F.struct(*order_by).alias("rank"))
+        paired = join_on_keys(latest_per_key(rows, self.key, order_by), ranks, self.key, "left")
+        is_new, own_rank = F.isnull("r.rank"), F.struct(*(f"l.{name}" for name in order_by))
+        return paired.where(is_new | (own_rank > F.col("r.rank"))).select("l.*", (~is_new).alias("_replace"))
+
+    def _replace_safely(self, rows: DataFrame) -> None:
+        write_table(rows, self._staged_path)
+        write_marker(self.spark, self._pending_path, "yes")
+        self._publish_staged()
 
     def _publish_staged(self) -> None:
         if read_marker(self.spark, self._pending_path):
             staged = self.spark.read.schema(self._stored_schema()).parquet(self._staged_path)
             self.replace_partitions(staged.drop(self.partitioning.column))
             write_marker(self.spark, self._pending_path, "")
+            write_table(staged.limit(0), self._staged_path)

@@ -1,46 +1,55 @@
 """Features for loan applications as they come in."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.catalog import LOANS
 from lendmart.cleaning.steps import clean_records
 from lendmart.features.lookup import applications, attach_features
 from lendmart.features.views import APPLICATION_KEY, feature_views
-from lendmart.operators.sieve import among_stored
+from lendmart.operators.changes import among
 from lendmart.privacy import refuse_personal_data
-from lendmart.sources.batches import append_batch, read_batches, read_batches_until
-from lendmart.sources.tables import StoredTable, write_table
+from lendmart.sources.batches import is_time_to_compact
+from lendmart.sources.partitioned import PartitionedTable, Partitioning
+from lendmart.sources.workspace import Scratch
 from lendmart.streaming.job import StreamJob
 
+_BY_MONTH = Partitioning.by_month("start_month", "loan_start_date")
+
 
 class ApplicationFeatureStream(StreamJob):
-    """Appends each application once, with its features from the stored ``silver`` tables of the customer sources.
+    """Appends each application once, with its features from the stored silver tables of the customer sources.
 
     Nothing emitted is withdrawn, so a ledger row announces its application even if it is corrected later. A repeat may
-    come at any time; it is recognised from the table itself, as a state store would have to grow without end.
+    come at any time; it is recognised from the months of the table that the batch names, as a state store would have
+    to grow without end. The silver tables are opened anew for every batch, so they may be rebuilt in between.
     """
 
-    def __init__(self, raw_loans: DataFrame, folder: str, silver: Mapping[str, DataFrame]):
+    def __init__(self, raw_loans: DataFrame, folder: str, open_silver: Callable[[], Mapping[str, DataFrame]]):
         super().__init__(raw_loans, folder)
-        self.views = feature_views(silver)
-        self.path = f"{folder}/application_features"
+        self.open_silver = open_silver
+        self.table = PartitionedTable(self.spark, f"{folder}/application_features", APPLICATION_KEY, _BY_MONTH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored, the applications have a known size, and the large tables are narrowed down to them during the scan.
-        in_batch = applications(clean_records(batch, LOANS), "loan_start_date")
-        announced = write_table(in_batch, f"{self.folder}/last_batch")
-        views = {name: among_stored(view, announced, ["customer_id"]) for name, view in self.views.items()}
-        featured = attach_features(self._not_yet_emitted(announced, batch_id), views)
+        with Scratch(self.spark) as scratch:
+            announced = scratch.materialize(applications(clean_records(batch, LOANS), "loan_start_date"))
+            self.table.append(self.to_emit(announced))
+            if is_time_to_compact(batch_id):
+                self.table.compact(_BY_MONTH.touched_by(announced))
+
+    def to_emit(self, announced: DataFrame) -> DataFrame:
+        """The stored applications that the table lacks, with their features."""
+        months_and_latest = F.collect_set(_BY_MONTH.folder_value()), F.max("loan_start_date")
+        months, latest = _BY_MONTH.added_to(announced).agg(*months_and_latest).first()
+        customers, in_time = announced.select("customer_id").distinct(), F.col("snapshot_date") <= F.lit(latest)
+        silver = {name: among(rows.where(in_time), customers) for name, rows in self.open_silver().items()}
+        if self.table.exists():
+            announced = announced.join(self.table.read(months), APPLICATION_KEY, "left_anti")
+        featured = attach_features(announced, feature_views(silver))
         refuse_personal_data(featured.columns)
-        append_batch(featured, self.path, batch_id)
+        return featured
 
     def read(self) -> DataFrame:
-        return read_batches(self.spark, self.path)
-
-    def _not_yet_emitted(self, announced: StoredTable, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return announced.read()
-        emitted = read_batches_until(self.spark, self.path, announced.schema, batch_id - 1)
-        return announced.read().join(among_stored(emitted, announced, APPLICATION_KEY), APPLICATION_KEY, "left_anti")
+        return self.table.read()

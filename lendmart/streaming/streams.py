@@ -4,7 +4,7 @@ from datetime import date
 
 from lendmart.catalog import CLICKSTREAM, CUSTOMER_SOURCES, FINANCIALS, LOANS, SOURCE_BY_NAME
 from lendmart.incremental.derivations import ACTIVITY_MATCHES, FEATURES, LABELS, Derivation
-from lendmart.inputs import read_silver
+from lendmart.inputs import Tables, read_silver, refuse_unfinished_run
 from lendmart.periods import REPORTING_DATE
 from lendmart.streaming.applications import ApplicationFeatureStream
 from lendmart.streaming.files import FileLandingStream
@@ -51,8 +51,12 @@ def latest_financials(
 
 def application_features(landing: Landing, folder: str, datamart: str) -> StreamJob:
     """Emit each incoming application once, with its features from the silver tables of a datamart."""
-    silver = {source.name: read_silver(landing.spark, datamart, source) for source in CUSTOMER_SOURCES}
-    return ApplicationFeatureStream(landing.raw(LOANS), folder, silver)
+
+    def open_silver() -> Tables:
+        refuse_unfinished_run(landing.spark, datamart)
+        return {source.name: read_silver(landing.spark, datamart, source) for source in CUSTOMER_SOURCES}
+
+    return ApplicationFeatureStream(landing.raw(LOANS), folder, open_silver)
 
 
 def weekly_repayments(landing: Landing, folder: str, late_after_days: int = LATE_AFTER_DAYS) -> StreamJob:

@@ -19,7 +19,7 @@ from lendmart.periods import REPORTING_DATE
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.streaming.job import StreamJob
 
-SERVING_BUCKETS = 16
+SERVING_BUCKETS = 128
 
 
 class SilverStream(StreamJob):
@@ -62,7 +62,8 @@ class GoldStream(StreamJob):
 class LatestReportStream(StreamJob):
     """Each customer's newest cleaned credit report with its ratios, bucketed by customer for serving.
 
-    The number of ``buckets`` must stay the same for the life of the table.
+    A batch rewrites only the buckets in which it replaces a report, so choose many more ``buckets`` than a usual batch
+    has customers. Their number is stored with the table, and a restart with another is refused.
     """
 
     def __init__(self, raw: DataFrame, folder: str, as_of: date = REPORTING_DATE, buckets: int = SERVING_BUCKETS):

@@ -1,21 +1,22 @@
 """Gold tables that take deliveries, against full builds. The ledger rows are made up for the tests."""
 
 from datetime import date
+from itertools import count
 
 import pytest
 
 from lendmart.catalog import CLICKSTREAM, LOANS, PERSONAL_COLUMNS
 from lendmart.cleaning.steps import clean_records
 from lendmart.definitions import definition
+from lendmart.incremental import gold
 from lendmart.incremental.derivations import ACTIVITY_MATCHES, FEATURES, LABELS
 from lendmart.incremental.gold import GoldTable
 from lendmart.incremental.queries import feature_store_refresh, label_store_refresh, silver_loans_upsert
 from lendmart.inputs import Inputs
-from lendmart.operators import sieve
 from lendmart.sources import batches
 from lendmart.sources.partitioned import PartitionedTable
 from tests.comparison import assert_same_rows, defined_rows, open_tables, same_cell
-from tests.faults import crashing, data_files, lose_data_files
+from tests.faults import Crash, crashing, data_files, lose_data_files
 from tests.made_up import ledger_of, raw_rows, write_data_folder
 
 START = date(2023, 6, 1)
@@ -32,10 +33,14 @@ def delivery(spark):
 
 @pytest.fixture(scope="module")
 def two_exports(tmp_path_factory):
-    """Two defaulted loans, and a later export that holds nothing but a correction of the first."""
+    """Two defaulted loans, and a later export that holds nothing but corrections of the first and of an age."""
     ledger = ledger_of("1", "a", [0, 500]) + ledger_of("2", "a", [500])
     correction = ledger[1] | {"record_id": 9, "overdue_amt": "0", "load_date": date(2025, 6, 1)}
-    return [write_data_folder(tmp_path_factory.mktemp("export"), {"loans": rows}) for rows in (ledger, [correction])]
+    snapshot = {"customer_id": "a", "snapshot_date": "2023-01-01"}
+    new_age = snapshot | {"record_id": 9, "age": "50", "load_date": date(2025, 6, 1)}
+    first = {"loans": ledger, "clickstream": [snapshot], "attributes": [snapshot], "financials": [snapshot]}
+    later = {"loans": [correction], "attributes": [new_age]}
+    return [write_data_folder(tmp_path_factory.mktemp("export"), raw) for raw in (first, later)]
 
 
 def flags(table):
@@ -69,8 +74,7 @@ def test_deliveries_in_any_order_and_across_compactions_end_in_the_full_build(sp
     assert data_files(tmp_path / "gold") == files
 
 
-def test_a_delivery_too_large_to_broadcast_ends_in_the_full_build(spark, dirty_data, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(sieve, "BROADCAST_BYTES", 0)
+def test_a_delivery_too_large_to_broadcast_ends_in_the_full_build(spark, dirty_data, tmp_path, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     records = Inputs(spark, dirty_data).all_records(ACTIVITY_MATCHES.sources)
     table = GoldTable(spark, str(tmp_path), ACTIVITY_MATCHES)
@@ -108,7 +112,7 @@ def test_a_table_damaged_by_a_crash_is_built_anew(spark, delivery, tmp_path):
     with crashing(PartitionedTable, "replace_partitions"):
         table.apply(later, 1)
     lose_data_files(tmp_path / "gold")
-    assert table.apply(later, 1) is None
+    assert_same_rows(table.apply(later, 1).select("loan_id", "old"), [("2", None)])
     assert flags(table) == {"1": 1, "2": 0}
 
 
@@ -131,6 +135,37 @@ def test_a_refresh_goes_on_from_the_labels_at_its_target_even_after_a_crash(spar
     assert flags(GoldTable(spark, str(tmp_path), LABELS)) == {"1": 0, "2": 1}
 
 
+@pytest.mark.parametrize("fatal_write", range(3))
+@pytest.mark.parametrize(("job", "kind"), [(label_store_refresh, "flipped"), (feature_store_refresh, "changed")])
+def test_the_report_survives_a_crash_at_any_marker(spark, two_exports, tmp_path, monkeypatch, job, kind, fatal_write):
+    first, later = two_exports
+    derivation = LABELS if job is label_store_refresh else FEATURES
+    GoldTable(spark, str(tmp_path), derivation).apply(Inputs(spark, first).all_records(derivation.sources), 0)
+    writes, write_marker = count(), gold.write_marker
+
+    def write_or_crash(*arguments):
+        if next(writes) == fatal_write:
+            raise Crash
+        write_marker(*arguments)
+
+    monkeypatch.setattr(gold, "write_marker", write_or_crash)
+    with pytest.raises(Crash):
+        job(spark, later, str(tmp_path))
+    assert_same_rows(job(spark, later, str(tmp_path)).select("customer_id", "change_kind"), [("a", kind)])
+
+
+def test_a_delivery_for_one_loan_leaves_the_files_of_others_unread_and_unchanged(spark, delivery, tmp_path):
+    table, ledger = GoldTable(spark, str(tmp_path), LABELS), ledger_of("1", "a", [0, 500])
+    other = ledger[0] | {"loan_id": "2", "loan_start_date": "2024-02-05", "snapshot_date": "2024-02-05"}
+    table.apply(delivery([*ledger, other]), 0)
+    # Deliberately corrupted, so that any attempt to read them fails.
+    unrelated = [file for file in data_files(tmp_path) if "=2024-02" in file.parent.name]
+    for file in unrelated:
+        file.write_text("no longer a Parquet file")
+    assert table.apply(delivery([ledger[1] | {"record_id": 9, "overdue_amt": "0"}]), 1).count() == 1
+    assert [file.read_text() for file in unrelated] == ["no longer a Parquet file"] * 2
+
+
 def test_an_upsert_goes_on_from_the_ledger_at_its_target(spark, two_exports, tmp_path):
     first, later = two_exports
     silver_loans_upsert(spark, first, str(tmp_path))

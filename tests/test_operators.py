@@ -20,7 +20,6 @@ from lendmart.operators.reshape import literal_rows
 from lendmart.operators.runs import collapse_runs
 from lendmart.operators.salting import look_up, repeat_rows, with_group_totals
 from lendmart.operators.separation import rank_separation
-from lendmart.operators.sieve import sift
 from lendmart.sources.workspace import Scratch
 from tests.comparison import assert_same_rows, rows_of
 
@@ -111,13 +110,6 @@ def test_differences_and_restrictions_match_null_keys(spark):
     assert_same_rows(among(old, new.select("key")), [(None, 1.0), ("same", nan)])
 
 
-def test_sifting_keeps_every_wanted_row_and_few_others(spark):
-    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "nullif(id % 3, 0) AS part")
-    wanted = rows.where("key IS NULL OR key % 50 = 0")
-    kept = set(rows_of(sift(rows, wanted, words=420)))
-    assert set(rows_of(wanted)) < kept and len(kept) < 1000 + 0.01 * 49_000
-
-
 def test_running_counts_carry_over_between_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(3000).selectExpr("if(id < 5, 'small', 'large') AS name", "hash(id) AS value", "id % 7 AS n")

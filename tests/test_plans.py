@@ -6,16 +6,19 @@ from datetime import date
 import pytest
 
 from lendmart.catalog import FINANCIALS, LOANS
+from lendmart.cleaning.steps import clean_records
 from lendmart.features.dataset import labelled_applications, rows_by_loan, with_label_counts
 from lendmart.features.lookup import application_features, applications
+from lendmart.incremental import gold
 from lendmart.incremental.deliveries import loaded_between
+from lendmart.incremental.derivations import LABELS
 from lendmart.incremental.silver import SilverTable
 from lendmart.inputs import Inputs
 from lendmart.jobs import jobs_of
-from lendmart.operators import sieve
 from lendmart.parallel import map_concurrently
 from lendmart.plans.layers import Datamart, build_silver, read_layer
-from lendmart.sources.workspace import store_transient
+from lendmart.streaming.applications import ApplicationFeatureStream
+from tests.made_up import ledger_of, raw_rows
 
 # Operators that pair every row with every other, call Python row by row, or sort a whole table in one task.
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*SinglePartition"
@@ -101,10 +104,30 @@ def test_a_merge_opens_only_the_months_that_it_touches(spark, inputs, plan_of, t
     assert re.search(r"PartitionFilters: \[[^]]*2024-07-01", plan_of(ledger.table.read(["2024-07-01"])))
 
 
-def test_a_history_is_sifted_before_it_is_shuffled_to_meet_many_keys(stored_silver, plan_of, monkeypatch):
-    monkeypatch.setattr(sieve, "BROADCAST_BYTES", 0)
-    plan = plan_of(sieve.among_stored(stored_silver["loans"], store_transient(stored_silver["loans"]), ["loan_id"]))
-    assert re.search(r"Exchange hashpartitioning.*loan_id.*\n.*BroadcastHashJoin .*_word.*LeftSemi", plan)
+def test_a_refresh_opens_only_the_partitions_of_its_owners(spark, plan_of, tmp_path, monkeypatch):
+    plans, write_table = [], gold.write_table
+    monkeypatch.setattr(gold, "write_table", lambda rows, path: plans.append(plan_of(rows)) or write_table(rows, path))
+    table = gold.GoldTable(spark, str(tmp_path), LABELS)
+    for number in range(2):
+        table.apply({"loans": clean_records(raw_rows(spark, LOANS, ledger_of("1", "a", [number])), LOANS)}, number)
+    assert re.search(r"PartitionFilters: \[[^]]*snapshot_month[^]]*2023-06-01", plans[0])
+    assert re.search(r"PartitionFilters: \[[^]]*start_week[^]]*2023-05-29", plans[0])
+
+
+def test_new_applications_are_held_only_against_their_months_and_earlier_snapshots(
+    spark, inputs, stored_silver, plan_of, tmp_path
+):
+    batch = raw_rows(spark, LOANS, ledger_of("1", "a", [0]))
+    job = ApplicationFeatureStream(batch, str(tmp_path), lambda: stored_silver)
+    job.process(inputs.raw(LOANS), 0)
+    plan = plan_of(job.to_emit(applications(clean_records(batch, LOANS), "loan_start_date")))
+    assert re.search(r"PartitionFilters: \[[^]]*start_month[^]]*2023-06-01", plan)
+    assert plan.count("LessThanOrEqual(snapshot_date,2023-06-01)") == 3
+
+
+@pytest.mark.parametrize("job", ["csv_header_validation", "clean_optional_columns", "prefix_feature_discovery"])
+def test_a_header_is_looked_for_once(spark, small_data, plan_of, job):
+    assert plan_of(jobs_of("inbound")[job](spark, small_data)).count("(?md)^") == 1
 
 
 def test_unscalable_plans_are_recognised(spark, plan_of):

@@ -1,6 +1,7 @@
 """Partitioned tables, logs and the shared work folder, with repeated and interrupted writes."""
 
 import threading
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,10 +14,10 @@ from lendmart.operators.reshape import literal_rows
 from lendmart.parallel import run_concurrently
 from lendmart.sources import batches, partitioned
 from lendmart.sources.batches import RecordLog
-from lendmart.sources.files import make_transient_folder
+from lendmart.sources.files import TransientFolder
 from lendmart.sources.partitioned import PartitionedTable, Partitioning
 from lendmart.sources.tables import write_table
-from lendmart.sources.workspace import materialize, shared_folder
+from lendmart.sources.workspace import Scratch, materialize, shared_folder
 from tests.comparison import assert_same_rows
 from tests.faults import Crash, crashing, data_files, lose_data_files
 
@@ -46,6 +47,42 @@ def test_an_upsert_rewrites_only_touched_partitions_and_may_be_repeated(spark, t
     assert {file.parent.name for file in before & data_files(tmp_path)} == {"month=2024-01-01"}
 
 
+def test_an_upsert_keeps_every_file_unless_it_replaces_a_row_and_leaves_no_copy(spark, table, rows, tmp_path):
+    before = data_files(tmp_path)
+    table.upsert(rows([("a", JANUARY, 4), ("c", FEBRUARY, 1)]), ["version"])
+    assert before < data_files(tmp_path)
+    table.upsert(rows(DELIVERED), ["version"])
+    assert spark.read.parquet(f"{tmp_path}/_staging/rows").isEmpty()
+    assert_same_rows(table.read(), [*MERGED, ("c", FEBRUARY, 1)])
+
+
+def test_compaction_merges_appended_files(table, rows, tmp_path):
+    table.append(rows([("c", JANUARY, 1)]))
+    table.compact(["2024-01-01"])
+    assert len(data_files(tmp_path / "month=2024-01-01")) == 1
+    assert_same_rows(table.read(), [*STORED, ("c", JANUARY, 1)])
+
+
+def test_another_number_of_buckets_is_refused(table, rows):
+    replace(table, partitioning=Partitioning.by_hash("bucket", "id", 4)).load(rows(STORED))
+    with pytest.raises(ValueError, match="partitioned by"):
+        replace(table, partitioning=Partitioning.by_hash("bucket", "id", 8)).upsert(rows(DELIVERED), ["version"])
+
+
+def test_a_foreign_file_is_found_among_many_part_files(rows, tmp_path):
+    for name in ("notes.txt", *(f"part-{number}.parquet" for number in range(200))):
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(rows(STORED), str(tmp_path))
+
+
+def test_a_scratch_folder_goes_with_its_block(spark):
+    with Scratch(spark) as scratch:
+        stored = Path(scratch.store(spark.range(3)).path)
+        assert stored.exists()
+    assert not stored.parent.exists()
+
+
 def test_an_upsert_that_dies_before_publishing_changes_nothing(table, rows):
     with crashing(partitioned, "write_marker"):
         table.upsert(rows(DELIVERED), ["version"])
@@ -112,7 +149,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_an_existing_folder_is_never_taken_as_transient(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        make_transient_folder(spark, str(tmp_path))
+        TransientFolder(spark, str(tmp_path))
     assert Path(tmp_path).exists()
 
 
