@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.catalog import SOURCES
-from lendmart.cleaning.steps import clean
+from lendmart.catalog import PERSONAL_COLUMNS, SOURCES, Source
+from lendmart.cleaning.steps import clean_records, newest_versions
 from lendmart.features.dataset import default_count, labelled_applications, mean_over_rows, row_count, rows_by_label
 from lendmart.features.views import COPIES, LABEL
 from lendmart.functions.numbers import sum_or_zero
@@ -18,14 +18,14 @@ from lendmart.operators.reshape import literal_rows, stack
 from lendmart.operators.separation import rank_separation
 from lendmart.parallel import map_concurrently, run_concurrently
 from lendmart.periods import BACKTEST_YEAR
-from lendmart.sources.workspace import materialize
+from lendmart.sources.workspace import Scratch, materialize
 
 _COUNTS = ("train_rows", "train_defaults", "test_rows", "test_defaults")
 
 
-def _dataset_known_before(raw: Mapping[str, DataFrame], day: date | None) -> DataFrame:
+def _dataset_known_before(records: Mapping[Source, DataFrame], day: date | None) -> DataFrame:
     """The labelled rows as a run on that day would have built them, corrections and later installments unseen."""
-    known = {source.name: clean(loaded_between(raw[source.name], end=day), source) for source in SOURCES}
+    known = {source.name: newest_versions(loaded_between(rows, end=day), source) for source, rows in records.items()}
     return rows_by_label(labelled_applications(known))
 
 
@@ -59,14 +59,20 @@ def replay_quarters(raw: Mapping[str, DataFrame], year: int = BACKTEST_YEAR) ->
     spark = raw["loans"].sparkSession
     starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
 
+    def read_once(source: Source) -> tuple[Source, DataFrame]:
+        return source, scratch.materialize(clean_records(raw[source.name], source).drop(*PERSONAL_COLUMNS))
+
     def train(start: date) -> tuple[TrainingSet, LogisticModel | None]:
-        training = TrainingSet.store(_dataset_known_before(raw, start).where(F.col("loan_start_date") < start))
+        rows = _dataset_known_before(records, start).where(F.col("loan_start_date") < start)
+        training = TrainingSet.of_stored(scratch.materialize(rows))
         return training, LogisticModel.fit(training)
 
     def build_test_rows() -> DataFrame:
-        return materialize(_dataset_known_before(raw, None).where(F.year("loan_start_date") == year))
+        return materialize(_dataset_known_before(records, None).where(F.year("loan_start_date") == year))
 
-    fits, test_rows = run_concurrently(spark, lambda: map_concurrently(spark, train, starts), build_test_rows)
+    with Scratch(spark) as scratch:
+        records = dict(map_concurrently(spark, read_once, SOURCES))
+        fits, test_rows = run_concurrently(spark, lambda: map_concurrently(spark, train, starts), build_test_rows)
     trainings, models = zip(*fits)
     sizes = [(start, training.row_count, training.default_count) for start, training in zip(starts, trainings)]
     return _judge(

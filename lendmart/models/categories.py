@@ -1,60 +1,55 @@
 """Categories as numbers: each stands for the default rate seen with it."""
 
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.features.dataset import default_count, row_count
-from lendmart.features.views import COPIES, LABEL, category_feature_names
-from lendmart.functions.columns import lookup, quote
+from lendmart.features.views import APPLICATION_KEY, COPIES, LABEL, category_feature_names
+from lendmart.functions.columns import as_struct, quote, quote_all
 from lendmart.models.training import TrainingSet
-from lendmart.operators.reshape import literal_rows
+from lendmart.operators.salting import with_salt
+from lendmart.sources.workspace import Scratch
 
-# Values are hashed to this many slots per feature, so that dirty text cannot make the model grow with the data.
-SLOTS = 1024
-# Every slot starts with this many rows at the overall rate, which keeps rare values from being learnt by heart.
+# Every value starts with this many rows at the overall rate, which keeps rare ones from being learnt by heart.
 PRIOR_ROWS = 50
 
 
-def _slot(name: str) -> Column:
-    return F.pmod(F.hash(quote(name)), SLOTS)
-
-
 @dataclass(frozen=True)
 class CategoryRates:
-    """By feature and slot, how far the smoothed default rate lies above the overall one."""
+    """A stored ``table`` of how far the smoothed default rate lies above the overall one, by feature and exact value.
+
+    Dirty text may make any number of values, so the table is joined and never collected.
+    """
 
-    excess: Mapping[str, dict[int, float]]
+    table: DataFrame
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> "CategoryRates":
+    def fit(cls, training: TrainingSet, scratch: Scratch) -> "CategoryRates":
         """The rates of all text features but free text. Null is a value like any other."""
-        slots = [_slot(name).alias(name) for name in category_feature_names(training.rows)]
-        cells = training.rows.unpivot([LABEL, COPIES], slots, "feature_name", "slot")
+        names = quote_all(category_feature_names(training.rows))
+        cells = training.rows.unpivot([LABEL, COPIES], names, "feature_name", "value")
         expected_defaults = row_count() * (training.default_count / training.row_count)
         excess = (default_count() - expected_defaults) / (row_count() + PRIOR_ROWS)
-        return cls.from_table(cells.groupBy("feature_name", "slot").agg(excess.alias("excess_rate")))
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "CategoryRates":
-        """The rates that ``as_table`` describes."""
-        excess = defaultdict(dict)
-        for row in table.collect():
-            excess[row.feature_name][row.slot] = row.excess_rate
-        return cls(dict(excess))
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per feature and slot that occurred in training."""
-        rows = [(name, *entry) for name, rates in self.excess.items() for entry in rates.items()]
-        return literal_rows(spark, rows, "feature_name string, slot int, excess_rate double")
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each category by its excess rate; an unseen one gets 0."""
-        return rows.withColumns({name: F.zeroifnull(lookup(rates, _slot(name))) for name, rates in self.excess.items()})
-
-    def encode_set(self, labelled: TrainingSet) -> TrainingSet:
-        """The same labelled rows, encoded."""
-        return replace(labelled, rows=self.encode(labelled.rows))
+        return cls(scratch.materialize(cells.groupBy("feature_name", "value").agg(excess.alias("excess_rate"))))
+
+    def encode(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Replace each category of stored rows by its excess rate; an unseen one gets 0.
+
+        A common value would make a hot join key, so its rate is copied for each salt with which it occurs.
+        """
+        names, salted = category_feature_names(rows), with_salt(rows, as_struct(APPLICATION_KEY))
+        wanted = salted.unpivot("_salt", quote_all(names), "_name", "_value").distinct()
+        is_its_rate = (F.col("_name") == F.col("feature_name")) & F.equal_null("_value", "value")
+        rates = wanted.join(self.table, is_its_rate).selectExpr("_name", "_value", "_salt AS _for_salt", "excess_rate")
+        rates = scratch.store(rates)
+        for name in names:
+            own = rates.read().where(F.col("_name") == name)
+            matches = F.equal_null(quote(name), "_value") & (F.col("_salt") == F.col("_for_salt"))
+            salted = salted.join(own, matches, "left").withColumn(name, F.zeroifnull("excess_rate")).drop(*own.columns)
+        return salted.drop("_salt")
+
+    def encode_set(self, labelled: TrainingSet, scratch: Scratch) -> TrainingSet:
+        """The same labelled rows, encoded and stored for the passes of a fit."""
+        return replace(labelled, rows=scratch.materialize(self.encode(labelled.rows, scratch)))

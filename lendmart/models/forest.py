@@ -15,7 +15,7 @@ from lendmart.models.training import TrainingSet
 from lendmart.operators.reshape import literal_rows
 from lendmart.parallel import map_concurrently
 from lendmart.periods import TRAINING_END
-from lendmart.sources.workspace import materialize
+from lendmart.sources.workspace import Scratch
 
 IMPORTANCES_SCHEMA = "place int, feature_name string, importance double, max_depth int, validation_auc double"
 
@@ -58,10 +58,13 @@ def rank_features(dataset: TrainingSet, depths: Sequence[int] = DEPTHS, split_da
     if not all(labelled.has_both_labels for labelled in sets):
         sets, depths = [dataset], depths[:1]
 
-    categories = CategoryRates.fit(sets[0])
-    scales = categories.encode_set(sets[0]).fit_scales()
-    vectors = map_concurrently(spark, materialize, [categories.encode_set(each).vectors(scales) for each in sets])
-    best = max(map_concurrently(spark, lambda depth: _try_depth(depth, *vectors), depths), key=lambda trial: trial.auc)
+    with Scratch(spark) as scratch:
+        categories = CategoryRates.fit(sets[0], scratch)
+        encoded = map_concurrently(spark, lambda labelled: categories.encode_set(labelled, scratch), sets)
+        scales = encoded[0].fit_scales()
+        vectors = map_concurrently(spark, scratch.materialize, [labelled.vectors(scales) for labelled in encoded])
+        trials = map_concurrently(spark, lambda depth: _try_depth(depth, *vectors), depths)
+    best = max(trials, key=lambda trial: trial.auc)
 
     named = zip((scale.feature_name for scale in scales), best.importances)
     ranked = sorted(named, key=lambda feature: (-feature[1], feature[0]))

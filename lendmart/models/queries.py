@@ -1,5 +1,6 @@
 """The model jobs, run on a data folder. What they store goes to ``target``, by default a fresh shared folder."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,14 @@ from lendmart.operators.reshape import literal_rows
 from lendmart.periods import BACKTEST_YEAR, REPORTING_DATE, TRAINING_END
 from lendmart.privacy import write_gold_table
 from lendmart.sources.tables import write_table
-from lendmart.sources.workspace import fresh_folder, materialize
+from lendmart.sources.workspace import Scratch, fresh_folder, materialize
 
 
-def _split_in_time(spark: SparkSession, data_dir: str, training_end: date) -> tuple[TrainingSet, DataFrame]:
+def _split_in_time(
+    spark: SparkSession, data_dir: str, training_end: date, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[TrainingSet, DataFrame]:
     """The training rows before the day, and the labelled applications from it on, out of a single lookup."""
-    applications = materialize(application_rows(Inputs(spark, data_dir)))
+    applications = store(application_rows(Inputs(spark, data_dir)))
     is_earlier = F.col("loan_start_date") < training_end
     training = TrainingSet.of_stored(rows_by_label(applications.where(is_earlier)))
     return training, applications.where(~is_earlier)
@@ -35,8 +38,9 @@ def default_logistic_fit(
     spark: SparkSession, data_dir: str, target: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Fit the logistic model of default, and store its weights with the means and deviations of the features."""
-    training, _ = _split_in_time(spark, data_dir, training_end)
-    model = LogisticModel.fit(training)
+    with Scratch(spark) as scratch:
+        training, _ = _split_in_time(spark, data_dir, training_end, scratch.materialize)
+        model = LogisticModel.fit(training)
     weights = model.as_table(spark) if model else literal_rows(spark, [], WEIGHTS_SCHEMA)
     return write_table(weights, target or fresh_folder(spark, "logistic-model")).read()
 
@@ -81,15 +85,17 @@ def default_model_scores(
 ) -> DataFrame:
     """Train and store a model, unless a stored one is given, and store each later application's risk of default."""
     folder = target or fresh_folder(spark, "default-scores")
-    if model:
-        recent = feature_rows(Inputs(spark, data_dir)).where(F.col("loan_start_date") >= training_end)
-    else:
-        training, recent = _split_in_time(spark, data_dir, training_end)
-        if scorer := Scorer.fit(training):
-            model = f"{folder}/model"
-            scorer.save(spark, model)
-    scores = Scorer.load(spark, model).score(recent) if model else literal_rows(spark, [], SCORES_SCHEMA)
-    return write_gold_table(scores, f"{folder}/scores").read()
+    with Scratch(spark) as scratch:
+        if model:
+            is_recent = F.col("loan_start_date") >= training_end
+            recent = scratch.materialize(feature_rows(Inputs(spark, data_dir)).where(is_recent))
+        else:
+            training, recent = _split_in_time(spark, data_dir, training_end, scratch.materialize)
+            if scorer := Scorer.fit(training, scratch):
+                model = f"{folder}/model"
+                scorer.save(spark, model)
+        scores = Scorer.load(spark, model).score(recent, scratch) if model else literal_rows(spark, [], SCORES_SCHEMA)
+        return write_gold_table(scores, f"{folder}/scores").read()
 
 
 def default_model_backtest(spark: SparkSession, data_dir: str, year: int = BACKTEST_YEAR) -> DataFrame:
@@ -99,8 +105,9 @@ def default_model_backtest(spark: SparkSession, data_dir: str, year: int = BACKT
 
 def default_tree_importances(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Tune a random forest for default, and rank the features by their importance to it."""
-    dataset = TrainingSet.store(labelled_rows(Inputs(spark, data_dir)))
-    return rank_features(dataset, split_date=training_end)
+    with Scratch(spark) as scratch:
+        dataset = TrainingSet.of_stored(scratch.materialize(labelled_rows(Inputs(spark, data_dir))))
+        return rank_features(dataset, split_date=training_end)
 
 
 def clickstream_segments(

@@ -1,4 +1,4 @@
-"""The scoring model: the logistic model widened by the categories. It is stored as two small tables."""
+"""The scoring model: the logistic model widened by the categories. It is stored as two tables."""
 
 from dataclasses import dataclass
 
@@ -9,6 +9,7 @@ from lendmart.models.categories import CategoryRates
 from lendmart.models.logistic import LogisticModel
 from lendmart.models.training import TrainingSet
 from lendmart.sources.tables import write_table
+from lendmart.sources.workspace import Scratch
 
 SCORES_SCHEMA = "customer_id string, loan_start_date date, default_probability double"
 
@@ -21,23 +22,23 @@ class Scorer:
     model: LogisticModel
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> "Scorer | None":
-        """The fitted scorer, or None if the rows do not show both labels."""
+    def fit(cls, training: TrainingSet, scratch: Scratch) -> "Scorer | None":
+        """The fitted scorer, or None if the rows do not show both labels. Save it before the scratch folder goes."""
         if not training.has_both_labels:
             return None
-        categories = CategoryRates.fit(training)
-        return cls(categories, LogisticModel.fit(categories.encode_set(training)))
+        categories = CategoryRates.fit(training, scratch)
+        return cls(categories, LogisticModel.fit(categories.encode_set(training, scratch)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scorer":
-        categories = CategoryRates.from_table(spark.read.parquet(f"{folder}/categories"))
+        categories = CategoryRates(spark.read.parquet(f"{folder}/categories"))
         return cls(categories, LogisticModel.from_table(spark.read.parquet(f"{folder}/weights")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(self.categories.as_table(spark), f"{folder}/categories")
+        write_table(self.categories.table, f"{folder}/categories")
         write_table(self.model.as_table(spark), f"{folder}/weights")
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """The probability of default of each application. Needs no shuffle."""
-        encoded = self.categories.encode(features)
+    def score(self, features: DataFrame, scratch: Scratch) -> DataFrame:
+        """The probability of default of each application. The features are read twice, so pass a stored table."""
+        encoded = self.categories.encode(features, scratch)
         return encoded.select(*APPLICATION_KEY, self.model.probability().alias("default_probability"))

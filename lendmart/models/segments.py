@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendmart.catalog import CLICKSTREAM
@@ -13,9 +14,10 @@ from lendmart.features.profiles import newest_per_customer
 from lendmart.functions.columns import doubles, quote_all
 from lendmart.functions.numbers import array_sum, finite_or_null
 from lendmart.models.training import sized_for_iteration
+from lendmart.operators.cumulative import with_running_counts
 from lendmart.operators.reshape import literal_rows
 from lendmart.periods import REPORTING_DATE
-from lendmart.sources.workspace import store_transient
+from lendmart.sources.workspace import Scratch, store_transient
 
 Centres = list[list[float]]
 
@@ -46,13 +48,34 @@ def _assign(points: DataFrame, centres: Centres, column: str = "segment_no") ->
     return measured.withColumns({column: F.array_position("gaps", gap).cast("int") - 1, "gap": gap}).drop("gaps")
 
 
+def _mean_point(width: int) -> Column:
+    return F.array([F.avg(F.get("point", axis)) for axis in range(width)]).alias("mean")
+
+
+def _spread_between(groups: list[Row]) -> float:
+    """The part of the points' total sum of squares that lies between the groups, and so not within them."""
+    sizes, means = np.array([group.size for group in groups]), np.array([group.mean for group in groups])
+    return sizes @ ((means - np.average(means, axis=0, weights=sizes)) ** 2).sum(axis=1)
+
+
+def _best_bands(points: DataFrame, width: int, count: int) -> list[Row]:
+    """The ``size`` and ``mean`` of equally large bands, along that measure where they are tightest."""
+    values = points.select("customer_id", F.posexplode("point").alias("axis", "value"), F.lit(1).alias("points"))
+    with Scratch(points.sparkSession) as scratch:
+        ranked = with_running_counts(values, "axis", ["value", "customer_id"], ["points"], scratch.materialize)
+        banded = ranked.selectExpr("customer_id", "axis", f"points_before * {count} DIV points_total AS band")
+        by_band = banded.join(points, "customer_id").groupBy("axis", "band")
+        bands = sorted(by_band.agg(F.count("*").alias("size"), _mean_point(width)).collect())
+    return max(([band for band in bands if band.axis == axis] for axis in range(width)), key=_spread_between)
+
+
 def _settle(points: DataFrame, centres: Centres, count: int) -> tuple[DataFrame, Centres]:
     """Continue Lloyd's steps until the segments are settled; return the points with their segments, and the means.
 
     MLlib may stop early or leave a segment empty. An empty one is reopened at the point farthest from its centre.
     Every step lowers the sum of squared distances, so the loop ends, and usually its first step is its last.
     """
-    mean = F.array([F.avg(F.get("point", axis)) for axis in range(len(centres[0]))]).alias("mean")
+    mean = _mean_point(len(centres[0]))
     outlier = F.max(F.struct("gap", "point")).alias("outlier")
     while True:
         assigned = _assign(points, centres)
@@ -71,7 +94,11 @@ def _settle(points: DataFrame, centres: Centres, count: int) -> tuple[DataFrame,
 
 
 def segment_customers(clickstream: DataFrame, count: int = 6, as_of: date = REPORTING_DATE) -> Segmentation:
-    """Group the customers by k-means on the unscaled measures of their latest activity snapshot."""
+    """Group the customers by k-means on the unscaled measures of their latest activity snapshot.
+
+    If plain bands along one measure are tighter than what k-means found, it starts again from their means. Lloyd's
+    steps never loosen a grouping, so the segments are at least as tight as any such bands.
+    """
     spark, names = clickstream.sparkSession, quote_all(CLICKSTREAM.measures_among(clickstream.columns))
     point = F.transform(F.array(names), lambda measure: F.zeroifnull(finite_or_null(measure)))
     stored = store_transient(newest_per_customer(clickstream, as_of).select(*CLICKSTREAM.key, point.alias("point")))
@@ -84,6 +111,10 @@ def segment_customers(clickstream: DataFrame, count: int = 6, as_of: date = REPO
     vectors = sized_for_iteration(points, stored.row_count).select(array_to_vector("point").alias("features"))
     fitted = KMeans(k=count, seed=0).fit(vectors)
     assigned, means = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], count)
+    found = assigned.groupBy("segment_no").agg(F.count("*").alias("size"), _mean_point(len(names))).collect()
+    bands = _best_bands(points, len(names), count)
+    if _spread_between(bands) > _spread_between(found):
+        assigned, means = _settle(points, [band.mean for band in bands], count)
     distance = F.sqrt(_squared_distance(F.get(_as_constant(means), "segment_no")))
     return Segmentation(
         literal_rows(spark, [(number, *mean) for number, mean in enumerate(means)], means_schema),

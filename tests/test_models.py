@@ -13,11 +13,13 @@ from lendmart.cleaning.steps import clean_records
 from lendmart.definitions import definition
 from lendmart.jobs import jobs_of
 from lendmart.models import queries
+from lendmart.models.categories import PRIOR_ROWS, CategoryRates
 from lendmart.models.forest import rank_features
 from lendmart.models.scoring import Scorer
 from lendmart.models.segments import segment_customers
 from lendmart.models.training import TrainingSet
 from lendmart.parallel import map_concurrently
+from lendmart.sources.workspace import Scratch
 from tests.comparison import assert_same_rows, open_tables, rows_of
 from tests.made_up import raw_rows
 
@@ -196,19 +198,38 @@ def test_scores_are_about_as_good_as_the_logistic_model_on_later_applications(sp
 
 
 def test_a_stored_scorer_uses_categories_and_copes_with_unseen_ones(spark, planted, tmp_path):
-    scorer = Scorer.fit(planted)
-    scorer.save(spark, str(tmp_path))
-    assert Scorer.load(spark, str(tmp_path)) == scorer
+    with Scratch(spark) as scratch:
+        fitted = Scorer.fit(planted, scratch)
+        fitted.save(spark, str(tmp_path))
+        scorer = Scorer.load(spark, str(tmp_path))
+        assert scorer.model == fitted.model
+        assert_same_rows(scorer.categories.table, fitted.categories.table)
 
     applicants = spark.sql(
         "SELECT occupation AS customer_id, DATE'2025-01-01' AS loan_start_date, occupation, NULL AS signal,"
         " double('inf') AS noise, 1D AS void FROM VALUES ('Cook'), ('Astronaut'), ('Welder') AS t(occupation)"
     )
-    ranked = scorer.score(applicants).sort("default_probability").collect()
+    ranked = scorer.score(applicants, Scratch(spark)).sort("default_probability").collect()
     assert [row.customer_id for row in ranked] == ["Cook", "Astronaut", "Welder"]
     assert 0 < ranked[0].default_probability < 0.5 < ranked[2].default_probability < 1
 
 
+def test_thousands_of_categories_keep_their_own_rates_and_an_unseen_one_gets_none(spark):
+    rows = spark.range(5001).selectExpr(
+        "id AS customer_id", "NULL AS loan_start_date", "string(nullif(id, 0)) AS job", "id % 2 AS default_flag"
+    )
+    with Scratch(spark) as scratch:
+        rates = CategoryRates.fit(TrainingSet.of_stored(rows.where("customer_id < 5000")), scratch)
+        expected = [*((n, (n % 2 - 0.5) / (1 + PRIOR_ROWS)) for n in range(5000)), (5000, 0.0)]
+        assert_same_rows(rates.encode(rows, scratch).select("customer_id", "job"), expected)
+
+
+def test_the_tuned_forest_ranks_every_feature_of_the_dataset(spark, medium_data):
+    ranking = sorted(queries.default_tree_importances(spark, medium_data).collect())
+    assert [row.place for row in ranking] == list(range(1, 48)) and ranking[0].validation_auc > 0.5
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
 def test_the_forest_finds_the_planted_features_and_the_depth_that_they_need(planted):
     ranking = sorted(rank_features(planted, depths=(0, 4)).collect())
     assert [row.feature_name for row in ranking] == ["occupation", "signal", "noise", "void"]
@@ -239,6 +260,13 @@ def test_segments_are_settled_and_tighter_than_bands_along_any_measure(spark, me
         assert (members.distance**2).sum() <= ((points - points.groupby(bands).transform("mean")) ** 2).sum().sum()
 
 
+@pytest.mark.parametrize("points", [600, 6000])
+def test_points_on_a_line_are_cut_no_worse_than_into_equal_bands(spark, points):
+    rows = [{"customer_id": str(n), "snapshot_date": "2024", "fe_1": n} for n in range(points)]
+    members = segment_customers(clean_records(raw_rows(spark, CLICKSTREAM, rows), CLICKSTREAM)).members.collect()
+    assert sum(row.distance**2 for row in members) <= points * ((points // 6) ** 2 - 1) / 12
+
+
 @pytest.mark.parametrize("distinct_points", [1, 6])
 def test_every_distinct_point_gets_a_segment_even_beside_a_crowd_of_equal_ones(spark, distinct_points):
     values = [*range(distinct_points), *[0] * 200]
