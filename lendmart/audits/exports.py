@@ -32,28 +32,29 @@ def measure_delays(records: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def judge_daily_volumes(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that each source delivered on every day from its first load to its last, beside the usual number.
+    """The rows that each source delivered on every day from its first load on, beside the usual number.
 
-    A day without a delivery has a line too, as that is the fault that no later step notices: lookups just fall back on
-    older snapshots. The rows are counted per day before any window sees them.
+    A day without a delivery is ``silent``, up to the last load of any source. That is the fault that no later step
+    notices: lookups just fall back on older snapshots. Silent days do not lower the usual number. The rows are counted
+    per day before any window sees them.
     """
     loads = stack_named({name: rows.select("load_date") for name, rows in raw.items()}, "source_name")
     by_day = Window.partitionBy("source_name").orderBy("load_date")
-    silent_days = F.zeroifnull(F.datediff(F.lead("load_date").over(by_day), "load_date") - 1)
+    delivered = materialize(loads.groupBy("source_name", "load_date").agg(F.count("*").alias("delivered")))
+    last_load = F.lit(delivered.agg(F.max("load_date")).first()[0])
+    silent_days = F.datediff(F.coalesce(F.date_sub(F.lead("load_date").over(by_day), 1), last_load), "load_date")
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = F.when(rows * UNUSUAL_FACTOR < usual, "low").when(rows > usual * UNUSUAL_FACTOR, "high")
     return (
-        loads.groupBy("source_name", "load_date")
-        .agg(F.count("*").alias("delivered"))
-        .withColumn("silent_days", silent_days)
+        delivered.withColumn("silent_days", silent_days)
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), "silent_days")))
         .select(
             "source_name",
             F.date_add("load_date", "days_after").alias("load_date"),
             F.when(F.col("days_after") == 0, F.col("delivered")).otherwise(0).alias("row_count"),
         )
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(by_day.rowsBetween(-COMPARED_DAYS, -1)))
-        .withColumn("status", status.otherwise("normal"))
+        .withColumn("usual_rows", F.percentile(F.nullifzero(rows), 0.5).over(by_day.rowsBetween(-COMPARED_DAYS, -1)))
+        .withColumn("status", F.when(rows == 0, "silent").otherwise(status.otherwise("normal")))
     )
 
 

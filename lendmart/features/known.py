@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmart.catalog import CUSTOMER_SOURCES
 from lendmart.features.lookup import applications
 from lendmart.features.views import APPLICATION_KEY, SNAPSHOT_KEY, feature_names, with_every_feature, with_features
-from lendmart.functions.columns import quote_all
+from lendmart.functions.columns import as_struct, quote_all
 from lendmart.operators.asof import asof_join
 from lendmart.operators.changes import agreements
 from lendmart.operators.dedup import latest_per_key
@@ -25,38 +25,50 @@ def known_from() -> Column:
     return F.greatest("snapshot_date", "load_date")
 
 
+def _look_up_known(
+    points: DataFrame, records: Mapping[str, DataFrame], how: str
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Add each source's most recent record known on ``loan_start_date`` as a struct, and name its features."""
+    arrivals, names = {}, {}
+    for source in CUSTOMER_SOURCES:
+        rows, names[source.name] = with_features(records[source.name].dropna(subset=SNAPSHOT_KEY), source)
+        dated = rows.withColumn("known_from", known_from())
+        narrow = dated.selectExpr("customer_id", "known_from", *_RECENCY, *quote_all(names[source.name]))
+        arrivals[source.name] = latest_per_key(narrow, ["customer_id", "known_from"], _RECENCY)
+    dates = {"point_date": "loan_start_date", "snapshot_date": "known_from"}
+    return asof_join(points, arrivals, key="customer_id", how=how, rank_by=_RECENCY, **dates), names
+
+
 def features_as_known(loans: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
     """The columns of the feature store, from each source's most recent record known on the day of the application.
 
     ``records`` holds all versions, as a version that is superseded today may have been the only one back then.
     """
-    arrivals, features = {}, []
-    for source in CUSTOMER_SOURCES:
-        rows, names = with_features(records[source.name].dropna(subset=SNAPSHOT_KEY), source)
-        dated = rows.withColumn("known_from", known_from())
-        narrow = dated.selectExpr("customer_id", "known_from", *_RECENCY, *quote_all(names))
-        arrivals[source.name] = latest_per_key(narrow, ["customer_id", "known_from"], _RECENCY)
-        features += [f"{source.name}.{name}" for name in quote_all(names)]
-    found = asof_join(
-        applications(loans, "loan_start_date"),
-        arrivals,
-        key="customer_id",
-        point_date="loan_start_date",
-        snapshot_date="known_from",
-        rank_by=_RECENCY,
-    )
+    found, names = _look_up_known(applications(loans, "loan_start_date"), records, "inner")
+    features = (f"{source}.{name}" for source in names for name in quote_all(names[source]))
     return found.selectExpr(*APPLICATION_KEY, *features)
 
 
-def compare_with_known(features: DataFrame, known: DataFrame) -> DataFrame:
-    """Per feature, how often its stored value differs from the one known on the day, among applications with both."""
-    names = feature_names(features)
-    by_name = F.map_from_arrays(F.lit(names), agreements("stored", "known", names))
-    pairs = features.alias("stored").join(known.alias("known"), APPLICATION_KEY)
-    cells = with_every_feature(pairs.select(F.explode(by_name).alias("feature_name", "agrees")), names)
-    compared, differing = F.count("agrees"), F.count_if(~F.col("agrees"))
-    return cells.groupBy("feature_name").agg(
+def compare_with_known(features: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feature, in how many rows of the feature store its value differs from the one known on the day.
+
+    That includes the rows counted as ``not_arrived``, for which its source had delivered nothing at all by then.
+    """
+    points = features.select(*APPLICATION_KEY, as_struct(feature_names(features)).alias("stored"))
+    found, names = _look_up_known(points, records, "left")
+
+    def agreement(source: str) -> Column:
+        unknown = F.array_repeat(F.lit(None), len(names[source]))
+        return F.when(F.isnotnull(source), agreements("stored", source, names[source])).otherwise(unknown)
+
+    all_names = [name for source in names for name in names[source]]
+    by_name = F.map_from_arrays(F.lit(all_names), F.concat(*map(agreement, names)))
+    cells = found.select("customer_id", F.explode(by_name).alias("feature_name", "agrees"))
+    compared = F.count("customer_id")
+    differing = compared - F.count_if("agrees")
+    return with_every_feature(cells, all_names).groupBy("feature_name").agg(
         compared.alias("applications"),
         differing.alias("differing"),
+        (compared - F.count("agrees")).alias("not_arrived"),
         F.try_divide(differing, compared).alias("differing_share"),
     )

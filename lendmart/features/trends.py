@@ -1,6 +1,6 @@
 """Features that say where a customer is heading: how fast they borrow, and how their credit report has moved.
 
-Both windows run over one row per customer and day, so the calendar bounds them.
+All windows run over one row per customer or loan and day, so the calendar bounds them.
 """
 
 from collections.abc import Sequence
@@ -18,10 +18,16 @@ TRACKED_FIGURES = ("annual_income", "outstanding_debt", "num_of_delayed_payment"
 
 
 def borrowing_pace(loans: DataFrame, spans: Sequence[int] = PACE_DAYS) -> DataFrame:
-    """For every application, the number and finite principal of the customer's loans of the last days, its own too."""
-    openings = loans.where(is_application()).dropna(subset=APPLICATION_KEY)
+    """For every application, the number and finite principal of the customer's loans of the last days, its own too.
+
+    A loan with several installments 0 counts once for a customer, by the earliest. Rows without a loan id count each.
+    """
+    of_loan = Window.partitionBy("loan_id", "customer_id").orderBy("loan_start_date", F.asc_nulls_last("snapshot_date"))
+    is_first = F.isnull("loan_id") | (F.row_number().over(of_loan) == 1)
+    openings = loans.where(is_application()).dropna(subset=APPLICATION_KEY).withColumn("is_first", is_first)
     days = openings.groupBy("customer_id", F.col("loan_start_date").alias("application_date")).agg(
-        F.count("*").alias("loans"), sum_or_zero(finite_or_null("loan_amt")).alias("principal")
+        F.count_if("is_first").alias("loans"),
+        sum_or_zero(finite_or_null("loan_amt"), where=F.col("is_first")).alias("principal"),
     )
     by_day = Window.partitionBy("customer_id").orderBy("day_no")
     totals = (

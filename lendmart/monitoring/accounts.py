@@ -19,7 +19,7 @@ COUNT_ERROR = 2.625
 MERGE_GROUPS = 512
 
 
-def _in_merge_groups(rows: DataFrame) -> DataFrame:
+def in_merge_groups(rows: DataFrame) -> DataFrame:
     """Give the rows of a task one ``merge_group``. Merged by it first, the sketches of all tasks never meet in one."""
     return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
 
@@ -32,7 +32,7 @@ def estimate_active_customers(records: Mapping[str, DataFrame], months: int = 3)
     narrow = {name: rows.select("customer_id", "snapshot_date").dropna() for name, rows in records.items()}
     own_month = F.col("own_month")
     sketches = (
-        _in_merge_groups(stack_named(narrow, "source"))
+        in_merge_groups(stack_named(narrow, "source"))
         .groupBy("source", month_index("snapshot_date").alias("own_month"), "merge_group")
         # A sketch would skip an empty id, but not its hash.
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
@@ -56,7 +56,7 @@ def find_heavy_customers(raw: Mapping[str, DataFrame], share: float = 0.001) ->
     """
     tracked, candidates = F.lit(math.ceil(COUNT_ERROR / (share / 2))), F.lit(math.ceil(2 / share))
     ids = stack_named({name: rows.select("customer_id").dropna() for name, rows in raw.items()}, "source_name")
-    pieces = _in_merge_groups(ids).groupBy("source_name", "merge_group").agg(
+    pieces = in_merge_groups(ids).groupBy("source_name", "merge_group").agg(
         F.count("*").alias("n"),
         F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
     )

@@ -12,16 +12,18 @@ from lendmart.features.views import (
     numeric_feature_names,
     with_every_feature,
 )
-from lendmart.functions.columns import as_array, quote, quote_all
+from lendmart.functions.columns import as_array, doubles, quote, quote_all
 from lendmart.functions.numbers import array_sum, finite_or_null, sum_or_zero
 from lendmart.functions.parsing import as_text
+from lendmart.monitoring.accounts import in_merge_groups
 from lendmart.operators.cumulative import with_running_counts
 from lendmart.operators.salting import with_group_totals
 from lendmart.periods import BASELINE_YEAR
 from lendmart.sources.workspace import materialize
 
-# A percentile is off by at most one in this many positions.
+# A sketch is off by at most one in so many positions, and a summary by one of its steps.
 QUANTILE_ACCURACY = 5000
+SUMMARY_STEPS = 1000
 
 DRIFT_BINS = 10
 SMALLEST_SHARE = 0.0001
@@ -57,11 +59,22 @@ def profile_features(features: DataFrame) -> DataFrame:
 
 
 def estimate_percentiles(features: DataFrame, percent_points: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
-    """Percentiles of the finite values of every numeric feature, from one mergeable sketch per feature and task."""
-    values = with_every_feature(finite_values(features), numeric_feature_names(features))
-    sketched = values.groupBy("feature_name").agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", [point / 100 for point in percent_points], QUANTILE_ACCURACY).alias("quantiles"),
+    """Percentiles of the finite values of every numeric feature.
+
+    The sketches of the tasks are merged in groups, and each group is summed up by equally spaced quantiles. Only these
+    summaries, of a fixed size together, meet in one place.
+    """
+    values = with_every_feature(in_merge_groups(finite_values(features)), numeric_feature_names(features))
+    steps = doubles((step + 0.5) / SUMMARY_STEPS for step in range(SUMMARY_STEPS))
+    summaries = values.groupBy("feature_name", "merge_group").agg(
+        F.count("value").alias("weight"), F.percentile_approx("value", steps, QUANTILE_ACCURACY).alias("steps")
+    )
+    of_feature = Window.partitionBy("feature_name")
+    ranks = {"reached": F.sum("weight").over(of_feature.orderBy("value")), "total": F.sum("weight").over(of_feature)}
+    ranked = summaries.select("feature_name", "weight", F.explode_outer("steps").alias("value")).withColumns(ranks)
+    quantiles = (F.expr(f"min(value) FILTER (WHERE 100 * reached >= {point} * total)") for point in percent_points)
+    sketched = ranked.groupBy("feature_name").agg(
+        F.expr(f"max(total) DIV {SUMMARY_STEPS}").alias("value_count"), F.array(*quantiles).alias("quantiles")
     )
     points = sketched.select("*", F.posexplode(F.lit(list(percent_points))).alias("position", "percent_point"))
     quantile = F.get("quantiles", "position").alias("quantile_value")

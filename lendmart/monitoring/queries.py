@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.catalog import CUSTOMER_SOURCES
-from lendmart.features.known import compare_with_known, features_as_known
+from lendmart.catalog import CUSTOMER_SOURCES, FINANCIALS
+from lendmart.features.known import compare_with_known
 from lendmart.features.stored import feature_rows, labelled_rows
 from lendmart.features.views import RATIOS
 from lendmart.inputs import Inputs
@@ -49,8 +49,7 @@ def category_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASE
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature that models learn from differs from what live scoring would have seen on the day."""
     inputs = Inputs(spark, data_dir)
-    known = features_as_known(inputs.openings(), inputs.all_records(CUSTOMER_SOURCES))
-    return compare_with_known(feature_rows(inputs), known)
+    return compare_with_known(feature_rows(inputs), inputs.all_records(CUSTOMER_SOURCES))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,9 @@ def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_other_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by each kind of other credit that the free text of the applicant's credit report lists."""
-    return rates_by_listed_entry(labelled_rows(Inputs(spark, data_dir), needed=["other_credit"]), "other_credit")
+    rows = labelled_rows(Inputs(spark, data_dir), needed=["other_credit"])
+    FINANCIALS.check_columns(rows.columns, ["other_credit"])
+    return rates_by_listed_entry(rows, "other_credit")
 
 
 def ratio_decile_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:

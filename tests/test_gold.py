@@ -9,7 +9,7 @@ import pytest
 
 from lendmart.catalog import CUSTOMER_SOURCES, FINANCIALS, LOANS, PERSONAL_COLUMNS
 from lendmart.cleaning.steps import clean
-from lendmart.features.lookup import application_features
+from lendmart.features.lookup import application_features, applications
 from lendmart.features.queries import asof_with_max_age, feature_store, feature_store_as_known, ml_ready_dataset
 from lendmart.features.stored import labelled_rows
 from lendmart.features.views import RATIOS, feature_names, numeric_feature_names, with_ratios
@@ -19,9 +19,11 @@ from lendmart.labels.summary import summarize_loans
 from lendmart.labels.timing import first_defaults
 from lendmart.monitoring.queries import training_serving_skew
 from lendmart.privacy import PersonalDataError, write_gold_table
+from lendmart.sources.tables import write_table
 from tests.comparison import assert_same_rows, defined_rows, rows_of, same_cell
 from tests.made_up import ledger_of, raw_rows, write_data_folder
 
+NOT_ARRIVED = object()
 ARREARS = {
     "at the limit": ("1000", [0, 100]),
     "over the limit": ("1000", [0, 100.01, 0]),
@@ -131,34 +133,40 @@ def known_by_search(spark, dirty_data):
     sources = [rows.dropna(subset=["snapshot_date"]).sort("snapshot_date", "record_id") for rows in records.values()]
     sources = [rows.collect() for rows in sources]
 
-    expected = []
+    found = {}
     for customer, day, *_ in store.collect():
         known = [
             [row for row in rows if row.customer_id == customer and max(row.snapshot_date, row.load_date) <= day]
             for rows in sources
         ]
-        if all(known):
-            values = {name: value for rows in known for name, value in rows[-1].asDict().items()}
-            expected.append((customer, day, *(values[name] for name in feature_names(store))))
-    assert len(expected) > 50
-    return expected
+        values = {name: value for rows in known if rows for name, value in rows[-1].asDict().items()}
+        found[customer, day] = [values.get(name, NOT_ARRIVED) for name in feature_names(store)]
+    return found
 
 
 def test_features_as_known_equal_a_search_through_all_records(spark, dirty_data, known_by_search):
-    assert_same_rows(feature_store_as_known(spark, dirty_data), known_by_search)
+    expected = [(*key, *values) for key, values in known_by_search.items() if NOT_ARRIVED not in values]
+    assert len(expected) > 50
+    assert_same_rows(feature_store_as_known(spark, dirty_data), expected)
 
 
 def test_skew_counts_the_stored_values_that_were_not_yet_known(spark, dirty_data, known_by_search):
-    stored = {row[:2]: row for row in defined_rows("feature_store", dirty_data)}
-    names, total = feature_names(application_features(Inputs(spark, dirty_data).all_silver())), len(known_by_search)
+    stored = {row[:2]: row[2:] for row in defined_rows("feature_store", dirty_data)}
     expected = []
-    for at, name in enumerate(names, 2):
-        differing = sum(not same_cell(row[at], stored[row[:2]][at]) for row in known_by_search)
-        expected.append((name, total, differing, differing / total))
-    assert any(differing for _, _, differing, _ in expected)
+    for at, name in enumerate(feature_names(application_features(Inputs(spark, dirty_data).all_silver()))):
+        differing = sum(not same_cell(known[at], stored[key][at]) for key, known in known_by_search.items())
+        not_arrived = sum(known[at] is NOT_ARRIVED for known in known_by_search.values())
+        expected.append((name, len(stored), differing, not_arrived, differing / len(stored)))
+    assert any(differing for _, _, differing, _, _ in expected)
     assert_same_rows(training_serving_skew(spark, dirty_data), expected)
 
 
+def test_an_installment_written_as_negative_zero_is_an_application_once_stored(spark, tmp_path):
+    rows = [row | {"installment_num": "-0.0"} for row in ledger_of("1", "a", [0] * 9)]
+    ledger = clean(raw_rows(spark, LOANS, rows), LOANS)
+    assert applications(write_table(ledger, str(tmp_path)).read()).count() == 1
+
+
 def test_later_snapshots_never_change_an_application(spark, dirty_data):
     silver = Inputs(spark, dirty_data).all_silver()
     cut = {source.name: silver[source.name].where("snapshot_date <= '2024-01-01'") for source in CUSTOMER_SOURCES}
