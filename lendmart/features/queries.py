@@ -20,10 +20,11 @@ from lendmart.features.profiles import current_profiles, monthly_profiles
 from lendmart.features.trends import borrowing_pace, credit_trends
 from lendmart.features.validity import validity_periods
 from lendmart.features.views import RATIOS, SNAPSHOT_KEY, feature_names, with_ratios
+from lendmart.features.watchlist import early_warning_rows
 from lendmart.inputs import Inputs
 from lendmart.periods import HISTORY_START, LAST_BACKFILL_MONTH, REPORTING_DATE
 from lendmart.privacy import write_gold_table
-from lendmart.sources.workspace import fresh_folder
+from lendmart.sources.workspace import Scratch, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +114,7 @@ def clickstream_window_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prior_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each applicant had repaid earlier loans up to the day of the application."""
-    return repayment_history(Inputs(spark, data_dir).silver(LOANS))
+    return repayment_history(Inputs(spark, data_dir).silver(LOANS, ["balance"]))
 
 
 def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +126,14 @@ def financial_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How income, debt, delays and inquiries had moved between each applicant's last two credit reports."""
     silver = Inputs(spark, data_dir).for_lookups([FINANCIALS])
     return credit_trends(silver["loans"], silver["financials"])
+
+
+def early_warning_dataset(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Store each installment of a running loan with its features, labelled by default within three months."""
+    silver = Inputs(spark, data_dir).all_silver()
+    LOANS.check_columns(silver["loans"].columns, ["balance"])
+    with Scratch(spark) as scratch:
+        rows = early_warning_rows(silver, scratch, as_of)
+        return write_gold_table(rows, target or fresh_folder(spark, "early-warning-dataset")).read()

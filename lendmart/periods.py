@@ -16,3 +16,6 @@ TRAINING_END = date(2024, 7, 1)
 # Incremental jobs load what arrived before the first day in full, and the rest as deliveries.
 FIRST_DELIVERY = date(2024, 7, 1)
 SECOND_DELIVERY = date(2025, 1, 1)
+
+# A customer whose last record arrived before this day, and who owes nothing, may be erased.
+DORMANT_BEFORE = date(2024, 7, 1)

@@ -1,10 +1,16 @@
-"""Single layers of the datamart, built from the raw tables of a data folder into the base folder ``target``."""
+"""Jobs on the layers of a datamart, built from the raw tables of a data folder into the base folder ``target``."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.inputs import Inputs
-from lendmart.plans.layers import Datamart, build_gold, build_silver, read_layer
+from lendmart.periods import DORMANT_BEFORE, REPORTING_DATE
+from lendmart.plans.branches import build_with_branch_files, trace_branch_snapshots
+from lendmart.plans.erasure import Erasure
+from lendmart.plans.layers import Datamart, build_bronze, build_gold, build_silver, read_layer
 from lendmart.plans.reports import cleaning_yield, gold_by_month
+from lendmart.sources.run_state import RunState
 from lendmart.sources.workspace import fresh_folder
 
 
@@ -20,3 +26,25 @@ def gold_layer(spark: SparkSession, data_dir: str, target: str | None = None) ->
     mart = Datamart(spark, target or fresh_folder(spark, "datamart"))
     silver = build_silver(mart, Inputs(spark, data_dir).all_raw())
     return gold_by_month(build_gold(mart, read_layer(silver)))
+
+
+def branch_files_datamart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build all layers from the central exports and the branches' files, and trace what the files add to it."""
+    inputs, mart = Inputs(spark, data_dir), Datamart(spark, target or fresh_folder(spark, "datamart"))
+    return trace_branch_snapshots(build_with_branch_files(mart, inputs.all_raw(), inputs.inbound_files()))
+
+
+def datamart_customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    silent_since: date = DORMANT_BEFORE,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Erase dormant customers from the datamart at the target, which is first built if none is there yet."""
+    mart = Datamart(spark, target or fresh_folder(spark, "datamart"))
+    if not Inputs(spark, mart.base).is_datamart:
+        bronze = build_bronze(mart, Inputs(spark, data_dir).all_raw())
+        build_gold(mart, read_layer(build_silver(mart, read_layer(bronze))))
+        RunState(mart.run_id, source_fingerprint="", finished=True).write(spark, mart.base)
+    return Erasure(spark, mart.base).run(silent_since, as_of)

@@ -10,6 +10,8 @@ from lendmart.periods import HISTORY_START, REPORTING_DATE
 from lendmart.portfolio.arrears import TOP_PLACES, find_spells, rank_debtors
 from lendmart.portfolio.book import book_at_month_ends
 from lendmart.portfolio.cohorts import cohort_curves, survival_curves
+from lendmart.portfolio.losses import expect_losses, measure_losses
+from lendmart.portfolio.settlement import settle_dues
 from lendmart.portfolio.stages import project_book, roll_rates
 
 
@@ -17,7 +19,7 @@ def portfolio_month_end(
     spark: SparkSession, data_dir: str, first_month: date = HISTORY_START, last_month: date = REPORTING_DATE
 ) -> DataFrame:
     """The open loan book and its arrears as of every month end."""
-    return book_at_month_ends(Inputs(spark, data_dir).silver(LOANS), first_month, last_month)
+    return book_at_month_ends(Inputs(spark, data_dir).silver(LOANS, ["balance"]), first_month, last_month)
 
 
 def vintage_default_curves(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -42,9 +44,24 @@ def overdue_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans move between stages of arrears, month by month."""
-    return roll_rates(Inputs(spark, data_dir).silver(LOANS))
+    return roll_rates(Inputs(spark, data_dir).silver(LOANS, ["balance"]))
 
 
 def delinquency_projection(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The open book projected twelve installments ahead through the stages of arrears."""
-    return project_book(Inputs(spark, data_dir).silver(LOANS), as_of=as_of)
+    return project_book(Inputs(spark, data_dir).silver(LOANS, ["balance"]), as_of=as_of)
+
+
+def installment_days_past_due(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """When every installment was settled and how many days late, with payments going to the oldest dues first."""
+    return settle_dues(Inputs(spark, data_dir).silver(LOANS, ["due_amt", "paid_amt"]), as_of)
+
+
+def loss_given_default(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """What every defaulted loan owed at its default, how much was paid afterwards and what share is lost."""
+    return measure_losses(Inputs(spark, data_dir).silver(LOANS, ["balance", "paid_amt"]), as_of)
+
+
+def expected_credit_loss(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The loss to provide for on every open loan."""
+    return expect_losses(Inputs(spark, data_dir).silver(LOANS, ["balance", "paid_amt"]), as_of)
