@@ -33,10 +33,13 @@ def lone_shingles(texts: DataFrame, width: int, below: int, shards: Shards) -> D
     def count(inbox: Inbox) -> Iterator[pa.RecordBatch]:
         # Where there is one holder, the sum of the holders' ids names it.
         _, holders, doc_ids = inbox.summed(_HOLDINGS, 3)
-        yield pa.record_batch(list(np.unique(doc_ids[holders == 1], return_counts=True)), ["doc_id", "n_lone"])
+        yield shards.send(_FREQUENCIES, np.vstack(np.unique(doc_ids[holders == 1], return_counts=True)))
 
-    counts = shards.receive(map_batches(texts, send, PARCELS), count, "doc_id bigint, n_lone bigint")
-    return counts.groupBy("doc_id").agg(F.sum("n_lone").alias("n_lone"))
+    def add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(inbox.summed(_FREQUENCIES, 2)), ["doc_id", "n_lone"])
+
+    counts = shards.receive(map_batches(texts, send, PARCELS), count)
+    return shards.receive(counts, add_up, "doc_id bigint, n_lone bigint")
 
 
 def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> DataFrame:
