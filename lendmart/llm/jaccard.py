@@ -12,7 +12,6 @@ hold too many n-grams that no other has. The rest are paired only through their
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +20,14 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.columns import quote
 from lendmart.llm.arrays import as_lists, owners_of, run_offsets
-from lendmart.llm.jaccard_filters import all_candidates, hub_candidates, lone_shingles, open_lists, prefix_postings
+from lendmart.llm.jaccard_filters import (
+    as_candidates,
+    hub_candidates,
+    lone_shingles,
+    open_lists,
+    open_partners,
+    prefix_postings,
+)
 from lendmart.llm.joins import broadcast_if_small, with_component_ids
 from lendmart.llm.parcels import Shards
 from lendmart.llm.shingles import ShingleSets, Threshold
@@ -32,8 +38,8 @@ from lendmart.operators.reshape import stack
 from lendmart.operators.salting import with_group_totals
 from lendmart.sources.workspace import Scratch, materialize, store_transient
 
-# All open pairs are counted once there are no more than this many per posting.
-_PAIRS_PER_POSTING = 2
+# How many open partners per cell a document tries in successive passes. The last pass takes all that are left.
+_QUOTAS = (2, 64, None)
 
 
 class _Index(NamedTuple):
@@ -70,8 +76,8 @@ class JaccardJoin:
         with working_space(docs.sparkSession) as scratch:
             index = self._index(docs, scratch)
             apart = index.postings.withColumn("component", F.col("doc_id"))
-            lists = scratch.materialize(open_lists(apart, attempt=0))
-            found = self._similar(all_candidates(apart, lists, self._threshold), index.segments)
+            lists = scratch.materialize(open_lists(apart))
+            found = self._similar(as_candidates(open_partners(apart, lists, self._threshold)), index.segments)
             ordered = found.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
             return materialize(ordered), materialize(index.members.select("doc_id", "n_shingles", "class_id"))
 
@@ -161,20 +167,25 @@ class JaccardJoin:
     def _connect(self, index: _Index, scratch: Scratch) -> DataFrame:
         """The exact components, without counting pairs that are already known to be connected.
 
-        Documents are first held against hubs, one pair each, for as long as that closes many open pairs. The pairs that
-        are then still between different components are all counted.
+        Documents are first held against hubs, one pair each, and then against their most promising partners in other
+        components. Every link closes more pairs, and the last pass is one that has counted all that were still open.
         """
-        postings = index.postings.withColumn("component", F.col("doc_id"))
-        few_pairs, links, pairs_before = _PAIRS_PER_POSTING * postings.count(), [], math.inf
-        for attempt in count():
-            lists = scratch.materialize(open_lists(postings, attempt))
-            pairs = lists.selectExpr("sum(double(length) * (length - largest.members))").first()[0] or 0
-            is_last = pairs <= few_pairs or pairs > pairs_before / 2
-            candidates = (all_candidates if is_last else hub_candidates)(postings, lists, self._threshold)
+        links = []
+
+        def with_links_among(candidates: DataFrame) -> DataFrame:
             links.append(scratch.materialize(self._similar(candidates, index.segments).select("a", "b")))
-            components = connected_components(stack(links), scratch)
-            if is_last:
-                return components
+            return connected_components(stack(links), scratch)
+
+        apart = index.postings.withColumn("component", F.col("doc_id"))
+        components = with_links_among(hub_candidates(apart, scratch.materialize(open_lists(apart)), self._threshold))
+        for quota in _QUOTAS:
             known = index.postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             postings = scratch.materialize(known.withColumn("component", F.coalesce("component", "doc_id")))
-            pairs_before = pairs
+            lists = scratch.materialize(open_lists(postings))
+            partners = scratch.materialize(open_partners(postings, lists, self._threshold, quota))
+            has_more = partners.agg(F.bool_or("has_more")).first()[0]
+            if has_more is not None:
+                components = with_links_among(as_candidates(partners))
+            if not has_more:
+                break
+        return components

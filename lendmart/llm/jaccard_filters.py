@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.arrays import HashTable, from_lists, owners_of, run_offsets, sum_by_key
+from lendmart.functions.columns import struct_of
+from lendmart.llm.arrays import HashTable, as_lists, from_lists, owners_of, run_offsets, sum_by_key
 from lendmart.llm.parcels import PARCELS, Inbox, Shards, in_steps
 from lendmart.llm.shingles import ShingleSets, Threshold
 from lendmart.llm.tasks import map_batches, text_slices
 
 # A list of the documents that hold a shingle is cut into cells of about this many.
-DOCUMENTS_PER_CELL = 256
+DOCUMENTS_PER_CELL = 1024
+
+_BITMAP_WORDS = 8
 
 _HOLDINGS, _FREQUENCIES = range(2)
 
@@ -47,6 +50,8 @@ def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> Da
 
     ``rest`` counts the set's shingles from this one on in the order of rarity. It bounds the overlap with a set whose
     rarest common shingle this is (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection").
+    Each shared shingle also flips one bit of the set's ``bitmap``, so two sets differ at least by their ``lone``
+    shingles and the bits in which they differ (Sandes, Teodoro and Melo, "Bitmap filter", 2017).
     """
 
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -76,26 +81,37 @@ def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> Da
         owners = owners_of(offsets)
         size, rest = np.diff(offsets)[owners], offsets[owners + 1] - np.arange(len(order))
         kept = threshold.can_be_met(rest, size) & (holders[order] > 1)
-        posted = order[kept]
-        columns = [shingles[posted], -(-holders[posted] // DOCUMENTS_PER_CELL), doc_ids[posted], size[kept], rest[kept]]
-        yield pa.record_batch(columns, ["shingle", "cells", "doc_id", "size", "rest"])
+        posted, owner, is_shared = order[kept], owners[kept], holders[order] > 1
+        bitmaps, bits = np.zeros((len(offsets) - 1, _BITMAP_WORDS), dtype=np.int64), shingles[order[is_shared]]
+        np.bitwise_xor.at(bitmaps, (owners[is_shared], (bits >> 6) % _BITMAP_WORDS), 1 << (bits & 63))
+        yield pa.record_batch(
+            {
+                "shingle": shingles[posted],
+                "cells": -(-holders[posted] // DOCUMENTS_PER_CELL),
+                "doc_id": doc_ids[posted],
+                "size": size[kept],
+                "rest": rest[kept],
+                "lone": size[kept] - np.bincount(owners[is_shared])[owner],
+                "bitmap": as_lists(bitmaps[owner].ravel(), _BITMAP_WORDS * np.arange(len(owner) + 1)),
+            }
+        )
 
     by_document = map_batches(sets.select("doc_id", "shingles"), send, PARCELS)
     frequencies = shards.receive(shards.receive(by_document, ask), answer)
-    schema = "shingle bigint, cells bigint, doc_id bigint, size bigint, rest bigint"
+    schema = "shingle bigint, cells bigint, doc_id bigint, size bigint, rest bigint, lone bigint, bitmap array<bigint>"
     return shards.receive(by_document.unionByName(frequencies), prefixes, schema)
 
 
 def _posting() -> Column:
-    return F.struct("doc_id", "size", "rest", "component")
+    return F.struct("doc_id", "size", "rest", "lone", "bitmap", "component")
 
 
-def open_lists(postings: DataFrame, attempt: int) -> DataFrame:
+def open_lists(postings: DataFrame) -> DataFrame:
     """The shingles whose postings lie in more than one ``component``, with their ``largest`` one and a ``hub``.
 
-    The first hub has the least rare material, as the original of a family of edits has. Later ones are drawn by lot.
+    The hub is the document with the least rare material, as the original of a family of edits is.
     """
-    priority = F.xxhash64(F.lit(attempt), "doc_id") if attempt else F.col("size") - 2 * F.col("rest")
+    priority = F.col("size") - 2 * F.col("rest")
     by_component = postings.groupBy("shingle", "cells", "component").agg(
         F.count("*").alias("members"), F.min(F.struct(priority.alias("priority"), _posting().alias("of"))).alias("hub")
     )
@@ -116,27 +132,50 @@ def _listed(postings: DataFrame, lists: DataFrame) -> DataFrame:
     return postings.select("shingle", cell, _posting().alias("b")).join(_in_every_cell(lists), ["shingle", "cell"])
 
 
-def _may_link(threshold: Threshold) -> Column:
-    overlap_suffices = threshold.is_met(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
-    return overlap_suffices & (F.col("a.component") != F.col("b.component"))
+def _least_difference(a: Column, b: Column) -> Column:
+    flipped = (F.bit_count(a["bitmap"][word].bitwiseXOR(b["bitmap"][word])) for word in range(_BITMAP_WORDS))
+    return sum(flipped, start=a["lone"] + b["lone"])
+
+
+def _may_link(a: Column, b: Column, threshold: Threshold) -> Column:
+    def suffices(overlap: Column) -> Column:
+        return threshold.is_met(overlap, a["size"], b["size"])
+
+    by_position = suffices(F.least(a["rest"], b["rest"]))
+    by_bitmap = suffices(F.shiftright(a["size"] + b["size"] - _least_difference(a, b), 1))
+    return (a["component"] != b["component"]) & by_position & by_bitmap
 
 
 def hub_candidates(postings: DataFrame, lists: DataFrame, threshold: Threshold) -> DataFrame:
     """At most one pair for each document ``b``: the best hub ``a`` of another component that it may link to."""
-    paired = _listed(postings, lists).withColumn("a", F.col("hub.of")).where(_may_link(threshold))
+    paired = _listed(postings, lists).withColumn("a", F.col("hub.of"))
+    paired = paired.where(_may_link(F.col("a"), F.col("b"), threshold))
     best = F.min(F.struct("hub.priority", F.col("a.doc_id").alias("a"), "cells")).alias("best")
     return paired.groupBy(F.col("b.doc_id").alias("b")).agg(best).select("best.a", "b", "best.cells")
 
 
-def all_candidates(postings: DataFrame, lists: DataFrame, threshold: Threshold) -> DataFrame:
-    """Every pair of documents in different components that may link, once.
+def open_partners(postings: DataFrame, lists: DataFrame, threshold: Threshold, quota: int | None = None) -> DataFrame:
+    """The ``partners`` of other components that a document ``a`` may link to, per cell and the most promising first.
 
-    Such a pair has a member outside the largest component of its list. Only those are held against the list, so a
-    large family that is already connected is never paired with itself.
+    An open pair has a member outside the largest component of its list. Only those are held against the list, so a
+    large family that is already connected is never paired with itself. With a ``quota``, ``has_more`` says that
+    further partners are left for a later call.
     """
-    listed = _listed(postings, lists)
+    listed, a = _listed(postings, lists), F.col("a")
     outsiders = listed.where("b.component != largest.component").selectExpr("shingle", "cells", "b AS a")
-    paired = _in_every_cell(outsiders).join(listed.select("shingle", "cell", "b"), ["shingle", "cell"])
-    pairs = paired.where(_may_link(threshold)).selectExpr("a.doc_id AS a", "b.doc_id AS b", "cells")
+    cells = listed.groupBy("shingle", "cell").agg(F.collect_list("b").alias("listed"))
+    possible = F.filter("listed", lambda b: _may_link(a, b, threshold))
+    ranked = F.transform(possible, lambda b: struct_of(difference=_least_difference(a, b), doc_id=b["doc_id"]))
+    # The generator keeps Spark from copying the search into the filter that follows.
+    partners = F.explode(F.array(F.sort_array(ranked)["doc_id"])).alias("partners")
+    found = _in_every_cell(outsiders).join(cells, ["shingle", "cell"]).select("a.doc_id", "cells", partners)
+    taken = F.size("partners") if quota is None else F.lit(quota)
+    within_quota = {"partners": F.slice("partners", 1, taken), "has_more": F.size("partners") > taken}
+    return found.where("size(partners) > 0").withColumns(within_quota).withColumnRenamed("doc_id", "a")
+
+
+def as_candidates(partners: DataFrame) -> DataFrame:
+    """The pairs of ``open_partners``, each once, whichever of its two documents found it."""
+    pairs = partners.select("a", F.explode("partners").alias("b"), "cells")
     once = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
     return once.agg(F.min("a").alias("a"), F.max("b").alias("b"), F.max("cells").alias("cells")).drop("low", "high")

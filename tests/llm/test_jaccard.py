@@ -69,6 +69,16 @@ def test_a_large_family_is_connected_without_counting_all_its_pairs(spark, monke
     assert sum(counted) < 3 * 1200
 
 
+def test_a_family_that_straddles_the_threshold_is_exact_with_few_pairs_counted(spark, monkeypatch):
+    counted, similar = [], JaccardJoin._similar
+    monkeypatch.setattr(JaccardJoin, "_similar", lambda *given: counted.append(given[1].count()) or similar(*given))
+    texts = [edited(prose(0, 150), seed, 1 + seed % 4) for seed in range(700)]
+    expected = smallest_reachable(range(700), (link[:2] for link in all_links(texts, 4, 85)[1]))
+    found = JaccardJoin(4, 0.85).components(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "component_id"), expected.items())
+    assert sum(counted) < 10 * 700
+
+
 def test_deduplication_keeps_rows_unchanged_whatever_their_ids_and_columns(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     text = prose(0, 200)
