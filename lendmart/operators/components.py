@@ -48,7 +48,7 @@ def _merge_targets(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
         )
 
     node_type = edges.schema["a"].dataType.simpleString()
-    dealt = edges.repartition(tasks, "a", "b")
+    dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
     ranked = dealt.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     seen = ranked.mapInArrow(best_within_task, f"node {node_type}, best {node_type}, priority bigint")
     return seen.groupBy("node").agg(F.min_by("best", "priority").alias("component"))
