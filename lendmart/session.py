@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works on any session and changes none."""
+"""The Spark session of the command line. The library itself works on any session."""
 
 from pyspark.sql import SparkSession
 
