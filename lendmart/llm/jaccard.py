@@ -43,11 +43,12 @@ _QUOTAS = (2, 64, None)
 
 
 class _Index(NamedTuple):
-    """The stored ``members`` of all classes, and the ``segments`` and ``postings`` of those that may have a link."""
+    """The stored ``members`` of all classes, and what the join needs of the classes that may have a link."""
 
     members: DataFrame
     segments: DataFrame
     postings: DataFrame
+    bitmaps: DataFrame
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,8 @@ class JaccardJoin:
         with working_space(docs.sparkSession) as scratch:
             index = self._index(docs, scratch)
             apart = index.postings.withColumn("component", F.col("doc_id"))
-            lists = scratch.materialize(open_lists(apart))
-            found = self._similar(as_candidates(open_partners(apart, lists, self._threshold)), index.segments)
+            partners = open_partners(apart, index.bitmaps, self._threshold, scratch)
+            found = self._similar(as_candidates(partners), index.segments)
             ordered = found.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
             return materialize(ordered), materialize(index.members.select("doc_id", "n_shingles", "class_id"))
 
@@ -129,7 +130,8 @@ class JaccardJoin:
         chosen = texts.join(broadcast_if_small(hopeful).select("doc_id"), "doc_id", "left_semi")
         segments = scratch.materialize(self._segments(chosen))
         postings = scratch.materialize(prefix_postings(segments, self._threshold, shards_for(hopeful.read())))
-        return _Index(members, segments, postings)
+        bitmaps = postings.where("size(bitmaps) > 0").select("doc_id", "bitmaps")
+        return _Index(members, segments, postings.drop("bitmaps"), bitmaps)
 
     def _segments(self, texts: DataFrame) -> DataFrame:
         """The vertical partitioning: a row with the ``shingles`` that a document has in each ``fragment``."""
@@ -181,8 +183,7 @@ class JaccardJoin:
         for quota in _QUOTAS:
             known = index.postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             postings = scratch.materialize(known.withColumn("component", F.coalesce("component", "doc_id")))
-            lists = scratch.materialize(open_lists(postings))
-            partners = scratch.materialize(open_partners(postings, lists, self._threshold, quota))
+            partners = scratch.materialize(open_partners(postings, index.bitmaps, self._threshold, scratch, quota))
             has_more = partners.agg(F.bool_or("has_more")).first()[0]
             if has_more is not None:
                 components = with_links_among(as_candidates(partners))

@@ -7,16 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.columns import struct_of
-from lendmart.llm.arrays import HashTable, as_lists, from_lists, owners_of, run_offsets, sum_by_key
+from lendmart.functions.columns import all_of, struct_of
+from lendmart.llm.arrays import HashTable, as_lists, from_lists, offsets_of, owners_of, run_offsets, sum_by_key
 from lendmart.llm.parcels import PARCELS, Inbox, Shards, in_steps
 from lendmart.llm.shingles import ShingleSets, Threshold
 from lendmart.llm.tasks import map_batches, text_slices
+from lendmart.sources.workspace import Scratch
 
 # A list of the documents that hold a shingle is cut into cells of about this many.
 DOCUMENTS_PER_CELL = 1024
 
-_BITMAP_WORDS = 8
+_BITMAPS, _BITMAP_WORDS = 4, 8
 
 _HOLDINGS, _FREQUENCIES = range(2)
 
@@ -50,8 +51,9 @@ def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> Da
 
     ``rest`` counts the set's shingles from this one on in the order of rarity. It bounds the overlap with a set whose
     rarest common shingle this is (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection").
-    Each shared shingle also flips one bit of the set's ``bitmap``, so two sets differ at least by their ``lone``
-    shingles and the bits in which they differ (Sandes, Teodoro and Melo, "Bitmap filter", 2017).
+    Each shared shingle also flips a bit in each of the set's ``bitmaps``, which only its first posting carries. Two
+    sets differ at least by their ``lone`` shingles and the bits in which any one of those differs (Sandes, Teodoro and
+    Melo, "Bitmap filter", 2017).
     """
 
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -82,8 +84,11 @@ def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> Da
         size, rest = np.diff(offsets)[owners], offsets[owners + 1] - np.arange(len(order))
         kept = threshold.can_be_met(rest, size) & (holders[order] > 1)
         posted, owner, is_shared = order[kept], owners[kept], holders[order] > 1
-        bitmaps, bits = np.zeros((len(offsets) - 1, _BITMAP_WORDS), dtype=np.int64), shingles[order[is_shared]]
-        np.bitwise_xor.at(bitmaps, (owners[is_shared], (bits >> 6) % _BITMAP_WORDS), 1 << (bits & 63))
+        bitmaps = np.zeros((len(offsets) - 1, _BITMAPS, _BITMAP_WORDS), dtype=np.int64)
+        for number in range(_BITMAPS):
+            bits = shingles[order[is_shared]] >> 12 * number
+            np.bitwise_xor.at(bitmaps[:, number], (owners[is_shared], (bits >> 6) % _BITMAP_WORDS), 1 << (bits & 63))
+        is_first = np.diff(owner, prepend=-1) > 0
         yield pa.record_batch(
             {
                 "shingle": shingles[posted],
@@ -92,18 +97,18 @@ def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> Da
                 "size": size[kept],
                 "rest": rest[kept],
                 "lone": size[kept] - np.bincount(owners[is_shared])[owner],
-                "bitmap": as_lists(bitmaps[owner].ravel(), _BITMAP_WORDS * np.arange(len(owner) + 1)),
+                "bitmaps": as_lists(bitmaps[owner[is_first]].ravel(), _BITMAPS * _BITMAP_WORDS * offsets_of(is_first)),
             }
         )
 
     by_document = map_batches(sets.select("doc_id", "shingles"), send, PARCELS)
     frequencies = shards.receive(shards.receive(by_document, ask), answer)
-    schema = "shingle bigint, cells bigint, doc_id bigint, size bigint, rest bigint, lone bigint, bitmap array<bigint>"
+    schema = "shingle bigint, cells bigint, doc_id bigint, size bigint, rest bigint, lone bigint, bitmaps array<bigint>"
     return shards.receive(by_document.unionByName(frequencies), prefixes, schema)
 
 
 def _posting() -> Column:
-    return F.struct("doc_id", "size", "rest", "lone", "bitmap", "component")
+    return F.struct("doc_id", "size", "rest", "lone", "component")
 
 
 def open_lists(postings: DataFrame) -> DataFrame:
@@ -132,18 +137,19 @@ def _listed(postings: DataFrame, lists: DataFrame) -> DataFrame:
     return postings.select("shingle", cell, _posting().alias("b")).join(_in_every_cell(lists), ["shingle", "cell"])
 
 
-def _least_difference(a: Column, b: Column) -> Column:
-    flipped = (F.bit_count(a["bitmap"][word].bitwiseXOR(b["bitmap"][word])) for word in range(_BITMAP_WORDS))
+def _least_difference(a: Column, b: Column, bitmap: int = 0) -> Column:
+    words = range(bitmap * _BITMAP_WORDS, (bitmap + 1) * _BITMAP_WORDS)
+    flipped = (F.bit_count(a["bitmaps"][word].bitwiseXOR(b["bitmaps"][word])) for word in words)
     return sum(flipped, start=a["lone"] + b["lone"])
 
 
-def _may_link(a: Column, b: Column, threshold: Threshold) -> Column:
-    def suffices(overlap: Column) -> Column:
-        return threshold.is_met(overlap, a["size"], b["size"])
+def _bitmaps_allow(a: Column, b: Column, threshold: Threshold) -> Column:
+    overlaps = (F.shiftright(a["size"] + b["size"] - _least_difference(a, b, bitmap), 1) for bitmap in range(_BITMAPS))
+    return all_of(threshold.is_met(overlap, a["size"], b["size"]) for overlap in overlaps)
+
 
-    by_position = suffices(F.least(a["rest"], b["rest"]))
-    by_bitmap = suffices(F.shiftright(a["size"] + b["size"] - _least_difference(a, b), 1))
-    return (a["component"] != b["component"]) & by_position & by_bitmap
+def _may_link(a: Column, b: Column, threshold: Threshold) -> Column:
+    return (a["component"] != b["component"]) & threshold.is_met(F.least(a["rest"], b["rest"]), a["size"], b["size"])
 
 
 def hub_candidates(postings: DataFrame, lists: DataFrame, threshold: Threshold) -> DataFrame:
@@ -154,17 +160,22 @@ def hub_candidates(postings: DataFrame, lists: DataFrame, threshold: Threshold)
     return paired.groupBy(F.col("b.doc_id").alias("b")).agg(best).select("best.a", "b", "best.cells")
 
 
-def open_partners(postings: DataFrame, lists: DataFrame, threshold: Threshold, quota: int | None = None) -> DataFrame:
+def open_partners(
+    postings: DataFrame, bitmaps: DataFrame, threshold: Threshold, scratch: Scratch, quota: int | None = None
+) -> DataFrame:
     """The ``partners`` of other components that a document ``a`` may link to, per cell and the most promising first.
 
     An open pair has a member outside the largest component of its list. Only those are held against the list, so a
     large family that is already connected is never paired with itself. With a ``quota``, ``has_more`` says that
     further partners are left for a later call.
     """
-    listed, a = _listed(postings, lists), F.col("a")
+    lists = scratch.materialize(open_lists(postings))
+    listed, a = _listed(postings, lists).join(bitmaps, F.col("b.doc_id") == F.col("doc_id")), F.col("a")
+    with_bitmaps = F.col("b").withField("bitmaps", F.col("bitmaps")).alias("b")
+    listed = scratch.materialize(listed.select("shingle", "cell", "cells", "largest", with_bitmaps))
     outsiders = listed.where("b.component != largest.component").selectExpr("shingle", "cells", "b AS a")
     cells = listed.groupBy("shingle", "cell").agg(F.collect_list("b").alias("listed"))
-    possible = F.filter("listed", lambda b: _may_link(a, b, threshold))
+    possible = F.filter("listed", lambda b: _may_link(a, b, threshold) & _bitmaps_allow(a, b, threshold))
     ranked = F.transform(possible, lambda b: struct_of(difference=_least_difference(a, b), doc_id=b["doc_id"]))
     # The generator keeps Spark from copying the search into the filter that follows.
     partners = F.explode(F.array(F.sort_array(ranked)["doc_id"])).alias("partners")

@@ -59,7 +59,7 @@ class Threshold:
 
     def is_met(self, overlap, size, other_size):
         """Whether two sets of these sizes with this overlap are similar."""
-        return overlap * self.denominator >= (size + other_size - overlap) * self.numerator
+        return overlap * (self.numerator + self.denominator) >= (size + other_size) * self.numerator
 
     def can_be_met(self, overlap, size):
         """Whether any set with this overlap could be similar to one of this size."""
