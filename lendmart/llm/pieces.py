@@ -89,6 +89,9 @@ class SuffixArrayEncoder:
         size = len(self._surfaces) // 2
         ids = np.where((tokens.ids >= 0) & (tokens.ids < size), tokens.ids, self._unknown_id)
         is_silent = pc.binary_length(self._surfaces).to_numpy() == 0
+        # No character spans a control token, so a byte that would continue one there is as invalid as 0xFF.
+        after_control = np.flatnonzero(is_silent[ids[:-1]]) + 1
+        ids[after_control[np.isin(ids[after_control], self._byte_ids[0x80:0xC0])]] = self._byte_ids[0xFF]
         firsts, ends = tokens.offsets[:-1], tokens.offsets[1:]
         while (inside := firsts < ends).any():
             firsts, ends = firsts[inside], ends[inside]

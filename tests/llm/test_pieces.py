@@ -1,6 +1,7 @@
 """Suffix-array encoding and decoding, against the sentencepiece library."""
 
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -65,6 +66,13 @@ def test_decoding_equals_the_library(lists):
     assert own.encoder.decode(Tokens.of(lists)).to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
+def test_a_control_token_ends_a_run_of_bytes():
+    own, library = encoders()
+    pieces = ["<s>", "<unk>", "▁", "<0x20>", "<0xC3>", "<0xE2>", "<0x96>", "<0x81>"]
+    lists = [list(ids) for ids in product(library.piece_to_id(pieces), repeat=4)]
+    assert own.encoder.decode(Tokens.of(lists)).to_pylist() == library.decode(lists)
+
+
 def test_odd_long_and_repeated_rows_go_there_and_back(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 60_000), "ab" * 20_000]), (None, "no id"), (4, "x")]
     docs = documents(spark, rows).withColumn("piece_ids", F.lit("replaced"))
