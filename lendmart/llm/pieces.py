@@ -22,9 +22,10 @@ from lendmart.llm.suffix_array import PieceMatcher, symbols_of
 from lendmart.llm.tasks import computed_from
 from lendmart.llm.tokenizing import SharedTokenizer, Tokens
 
-# Searching for the whole vocabulary has a fixed cost, so it is done for this much text at a time.
-BYTES_PER_SLICE = 3 * 2**20
-SYMBOLS_PER_INDEX = 2**18
+# Searching for the whole vocabulary has a fixed cost per index, and the edges take some 300 bytes per symbol.
+SYMBOLS_PER_INDEX = 2**17
+# Half the usual cache, as the worker needs room for the edges as well.
+CACHED_WORDS = 2**20
 
 _UNKNOWN_SURFACE = " ⁇ "
 
@@ -111,7 +112,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", v
     Null and empty texts have no pieces, and a text of any length is encoded whole. Repeated rows are each encoded, an
     empty table stays empty, and other columns are kept unless they have one of the new names.
     """
-    tokenizer = SharedTokenizer.read(docs.sparkSession, model_file, SuffixArrayEncoder)
+    tokenizer = SharedTokenizer.read(docs.sparkSession, model_file, SuffixArrayEncoder, CACHED_WORDS)
 
     def encode(texts: pa.Array) -> list:
         worker = tokenizer.open()
@@ -121,7 +122,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", v
 
     fields = {"piece_ids": "array<int>", "n_pieces": "bigint"} | ({"round_trip": "boolean"} if verify else {})
     text = F.col(quote(text_column)).cast("string")
-    return docs.withColumns(computed_from(docs, text, encode, fields, BYTES_PER_SLICE))
+    return docs.withColumns(computed_from(docs, text, encode, fields))
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids_column: str = "piece_ids") -> DataFrame:
@@ -130,7 +131,7 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_column: str = "piece_ids
     A null or empty list gives the empty text. Control tokens give nothing; null ids and those outside the vocabulary
     read as the unknown piece; each byte that is no valid UTF-8 gives U+FFFD.
     """
-    tokenizer = SharedTokenizer.read(rows.sparkSession, model_file, SuffixArrayEncoder)
+    tokenizer = SharedTokenizer.read(rows.sparkSession, model_file, SuffixArrayEncoder, CACHED_WORDS)
 
     def decode(lists: pa.Array) -> list:
         ids, offsets = from_lists(lists)

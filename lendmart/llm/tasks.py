@@ -1,6 +1,8 @@
 """Run Python over Arrow batches of bounded size, on executors that need not have this package installed."""
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -70,10 +72,22 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield batch["doc_id"][rows].to_numpy(), batch["text"][rows]
 
 
+def _release_freed_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each would keep that of its largest."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
     """``mapInArrow`` for work that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_freed_memory()
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def computed_from(
@@ -93,6 +107,7 @@ def computed_from(
         for batch in batches:
             for part in _slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(compute(batch[part]), names=list(fields))
+        _release_freed_memory()
 
     result = F.arrow_udf(compute_slices, ", ".join(map(" ".join, fields.items())))(values)
     return {name: result[name] for name in fields}

@@ -160,8 +160,8 @@ class CachingTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer_of_worker(encoder: Callable[[bytes], Encoder], content: bytes) -> CachingTokenizer:
-    return CachingTokenizer(encoder(content))
+def _tokenizer_of_worker(encoder: Callable[[bytes], Encoder], content: bytes, capacity: int) -> CachingTokenizer:
+    return CachingTokenizer(encoder(content), capacity)
 
 
 @dataclass(frozen=True)
@@ -170,17 +170,22 @@ class SharedTokenizer:
 
     encoder: Callable[[bytes], Encoder]
     content: Broadcast
+    capacity: int
 
     @classmethod
     def read(
-        cls, spark: SparkSession, path: str, encoder: Callable[[bytes], Encoder] | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        encoder: Callable[[bytes], Encoder] | None = None,
+        capacity: int = CACHED_PRETOKENS,
     ) -> "SharedTokenizer":
         """Read a local file. Unless an encoder is given, the ending ``.model`` or ``.json`` chooses the library."""
         encoder = encoder or (ModelEncoder if Path(path).suffix == ".model" else JsonEncoder)
-        return cls(encoder, spark.sparkContext.broadcast(Path(path).read_bytes()))
+        return cls(encoder, spark.sparkContext.broadcast(Path(path).read_bytes()), capacity)
 
     def open(self) -> CachingTokenizer:
-        return _tokenizer_of_worker(self.encoder, self.content.value)
+        return _tokenizer_of_worker(self.encoder, self.content.value, self.capacity)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
