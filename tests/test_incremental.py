@@ -124,7 +124,7 @@ def test_delivery_zero_forgets_everything_before_it(spark, delivery, tmp_path):
     assert table.next_number() == 1
 
 
-@pytest.mark.parametrize("step", [(GoldTable, "_refresh"), (PartitionedTable, "replace_partitions")])
+@pytest.mark.parametrize("step", [(GoldTable, "_changes"), (PartitionedTable, "replace_partitions")])
 def test_a_refresh_goes_on_from_the_labels_at_its_target_even_after_a_crash(spark, two_exports, tmp_path, step):
     first, later = two_exports
     label_store_refresh(spark, first, str(tmp_path))
