@@ -69,9 +69,9 @@ class EmbeddingDeduplicator:
     """Links vectors of the same group whose cosine is ``threshold`` or more, which includes one exactly at it.
 
     The index is fitted on at most ``sample_size`` distinct vectors and holds all. It has about the square root of their
-    number in lists, as far as the sample allows. A neighbour at the threshold is displaced across any one plane by
-    about its distance over the root of the dimension, and a vector probes the lists within ``probe_deviations`` times
-    that. The default misses about one such link in ten thousand; ``math.inf`` probes all that geometry allows.
+    number in lists, as far as the sample allows. By default a vector probes every list that a neighbour can lie in, so
+    no link is lost. A finite ``probe_deviations`` shortens the reach to so many times the link distance over the root
+    of the dimension, which loses links, above all in families that vary along few directions.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do those with a null
     group or of different lengths. Rows without an id are left out, and of rows that repeat an id one counts, chosen by
@@ -80,7 +80,7 @@ class EmbeddingDeduplicator:
 
     threshold: float = 0.98
     sample_size: int = 32_768
-    probe_deviations: float = 3.5
+    probe_deviations: float = math.inf
     tile_size: int = 1024
     id_column: str = "vec_id"
     vector_column: str = "embedding"

@@ -13,6 +13,8 @@ SUBSPACE_WIDTH = 4
 _LLOYD_STEPS = 6
 _POINTS_PER_CODE = 32
 _POINTS_AT_ONCE = 1024
+# Lists are chosen in single precision, so a point may lie just beyond the plane that bounds its own.
+_PLANE_SLACK = 1e-4
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -67,10 +69,12 @@ class Quantizer:
 
     def probes(self, points: np.ndarray, homes: np.ndarray, reach: float) -> np.ndarray:
         """For each point and list, whether the plane halfway between that list and the point's own is within reach."""
-        distances = _squared_distances(points, self.centres)
+        # Single precision would round the distance between two close centres to zero.
+        points, centres = points.astype(float), self.centres.astype(float)
+        distances = _squared_distances(points, centres)
         excess = distances - distances[np.arange(len(points)), homes, None]
-        between_centres = np.sqrt(np.maximum(_squared_distances(self.centres[homes], self.centres), 0))
-        return excess <= 2 * reach * between_centres + 1e-6
+        between_centres = np.sqrt(np.maximum(_squared_distances(centres[homes], centres), 0))
+        return excess <= 2 * reach * between_centres + _PLANE_SLACK
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """The asymmetric distance from each exact query to each coded point of a list, by lookups in small tables."""

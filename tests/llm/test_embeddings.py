@@ -51,6 +51,25 @@ def test_the_default_probes_find_nearly_all_links_at_the_threshold_and_none_belo
     assert (links <= true_links).all() and links.sum() >= 0.995 * true_links.sum() > 4000
 
 
+def test_no_link_is_lost_in_a_large_family_that_varies_along_few_directions(spark):
+    draw = np.random.default_rng(0)
+    axes = np.linalg.qr(draw.normal(size=(256, 4)))[0].T
+    vectors = axes[0] + 0.2 * draw.normal(size=(800, 3)) @ axes[1:]
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found, expected = EmbeddingDeduplicator().components(literal_rows(spark, rows, SCHEMA)), by_all_cosines(rows)
+    assert found.agg(F.sum("n_links")).first()[0] == sum(row[1] for row in expected)
+    assert_same_rows(found, expected)
+
+
+def test_a_neighbours_list_is_probed_when_centres_nearly_coincide():
+    draw = np.random.default_rng(0)
+    centres = (1 / 8 + 1e-5 * draw.normal(size=(20, 64))).astype(np.float32)
+    points = (1 / 8 + 0.015 * draw.normal(size=(200, 64))).astype(np.float32)
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    assert (distances < 0.2).all()
+    assert Quantizer(centres, []).probes(points, distances.argmin(axis=1), 0.2).mean() == 1
+
+
 def test_odd_vectors_and_repeated_ids_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [*((n, vector, 1) for n, vector in enumerate(unusable)), (20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]
