@@ -29,7 +29,6 @@ from lendmart.llm.jaccard_filters import (
     prefix_postings,
 )
 from lendmart.llm.joins import broadcast_if_small, with_component_ids
-from lendmart.llm.parcels import Shards
 from lendmart.llm.shingles import ShingleSets, Threshold
 from lendmart.llm.tasks import identified_texts, map_batches, text_slices, working_space
 from lendmart.operators.components import connected_components
@@ -112,16 +111,13 @@ class JaccardJoin:
         return scratch.materialize(members.withColumn("class_id", F.expr("if(n_shingles > 0, class_id, doc_id)")))
 
     def _index(self, docs: DataFrame, scratch: Scratch) -> _Index:
-        spark, texts = docs.sparkSession, identified_texts(docs, self.id_column, self.text_column)
+        texts = identified_texts(docs, self.id_column, self.text_column)
         members = self._members(texts, scratch)
 
-        def shards_for(documents: DataFrame, share: float = 1.0) -> Shards:
-            return Shards.for_rows(spark, share * (documents.agg(F.sum("n_shingles")).first()[0] or 0))
-
         # Enough fragments to hold clearly more of a set than a similar one may lack.
         fragments = 2**self.fragment_bits
         share = min(math.ceil(1.5 * (1 - self.threshold) * fragments + 0.01), fragments) / fragments
-        lone = lone_shingles(texts, self.width, int(share * 2**64) - 2**63 - 1, shards_for(members, share))
+        lone = lone_shingles(texts, self.width, int(share * 2**64) - 2**63 - 1)
         classes = members.where("doc_id = class_id AND n_shingles > 0").join(lone, "doc_id", "left")
         size, n_lone = F.col("n_shingles"), F.expr("if(n_rows = 1, zeroifnull(n_lone), 0)")
         hopeful = classes.where(self._threshold.can_be_met(size - n_lone, size))
@@ -129,7 +125,7 @@ class JaccardJoin:
 
         chosen = texts.join(broadcast_if_small(hopeful).select("doc_id"), "doc_id", "left_semi")
         segments = scratch.materialize(self._segments(chosen))
-        postings = scratch.materialize(prefix_postings(segments, self._threshold, shards_for(hopeful.read())))
+        postings = scratch.materialize(prefix_postings(segments, self._threshold, scratch))
         bitmaps = postings.where("size(bitmaps) > 0").select("doc_id", "bitmaps")
         return _Index(members, segments, postings.drop("bitmaps"), bitmaps)
 

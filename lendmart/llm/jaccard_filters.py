@@ -8,21 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.columns import all_of, struct_of
-from lendmart.llm.arrays import HashTable, as_lists, from_lists, offsets_of, owners_of, run_offsets, sum_by_key
-from lendmart.llm.parcels import PARCELS, Inbox, Shards, in_steps
+from lendmart.llm.arrays import as_lists, from_lists, owners_of, sum_by_key
+from lendmart.llm.parcels import in_steps
 from lendmart.llm.shingles import ShingleSets, Threshold
-from lendmart.llm.tasks import map_batches, text_slices
+from lendmart.llm.tasks import computed_from, map_batches, text_slices
+from lendmart.operators.salting import join_counted
 from lendmart.sources.workspace import Scratch
 
 # A list of the documents that hold a shingle is cut into cells of about this many.
 DOCUMENTS_PER_CELL = 1024
 
 _BITMAPS, _BITMAP_WORDS = 4, 8
+_SHINGLES_PER_SLICE = 2**17
 
-_HOLDINGS, _FREQUENCIES = range(2)
 
-
-def lone_shingles(texts: DataFrame, width: int, below: int, shards: Shards) -> DataFrame:
+def lone_shingles(texts: DataFrame, width: int, below: int) -> DataFrame:
     """``n_lone`` per ``doc_id``: how many of its shingles with a hash below the bound no other document has."""
 
     def holdings(doc_ids: np.ndarray, some: pa.Array) -> np.ndarray:
@@ -30,23 +30,27 @@ def lone_shingles(texts: DataFrame, width: int, below: int, shards: Shards) -> D
         chosen = np.flatnonzero(shingles < below)
         return np.vstack([shingles[chosen], np.ones_like(chosen), doc_ids[owners_of(offsets)[chosen]]])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in in_steps(holdings(*some) for some in text_slices(batches)):
-            yield shards.send(_HOLDINGS, sum_by_key(step))
+            yield pa.record_batch(list(sum_by_key(step)), ["shingle", "holders", "id_sum"])
 
-    def count(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        # Where there is one holder, the sum of the holders' ids names it.
-        _, holders, doc_ids = inbox.summed(_HOLDINGS, 3)
-        yield shards.send(_FREQUENCIES, np.vstack(np.unique(doc_ids[holders == 1], return_counts=True)))
+    partial_counts = map_batches(texts, count_locally, "shingle bigint, holders bigint, id_sum bigint")
+    # Where there is one holder, there is one sum of ids, which names it.
+    counts = partial_counts.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("id_sum").alias("doc_id"))
+    return counts.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_lone"))
 
-    def add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(inbox.summed(_FREQUENCIES, 2)), ["doc_id", "n_lone"])
 
-    counts = shards.receive(map_batches(texts, send, PARCELS), count)
-    return shards.receive(counts, add_up, "doc_id bigint, n_lone bigint")
+def _bitmaps(sets: pa.Array) -> list[pa.Array]:
+    shingles, offsets = from_lists(sets)
+    shingles, owners = shingles.to_numpy(), owners_of(offsets)
+    bitmaps = np.zeros((len(sets), _BITMAPS, _BITMAP_WORDS), dtype=np.int64)
+    for number in range(_BITMAPS):
+        bits = shingles >> 12 * number
+        np.bitwise_xor.at(bitmaps[:, number], (owners, (bits >> 6) % _BITMAP_WORDS), 1 << (bits & 63))
+    return [as_lists(bitmaps.ravel(), _BITMAPS * _BITMAP_WORDS * np.arange(len(offsets)))]
 
 
-def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> DataFrame:
+def prefix_postings(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
     """For each set, the rarest shared shingles, of which it must have one in common with any similar set.
 
     ``rest`` counts the set's shingles from this one on in the order of rarity. It bounds the overlap with a set whose
@@ -55,56 +59,26 @@ def prefix_postings(sets: DataFrame, threshold: Threshold, shards: Shards) -> Da
     sets differ at least by their ``lone`` shingles and the bits in which any one of those differs (Sandes, Teodoro and
     Melo, "Bitmap filter", 2017).
     """
-
-    def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            shingles, offsets = from_lists(batch["shingles"])
-            yield np.vstack([batch["doc_id"].to_numpy()[owners_of(offsets)], shingles.to_numpy()])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (shards.send(_HOLDINGS, step) for step in in_steps(holdings(batches)))
-
-    def ask(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        shingles, counts = np.unique(inbox.whole(_HOLDINGS, 2)[1], return_counts=True)
-        yield shards.send(_FREQUENCIES, np.vstack([shingles, counts, np.full_like(counts, inbox.shard)]))
-
-    def answer(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        shingles, counts, askers = inbox.whole(_FREQUENCIES, 3)
-        places = np.unique(shingles, return_inverse=True)[1]
-        holders = np.bincount(places, counts).astype(np.int64)[places]
-        yield shards.send_to(askers[holders > 1], _FREQUENCIES, np.vstack([shingles, holders])[:, holders > 1])
-
-    def prefixes(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        doc_ids, shingles = inbox.whole(_HOLDINGS, 2)
-        shared, frequencies = inbox.whole(_FREQUENCIES, 2)
-        holders = np.append(frequencies, 1)[HashTable.of(shared).get(shingles)]
-        order = np.lexsort((shingles, holders, doc_ids))
-        offsets = run_offsets(doc_ids[order])
-        owners = owners_of(offsets)
-        size, rest = np.diff(offsets)[owners], offsets[owners + 1] - np.arange(len(order))
-        kept = threshold.can_be_met(rest, size) & (holders[order] > 1)
-        posted, owner, is_shared = order[kept], owners[kept], holders[order] > 1
-        bitmaps = np.zeros((len(offsets) - 1, _BITMAPS, _BITMAP_WORDS), dtype=np.int64)
-        for number in range(_BITMAPS):
-            bits = shingles[order[is_shared]] >> 12 * number
-            np.bitwise_xor.at(bitmaps[:, number], (owners[is_shared], (bits >> 6) % _BITMAP_WORDS), 1 << (bits & 63))
-        is_first = np.diff(owner, prepend=-1) > 0
-        yield pa.record_batch(
-            {
-                "shingle": shingles[posted],
-                "cells": -(-holders[posted] // DOCUMENTS_PER_CELL),
-                "doc_id": doc_ids[posted],
-                "size": size[kept],
-                "rest": rest[kept],
-                "lone": size[kept] - np.bincount(owners[is_shared])[owner],
-                "bitmaps": as_lists(bitmaps[owner[is_first]].ravel(), _BITMAPS * _BITMAP_WORDS * offsets_of(is_first)),
-            }
-        )
-
-    by_document = map_batches(sets.select("doc_id", "shingles"), send, PARCELS)
-    frequencies = shards.receive(shards.receive(by_document, ask), answer)
-    schema = "shingle bigint, cells bigint, doc_id bigint, size bigint, rest bigint, lone bigint, bitmaps array<bigint>"
-    return shards.receive(by_document.unionByName(frequencies), prefixes, schema)
+    holdings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    counts = scratch.materialize(holdings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = join_counted(holdings, counts, ["shingle"], "holders", "doc_id").where("holders IS NOT NULL")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
+    sizes = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
+    ranked = shared.repartition("doc_id").groupBy("doc_id").agg(by_rarity).join(sizes, "doc_id")
+
+    n_shared, fields = F.size("shared").cast("bigint"), {"bitmaps": "array<bigint>"}
+    prefix = F.filter("shared", lambda _, place: threshold.can_be_met(n_shared - place, F.col("size")))
+    bitmaps = computed_from(ranked, F.col("shared.shingle"), _bitmaps, fields, _SHINGLES_PER_SLICE)
+    prefixes = ranked.withColumns({"n_shared": n_shared, "prefix": prefix, **bitmaps})
+    return prefixes.select("*", F.posexplode("prefix").alias("place", "posted")).select(
+        "posted.shingle",
+        F.ceil(F.col("posted.holders") / DOCUMENTS_PER_CELL).alias("cells"),
+        "doc_id",
+        "size",
+        F.expr("n_shared - place AS rest"),
+        F.expr("size - n_shared AS lone"),
+        F.expr("if(place = 0, bitmaps, array()) AS bitmaps"),
+    )
 
 
 def _posting() -> Column:

@@ -9,6 +9,8 @@ from lendmart.functions.columns import ColumnOrName
 
 FEWEST_SALTS = 512
 COPIES_PER_PIECE = 10_000
+ROWS_PER_SALT = 1024
+MOST_SALTED_KEYS = 2**16
 
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -46,6 +48,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName
     return salted.join(entries, [key, "_salt"], "left").drop("_salt")
 
 
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], count: str, spread_by: ColumnOrName) -> DataFrame:
+    """Like ``look_up``, for a stored table whose column ``count`` says how many rows to expect for each key.
+
+    Only keys with a share above 1 in ``MOST_SALTED_KEYS`` are split, so few are broadcast and the rows are read once.
+    """
+    per_salt = max(ROWS_PER_SALT, table.agg(F.zeroifnull(F.sum(count))).first()[0] / MOST_SALTED_KEYS)
+    salts = F.ceil(F.col(count) / per_salt)
+    frequent = F.broadcast(table.where(salts > 1).select(*keys, salts.alias("_salts")))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
+    salted = rows.join(frequent, keys, "left").withColumn("_salt", salt).drop("_salts")
+    entries = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(entries, [*keys, "_salt"], "left").drop("_salt")
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Every row as often as its column ``copies`` says, without that column.
 

@@ -7,9 +7,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from lendmart.llm import joins
+from lendmart.llm import jaccard_filters, joins
 from lendmart.llm.jaccard import JaccardJoin
 from lendmart.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
+from lendmart.sources.workspace import Scratch
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, shingles_of, smallest_reachable
 
@@ -60,6 +61,16 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert links.agg(F.min("similarity")).first()[0] == 0.85
 
 
+def test_shingles_are_counted_as_typed_rows_even_if_all_documents_share_one(spark, monkeypatch):
+    schemas, mapped = [], jaccard_filters.map_batches
+    monkeypatch.setattr(jaccard_filters, "map_batches", lambda *given: schemas.append(given[2]) or mapped(*given))
+    docs = documents(spark, [(doc_id, f"common own{doc_id}") for doc_id in range(2500)])
+    with Scratch(spark) as scratch:
+        postings = JaccardJoin(1, 0.5)._index(docs, scratch).postings.select("doc_id", "cells", "size", "rest", "lone")
+        assert_same_rows(postings, [(doc_id, 3, 2, 1, 1) for doc_id in range(2500)])
+    assert schemas and not any("binary" in schema for schema in schemas)
+
+
 def test_a_large_family_is_connected_without_counting_all_its_pairs(spark, monkeypatch):
     counted, similar = [], JaccardJoin._similar
     monkeypatch.setattr(JaccardJoin, "_similar", lambda *given: counted.append(given[1].count()) or similar(*given))
