@@ -1,25 +1,27 @@
 """Near-duplicate embeddings through a product-quantised index.
 
 Equal vectors are one class. Every class joins the inverted list of its nearest centre with the codes of its residual,
-and searches the lists that a neighbour could lie in. There, table lookups give its distance to the coded members. A
-member stays a candidate unless that distance, less the member's own coding error, is still too large, so the codes
-lose no link. The exact cosine then decides.
+and searches the lists that a neighbour could lie in. Unless the first half of the codes already rules out all members
+there, table lookups give its distance to them. A member stays a candidate unless that distance, less the member's own
+coding error, is still too large, so the codes lose no link. The exact cosine then decides.
 
-A list and its searchers are cut into tiles of bounded size. A tile returns counts and a spanning forest of its links,
-never the pairs, so a large family of near copies makes neither a large task nor many rows.
+A group is cut into blocks of bounded size, and each pair of blocks is searched in one task. A vector thus travels once
+per block, however many lists it probes. A task returns counts and a spanning forest of its links, never the pairs, so a
+large family of near copies makes neither a large task nor many rows.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.columns import quote
-from lendmart.llm.arrays import as_lists, from_lists, offsets_of, owners_of
+from lendmart.llm.arrays import from_lists, owners_of, run_offsets
 from lendmart.llm.joins import with_component_ids
 from lendmart.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from lendmart.llm.tasks import computed_from, working_space
@@ -30,6 +32,9 @@ from lendmart.sources.workspace import Scratch, materialize
 
 _SAMPLE_PER_LIST = 16
 _VALUES_PER_SLICE = 2**16
+_VALUES_PER_SAMPLE = 2**21
+_VALUES_PER_BLOCK = 2**23
+_BLOCK_PAIRS_PER_CORE = 2
 # Covers the rounding of the single-precision distances.
 _DISTANCE_SLACK = 0.005
 
@@ -45,6 +50,19 @@ def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return points
 
 
+def _pieces(rows: np.ndarray | pa.Array, size: int) -> Iterator:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _points(vectors: pa.Array, width: int) -> np.ndarray:
+    """The unit vectors in single precision. Making them takes many times their size, so it goes slice by slice."""
+    points = np.empty((len(vectors), width), dtype=np.float32)
+    size = math.ceil(_VALUES_PER_SLICE / max(width, len(vectors[0])))
+    for part, target in zip(_pieces(vectors, size), _pieces(points, size)):
+        target[:] = _unit_vectors(part, width)
+    return points
+
+
 def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
     """All cosines between two sets of equally long vectors, in double precision."""
     a, b = (side.flatten().to_numpy().astype(float).reshape(len(side), -1) for side in (left, right))
@@ -68,10 +86,11 @@ def _roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 class EmbeddingDeduplicator:
     """Links vectors of the same group whose cosine is ``threshold`` or more, which includes one exactly at it.
 
-    The index is fitted on at most ``sample_size`` distinct vectors and holds all. It has about the square root of their
-    number in lists, as far as the sample allows. By default a vector probes every list that a neighbour can lie in, so
-    no link is lost. A finite ``probe_deviations`` shortens the reach to so many times the link distance over the root
-    of the dimension, which loses links, above all in families that vary along few directions.
+    The index is fitted on at most ``sample_size`` distinct vectors, fewer if they would exceed 2**21 values, and holds
+    all. Its lists number about the square root of the vectors, up to those of a full block and as far as the sample
+    allows. By default a vector probes every list that a neighbour can lie in, so no link is lost. A finite
+    ``probe_deviations`` shortens the reach to so many times the link distance over the root of the dimension, which
+    loses links, above all in families that vary along few directions. ``tile_size`` vectors meet as many at a time.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, nor do those with a null
     group or of different lengths. Rows without an id are left out, and of rows that repeat an id one counts, chosen by
@@ -89,8 +108,12 @@ class EmbeddingDeduplicator:
     def components(self, vectors: DataFrame) -> DataFrame:
         """Per ``vec_id``: ``n_links`` to other vectors, ``component_id`` (the smallest connected id), ``kept``."""
         with working_space(vectors.sparkSession) as scratch:
-            members = self._members(vectors, scratch)
-            found = scratch.materialize(self._search(members.where("usable AND vec_id = class_id"), scratch))
+            rows = scratch.materialize(self._described(vectors))
+            totals = {"class_id": (F.min, "vec_id"), "copies": (F.sum, F.lit(1))}
+            members = with_group_totals(rows.drop("vector"), "digest", "vec_id", totals)
+            members = scratch.materialize(members.drop("digest"))
+            classes = members.where("usable AND vec_id = class_id").select("vec_id", "group", "length", "copies")
+            found = scratch.materialize(self._search(classes, rows.select("vec_id", "vector")))
             components = connected_components(found.where("a != b").select("a", "b"), scratch)
             links = found.groupBy(F.col("a").alias("class_id")).agg(F.sum("n_links").alias("n_links"))
             named = with_component_ids(members.select("vec_id", "class_id", "copies"), components, "vec_id")
@@ -103,8 +126,8 @@ class EmbeddingDeduplicator:
     def _radius(self) -> float:
         return math.sqrt(2 - 2 * self.threshold)
 
-    def _members(self, vectors: DataFrame, scratch: Scratch) -> DataFrame:
-        """Every vector with the smallest id and the number of its exact copies. An unusable one has none."""
+    def _described(self, vectors: DataFrame) -> DataFrame:
+        """Every vector with its ``length`` and a ``digest`` that its exact copies share. An unusable one has none."""
         group = F.col(quote(self.group_column)) if self.group_column else F.lit(0)
         rows = vectors.select(F.col(quote(self.id_column)).cast("bigint"), quote(self.vector_column), group)
         rows = rows.toDF("vec_id", "vector", "group").where("vec_id IS NOT NULL")
@@ -113,82 +136,90 @@ class EmbeddingDeduplicator:
         rows = latest_per_key(rows, ["vec_id"], ["group", "vector"]).withColumn("usable", usable.eqNullSafe(True))
         own_id = F.when(~F.col("usable"), F.col("vec_id"))
         digest = F.array(*(F.xxhash64(F.lit(seed), "group", "vector", own_id) for seed in range(2)))
-        totals = {"class_id": (F.min, "vec_id"), "copies": (F.sum, F.lit(1))}
-        rows = scratch.materialize(rows.withColumn("digest", digest))
-        return scratch.materialize(with_group_totals(rows, "digest", "vec_id", totals))
-
-    def _fit(self, classes: DataFrame) -> Quantizer:
-        chosen = classes.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(self.sample_size)
-        sample = classes.join(F.broadcast(chosen), "vec_id").select("vector", F.xxhash64("vec_id").alias("lot"))
-        sample = sample.toArrow().sort_by("lot")["vector"].combine_chunks()
-        if not len(sample):
+        return rows.withColumns({"length": F.size("vector"), "digest": digest})
+
+    def _fit(self, classes: DataFrame, vectors: DataFrame) -> Quantizer:
+        count, length = classes.agg(F.count("*"), F.median("length")).first()
+        if not count:
             return Quantizer.fit(np.zeros((1, SUBSPACE_WIDTH), dtype=np.float32), 1)
-        width = SUBSPACE_WIDTH * math.ceil(np.median(sample.value_lengths()) / SUBSPACE_WIDTH)
-        lists = min(math.isqrt(classes.count()), math.ceil(len(sample) / _SAMPLE_PER_LIST))
-        return Quantizer.fit(_unit_vectors(sample, width).astype(np.float32), lists)
+        width = SUBSPACE_WIDTH * math.ceil(length / SUBSPACE_WIDTH)
+        size = min(self.sample_size, math.ceil(_VALUES_PER_SAMPLE / width))
+        lots = classes.where(F.col("length") <= width).select("vec_id", F.xxhash64("vec_id").alias("lot"))
+        # Without the repartition, every task would send its own lowest lots to the driver.
+        chosen = lots.orderBy("lot").limit(size).repartition(2)
+        sample = vectors.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("lot")["vector"].combine_chunks()
+        in_block = min(count, math.ceil(_VALUES_PER_BLOCK / width))
+        lists = min(math.isqrt(in_block), math.ceil(len(sample) / _SAMPLE_PER_LIST))
+        return Quantizer.fit(_points(sample, width), lists)
 
     def _indexed(self, classes: DataFrame, quantizer: Broadcast) -> DataFrame:
         def place(vectors: pa.Array) -> list:
-            width = quantizer.value.centres.shape[1]
-            points = _unit_vectors(vectors, width).astype(np.float32)
-            homes, codes, errors = quantizer.value.encode(points)
-            reach = self._radius * min(1, self.probe_deviations / math.sqrt(width))
-            probed = quantizer.value.probes(points, homes, reach)
-            probes = as_lists(np.nonzero(probed)[1].copy(), offsets_of(probed.sum(axis=1)))
-            return [homes, pa.array([code.tobytes() for code in codes]), errors, probes]
-
-        fields = {"home": "bigint", "codes": "binary", "error": "float", "probes": "array<bigint>"}
-        placed = computed_from(classes, F.col("vector"), place, fields, _VALUES_PER_SLICE)
-        return classes.select("vec_id", "vector", "group", "copies").withColumns(placed)
-
-    def _tiles(self, index: DataFrame) -> DataFrame:
-        """The tiles of each vector. A member is in one row of its list's grid, and a searcher in one column."""
-        cell = F.struct("group", F.size("vector").alias("length"), "list").alias("cell")
-        probes = index.withColumn("list", F.explode("probes")).select("vec_id", cell, F.expr("list = home AS at_home"))
-        totals = {"members": (F.sum, F.col("at_home").cast("int")), "searchers": (F.sum, F.lit(1))}
-        probes = with_group_totals(probes, "cell", "vec_id", totals).where("members > 0")
-
-        def lines(total: str, is_own_role: Column) -> Column:
-            count = F.ceil(F.col(total) / self.tile_size)
-            own = F.array(F.pmod(F.xxhash64("vec_id"), count))
-            return F.explode(F.when(is_own_role, own).otherwise(F.sequence(F.lit(0), count - 1)))
-
-        roles = probes.withColumn("is_member", F.explode(F.array_distinct(F.array(F.lit(False), "at_home"))))
-        roles = roles.withColumn("row", lines("members", F.col("is_member")))
-        roles = roles.withColumn("column", lines("searchers", ~F.col("is_member")))
-        return roles.select("vec_id", "cell", "is_member", "row", "column")
-
-    def _links_in_tile(self, tile: pa.Table, quantizer: Quantizer) -> tuple[np.ndarray, np.ndarray]:
-        """The linked rows of a tile. Only the smaller id searches for the larger, so each link is found once."""
-        is_member, ids = tile["is_member"].to_numpy(), tile["vec_id"].to_numpy()
-        searchers, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
-        nothing, vectors = (members[:0], members[:0]), tile["vector"].combine_chunks()
-        if not len(searchers) or not len(members):
-            return nothing
-        codes = np.frombuffer(b"".join(tile["codes"].take(members).to_pylist()), np.uint8).reshape(len(members), -1)
-        queries = _unit_vectors(vectors.take(searchers), quantizer.centres.shape[1]).astype(np.float32)
-        at_least = quantizer.distances(queries, tile["list"][0].as_py(), codes) - tile["error"].to_numpy()[members]
-        is_candidate = (at_least <= self._radius + _DISTANCE_SLACK) & (ids[searchers, None] < ids[members])
-        if not is_candidate.any():
-            return nothing
-        rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-        searchers, members = searchers[rows], members[columns]
-        is_close = _cosines(vectors.take(searchers), vectors.take(members)) >= self.threshold
-        first, second = np.nonzero(is_candidate[rows][:, columns] & is_close)
-        return searchers[first], members[second]
-
-    def _search(self, classes: DataFrame, scratch: Scratch) -> DataFrame:
-        """For each tile and class ``a`` with links there: ``n_links``, counting copies, and a connected class ``b``."""
-        quantizer = classes.sparkSession.sparkContext.broadcast(self._fit(classes))
-
-        def summarize(tile: pa.Table) -> pa.Table:
-            first, second = self._links_in_tile(tile, quantizer.value)
-            ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
-            n_links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
-            linked, roots = np.flatnonzero(n_links), _roots(first, second, len(ids))
-            return pa.table({"a": ids[linked], "b": ids[roots[linked]], "n_links": n_links[linked].astype(np.int64)})
-
-        index = scratch.materialize(self._indexed(classes, quantizer))
-        tiles = self._tiles(index).join(index.select("vec_id", "vector", "copies", "codes", "error"), "vec_id")
-        by_tile = tiles.select("*", "cell.*").drop("cell").groupBy("group", "length", "list", "row", "column")
-        return by_tile.applyInArrow(summarize, "a bigint, b bigint, n_links bigint")
+            homes, codes, errors = quantizer.value.encode(_points(vectors, quantizer.value.centres.shape[1]))
+            return [homes, pa.array([code.tobytes() for code in codes]), errors]
+
+        fields = {"home": "bigint", "codes": "binary", "error": "float"}
+        return classes.withColumns(computed_from(classes, F.col("vector"), place, fields, _VALUES_PER_SLICE))
+
+    def _with_blocks(self, classes: DataFrame) -> DataFrame:
+        """Add each vector's ``block`` and its group's number of ``blocks``: enough to fit a task and use all cores."""
+        sizes = classes.groupBy("group", "length").count()
+        pairs = sizes.agg(F.zeroifnull(F.sum(F.pow("count", 2) / 2))).first()[0]
+        tasks = _BLOCK_PAIRS_PER_CORE * classes.sparkSession.sparkContext.defaultParallelism
+        fair_size = max(self.tile_size, math.sqrt(pairs / tasks))
+        blocks = F.ceil(F.col("count") / F.least(F.lit(fair_size), F.try_divide(F.lit(_VALUES_PER_BLOCK), "length")))
+        large = sizes.select("group", "length", blocks.alias("blocks")).where("blocks > 1")
+        rows = classes.join(F.broadcast(large), ["group", "length"], "left").fillna({"blocks": 1})
+        return rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+
+    def _tiles(self, pair: pa.Table, quantizer: Quantizer, row: int, column: int) -> Iterator[tuple]:
+        """Searchers of block ``column``, members of a list in block ``row``, and the matrix of links between them.
+
+        Where a block meets itself, only the vector that is earlier by list and id searches, so a link is found once.
+        """
+        ids, blocks, homes, errors = (pair[name].to_numpy() for name in ("vec_id", "block", "home", "error"))
+        order = np.lexsort((ids, homes, blocks))
+        places, searchers, members = np.argsort(order), order[blocks[order] == column], order[blocks[order] == row]
+        if len(ids) < 2 or not len(searchers) or not len(members):
+            return
+        vectors, width = pair["vector"].combine_chunks(), quantizer.centres.shape[1]
+        codes = np.frombuffer(b"".join(pair["codes"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        points, limit = _points(vectors, width), self._radius + _DISTANCE_SLACK
+        reach = self._radius * min(1, self.probe_deviations / math.sqrt(width))
+        probes = (quantizer.probes(points[part], homes[part], reach) for part in _pieces(searchers, self.tile_size))
+        probed = np.vstack([np.packbits(part, axis=1, bitorder="little") for part in probes]).T.copy()
+        for in_list in np.split(members, run_offsets(homes[members])[1:-1]):
+            home = int(homes[in_list[0]])
+            visitors = searchers[np.flatnonzero(probed[home // 8] & (1 << home % 8))]
+            for held in _pieces(in_list, self.tile_size):
+                earlier = visitors[places[visitors] < places[held[-1]]]
+                near = quantizer.shortlist(points, earlier, held, home, codes[held], limit)
+                for asking in _pieces(near, self.tile_size):
+                    at_least = quantizer.distances(points[asking], home, codes[held]) - errors[held]
+                    is_candidate = (at_least <= limit) & (places[asking, None] < places[held])
+                    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
+                    if rows.any():
+                        is_close = _cosines(vectors.take(asking[rows]), vectors.take(held[columns])) >= self.threshold
+                        yield asking[rows], held[columns], is_candidate[rows][:, columns] & is_close
+
+    def _search(self, classes: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Per pair of blocks and class ``a`` with links there: ``n_links``, counting copies, and a connected ``b``."""
+        quantizer = classes.sparkSession.sparkContext.broadcast(self._fit(classes, vectors))
+
+        def summarize(pair: pa.Table) -> pa.Table:
+            ids, copies = pair["vec_id"].to_numpy(), pair["copies"].to_numpy()
+            n_links, roots = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+            row, column = pair["row"][0].as_py(), pair["column"][0].as_py()
+            for searchers, members, is_link in self._tiles(pair, quantizer.value, row, column):
+                n_links[searchers] += is_link @ copies[members]
+                n_links[members] += copies[searchers] @ is_link
+                first, second = np.nonzero(is_link & (roots[searchers, None] != roots[members]))
+                if len(first):
+                    roots = _roots(roots[searchers[first]], roots[members[second]], len(ids))[roots]
+            linked = np.flatnonzero(n_links)
+            return pa.table({"a": ids[linked], "b": ids[roots[linked]], "n_links": n_links[linked]})
+
+        index = self._indexed(vectors.join(self._with_blocks(classes).hint("shuffle_hash"), "vec_id"), quantizer)
+        met = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        met = met.withColumns({"row": F.greatest("block", "other"), "column": F.least("block", "other")})
+        by_pair = met.drop("blocks", "other").groupBy("group", "length", "row", "column")
+        return by_pair.applyInArrow(summarize, "a bigint, b bigint, n_links bigint")

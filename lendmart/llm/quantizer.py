@@ -73,9 +73,32 @@ class Quantizer:
         points, centres = points.astype(float), self.centres.astype(float)
         distances = _squared_distances(points, centres)
         excess = distances - distances[np.arange(len(points)), homes, None]
-        between_centres = np.sqrt(np.maximum(_squared_distances(centres[homes], centres), 0))
+        used, places = np.unique(homes, return_inverse=True)
+        between_centres = np.sqrt(np.maximum(_squared_distances(centres[used], centres), 0))[places]
         return excess <= 2 * reach * between_centres + _PLANE_SLACK
 
+    def shortlist(
+        self, points: np.ndarray, queries: np.ndarray, members: np.ndarray, home: int, codes: np.ndarray, reach: float
+    ) -> np.ndarray:
+        """The queries that may be within reach of a coded member of a list. Both are given as rows of ``points``.
+
+        The distance in the first half of the subspaces, less the coding error there, is never above the true one.
+        """
+        leading = self.codebooks[: (len(self.codebooks) + 1) // 2]
+        width = SUBSPACE_WIDTH * len(leading)
+        decoded = np.hstack([codebook[code] for codebook, code in zip(leading, codes.T)]) + self.centres[home, :width]
+        allowed = reach + np.linalg.norm(points[members, :width] - decoded, axis=1)
+        needed = ((decoded**2).sum(axis=1) - allowed**2)[:, None] / 2
+
+        def within_reach(part: np.ndarray) -> np.ndarray:
+            halves = points[part, :width]
+            margins = decoded @ halves.T
+            margins -= needed
+            return part[margins.max(axis=0) >= np.einsum("ij,ij->i", halves, halves) / 2]
+
+        parts = np.split(queries, range(_POINTS_AT_ONCE, len(queries), _POINTS_AT_ONCE))
+        return np.concatenate([within_reach(part) for part in parts])
+
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """The asymmetric distance from each exact query to each coded point of a list, by lookups in small tables."""
         squared = np.zeros((len(codes), len(queries)), dtype=np.float32)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from lendmart.llm.embeddings import EmbeddingDeduplicator
@@ -61,6 +62,27 @@ def test_no_link_is_lost_in_a_large_family_that_varies_along_few_directions(spar
     assert_same_rows(found, expected)
 
 
+def test_long_vectors_make_the_sample_no_larger(spark, monkeypatch):
+    samples, fit = [], Quantizer.fit
+    monkeypatch.setattr(Quantizer, "fit", lambda sample, lists: samples.append(sample.size) or fit(sample, lists))
+    rows = [(number, vector, 0) for number, vector in enumerate(families(1100, 2, 0.14, width=1024).tolist())]
+    assert_same_rows(EmbeddingDeduplicator().components(literal_rows(spark, rows, SCHEMA)), by_all_cosines(rows))
+    assert samples == [2**21]
+
+
+def test_a_vector_is_not_shuffled_once_for_every_list_that_it_probes(spark, monkeypatch):
+    shuffled, apply = [], GroupedData.applyInArrow
+
+    def count_and_apply(groups, *arguments):
+        shuffled.extend(group["count"] for group in groups.count().collect())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", count_and_apply)
+    rows = [(number, vector, 0) for number, vector in enumerate(families(1000, 2, 0.14).tolist())]
+    assert_same_rows(EmbeddingDeduplicator().components(literal_rows(spark, rows, SCHEMA)), by_all_cosines(rows))
+    assert sum(shuffled) == 2 * len(rows)
+
+
 def test_a_neighbours_list_is_probed_when_centres_nearly_coincide():
     draw = np.random.default_rng(0)
     centres = (1 / 8 + 1e-5 * draw.normal(size=(20, 64))).astype(np.float32)
