@@ -297,12 +297,14 @@ def fit_katz(
         for n in range(order, 1, -1):
             counted[n - 1] = _count(_shortened(counted[n].counts, n, shards), n - 1, shards, scratch)
 
-        tables = {1: write_table(_word_table(counted[1].counts, vocabulary.tokens), f"{folder}/counts_1").read()}
+        word_table = _word_table(counted[1].counts, vocabulary.tokens)
+        tables = {1: write_table(word_table, f"{folder}/counts_1", codec=None).read()}
         for n in range(2, order + 1):
             both = _ngram_table(counted[n], counted[n - 1], tables[n - 1], n, int(vocabulary.counts[END]), shards)
             both, is_count = scratch.materialize(both), F.col("kind") == _Kind.COUNTS.value
-            tables[n] = write_table(both.where(is_count), f"{folder}/counts_{n}").read()
-            weights = write_table(_weight_table(both.where(~is_count), n - 1, shards), f"{folder}/weights_{n - 1}")
+            tables[n] = write_table(both.where(is_count), f"{folder}/counts_{n}", codec=None).read()
+            weight_table = _weight_table(both.where(~is_count), n - 1, shards)
+            weights = write_table(weight_table, f"{folder}/weights_{n - 1}", codec=None)
             tables[n - 1] = tables[n - 1].unionByName(weights.read())
 
     unknown_probability = counted[1].freed / vocabulary.tokens if vocabulary.tokens else 1.0

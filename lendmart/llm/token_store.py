@@ -165,9 +165,9 @@ class TokenStore:
             staged = scratch.materialize(_staged_blocks(texts, tokenizer, end_id, tokens_per_block))
             table = _frequency_table(staged, end_id)
             shares = pa.table({"id": np.arange(len(table.frequencies)), "frequency": table.frequencies.view(np.int64)})
-            write_table(self.spark.createDataFrame(shares).coalesce(1), f"{self.path}/frequencies")
+            write_table(self.spark.createDataFrame(shares).coalesce(1), f"{self.path}/frequencies", codec=None)
             blocks = _coded_blocks(staged, table).sortWithinPartitions("part", "start")
-            write_table(blocks, f"{self.path}/blocks", ["part"])
+            write_table(blocks, f"{self.path}/blocks", ["part"], codec=None)
         return self
 
     def frequency_table(self) -> rans.FrequencyTable:

@@ -1,4 +1,4 @@
-"""Interruptions at chosen points, and a way to see which files a job has touched."""
+"""Interruptions at chosen points, and ways to see which files and rows a job has touched."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,6 +25,13 @@ def crashing(owner: object, name: str, after: Callable[..., object] | None = Non
         yield
 
 
+def rows_passed_to(patch: pytest.MonkeyPatch, owner: object, name: str) -> list[int]:
+    """A list that gains, at every call of a function, the number of rows in its first argument."""
+    counts, function = [], getattr(owner, name)
+    patch.setattr(owner, name, lambda rows, *others: counts.append(rows.count()) or function(rows, *others))
+    return counts
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files under a folder. Spark gives every file that it writes a new name."""
     return set(Path(folder).rglob("part-*.parquet"))
