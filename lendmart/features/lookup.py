@@ -32,6 +32,7 @@ def snapshots_in_force(
     point_date: str,
     how: str = "inner",
     max_age_days: Mapping[str, int] | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add the customer's latest snapshot of each view as a struct; see ``asof_join``."""
     return asof_join(
@@ -42,6 +43,7 @@ def snapshots_in_force(
         snapshot_date="snapshot_date",
         how=how,
         max_age_days=max_age_days,
+        spread_by=spread_by,
     )
 
 

@@ -12,7 +12,6 @@ from lendmart.features.views import feature_views
 from lendmart.functions.columns import quote_all
 from lendmart.labels.rule import LABEL_KEY, in_arrears
 from lendmart.labels.timing import mark_defaults
-from lendmart.operators.salting import look_up
 from lendmart.periods import REPORTING_DATE
 from lendmart.sources.workspace import Scratch
 
@@ -40,13 +39,11 @@ def early_warning_rows(
 ) -> DataFrame:
     """Every installment of a loan not yet in default, with the features in force on its day; null where there are none.
 
-    Features are looked up once per customer and day and return to the installments by a salted join, so a broker's
-    loans never meet in one task.
+    The installments go to their customer's snapshots, so the wide result needs no shuffle. A broker's loans are dealt
+    out over several timelines and never meet in one task.
     """
     watched = scratch.materialize(_watched_installments(silver["loans"], as_of, months))
-    watched = watched.withColumn("visit", F.struct("customer_id", F.col("snapshot_date").alias("day")))
     views = feature_views(silver)
-    found = snapshots_in_force(watched.select("visit.*").distinct(), views, "day", "left")
-    joined = look_up(watched, found.select(F.struct("customer_id", "day").alias("visit"), *views), "visit", "loan_id")
+    joined = snapshots_in_force(watched, views, "snapshot_date", "left", spread_by="loan_id")
     rows = unpack(joined, ["default_soon", *_STATE], views)
     return rows.select(*quote_all(rows.columns[1:]), "default_soon")

@@ -4,7 +4,8 @@ Joining on the key and filtering by date would pair every point of a key with ev
 and events are laid on one timeline per key and read in a single ordered pass: one shuffle and linear work.
 
 All inputs must hold at most one row per key and day, as cleaned and daily aggregated tables do. The longest timeline
-is then bounded by the calendar, however many raw rows a key has.
+is then bounded by the calendar, however many raw rows a key has. Points may be more frequent if they are stored and
+``spread_by`` names a column of theirs: a frequent key then gets several timelines, each with all of its events.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.columns import as_struct, quote, quote_all
 from lendmart.operators.reshape import stack
+from lendmart.operators.salting import share_out
 
 _DAY = "_day"
 _IS_POINT = "_is_point"
@@ -28,7 +30,14 @@ class Measure(NamedTuple):
 
 
 def look_back(
-    points: DataFrame, events: DataFrame, measures: Mapping[str, Measure], *, key: str, point_date: str, event_date: str
+    points: DataFrame,
+    events: DataFrame,
+    measures: Mapping[str, Measure],
+    *,
+    key: str,
+    point_date: str,
+    event_date: str,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add to every point the measures of its key's events dated on or before it.
 
@@ -38,18 +47,22 @@ def look_back(
     shared = sorted((set(points.columns) & set(events.columns)) - {key})
     if shared:
         raise ValueError(f"points and events may share only the key, not {', '.join(shared)}")
+    kept, owner = quote_all(points.columns), [key]
+    if spread_by:
+        points, events = share_out(points, events, key, spread_by)
+        owner.append("_salt")
     timeline = stack(
         [
             points.withColumns({_DAY: F.unix_date(point_date), _IS_POINT: F.lit(True)}),
             events.where(F.isnotnull(key) & F.isnotnull(event_date)).withColumn(_DAY, F.unix_date(event_date)),
         ]
     )
-    by_day = Window.partitionBy(key).orderBy(_DAY)
+    by_day = Window.partitionBy(*owner).orderBy(_DAY)
     measured = (
         aggregate.over(by_day if days is None else by_day.rangeBetween(1 - days, 0)).alias(name)
         for name, (aggregate, days) in measures.items()
     )
-    return timeline.select(*quote_all(points.columns), *measured, _IS_POINT).where(_IS_POINT).drop(_IS_POINT)
+    return timeline.select(*kept, *measured, _IS_POINT).where(_IS_POINT).drop(_IS_POINT)
 
 
 def asof_join(
@@ -62,6 +75,7 @@ def asof_join(
     how: str = "inner",
     max_age_days: Mapping[str, int] | None = None,
     rank_by: Sequence[str] = (),
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add to every point the latest row of each snapshot table dated on or before it.
 
@@ -90,7 +104,8 @@ def asof_join(
 
     events = stack(as_events(name, rows) for name, rows in snapshots.items())
     choices = {name: choice(quote(name)) for name in snapshots}
-    joined = look_back(points, events, choices, key=key, point_date=point_date, event_date="_dated")
+    dates = {"point_date": point_date, "event_date": "_dated"}
+    joined = look_back(points, events, choices, key=key, spread_by=spread_by, **dates)
     if max_age_days:
         joined = joined.withColumns({name: if_fresh(name) for name in snapshots if name in max_age_days})
     return joined.dropna(subset=quote_all(snapshots)) if how == "inner" else joined

@@ -11,6 +11,7 @@ FEWEST_SALTS = 512
 COPIES_PER_PIECE = 10_000
 ROWS_PER_SALT = 1024
 MOST_SALTED_KEYS = 2**16
+ROWS_PER_SHARE = 20_000
 
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -62,6 +63,23 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], count: str,
     return salted.join(entries, [*keys, "_salt"], "left").drop("_salt")
 
 
+def share_out(rows: DataFrame, context: DataFrame, key: str, spread_by: ColumnOrName) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``_salt``, which cuts the rows of a frequent key into shares, each with all of its context.
+
+    Only keys with more than 1 in ``MOST_SALTED_KEYS`` of the rows are cut, so few are broadcast. The rows are counted
+    first, so pass a stored table.
+    """
+    salts = F.ceil(F.count("*") / max(ROWS_PER_SHARE, rows.count() / MOST_SALTED_KEYS))
+    frequent = F.broadcast(rows.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1"))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(frequent, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    shares = F.coalesce("_salts", F.lit(1))
+    own_share, every_share = F.pmod(F.xxhash64(spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
+    return salted(rows, own_share), salted(context, every_share)
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
     """Every row as often as its column ``copies`` says, without that column.
 
