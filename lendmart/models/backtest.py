@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.catalog import PERSONAL_COLUMNS, SOURCES, Source
-from lendmart.cleaning.steps import clean_records, newest_versions
+from lendmart.cleaning.steps import clean_records, mark_contested, settle_contested
 from lendmart.features.dataset import default_count, labelled_applications, mean_over_rows, row_count, rows_by_label
-from lendmart.features.views import COPIES, LABEL
+from lendmart.features.views import COPIES, LABEL, feature_views, numeric_feature_names
 from lendmart.functions.numbers import sum_or_zero
 from lendmart.incremental.deliveries import loaded_between
 from lendmart.models.logistic import LogisticModel
@@ -25,8 +25,9 @@ _COUNTS = ("train_rows", "train_defaults", "test_rows", "test_defaults")
 
 def _dataset_known_before(records: Mapping[Source, DataFrame], day: date | None) -> DataFrame:
     """The labelled rows as a run on that day would have built them, corrections and later installments unseen."""
-    known = {source.name: newest_versions(loaded_between(rows, end=day), source) for source, rows in records.items()}
-    return rows_by_label(labelled_applications(known))
+    known = {source.name: settle_contested(loaded_between(rows, end=day), source) for source, rows in records.items()}
+    modelled = {name for view in feature_views(known).values() for name in numeric_feature_names(view)}
+    return rows_by_label(labelled_applications(known, modelled))
 
 
 def _score_quarter(labelled: DataFrame, start: date, model: LogisticModel | None) -> DataFrame:
@@ -60,7 +61,8 @@ def replay_quarters(raw: Mapping[str, DataFrame], year: int = BACKTEST_YEAR) ->
     starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
 
     def read_once(source: Source) -> tuple[Source, DataFrame]:
-        return source, scratch.materialize(clean_records(raw[source.name], source).drop(*PERSONAL_COLUMNS))
+        cleaned = clean_records(raw[source.name], source).drop(*PERSONAL_COLUMNS)
+        return source, scratch.materialize(mark_contested(cleaned, source))
 
     def train(start: date) -> tuple[TrainingSet, LogisticModel | None]:
         rows = _dataset_known_before(records, start).where(F.col("loan_start_date") < start)

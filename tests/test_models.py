@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lendmart.catalog import CLICKSTREAM
+from lendmart.catalog import CLICKSTREAM, CUSTOMER_SOURCES
+from lendmart.cleaning import steps
 from lendmart.cleaning.steps import clean_records
 from lendmart.definitions import definition
 from lendmart.jobs import jobs_of
@@ -21,7 +22,8 @@ from lendmart.models.training import TrainingSet
 from lendmart.parallel import map_concurrently
 from lendmart.sources.workspace import Scratch
 from tests.comparison import assert_same_rows, open_tables, rows_of
-from tests.made_up import raw_rows
+from tests.faults import rows_passed_to
+from tests.made_up import ledger_of, raw_rows, write_data_folder
 
 KEY = ["customer_id", "loan_start_date"]
 MEASURES = [f"fe_{number}" for number in range(1, 21)]
@@ -184,6 +186,20 @@ def test_the_backtest_learns_only_from_what_had_arrived(spark, medium_data):
         assert found_brier == pytest.approx(brier(scores, test.default_flag), abs=0.01)
 
 
+def test_the_backtest_ranks_only_corrected_records_and_carries_no_text(spark, tmp_path, monkeypatch):
+    early = {"load_date": date(2023, 12, 1)}
+    snapshots = [{"customer_id": customer, "snapshot_date": "2023-01-01"} | early for customer in "abc"]
+    loans = [row | early for customer in "abc" for row in ledger_of(customer, customer, [0])]
+    loans.append(loans[0] | {"installment_num": "1", "load_date": date(2024, 5, 1)})
+    folder = write_data_folder(tmp_path, {source.name: snapshots for source in CUSTOMER_SOURCES} | {"loans": loans})
+    ranked, columns, of_stored = rows_passed_to(monkeypatch, steps, "latest_per_key"), set(), TrainingSet.of_stored
+    monkeypatch.setattr(TrainingSet, "of_stored", lambda rows: columns.update(rows.columns) or of_stored(rows))
+    report = sorted(queries.default_model_backtest(spark, folder).collect())
+    assert [row.train_rows for row in report] == [3, 3, 2, 2]
+    assert sum(ranked) == 1 + 1 + 2 + 2 + 2
+    assert "age" in columns and not {"occupation", "other_credit"} & columns
+
+
 def test_scores_are_about_as_good_as_the_logistic_model_on_later_applications(spark, medium_data, tmp_path):
     trained = queries.default_model_scores(spark, medium_data, str(tmp_path))
     assert_same_rows(queries.default_model_scores(spark, medium_data, model=f"{tmp_path}/model"), trained)
