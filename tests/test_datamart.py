@@ -3,9 +3,11 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendmart.catalog import CLICKSTREAM, FINANCIALS, PERSONAL_COLUMNS, SOURCES, MissingColumnsError
+from lendmart.cleaning import steps
 from lendmart.definitions import definition
 from lendmart.incremental.deliveries import loaded_between
 from lendmart.inputs import Inputs
@@ -14,7 +16,7 @@ from lendmart.plans.reports import column_fill, table_sizes
 from lendmart.plans.run import run_datamart
 from lendmart.sources.csv_files import read_source_csv
 from tests.comparison import assert_matches_sql, assert_same_rows, defined_rows, open_tables
-from tests.faults import Crash, data_files, lose_data_files
+from tests.faults import Crash, data_files, lose_data_files, rows_passed_to
 from tests.made_up import PLAIN_EXPORTS, write_texts
 
 GOLD = ("label_store", "feature_store", "ml_ready_dataset")
@@ -175,3 +177,14 @@ def test_files_with_differing_headers_fail_rather_than_mix_their_columns(spark,
     folder = write_texts(tmp_path, {"a": "customer_id,snapshot_date\na,2024", "b": "snapshot_date,customer_id\n2024,b"})
     with pytest.raises(Exception, match="header does not conform"):
         read_source_csv(spark, folder, CLICKSTREAM).collect()
+
+
+def test_a_run_shuffles_only_contested_records_and_packs_its_tables(spark, small_data, tmp_path, monkeypatch):
+    inputs = Inputs(spark, small_data)
+    versions = [inputs.records(source).groupBy(source.key).count().where("count > 1") for source in SOURCES]
+    contested = sum(key["count"] for keys in versions for key in keys.collect())
+    ranked = rows_passed_to(monkeypatch, steps, "latest_per_key")
+    run_datamart(spark, export(spark, small_data, tmp_path / "exports"), f"{tmp_path}/mart")
+    assert 0 < contested <= sum(ranked) < 1.1 * contested
+    files = [pq.read_metadata(file) for file in data_files(tmp_path / "mart")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
