@@ -12,12 +12,36 @@ from lendmart.operators.reshape import literal_rows, stack, stack_named
 from lendmart.plans.layers import Layer
 from lendmart.sources.tables import StoredTable
 
+# How much of the stored tables one task may cover when it reads only their customer ids.
+STORED_BYTES_PER_TASK = 2**30
+
 
 def _columns_present(table: StoredTable, *names: str) -> DataFrame:
     """Those of the named columns that the table has. Stacked with other tables, it is null in the rest."""
     return table.read().select([name for name in names if name in table.schema.names])
 
 
+def _customer_counts(layers: Mapping[str, Layer]) -> DataFrame:
+    """The distinct ``customers`` of every table.
+
+    The same customers recur in all tables and most files. So each task reads many files, and sends a customer through
+    the shuffle once, with a bit for every table in which it saw them.
+    """
+    tables = {(layer, name): table for layer, stored in layers.items() for name, table in stored.items()}
+    sightings = stack(
+        _columns_present(table, "customer_id").withColumn("tables", F.lit(1 << bit))
+        for bit, table in enumerate(tables.values())
+    )
+    size = sum(table.size_in_bytes for table in tables.values())
+    tasks = max(sightings.sparkSession.sparkContext.defaultParallelism, 1 + size // STORED_BYTES_PER_TASK)
+    customers = sightings.dropna().coalesce(tasks).groupBy("customer_id").agg(F.bit_or("tables").alias("tables"))
+    counts = [
+        struct_of(layer=F.lit(layer), table_name=F.lit(name), customers=F.sum(F.getbit("tables", F.lit(bit))))
+        for bit, (layer, name) in enumerate(tables)
+    ]
+    return customers.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
+
+
 def table_sizes(layers: Mapping[str, Layer]) -> DataFrame:
     """Rows, customers, features and defaults of every table of a run."""
     features = layers["gold"]["feature_store"]
@@ -30,13 +54,13 @@ def table_sizes(layers: Mapping[str, Layer]) -> DataFrame:
     listing = literal_rows(features.spark, lines, "layer string, table_name string, features int, has_labels boolean")
 
     def rows_of(tables: Layer) -> DataFrame:
-        narrow = {name: _columns_present(table, "customer_id", LABEL) for name, table in tables.items()}
-        return stack_named(narrow, "table_name")
+        return stack_named({name: _columns_present(table, LABEL) for name, table in tables.items()}, "table_name")
 
-    rows = stack([listing, stack_named({layer: rows_of(tables) for layer, tables in layers.items()}, "layer")])
+    stored = stack_named({layer: rows_of(tables) for layer, tables in layers.items()}, "layer")
+    rows = stack([listing, stored.withColumn("is_stored", F.lit(True)), _customer_counts(layers)])
     return rows.groupBy("layer", "table_name").agg(
-        F.count_if(F.isnull("has_labels")).alias("row_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.count("is_stored").alias("row_count"),
+        sum_or_zero("customers").alias("customer_count"),
         F.max("features").alias("feature_count"),
         F.when(F.max("has_labels"), sum_or_zero(LABEL)).alias("default_count"),
     )

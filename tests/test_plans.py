@@ -17,6 +17,7 @@ from lendmart.inputs import Inputs
 from lendmart.jobs import jobs_of
 from lendmart.parallel import map_concurrently
 from lendmart.plans.layers import Datamart, build_silver, read_layer
+from lendmart.plans.reports import table_sizes
 from lendmart.streaming.applications import ApplicationFeatureStream
 from tests.made_up import ledger_of, raw_rows
 
@@ -93,6 +94,24 @@ def test_labels_are_counted_before_they_are_shuffled_to_their_features(stored_si
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_count", plan)
 
 
+def test_the_size_report_shuffles_a_customer_once_for_all_tables(spark, tmp_path, plan_of):
+    rows, mart = spark.range(60).selectExpr("string(nullif(id % 6, 0)) AS customer_id"), Datamart(spark, str(tmp_path))
+    few = rows.where("customer_id < '3'").selectExpr("*", "1 AS default_flag")
+    layers = {
+        "silver": mart.store("silver", {"loans": lambda: rows, "unrelated": lambda: spark.range(7)}),
+        "gold": mart.store("gold", {"label_store": lambda: few, "feature_store": lambda: rows.limit(0)}),
+    }
+    plan = plan_of(table_sizes(layers))
+    assert [keys for keys in shuffle_keys(plan) if "customer_id" in keys] == [["customer_id"]]
+    assert re.search(r"partial_bit_or.*\n.*Coalesce", plan)
+    assert sorted(table_sizes(layers).collect()) == [
+        ("gold", "feature_store", 0, 0, 0, None),
+        ("gold", "label_store", 20, 2, None, 20),
+        ("silver", "loans", 60, 5, None, None),
+        ("silver", "unrelated", 7, 0, None, None),
+    ]
+
+
 def test_a_delivery_is_picked_by_the_scan(inputs, plan_of):
     delivery = loaded_between(inputs.records(LOANS), date(2024, 7, 1))
     assert "GreaterThanOrEqual(load_date,2024-07-01)" in plan_of(delivery)
